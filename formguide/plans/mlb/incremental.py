@@ -8,8 +8,6 @@ Weights are applied afresh after each load, which is how a changed rank reaches
 The kept games remember their time and teams. If those are edited in ``games``, rebuild from scratch.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.functions.metrics import sums
@@ -32,7 +30,7 @@ def add_batting(
         team_game = [column for column in parts.columns if column not in FORM_STATS]
         return recent_batting(parts.repartition("team").groupBy(team_game).agg(*sums(FORM_STATS)), recipe)
 
-    return _fold(state, label, recent_batting(team_games(lines, games, FORM_STATS), recipe), combine)
+    return state.fold(recent_batting(team_games(lines, games, FORM_STATS), recipe), combine, label=label)
 
 
 def apply_load(
@@ -49,10 +47,6 @@ def apply_load(
     batting = StoredTable(spark, output_dir, RECENT_BATTING_TABLE)
     pitching = StoredTable(spark, output_dir, PITCHING_TOTALS_TABLE)
     recent = add_batting(batting, load_id, league.batter_lines("game_id", *FORM_STATS), league.games(), recipe)
-    totals = _fold(pitching, load_id, pitching_totals(league.pitcher_lines()), pitching_totals)
+    totals = pitching.fold(pitching_totals(league.pitcher_lines()), pitching_totals, label=load_id)
     snapshot = snapshot_from(recent, rank_pitching(totals), recipe)
     return StoredTable(spark, output_dir, SNAPSHOT_TABLE).replace(snapshot, label=load_id)
-
-
-def _fold(state: StoredTable, label: str, new: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return state.replace(combine(new.unionByName(state.read(new.schema))) if state.exists() else new, label=label)

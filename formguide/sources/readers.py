@@ -30,6 +30,10 @@ class Source(ABC):
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def reopen(self) -> None:
+        """Look the tables up again on their next use, so that a long-running job sees new files."""
+        self._opened.clear()
+
     @abstractmethod
     def _open(self, table: str) -> DataFrame:
         """Find the table, or raise ``SourceError``."""
@@ -124,6 +128,11 @@ class LayeredSource(Source):
         super().__init__()
         self.layers = layers
 
+    def reopen(self) -> None:
+        super().reopen()
+        for layer in self.layers:
+            layer.reopen()
+
     def _open(self, table: str) -> DataFrame:
         reasons = []
         for layer in self.layers:

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,11 @@ class StoredTable:
         self._write(rows, "whole", label, partition_by)
         return self.read(rows.schema).select(rows.columns)
 
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, label: str) -> DataFrame:
+        """Replace a small summary by ``combine`` of its rows and these, once per ``label``."""
+        merged = combine(rows.unionByName(self.read(rows.schema))) if self.exists() else rows
+        return self.replace(merged, label=label)
+
     def append(self, rows: DataFrame, *, label: str = "") -> None:
         self._write(rows, "more", label, ())
 
