@@ -70,10 +70,11 @@ def mlb_batter_clusters(
     rates = [(F.col(stat) / F.col("at_bats")).alias(rate) for rate, stat in STYLE_RATES.items()]
     players = materialize(totals.select("player_id", "at_bats", *rates).sortWithinPartitions("player_id"))
 
-    if players.isEmpty():
-        clustered = players.withColumn("cluster_id", F.lit(0))
-    else:
+    rates_vary = players.agg(*[F.min(rate) < F.max(rate) for rate in STYLE_RATES]).first()
+    if any(rates_vary):
         clustered = _fit_styles(players, styles).transform(players).select(*players.columns, "cluster_id")
+    else:
+        clustered = players.withColumn("cluster_id", F.lit(0))
     centres = [F.avg(rate).alias(rate) for rate in STYLE_RATES]
     StoredTable(spark, output_dir, CENTRES_TABLE).replace(
         clustered.groupBy("cluster_id").agg(F.count("*").alias("player_count"), *centres)

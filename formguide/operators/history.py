@@ -37,7 +37,7 @@ def look_back(
     """
     local = series.oldest_first(_STRETCH)
     ends = {"_head": F.row_number().over(local) <= depth, "_tail": F.lead(_STRETCH, depth).over(local).isNull()}
-    split = _in_stretches(rows, series, schedule)
+    split = in_stretches(rows, series, schedule)
     inner = split.withColumns({**ends, **columns(local)}).where(~F.col("_head"))
     seams = split.withColumns(ends).where(F.col("_head") | F.col("_tail"))
     heads = seams.withColumns(dict(columns(series.oldest_first()))).where("_head")
@@ -58,7 +58,7 @@ def accumulate(
     """
     totals, lasts = dict(totals or {}), dict(lasts or {})
     piece = [*series.keys, _STRETCH]
-    split = _in_stretches(rows, series, schedule).withColumns(totals | lasts)
+    split = in_stretches(rows, series, schedule).withColumns(totals | lasts)
 
     def before(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +110,7 @@ def state_before(
     return merged.where(~F.col("_event")).drop("_event")
 
 
-def _in_stretches(rows: DataFrame, series: Series, schedule: DataFrame | None) -> DataFrame:
+def in_stretches(rows: DataFrame, series: Series, schedule: DataFrame | None = None) -> DataFrame:
     """Number the stretch of each row by a binary search among constant cuts.
 
     The cuts include the tie-break columns, so they also divide rows with one shared or missing time.

@@ -104,28 +104,35 @@ def _elo_in_one_task(pairings: DataFrame, k_factor: float) -> DataFrame:
 
 
 def _elo_month_by_month(pairings: DataFrame, k_factor: float) -> DataFrame:
+    """Each month's ratings are written as a table.
+
+    A checkpoint would not do here: it keeps its plan's size estimate, which every month's joins
+    multiply, until planning takes longer than the work.
+    """
     spark = pairings.sparkSession
     by_month = StoredTable(spark, None, "elo_pairings").replace(pairings, partition_by=["month_start"])
     history = StoredTable(spark, None, "elo_history")
-    ratings = spark.createDataFrame([], "team string, rating double")
+    history.replace(spark.createDataFrame([], _ELO_SCHEMA))
     for (month,) in sorted(by_month.select("month_start").distinct().collect()):
-        met = by_month.where(F.col("month_start") == month)
-        for side in ("first", "second"):
-            met = join_lookup(met, ratings.toDF(side, f"{side}_rating"), [side]).fillna({f"{side}_rating": START_RATING})
-        expected = 1 / (1 + F.pow(10.0, (F.col("second_rating") - F.col("first_rating")) / _TENFOLD_GAP))
-        surprise = F.col("first_result") - F.col("game_count") * expected
-        sides = [
-            F.struct(F.col(side).alias("team"), F.col(f"{side}_rating").alias("rating_before"), gain.alias("surprise"))
-            for side, gain in (("first", surprise), ("second", -surprise))
-        ]
-        after = F.col("rating_before") + k_factor * F.col("surprise") / F.col("game_count")
-        moves = materialize(
-            met.select("month_start", "game_count", F.inline(F.array(sides)))
-            .groupBy("month_start", "team", "rating_before")
-            .agg(*sums(["game_count", "surprise"]))
-            .select("month_start", "team", "game_count", "rating_before", after.alias("rating_after"))
-        )
-        history.append(moves)
-        updated = ratings.join(moves, "team", "full")
-        ratings = materialize(updated.select("team", F.coalesce("rating_after", "rating").alias("rating")))
+        ratings = history.read(_ELO_SCHEMA).groupBy("team").agg(F.max_by("rating_after", "month_start"))
+        history.append(_elo_month(by_month.where(F.col("month_start") == month), materialize(ratings), k_factor))
     return history.read(_ELO_SCHEMA)
+
+
+def _elo_month(met: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
+    for side in ("first", "second"):
+        rating = f"{side}_rating"
+        met = join_lookup(met, ratings.toDF(side, rating), [side]).fillna({rating: START_RATING})
+    expected = 1 / (1 + F.pow(10.0, (F.col("second_rating") - F.col("first_rating")) / _TENFOLD_GAP))
+    surprise = F.col("first_result") - F.col("game_count") * expected
+    sides = [
+        F.struct(F.col(side).alias("team"), F.col(f"{side}_rating").alias("rating_before"), gain.alias("surprise"))
+        for side, gain in (("first", surprise), ("second", -surprise))
+    ]
+    after = F.col("rating_before") + k_factor * F.col("surprise") / F.col("game_count")
+    return (
+        met.select("month_start", "game_count", F.inline(F.array(sides)))
+        .groupBy("month_start", "team", "rating_before")
+        .agg(*sums(["game_count", "surprise"]))
+        .select("month_start", "team", "game_count", "rating_before", after.alias("rating_after"))
+    )

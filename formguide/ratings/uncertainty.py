@@ -43,8 +43,8 @@ def nfl_rank_uncertainty(spark: SparkSession, source: SourceLike, resamples: int
         .groupBy("team", "game_count", "mean_points")
         .agg(
             *[
-                percentile(column, share).alias(f"{column}_{end}")
-                for column in ("mean", "rank")
+                percentile(column, share).cast(kind).alias(f"{column}_{end}")
+                for column, kind in (("mean", "double"), ("rank", "long"))
                 for end, share in (("low", _LOW), ("high", _HIGH))
             ]
         )

@@ -6,13 +6,16 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from formguide.sources import StoredTable
 from formguide.sources.schemas import COLUMNS, declared_schema
 
 
@@ -98,3 +101,17 @@ def assert_matches_sql(actual: DataFrame, sql: str, source: str | Mapping[str, D
     expected = run_sql(sql, source)
     assert actual.columns == expected.column_names, f"got {actual.columns}, expected {expected.column_names}"
     assert_same_rows(actual, expected)
+
+
+@contextmanager
+def crash_before_writing(table: str):
+    """Make every write to the stored table of this name fail, as if the job had been stopped there."""
+    write = StoredTable._write
+
+    def failing(self, *arguments):
+        if self.path.endswith(f"/{table}"):
+            raise OSError("stopped for the test")
+        write(self, *arguments)
+
+    with patch.object(StoredTable, "_write", failing), pytest.raises(Exception, match="stopped for the test"):
+        yield
