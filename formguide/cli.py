@@ -13,7 +13,7 @@ from formguide.errors import DataError, SourceError
 from formguide.models import baseball as baseball_models
 from formguide.models import batters as batter_models
 from formguide.models import football as football_models
-from formguide.models import tuning
+from formguide.models import forecasts, styles, tuning
 from formguide.plans.mlb import corrections, incremental, players, reports, schedule
 from formguide.plans.mlb import form as mlb_form
 from formguide.plans.mlb import pregame as mlb_pregame
@@ -49,7 +49,8 @@ PUBLISHERS = (
     updates.nfl_games_upsert,
     nfl_pregame.nfl_snapshot_backfill,
     football_models.nfl_walk_forward_backtest,
-    football_models.nfl_upcoming_predictions,
+    forecasts.nfl_upcoming_predictions,
+    forecasts.mlb_upcoming_predictions,
     tuning.nfl_model_tuning,
 )
 
@@ -61,6 +62,7 @@ REPORTS = (
     spellings.suggest_team_aliases,
     updates.parse_start_times,
     updates.nfl_snapshot_changes,
+    corrections.mlb_snapshot_changes,
     schedule.mlb_ordered_schedule,
     mlb_ranks.mlb_pitching_ranks,
     mlb_ranks.mlb_hitting_ranks,
@@ -68,6 +70,7 @@ REPORTS = (
     mlb_ranks.sampled_hitting_ranks,
     mlb_form.mlb_adjusted_batter_lines,
     mlb_form.mlb_form_history,
+    mlb_form.mlb_form_breakdown,
     mlb_form.mlb_pitching_form,
     mlb_form.mlb_upcoming_matchups,
     mlb_pregame.mlb_daily_pitching_ranks,
@@ -82,6 +85,7 @@ REPORTS = (
     nfl_ranks.nfl_team_ranks,
     nfl_ranks.nfl_schedule_strength,
     nfl_form.nfl_form_history,
+    nfl_form.nfl_form_breakdown,
     nfl_form.nfl_custom_series_form,
     nfl_form.nfl_form_window_comparison,
     nfl_form.nfl_upcoming_matchups,
@@ -97,7 +101,7 @@ REPORTS = (
     baseball_models.mlb_total_runs_model,
     baseball_models.mlb_feature_importance,
     batter_models.mlb_batter_hit_model,
-    batter_models.mlb_batter_clusters,
+    styles.mlb_batter_clusters,
     football_models.nfl_score_model,
 )
 
@@ -148,7 +152,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else None
-    layers = [JdbcSource(spark, each, options=options) if each.startswith("jdbc:") else each for each in arguments.source]
+    layers = [
+        JdbcSource(spark, address, options=options) if address.startswith("jdbc:") else address
+        for address in arguments.source
+    ]
     if layers and arguments.builtin_aliases:
         layers.append(builtin_aliases(spark))
     return open_source(spark, layers)

@@ -5,5 +5,9 @@ class SourceError(ValueError):
     """The source, one of its tables or one of their columns is missing or has the wrong type."""
 
 
+class MissingTableError(SourceError):
+    """The source can be reached, but has no table of that name."""
+
+
 class DataError(ValueError):
     """A table holds values from which no trustworthy result can be built."""

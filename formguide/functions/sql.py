@@ -1,4 +1,4 @@
-"""DuckDB expressions for the text and time rules, used by the SQL definitions of the jobs."""
+"""Pieces of DuckDB SQL that the jobs' SQL definitions share."""
 
 from formguide.functions.text import WHITE_SPACE
 
@@ -25,3 +25,15 @@ def parsed_time(text: str) -> str:
 def each(template: str, *values: object) -> str:
     """A comma-separated list with one ``template`` per value; a tuple fills several places."""
     return ", ".join(template.format(*(value if isinstance(value, tuple) else (value,))) for value in values)
+
+
+def feature_changes(old: str, new: str, features: list[str]) -> str:
+    """The differences between two snapshot queries."""
+    long_form = f"team, unnest({features}) AS feature, unnest([{each('{0}', *features)}])"
+    return f"""
+SELECT team, feature,
+    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    old_value, new_value
+FROM (SELECT {long_form} AS old_value FROM ({old})) earlier
+FULL JOIN (SELECT {long_form} AS new_value FROM ({new})) later USING (team, feature)
+WHERE (old_value IS NULL) <> (new_value IS NULL) OR abs(old_value - new_value) > 1e-6"""

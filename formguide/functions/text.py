@@ -12,5 +12,10 @@ WHITE_SPACE = (
 
 
 def strip_space(text: Column | str) -> Column:
-    """Remove white space of any kind from both ends; ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space of any kind from both ends; ``trim`` removes only plain spaces.
+
+    Most text starts and ends in visible ASCII. Checking those two bytes is far cheaper than trimming.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    first, last = (F.substring(text.cast("binary"), position, 1).between(b"!", b"~") for position in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))

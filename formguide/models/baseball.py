@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formguide.models.features import BASEBALL_FEATURES, baseball_games, of_both_sides, with_gaps
+from formguide.models.features import BASEBALL_FEATURES, as_duels, baseball_games, of_both_sides
 from formguide.models.training import (
     HOLDOUT_START,
     StoredModel,
@@ -29,7 +29,7 @@ def mlb_home_win_model(
     spark: SparkSession, source: SourceLike, output_dir: str | None = None, holdout_start: str = HOLDOUT_START
 ) -> DataFrame:
     """Store a logistic model of home wins as ``home_win_model``, and predict the held-out decided games."""
-    games = with_gaps(_decided_games(Baseball(spark, source)), BASEBALL_FEATURES)
+    games = as_duels(_decided_games(Baseball(spark, source)), BASEBALL_FEATURES)
     cases = materialize(games.select("game_id", "commence_time", "home_won", *BASEBALL_FEATURES))
     training, holdout = split_at(cases, holdout_start)
     model = fit(training, BASEBALL_FEATURES, classifier("home_won"))
@@ -46,7 +46,8 @@ def mlb_total_runs_model(
     both = [(F.col(f"home_{name}") + F.col(f"away_{name}")).alias(name) for name in BASEBALL_FEATURES]
     total_runs = (F.col("home_score") + F.col("away_score")).alias("total_runs")
     games = baseball_games(Baseball(spark, source)).where(is_played())
-    training, holdout = split_at(materialize(games.select("game_id", "commence_time", total_runs, *both)), holdout_start)
+    cases = materialize(games.select("game_id", "commence_time", total_runs, *both))
+    training, holdout = split_at(cases, holdout_start)
     model = fit(training, BASEBALL_FEATURES, regression("total_runs", "predicted_runs"))
     StoredModel(spark, output_dir, "total_runs_model").replace(model)
     return model.transform(holdout).select("game_id", "total_runs", not_negative("predicted_runs"))
@@ -75,7 +76,10 @@ def mlb_feature_importance(spark: SparkSession, source: SourceLike, holdout_star
         .withColumn("borrowed", borrowed)
         .withColumn("feature", F.explode(F.lit(features)))
         .withColumns(
-            {name: F.when(F.col("feature") == name, F.col("borrowed")[name]).otherwise(F.col(name)) for name in features}
+            {
+                name: F.when(F.col("feature") == name, F.col("borrowed")[name]).otherwise(F.col(name))
+                for name in features
+            }
         )
     )
     increase = F.col("increase")

@@ -1,41 +1,45 @@
-"""Models of single batters: the chance of a hit in a game, and styles of batting."""
+"""A batter's chance of getting a hit in a game."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
 from formguide.functions.times import game_day
-from formguide.models.features import SPAN_DAYS, scoring_edges
 from formguide.models.training import HOLDOUT_START, StoredModel, classifier, fit, probability, split_at
 from formguide.operators.calendar import Calendar
-from formguide.operators.cleaning import drop_incomplete
 from formguide.operators.joins import join_lookup
-from formguide.operators.matchups import is_played, is_timed, plays_at_home
+from formguide.operators.matchups import is_timed, plays_at_home
 from formguide.operators.ranking import as_opponent
 from formguide.plans.mlb.league import RECIPE, Baseball, player_lines_in
 from formguide.plans.mlb.pregame import daily_ranks
-from formguide.runtime import map_concurrently, materialize
-from formguide.sources import SourceLike, StoredTable, open_source
-from formguide.sources.schemas import BATTING_STATS, FIXTURE, SCORES
+from formguide.runtime import materialize
+from formguide.sources import SourceLike
+from formguide.sources.schemas import BATTING_STATS, FIXTURE
+
+
+class _Rate(NamedTuple):
+    """A ratio of two sums, shrunk towards the ``typical`` value as if by ``prior`` more of the latter."""
 
-CENTRES_TABLE = "batter_cluster_centres"
+    of: str
+    per: str
+    typical: float
+    prior: float
 
-STYLE_RATES = {"hit_rate": "hits", "home_run_rate": "home_runs", "walk_rate": "walks", "strikeout_rate": "strikeouts"}
 
-# Each form rate as (count, per what, typical value, how many of the latter the typical value stands for).
-# A short record stays near the typical value, and a new player is exactly on it.
-_FORM_RATES = {
-    "hit_game_share": ("had_hit", "games", 0.6, 30),
-    "average": ("hits", "at_bats", 0.25, 100),
-    "at_bats_per_game": ("at_bats", "games", 3.5, 3),
+_BATTER_RATES = {
+    "hit_game_share": _Rate("had_hit", "games", typical=0.55, prior=30),
+    "average": _Rate("hits", "at_bats", typical=0.25, prior=100),
+    "strikeout_rate": _Rate("strikeouts", "at_bats", typical=0.23, prior=30),
+    "at_bats_per_game": _Rate("at_bats", "games", typical=3.2, prior=3),
+    "substitute_share": _Rate("was_substitute", "games", typical=0.18, prior=2),
 }
-_RECENT_GAME_DAYS = 10
-_PITCHING_FEATURES = ("pitching_rank", *[f"allowed_edge_{days}" for days in SPAN_DAYS])
+_OPPONENT_RATES = {"average_allowed": _Rate("hits", "at_bats", typical=0.25, prior=500)}
 
-_KMEANS_STARTS = 4
+# A batter who came to the plate fewer times than this hardly played the whole game.
+_FULL_GAME_TURNS = 3
 
 
 def mlb_batter_hit_model(
@@ -44,13 +48,12 @@ def mlb_batter_hit_model(
     """Store a model of getting at least one hit as ``batter_hit_model``, and predict the held-out games."""
     league = Baseball(spark, source)
     appearances = materialize(_appearances(league))
-    form = materialize(_player_form(appearances))
-    features = ["is_home_game", *_PITCHING_FEATURES, *form.columns[2:]]
-    faced = join_lookup(appearances, materialize(_opposing_pitching(league)), ["opponent", "as_of"])
-    cases = join_lookup(faced, form, ["player_id", "as_of"]).fillna(0.0, features)
-    training, holdout = split_at(
-        materialize(cases.select("game_id", "player_id", "commence_time", "had_hit", *features)), holdout_start
-    )
+    batters = materialize(_rates_before(appearances, "player_id", _BATTER_RATES, recent_days=10))
+    opponents = materialize(_opposing_pitching(league, appearances))
+    cases = join_lookup(join_lookup(appearances, opponents, ["opponent", "as_of"]), batters, ["player_id", "as_of"])
+    features = ["is_home_game", *[column for column in cases.columns if column not in appearances.columns]]
+    cases = cases.select("game_id", "player_id", "commence_time", "had_hit", *features).fillna(0.0, features)
+    training, holdout = split_at(materialize(cases), holdout_start)
     model = fit(training, features, classifier("had_hit"))
     StoredModel(spark, output_dir, "batter_hit_model").replace(model)
     return model.transform(holdout).select(
@@ -58,75 +61,41 @@ def mlb_batter_hit_model(
     )
 
 
-def mlb_batter_clusters(
-    spark: SparkSession, source: SourceLike, output_dir: str | None = None, styles: int = 4, min_at_bats: int = 30
-) -> DataFrame:
-    """Group regular batters into ``styles`` by k-means on their standardised rates per at-bat.
-
-    The tightest of several starts is kept, and its mean rates are stored as ``batter_cluster_centres``.
-    """
-    lines = drop_incomplete(open_source(spark, source).read("batter_stats", "player_id", *BATTING_STATS), ["player_id"])
-    totals = lines.fillna(0).groupBy("player_id").agg(*sums(BATTING_STATS)).where(F.col("at_bats") >= min_at_bats)
-    rates = [(F.col(stat) / F.col("at_bats")).alias(rate) for rate, stat in STYLE_RATES.items()]
-    players = materialize(totals.select("player_id", "at_bats", *rates).sortWithinPartitions("player_id"))
-
-    rates_vary = players.agg(*[F.min(rate) < F.max(rate) for rate in STYLE_RATES]).first()
-    if any(rates_vary):
-        clustered = _fit_styles(players, styles).transform(players).select(*players.columns, "cluster_id")
-    else:
-        clustered = players.withColumn("cluster_id", F.lit(0))
-    centres = [F.avg(rate).alias(rate) for rate in STYLE_RATES]
-    StoredTable(spark, output_dir, CENTRES_TABLE).replace(
-        clustered.groupBy("cluster_id").agg(F.count("*").alias("player_count"), *centres)
-    )
-    return clustered
-
-
-def _fit_styles(players: DataFrame, styles: int) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=list(STYLE_RATES), outputCol="rates")
-    scaler = StandardScaler(inputCol="rates", outputCol="features", withMean=True).fit(assembler.transform(players))
-    points = scaler.transform(assembler.transform(players))
-    starts = [KMeans(k=styles, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_id") for seed in range(_KMEANS_STARTS)]
-    fits = map_concurrently(players.sparkSession, lambda start: start.fit(points), starts)
-    best = min(fits, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
-    return PipelineModel([assembler, scaler, best])
-
-
 def _appearances(league: Baseball) -> DataFrame:
     """One row per player and timed game. A player listed for both sides counts for the home team."""
-    lines = league.batter_lines("game_id", "player_id", "at_bats", "hits")
+    lines = league.batter_lines("game_id", "player_id", *BATTING_STATS)
     per_game = (
         player_lines_in(lines, league.games().where(is_timed()))
         .groupBy(*FIXTURE, "player_id")
         .agg(
             F.max((F.col("hits") > 0).cast("int")).alias("had_hit"),
             F.max(plays_at_home().cast("int")).alias("is_home_game"),
-            *sums(["at_bats", "hits"]),
+            (F.sum("at_bats") + F.sum("walks") < _FULL_GAME_TURNS).cast("int").alias("was_substitute"),
+            *sums(["at_bats", "hits", "strikeouts"]),
         )
     )
     opponent = F.when(F.col("is_home_game") == 1, F.col("away_team")).otherwise(F.col("home_team"))
     return per_game.withColumns({"opponent": opponent, "as_of": game_day()}).drop("home_team", "away_team")
 
 
-def _player_form(appearances: DataFrame) -> DataFrame:
-    """Each player's rates above the typical, over the career and the last game days before ``as_of``.
+def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate], recent_days: int) -> DataFrame:
+    """Per ``key`` and ``as_of``, each rate above the typical, over all earlier game days and the last few.
 
-    Summing per day first leaves no player with more rows than the calendar has days.
+    Summing per day first leaves no key with more rows than the calendar has days.
     """
-    days = appearances.groupBy("player_id", "as_of").agg(F.count("*").alias("games"), *sums(["had_hit", "at_bats", "hits"]))
-    by_day = Window.partitionBy("player_id").orderBy("as_of")
-    rates = []
-    for span, start in (("career", Window.unboundedPreceding), ("recent", -_RECENT_GAME_DAYS)):
-        earlier = by_day.rowsBetween(start, -1)
-        for name, (count, per, typical, prior) in _FORM_RATES.items():
-            surplus = F.sum(count).over(earlier) - typical * F.sum(per).over(earlier)
-            chances = F.greatest(F.sum(per).over(earlier), F.lit(0)) + prior
-            rates.append((surplus / chances).alias(f"{span}_{name}"))
-    return days.select("player_id", "as_of", *rates)
-
-
-def _opposing_pitching(league: Baseball) -> DataFrame:
-    calendar = Calendar.game_days(league.start_times())
-    ranks = daily_ranks(league, calendar).withColumn("pitching_rank", F.col("pitching_rank") - RECIPE.midpoint)
-    edges = scoring_edges(league.games(*SCORES).where(is_played()), calendar)
-    return as_opponent(ranks.join(edges, ["as_of", "team"], "full"), "as_of", *_PITCHING_FEATURES)
+    measures = sorted({name for rate in rates.values() for name in (rate.of, rate.per)})
+    days = appearances.withColumn("games", F.lit(1)).groupBy(key, "as_of").agg(*sums(measures))
+    features = []
+    for span, start in (("overall", Window.unboundedPreceding), ("recent", -recent_days)):
+        earlier = Window.partitionBy(key).orderBy("as_of").rowsBetween(start, -1)
+        for name, rate in rates.items():
+            count, chances = F.sum(rate.of).over(earlier), F.greatest(F.sum(rate.per).over(earlier), F.lit(0))
+            features.append(((count - rate.typical * chances) / (chances + rate.prior)).alias(f"{span}_{name}"))
+    return days.select(key, "as_of", *features)
+
+
+def _opposing_pitching(league: Baseball, appearances: DataFrame) -> DataFrame:
+    ranks = daily_ranks(league, Calendar.game_days(league.start_times()))
+    centred = ranks.withColumn("pitching_rank", F.col("pitching_rank") - RECIPE.midpoint)
+    allowed = _rates_before(appearances, "opponent", _OPPONENT_RATES, recent_days=60)
+    return allowed.join(as_opponent(centred, "as_of", "pitching_rank"), ["opponent", "as_of"], "left")

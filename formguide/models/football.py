@@ -1,21 +1,18 @@
-"""Football models: both scores of a game, a season-by-season backtest, and forecasts of unplayed games."""
+"""Football models: both scores of a game, and a season-by-season backtest of the margin."""
 
 import logging
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions.times import football_season
-from formguide.models.features import FOOTBALL_FEATURES, football_games, of_both_sides, with_gaps
+from formguide.models.features import FOOTBALL_FEATURES, as_duels, football_games, of_both_sides
 from formguide.models.training import (
     HOLDOUT_START,
     StoredModel,
-    classifier,
     fit,
     not_negative,
-    probability,
     regression,
     root_mean_square,
     split_at,
@@ -24,14 +21,12 @@ from formguide.operators.matchups import is_played, is_unplayed
 from formguide.plans.nfl.league import Football
 from formguide.runtime import map_concurrently, materialize, output_folder
 from formguide.sources import SourceLike, StoredTable
-from formguide.sources.schemas import SCORES, TEAMS
+from formguide.sources.schemas import SCORES
 
 logger = logging.getLogger(__name__)
 
 BACKTEST_TABLE = "backtest_predictions"
 BACKTEST_ERRORS_TABLE = "backtest_errors"
-FORECAST_MODEL = "forecast_model"
-FORECAST_TABLE = "nfl_forecasts"
 
 
 def nfl_score_model(
@@ -44,7 +39,8 @@ def nfl_score_model(
     training, holdout = split_at(cases, holdout_start)
     model = fit(training, features, *[regression(score, f"predicted_{score}") for score in SCORES])
     StoredModel(spark, output_dir, "score_model").replace(model)
-    return model.transform(holdout).select("game_id", *SCORES, *[not_negative(f"predicted_{score}") for score in SCORES])
+    estimates = [not_negative(f"predicted_{score}") for score in SCORES]
+    return model.transform(holdout).select("game_id", *SCORES, *estimates)
 
 
 def nfl_walk_forward_backtest(spark: SparkSession, source: SourceLike, output_dir: str | None = None) -> DataFrame:
@@ -54,13 +50,15 @@ def nfl_walk_forward_backtest(spark: SparkSession, source: SourceLike, output_di
     baseline's and stored as ``backtest_errors``.
     """
     folder = output_folder(spark, output_dir)
-    played = _margin_cases(Football(spark, source)).where(is_played())
+    played = as_duels(football_games(Football(spark, source)), FOOTBALL_FEATURES).where(is_played())
 
     # Stored by season, so that each fit and each prediction reads only the seasons it needs.
     cases = StoredTable(spark, None, "backtest_cases").replace(
-        played.select("game_id", football_season().alias("season"), "margin", *FOOTBALL_FEATURES), partition_by=["season"]
+        played.select("game_id", football_season().alias("season"), "margin", *FOOTBALL_FEATURES),
+        partition_by=["season"],
     )
-    seasons = sorted(cases.groupBy("season").agg(F.count("*").alias("games"), F.sum("margin").alias("margin")).collect())
+    per_season = cases.groupBy("season").agg(F.count("*").alias("games"), F.sum("margin").alias("margin"))
+    seasons = sorted(per_season.collect())
 
     def predict_season(position: int) -> DataFrame:
         season, past = seasons[position].season, seasons[:position]
@@ -83,31 +81,3 @@ def nfl_walk_forward_backtest(spark: SparkSession, source: SourceLike, output_di
     for row in sorted(StoredTable(spark, folder, BACKTEST_ERRORS_TABLE).replace(errors).collect()):
         logger.info("Season %d, %d games: error %.2f against a baseline of %.2f.", *row)
     return predictions
-
-
-def nfl_upcoming_predictions(
-    spark: SparkSession, source: SourceLike, output_dir: str | None = None, retrain: bool = True
-) -> DataFrame:
-    """Forecast every unplayed fixture with the stored ``forecast_model``, replacing ``nfl_forecasts``.
-
-    Unless ``retrain`` is false, the model is first fitted anew on all played games.
-    """
-    folder = output_folder(spark, output_dir)
-    columns = ("game_id", *TEAMS, *SCORES, "margin", "home_won", *FOOTBALL_FEATURES)
-    cases = materialize(_margin_cases(Football(spark, source)).select(*columns))
-    stored = StoredModel(spark, folder, FORECAST_MODEL)
-    if retrain:
-        estimators = regression("margin", "predicted_margin"), classifier("home_won")
-        stored.replace(fit(cases.where(is_played()), FOOTBALL_FEATURES, *estimators))
-    return StoredTable(spark, folder, FORECAST_TABLE).replace(_forecast(stored.load(), cases.where(is_unplayed())))
-
-
-def _forecast(model: PipelineModel, games: DataFrame) -> DataFrame:
-    chance = probability().alias("home_win_probability")
-    return model.transform(games).select("game_id", *TEAMS, "predicted_margin", chance)
-
-
-def _margin_cases(league: Football) -> DataFrame:
-    margin = F.col("home_score") - F.col("away_score")
-    games = with_gaps(football_games(league), FOOTBALL_FEATURES)
-    return games.withColumns({"margin": margin, "home_won": (margin > 0).cast("int")})

@@ -111,34 +111,43 @@ def state_before(
 
 
 def in_stretches(rows: DataFrame, series: Series, schedule: DataFrame | None = None) -> DataFrame:
-    """Number the stretch of each row by a binary search among constant cuts.
+    """Add ``_stretch``: how many of the cuts a row has reached, found by binary search.
 
     The cuts include the tie-break columns, so they also divide rows with one shared or missing time.
     """
     order = [*series.keys, *series.order] if schedule is None else series.order
-    cuts, cut_count = _cuts((rows if schedule is None else schedule).select(sort_key(order).alias("place")))
-    placed = rows.withColumns({"_place": sort_key(order), _STRETCH: F.lit(0)})
-    stretch = F.col(_STRETCH)
+    cuts, cut_count = _cuts(rows if schedule is None else schedule, order)
+    rows, stretch = rows.withColumn(_STRETCH, F.lit(0)), F.col(_STRETCH)
     for bit in reversed(range(cut_count.bit_length())):
-        beyond = F.get(cuts, stretch + (2**bit - 1)) <= F.col("_place")
-        placed = placed.withColumn(_STRETCH, F.when(beyond, stretch + 2**bit).otherwise(stretch))
-    return placed.drop("_place")
+        further = stretch + 2**bit
+        reached = (further <= cut_count) & _at_or_after(order, F.get(cuts, further - 1))
+        rows = rows.withColumn(_STRETCH, F.when(reached, further).otherwise(stretch))
+    return rows
 
 
-def _cuts(places: DataFrame) -> tuple[Column, int]:
-    """A sorted constant array of evenly spaced places, and its length.
+def _at_or_after(order: Sequence[str], cut: Column) -> Column:
+    """Compare a row with a cut column by column, nulls last, without building a struct per row."""
+    result = F.lit(True)
+    for name in reversed(order):
+        value, bound = F.col(name), cut[name]
+        result = F.when(value.eqNullSafe(bound), result).otherwise(F.coalesce(value > bound, value.isNull()))
+    return result
+
+
+def _cuts(rows: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
+    """A sorted constant array of evenly spaced values of the ``order`` columns, and its length.
 
     They are picked from a sample of bounded size. Any cuts give the same result; good ones give even tasks.
     """
-    spark = places.sparkSession
-    total = places.count()
+    spark = rows.sparkSession
+    total = rows.count()
     even_share = total / (_STRETCHES_PER_TASK * parallelism(spark))
     stretch_rows = max(MIN_STRETCH_ROWS.of(spark), min(even_share, _MAX_STRETCH_ROWS), total / _MAX_STRETCHES)
     if total <= stretch_rows:
         return F.array(), 0
     stride = min(_PROBES_PER_STRETCH, math.floor(stretch_rows))
-    probes = F.sort_array(F.collect_list("place"))
-    picked = places.sample(stride / stretch_rows, seed=0).agg(
+    probes = F.sort_array(F.collect_list(sort_key(order)))
+    picked = rows.select(*order).sample(stride / stretch_rows, seed=0).agg(
         F.filter(probes, lambda _, index: (index + 1) % stride == 0).alias("cuts")
     )
     text, count = picked.select(F.to_json("cuts"), F.size("cuts")).first()

@@ -1,6 +1,6 @@
 """Many-to-one joins that broadcast only what has been measured, and spread hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ _BYTES_PER_FIELD = 8
 
 # Hot keys are spotted in a sample. It decides only where rows are sent; every row is joined.
 _PROBE_SHARE = 0.01
-_ROWS_PER_SALT = 5_000
-_MAX_HOT_KEYS = 1_000
+_MIN_ROWS_PER_SALT = 5_000
+_SALTS_PER_TASK = 4
+
+SALT = "_salt"
 
 
 def is_small(table: DataFrame) -> bool:
@@ -34,6 +36,34 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+class HotKeys:
+    """The keys of a table that hold too many of its rows for one task, each with a number of salts.
+
+    A hot key holds more than a fixed fraction of one task's fair share. So there can be only a few per
+    task, however large the table is, and their hashes are always small enough to broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+        counts = rows.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(self._hash.alias("_hot_key")).count()
+        even_share = counts.agg(F.sum("count")).scalar() / (_SALTS_PER_TASK * parallelism(rows.sparkSession))
+        salts = F.ceil(F.col("count") / F.greatest(even_share, F.lit(_PROBE_SHARE * _MIN_ROWS_PER_SALT)))
+        hot = counts.select("_hot_key", salts.cast("int").alias("_salts")).where(F.col("_salts") > 1)
+        self._table = F.broadcast(materialize(hot))
+
+    def deal(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Add ``SALT``, which spreads a hot key's rows by the whole number ``by`` and is 0 for other keys."""
+        return self._salted(rows, lambda salts: F.pmod(by, salts).cast("int"))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Give each row once for every ``SALT`` of its key."""
+        return self._salted(lookup, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = rows.join(self._table, self._hash == F.col("_hot_key"), "left")
+        return marked.withColumn(SALT, salt(F.coalesce("_salts", F.lit(1)))).drop("_hot_key", "_salts")
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each fact its row of ``lookup``, as a ``left``, ``inner``, ``semi`` or ``anti`` join.
 
@@ -46,23 +76,6 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(_hot_keys(facts.select(key_hash.alias("_hot_key"))))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(hot_keys, key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
-
     # The input partition tells even exact copies apart, and is the same when a task is retried.
-    dealt = salted(facts, F.pmod(F.spark_partition_id(), salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(hashes: DataFrame) -> DataFrame:
-    """The most frequent key hashes with the number of tasks each deserves, fixed for both join sides."""
-    deserved = F.ceil(F.col("count") / (_PROBE_SHARE * _ROWS_PER_SALT))
-    salts = F.least(deserved, F.lit(4 * parallelism(hashes.sparkSession))).cast("int")
-    counts = hashes.sample(_PROBE_SHARE, seed=0).groupBy("_hot_key").count().where(deserved > 1)
-    return materialize(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).select("_hot_key", salts.alias("_salts")))
+    hot = HotKeys(facts, keys)
+    return hot.deal(facts, F.spark_partition_id()).join(hot.repeat(lookup), [*keys, SALT], how).drop(SALT)

@@ -92,4 +92,5 @@ def upcoming_with_form(
         schedule.where(is_unplayed()), snapshot.select("team", *home_features), snapshot.select("team", *away_features)
     )
     is_complete = F.least(*[F.col(feature).isNotNull() for feature in features])
-    return games.select("game_id", "commence_time", "home_team", "away_team", *features, is_complete.alias("is_complete"))
+    game = ("game_id", "commence_time", "home_team", "away_team")
+    return games.select(*game, *features, is_complete.alias("is_complete"))

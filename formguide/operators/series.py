@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from formguide.operators.joins import SALT, HotKeys
 from formguide.settings import parallelism
 
 GAME_ORDER = ("commence_time", "game_id")
@@ -46,8 +47,7 @@ class FormRecipe:
 
 def sort_key(order: Sequence[str]) -> Column:
     """One comparable value that sorts like the ``order`` columns with nulls last."""
-    parts = [part for column in order for part in (F.col(column).isNull(), F.col(column))]
-    return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
+    return F.struct([part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))])
 
 
 def trailing_means(sources: Mapping[str, str], window: WindowSpec, games: int) -> dict[str, Column]:
@@ -68,15 +68,32 @@ def latest(rows: DataFrame, series: Series, count: int) -> DataFrame:
     return numbered.where(F.col("_age") <= count).drop("_age")
 
 
-def latest_with_length(rows: DataFrame, series: Series, count: int, length: str) -> DataFrame:
-    """As ``latest``, adding the whole series' row count as ``length`` without a second pass."""
-    dealt = rows.withColumn("_hand", F.pmod(F.xxhash64(*series.order), F.lit(parallelism(rows.sparkSession))))
-    hand = series.newest_first("_hand")
+def form_window(rows: DataFrame, series: Series, window: int) -> DataFrame:
+    """The rows in the window of each series' last row, with ``games_back`` counting from 1."""
+    numbered = rows.withColumn("games_back", F.row_number().over(series.newest_first()))
+    inside = numbered.where(F.col("games_back").between(2, window + 1))
+    return inside.withColumn("games_back", F.col("games_back") - 1)
+
+
+def latest_with_length(
+    rows: DataFrame, series: Series, count: int, length: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """As ``latest``, adding the whole series' row count as ``length`` without a second pass.
+
+    Series are dealt into hands that are counted and trimmed apart. Where most series are short, pass
+    the ``hot`` ones, and only those are dealt.
+    """
+    card = F.xxhash64(*series.order)
+    if hot is None:
+        dealt = rows.withColumn(SALT, F.pmod(card, F.lit(parallelism(rows.sparkSession))))
+    else:
+        dealt = hot.deal(rows, card)
+    hand = series.newest_first(SALT)
     whole_hand = hand.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sized = dealt.withColumns({"_place": F.row_number().over(hand), "_size": F.count("*").over(whole_hand)})
     total = F.sum(F.when(F.col("_place") == 1, F.col("_size"))).over(Window.partitionBy(*series.keys))
     trimmed = sized.where(F.col("_place") <= count).withColumn(length, total)
-    return latest(trimmed.drop("_hand", "_place", "_size"), series, count)
+    return latest(trimmed.drop(SALT, "_place", "_size"), series, count)
 
 
 def null_pattern(columns: Sequence[str]) -> Column:

@@ -73,7 +73,9 @@ def apply_rules(
         return rows
 
     def features(window: WindowSpec) -> dict[str, Column]:
-        return {name: rule.feature(F.col(value), window.rowsBetween(-rule.games, -1)) for name, rule in windowed.items()}
+        return {
+            name: rule.feature(F.col(value), window.rowsBetween(-rule.games, -1)) for name, rule in windowed.items()
+        }
 
     return look_back(rows, series, max(rule.games for rule in windowed.values()), features, schedule)
 

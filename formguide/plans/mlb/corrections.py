@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formguide.operators.changes import changed_features
 from formguide.operators.joins import join_lookup
 from formguide.operators.series import Series, latest
+from formguide.plans.mlb.form import AWAY_FEATURES, HOME_FEATURES, snapshot
+from formguide.plans.mlb.league import Baseball
 from formguide.sources import SourceLike, StoredTable, open_source
 
 MERGED_TABLE = "batter_stats"
@@ -36,3 +39,11 @@ def batter_corrections_merge(spark: SparkSession, source: SourceLike, output_dir
     merged = StoredTable(spark, output_dir, MERGED_TABLE)
     lines = merged.read() if merged.exists() else tables.read("batter_stats")
     return merged.replace(merge_corrections(lines, tables.read("batter_corrections")))
+
+
+def mlb_snapshot_changes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The published features that the pending corrections would add, remove or change."""
+    before = Baseball(spark, source)
+    corrected = merge_corrections(before.source.read("batter_stats"), before.source.read("batter_corrections"))
+    after = Baseball(spark, [{"batter_stats": corrected}, before.source])
+    return changed_features(snapshot(before), snapshot(after), [*HOME_FEATURES, *AWAY_FEATURES])

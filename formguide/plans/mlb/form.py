@@ -12,7 +12,14 @@ from formguide.operators.history import look_back
 from formguide.operators.joins import join_lookup
 from formguide.operators.matchups import opponent, upcoming_with_form, venues_side_by_side
 from formguide.operators.ranking import as_opponent
-from formguide.operators.series import FormRecipe, current_form, deciding_rows, latest_with_length, trailing_means
+from formguide.operators.series import (
+    FormRecipe,
+    current_form,
+    deciding_rows,
+    form_window,
+    latest_with_length,
+    trailing_means,
+)
 from formguide.plans.mlb.league import FORM_STATS, RECIPE, TEAM_AT_VENUE, Baseball, adjusted_totals, team_games
 from formguide.plans.mlb.ranks import hitting_ranks, pitching_ranks, with_opposing_pitching
 from formguide.sources import SourceLike, StoredTable
@@ -94,6 +101,16 @@ def mlb_form_history(spark: SparkSession, source: SourceLike, recipe: FormRecipe
     return history.select("game_id", "team", "location", "commence_time", *TOTALS, *MEANS)
 
 
+def mlb_form_breakdown(spark: SparkSession, source: SourceLike, recipe: FormRecipe = RECIPE) -> DataFrame:
+    """The games that each team's published form averages, with their totals before and after adjustment."""
+    league = Baseball(spark, source)
+    games = form_window(batting_by_game(league), TEAM_AT_VENUE, recipe.window)
+    ranked = games.join(as_opponent(pitching_ranks(league), "pitching_rank"), "opponent", "left")
+    adjusted = ranked.withColumns(adjusted_totals(TOTALS, "pitching_rank", recipe.midpoint))
+    game = ("games_back", "game_id", "commence_time", "opponent", "pitching_rank")
+    return adjusted.select(*TEAM_AT_VENUE.keys, *game, *FORM_STATS, *TOTALS)
+
+
 def mlb_adjusted_batter_lines(spark: SparkSession, source: SourceLike, recipe: FormRecipe = RECIPE) -> DataFrame:
     """Every batter line with its opponent and adjusted stats, which are null without a ranked opponent."""
     league = Baseball(spark, source)

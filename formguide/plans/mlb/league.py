@@ -89,5 +89,6 @@ def player_lines_in(lines: DataFrame, games: DataFrame) -> DataFrame:
 def adjusted_totals(names: Mapping[str, str], rank: str, midpoint: float) -> dict[str, Column]:
     """For each new column, its stat weighted by the opponent's ``rank``; 0 without a ranked opponent."""
     return {
-        name: F.coalesce(opponent_adjust(F.col(stat), F.col(rank), midpoint), F.lit(0.0)) for name, stat in names.items()
+        name: F.coalesce(opponent_adjust(F.col(stat), F.col(rank), midpoint), F.lit(0.0))
+        for name, stat in names.items()
     }

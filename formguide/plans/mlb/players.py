@@ -9,7 +9,7 @@ from formguide.functions.metrics import outs_recorded, sums
 from formguide.functions.times import baseball_season, game_day
 from formguide.operators.cleaning import drop_incomplete
 from formguide.operators.history import state_before
-from formguide.operators.joins import join_lookup
+from formguide.operators.joins import HotKeys, join_lookup
 from formguide.operators.matchups import is_timed
 from formguide.operators.series import GAME_ORDER, FormRecipe, Series, current_form, latest_with_length
 from formguide.plans.mlb.form import MEANS, TOTALS
@@ -27,7 +27,8 @@ def mlb_batter_form(spark: SparkSession, source: SourceLike, recipe: FormRecipe
     league = Baseball(spark, source)
     lines = player_lines_in(league.batter_lines("game_id", "player_id", *FORM_STATS), league.games())
     games = lines.groupBy(*_PLAYER_AT_VENUE.keys, *GAME_ORDER, "team", "opponent").agg(*sums(FORM_STATS))
-    recent = latest_with_length(games, _PLAYER_AT_VENUE, recipe.window + 1, "game_count")
+    busiest = HotKeys(league.source.read("batter_stats", "player_id"), ["player_id"])
+    recent = latest_with_length(games, _PLAYER_AT_VENUE, recipe.window + 1, "game_count", busiest)
     ranked = with_opposing_pitching(recent, league)
     adjusted = ranked.withColumns(adjusted_totals(TOTALS, "pitching_rank", recipe.midpoint))
     return current_form(adjusted, _PLAYER_AT_VENUE, recipe.window, MEANS, ["team", "game_count", "game_id"])
@@ -72,4 +73,5 @@ def mlb_pitcher_workload(spark: SparkSession, source: SourceLike, span: timedelt
         }
     )
     loads = state_before(appearances, changes, _PLAYER, totals=["prior_games", "prior_outs"], lasts=["last_day"])
-    return loads.select(*ids, "outs", "prior_games", "prior_outs", F.datediff(game_day(), "last_day").alias("rest_days"))
+    rest_days = F.datediff(game_day(), "last_day").alias("rest_days")
+    return loads.select(*ids, "outs", "prior_games", "prior_outs", rest_days)

@@ -29,7 +29,8 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def mlb_venue_splits(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Batting by season, team and location with all subtotals; a column that is summed over holds ``all``."""
     league = Baseball(spark, source)
-    batting = team_games(league.batter_lines("game_id", *BATTING_STATS), league.games().where(is_timed()), BATTING_STATS)
+    lines = league.batter_lines("game_id", *BATTING_STATS)
+    batting = team_games(lines, league.games().where(is_timed()), BATTING_STATS)
 
     # Marking one side of each game counts different games without a distinct count per subtotal.
     is_first_side = F.row_number().over(Window.partitionBy("game_id").orderBy("location")) == 1

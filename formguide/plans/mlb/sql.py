@@ -1,6 +1,6 @@
 """What the baseball jobs return, stated as plain DuckDB SQL. The tests hold the jobs to these."""
 
-from formguide.functions.sql import each, stripped
+from formguide.functions.sql import each, feature_changes, stripped
 
 _STATS = (("hits", "hits"), ("home_runs", "homers"), ("walks", "walks"), ("strikeouts", "strikeouts"))
 _COUNTS = ("at_bats", "hits", "home_runs", "walks", "strikeouts")
@@ -88,6 +88,12 @@ FORM_HISTORY_SQL = f"""{BASEBALL_TABLES}
 SELECT game_id, team, location, commence_time, {each("total_adj_{1}", *_STATS)}, {each("rolling_avg_adj_{1}", *_STATS)}
 FROM history"""
 
+FORM_BREAKDOWN_SQL = f"""{BASEBALL_TABLES}
+SELECT team, location, (max(place) OVER (PARTITION BY team, location) - place)::INT AS games_back,
+    game_id, commence_time, opponent, pitching_rank,
+    {each("{0}::BIGINT AS {0}", *_STATS)}, {each("total_adj_{1}", *_STATS)}
+FROM history QUALIFY games_back BETWEEN 1 AND 10"""
+
 ADJUSTED_BATTER_LINES_SQL = f"""{BASEBALL_TABLES}
 SELECT game_id, player_id, l.team, opponent, pitching_rank, {each("{0} * " + _WEIGHT + " AS adj_{0}", *_STATS)}
 FROM (SELECT *, {_SIDE} FROM batters l LEFT JOIN kept USING (game_id)) l
@@ -244,3 +250,9 @@ SELECT game_id, team, player_id, {each("{0}", *_COUNTS)}, loaded_at, correction_
 UNION ALL
 SELECT game_id, team, player_id, {each("{0}", *_COUNTS)}, loaded_at, NULL
 FROM batter_stats ANTI JOIN winners USING (game_id, player_id)"""
+
+SNAPSHOT_CHANGES_SQL = feature_changes(
+    SNAPSHOT_SQL,
+    baseball_snapshot(baseball_tables(batters=f"({CORRECTED_BATTER_LINES_SQL})")),
+    [f"rolling_avg_adj_{word}_{venue}_perf" for venue in ("home", "away") for _, word in _STATS],
+)

@@ -13,7 +13,7 @@ from formguide.operators.history import look_back
 from formguide.operators.joins import join_lookup
 from formguide.operators.matchups import upcoming_with_form, venues_side_by_side
 from formguide.operators.ranking import as_opponent
-from formguide.operators.series import FormRecipe, current_form, deciding_rows, trailing_means
+from formguide.operators.series import FormRecipe, current_form, deciding_rows, form_window, trailing_means
 from formguide.operators.series_rules import apply_rules, decayed_mean, trailing_median
 from formguide.plans.nfl.league import POINTS, RECIPE, TEAM_AT_VENUE, Football
 from formguide.plans.nfl.ranks import RANKS, adjusted_points, rank_scoring, scoring_totals
@@ -93,6 +93,18 @@ def nfl_form_history(spark: SparkSession, source: SourceLike, recipe: FormRecipe
     return history.select(*game, *POINTS, *RANKS, *MEANS.values(), *MEANS)
 
 
+def nfl_form_breakdown(spark: SparkSession, source: SourceLike, recipe: FormRecipe = RECIPE) -> DataFrame:
+    """The games in the window before each team's last one, with their points before and after adjustment.
+
+    Their mean is the published form, unless none has an opponent and the snapshot keeps an older value.
+    """
+    team_games = Football(spark, source).team_games()
+    ranks = as_opponent(rank_scoring(scoring_totals(team_games)), *RANKS)
+    ranked = form_window(team_games, TEAM_AT_VENUE, recipe.window).join(ranks, "opponent", "left")
+    game = ("games_back", "game_id", "commence_time", "opponent", *RANKS, *POINTS)
+    return ranked.select(*TEAM_AT_VENUE.keys, *game).withColumns(adjusted_points(recipe.midpoint))
+
+
 def nfl_custom_series_form(spark: SparkSession, source: SourceLike, weight: float = 0.25, games: int = 4) -> DataFrame:
     """Two other views of scoring form before each game: a decaying mean and a trailing median."""
     league = Football(spark, source)

@@ -1,6 +1,6 @@
 """What the football jobs return, stated as plain DuckDB SQL. The tests hold the jobs to these."""
 
-from formguide.functions.sql import each, parsed_time, stripped
+from formguide.functions.sql import each, feature_changes, parsed_time, stripped
 
 _FIELDS = ("commence_time", "home_team", "away_team", "home_score", "away_score")
 _FEATURES = [f"rolling_avg_adj_pts_{kind}_{venue}" for venue in ("home", "away") for kind in ("scored", "allowed")]
@@ -61,7 +61,7 @@ def football_snapshot(tables: str) -> str:
 
     def venue(name: str, suffix: str) -> str:
         names = [(column, f"{column}_{suffix}") for column in last_game.split()]
-        names += [(f"rolling_avg_adj_pts_{kind}", f"rolling_avg_adj_pts_{kind}_{name}") for kind in ("scored", "allowed")]
+        names += [(feature.removesuffix(f"_{name}"), feature) for feature in _FEATURES if feature.endswith(name)]
         picks = each("arg_max({0}, place) FILTER ({0} IS NOT NULL) AS {1}", *names)
         return f"(SELECT team, {picks} FROM history WHERE is_home_game = {name == 'home'} GROUP BY team)"
 
@@ -76,6 +76,12 @@ TEAM_RANKS_SQL = f"{FOOTBALL_TABLES} SELECT * FROM ranks"
 
 FORM_HISTORY_SQL = f"{FOOTBALL_TABLES} SELECT * EXCLUDE (place) FROM history"
 
+FORM_BREAKDOWN_SQL = f"""{FOOTBALL_TABLES}
+SELECT team, is_home_game, (max(place) OVER (PARTITION BY team, is_home_game) - place)::INT AS games_back,
+    game_id, commence_time, opponent, offensive_rank, defensive_rank,
+    points_scored, points_allowed, adj_points_scored, adj_points_allowed
+FROM history QUALIFY games_back BETWEEN 1 AND 4"""
+
 _MATCHUP_FEATURES = f"{each('h.{0}', *_FEATURES[:2])}, {each('a.{0}', *_FEATURES[2:])}"
 
 UPCOMING_MATCHUPS_SQL = f"""{FOOTBALL_TABLES}, published AS ({SNAPSHOT_SQL})
@@ -132,7 +138,8 @@ SCHEDULE_STRENGTH_SQL = f"""{FOOTBALL_TABLES}, season_ranks AS (
     GROUP BY ALL
 )
 SELECT s.season, s.team, count(*) FILTER (points_scored > points_allowed) AS wins,
-    count(*) FILTER (points_scored < points_allowed) AS losses, count(*) FILTER (points_scored = points_allowed) AS draws,
+    count(*) FILTER (points_scored < points_allowed) AS losses,
+    count(*) FILTER (points_scored = points_allowed) AS draws,
     {each("avg({0}_rank) AS mean_opponent_{0}_rank", "offensive", "defensive")}, avg(share) AS opponent_win_share
 FROM full_sides s
 LEFT JOIN elsewhere USING (season, team, opponent)
@@ -204,12 +211,4 @@ GROUP BY game_id HAVING NOT last(is_deleted ORDER BY update_id NULLS FIRST)"""
 
 MERGED_SNAPSHOT_SQL = football_snapshot(football_tables(f"({MERGED_GAMES_SQL})"))
 
-_LONG_FEATURES = f"team, unnest({_FEATURES}) AS feature, unnest([{each('{0}', *_FEATURES)}])"
-
-SNAPSHOT_CHANGES_SQL = f"""
-SELECT team, feature,
-    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
-    old_value, new_value
-FROM (SELECT {_LONG_FEATURES} AS old_value FROM ({SNAPSHOT_SQL})) earlier
-FULL JOIN (SELECT {_LONG_FEATURES} AS new_value FROM ({MERGED_SNAPSHOT_SQL})) later USING (team, feature)
-WHERE (old_value IS NULL) <> (new_value IS NULL) OR abs(old_value - new_value) > 1e-6"""
+SNAPSHOT_CHANGES_SQL = feature_changes(SNAPSHOT_SQL, MERGED_SNAPSHOT_SQL, _FEATURES)

@@ -7,10 +7,11 @@ times, so a late or repeated update cannot undo a newer one.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions.times import parse_time, time_status
+from formguide.operators.changes import changed_features
 from formguide.operators.cleaning import require_readable_times
 from formguide.operators.joins import is_small
 from formguide.plans.nfl.form import AWAY_FEATURES, HOME_FEATURES, snapshot
@@ -27,9 +28,6 @@ MALFORMED_TABLE = "malformed_nfl_updates"
 
 FIELDS = ("commence_time", *TEAMS, *SCORES)
 
-# Smaller moves of a feature are rounding noise.
-_CHANGE_TOLERANCE = 1e-6
-
 
 def parse_start_times(spark: SparkSession, source: SourceLike, strict: bool = False) -> DataFrame:
     """Each update's time text as a UTC time, with a status of ``ok``, ``missing`` or ``malformed``.
@@ -111,20 +109,4 @@ def nfl_snapshot_changes(spark: SparkSession, source: SourceLike) -> DataFrame:
     before = Football(spark, source)
     patches = materialize(fold_updates(before.source.read("nfl_game_updates")))
     after = Football(spark, [{"nfl_games": apply_patches(before.raw_games, patches)}, before.source])
-    old, new = (
-        snapshot(league).unpivot("team", [*HOME_FEATURES, *AWAY_FEATURES], "feature", value)
-        for league, value in ((before, "old_value"), (after, "new_value"))
-    )
-    compared = old.join(new, ["team", "feature"], "full").select(
-        "team", "feature", _change_kind(F.col("old_value"), F.col("new_value")), "old_value", "new_value"
-    )
-    return compared.where(F.col("change_kind").isNotNull())
-
-
-def _change_kind(old: Column, new: Column) -> Column:
-    return (
-        F.when(old.isNull() & new.isNotNull(), "added")
-        .when(old.isNotNull() & new.isNull(), "removed")
-        .when(F.abs(new - old) > _CHANGE_TOLERANCE, "changed")
-        .alias("change_kind")
-    )
+    return changed_features(snapshot(before), snapshot(after), [*HOME_FEATURES, *AWAY_FEATURES])

@@ -63,7 +63,8 @@ def suggest_team_aliases(spark: SparkSession, source: SourceLike, max_edits: int
 
 
 def _unlisted_baseball(league: Baseball) -> DataFrame:
-    return reduce(DataFrame.unionByName, [_unlisted(league.source, table, league.aliases) for table in _BASEBALL_TABLES])
+    mentions = [_unlisted(league.source, table, league.aliases) for table in _BASEBALL_TABLES]
+    return reduce(DataFrame.unionByName, mentions)
 
 
 def _unlisted(source: Source, table: str, aliases: Aliases) -> DataFrame:

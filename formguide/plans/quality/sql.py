@@ -56,7 +56,8 @@ BOX_SCORE_COVERAGE_SQL = f"""{BASEBALL_TABLES}, sides AS (
     FROM kept WHERE home_score IS NOT NULL AND away_score IS NOT NULL
 ), figures AS (
     SELECT game_id, team, coalesce(b.lines, 0) AS batter_lines, coalesce(p.lines, 0) AS pitcher_lines,
-        coalesce(b.total, 0)::BIGINT AS home_runs, coalesce(p.total, 0)::BIGINT AS earned_runs, runs_scored, runs_allowed
+        coalesce(b.total, 0)::BIGINT AS home_runs, coalesce(p.total, 0)::BIGINT AS earned_runs,
+        runs_scored, runs_allowed
     FROM sides
     LEFT JOIN (SELECT game_id, team, count(*) AS lines, sum(home_runs) AS total FROM batters GROUP BY ALL) b
         USING (game_id, team)

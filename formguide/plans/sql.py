@@ -6,7 +6,8 @@ from formguide.plans.nfl.sql import SNAPSHOT_SQL as FOOTBALL_SNAPSHOT_SQL
 
 
 def _features(league: str, snapshot: str, template: str, stats: tuple[str, ...]) -> str:
-    features = [(template.format(stat, venue), side) for venue, side in (("home", "x"), ("away", "y")) for stat in stats]
+    sides = {"home": "x", "away": "y"}
+    features = [(template.format(stat, venue), side) for venue, side in sides.items() for stat in stats]
     return f"""
 SELECT '{league}' AS league, team, unnest([{each("'{0}'", *features)}]) AS feature,
     unnest([{each("game_id_{1}", *features)}]) AS game_id, unnest([{each("{0}", *features)}]) AS feature_value

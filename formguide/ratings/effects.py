@@ -8,16 +8,17 @@ explained). The result has one row per party: ``is_first``, ``party``, ``weight`
 Both solvers use conjugate gradients with a diagonal preconditioner and never build a dense matrix.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
-from formguide.operators.joins import is_small, join_lookup
+from formguide.operators.joins import SALT, HotKeys, is_small
 from formguide.runtime import materialize
 from formguide.settings import TASK_SOLVE_ROWS
 
@@ -31,54 +32,59 @@ def fit_effects(pairings: DataFrame, penalty: float, keys: Sequence[str] = (), t
     the residual proves that no effect is further than ``tolerance`` from the exact minimum.
     """
     party = [*keys, "is_first", "party"]
-    links = _links(pairings, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        totals = links.groupBy(party).agg(*sums(["weight"]), F.sum("excess").alias("residual"))
-        state = materialize(totals.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0))))
-        diagonal = F.col("weight") + penalty
-        guess = F.col("residual") / diagonal
-        fits_broadcast = is_small(state.select(*party, "residual"))
-
-        # The variant of Chronopoulos and Gear (1989), which needs one set of inner products per step.
-        previous_gain = step = None
+    links = _links(pairings, keys)
+    totals = links.groupBy(party).agg(*sums(["weight"]), F.sum("excess").alias("residual"))
+    state = materialize(totals.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0))))
+    residual = F.col("residual")
+    guess = residual / (F.col("weight") + penalty)
+    product = residual + F.col("pull")
+
+    # The variant of Chronopoulos and Gear (1989), which needs one set of inner products per step.
+    with _sender(links.drop("excess"), party, is_small(state.select(*party, "residual"))) as send:
+        previous_gain, step = math.inf, 1.0
         for _ in range(_MAX_STEPS):
-            guesses = state.select(*party, guess.alias("guess"))
-            sent = links.join(F.broadcast(guesses), party) if fits_broadcast else join_lookup(links, guesses, party)
-            pulls = sent.select(
-                *keys,
-                (~F.col("is_first")).alias("is_first"),
-                F.col("other").alias("party"),
-                (F.col("weight") * F.col("guess")).alias("pull"),
-            )
-            merged = state.unionByName(pulls, allowMissingColumns=True)
-            state = materialize(merged.groupBy(party).agg(*sums(name for name in merged.columns if name not in party)))
-
-            product = F.col("residual") + F.col("pull")
-            gain, curvature, largest = state.agg(
-                F.sum(F.col("residual") * guess), F.sum(product * guess), F.max(F.abs("residual"))
-            ).first()
+            merged = state.unionByName(send(state.select(*party, guess.alias("guess"))), allowMissingColumns=True)
+            state = materialize(merged.groupBy(party).agg(*sums(merged.drop(*party).columns)))
+            products = F.sum(residual * guess), F.sum(product * guess)
+            gain, curvature, largest = state.agg(*products, F.max(F.abs(residual))).first()
+
             # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
             if (largest or 0.0) <= tolerance * penalty:
                 return state.select(*party, "weight", "effect")
 
-            carry = gain / previous_gain if previous_gain else 0.0
-            step = gain / (curvature - carry * gain / step if step else curvature)
-            previous_gain = gain
+            carry, previous_gain = gain / previous_gain, gain
+            step = gain / (curvature - carry * gain / step)
             direction, image = guess + carry * F.col("direction"), product + carry * F.col("image")
-            state = state.withColumns(
-                {
-                    "direction": direction,
-                    "image": image,
-                    "effect": F.col("effect") + step * direction,
-                    "residual": F.col("residual") - step * image,
-                }
-            ).drop("pull")
-        raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps.")
+            moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+            state = state.withColumns({"direction": direction, "image": image, **moved}).drop("pull")
+    raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps.")
+
+
+@contextmanager
+def _sender(links: DataFrame, party: Sequence[str], fits_broadcast: bool) -> Iterator[Callable]:
+    """A function that passes each party's weighted ``guess`` to the parties it met, as their ``pull``.
+
+    The links stay cached and in place throughout; only the guesses travel to them.
+    """
+    hot = None if fits_broadcast else HotKeys(links, party)
+    if hot:
+        links = hot.deal(links, F.xxhash64("other")).repartition(*party, SALT).sortWithinPartitions(*party, SALT)
+
+    def send(guesses: DataFrame) -> DataFrame:
+        met = links.join(hot.repeat(guesses), [*party, SALT]) if hot else links.join(F.broadcast(guesses), party)
+        turned = met.withColumns({"is_first": ~F.col("is_first"), "party": F.col("other")})
+        return turned.select(*party, (F.col("weight") * F.col("guess")).alias("pull"))
+
+    links.persist()
+    try:
+        yield send
     finally:
         links.unpersist()
 
 
-def fit_effects_per_group(pairings: DataFrame, penalty: float, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+def fit_effects_per_group(
+    pairings: DataFrame, penalty: float, keys: Sequence[str], tolerance: float = 1e-9
+) -> DataFrame:
     """Solve many small problems, one per task. If any is too large for that, use ``fit_effects`` instead."""
     largest = pairings.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > TASK_SOLVE_ROWS.of(pairings.sparkSession):

@@ -36,7 +36,8 @@ def nfl_offence_defence_ratings(spark: SparkSession, source: SourceLike, penalty
         .groupBy(football_season().alias("season"), *TEAMS)
         .agg(F.count("*").alias("games"), *sums(SCORES))
     )
-    means = fixtures.groupBy("season").agg(*[(F.sum(score) / F.sum("games")).alias(f"mean_{score}") for score in SCORES])
+    per_game = [(F.sum(score) / F.sum("games")).alias(f"mean_{score}") for score in SCORES]
+    means = fixtures.groupBy("season").agg(*per_game)
     base = F.when(F.col("is_home_game"), F.col("mean_home_score")).otherwise(F.col("mean_away_score"))
     pairings = (
         both_sides(fixtures)

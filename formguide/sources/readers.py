@@ -5,14 +5,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from formguide.errors import SourceError
+from formguide.errors import MissingTableError, SourceError
 from formguide.sources.schemas import COLUMNS, conform
 from formguide.sources.stored import StoredTable, find_paths
 
+# The SQLSTATE for an unknown table in PostgreSQL, MySQL and Derby.
+_NO_SUCH_TABLE = ("42P01", "42S02", "42X05")
+
 
 class Source(ABC):
     """A set of named input tables."""
@@ -36,7 +38,7 @@ class Source(ABC):
 
     @abstractmethod
     def _open(self, table: str) -> DataFrame:
-        """Find the table, or raise ``SourceError``."""
+        """Find the table, or raise ``MissingTableError``."""
 
 
 SourceLike = Source | str | os.PathLike | Mapping[str, DataFrame] | Sequence["SourceLike"]
@@ -54,10 +56,9 @@ class FolderSource(Source):
         stored = StoredTable(self.spark, self.folder, table)
         if stored.exists():
             return stored.read()
-        path = f"{self.folder}/{table}.parquet"
-        if not find_paths(self.spark, path):
-            raise SourceError(f"Table {table} is missing from {self.folder}.")
-        return self.spark.read.parquet(path)
+        if not find_paths(self.spark, self.folder, f"{table}.parquet"):
+            raise MissingTableError(f"Table {table} is missing from {self.folder}.")
+        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 
 
 class FrameSource(Source):
@@ -69,7 +70,7 @@ class FrameSource(Source):
 
     def _open(self, table: str) -> DataFrame:
         if table not in self.tables:
-            raise SourceError(f"Table {table} is missing from the given tables.")
+            raise MissingTableError(f"Table {table} is missing from the given tables.")
         return self.tables[table]
 
 
@@ -99,8 +100,11 @@ class JdbcSource(Source):
     def _open(self, table: str) -> DataFrame:
         try:
             whole = self._reader(dbtable=table).load()
-        except (Py4JJavaError, PySparkException) as error:
-            raise SourceError(f"Table {table} cannot be read from the database.") from error
+        except Py4JJavaError as error:
+            state = _sql_state(error)
+            if state in _NO_SUCH_TABLE:
+                raise MissingTableError(f"Table {table} is missing from the database.") from error
+            raise SourceError(f"Table {table} cannot be read from the database (SQLSTATE {state}).") from error
         column = self.split_columns.get(table) or _first_whole_column(table, whole.schema)
         if column is None:
             return whole
@@ -116,6 +120,16 @@ class JdbcSource(Source):
         return self.spark.read.format("jdbc").options(**self.options, **options)
 
 
+def _sql_state(error: Py4JJavaError) -> str | None:
+    """The database's own SQLSTATE, which is the innermost one among the causes of an error."""
+    state, failure = None, error.java_exception
+    while failure is not None:
+        if "getSQLState" in dir(failure):
+            state = failure.getSQLState()
+        failure = failure.getCause()
+    return state
+
+
 def _first_whole_column(table: str, schema: T.StructType) -> str | None:
     whole = {field.name.lower(): field.name for field in schema if isinstance(field.dataType, T.IntegralType)}
     return next((whole[name] for name in COLUMNS[table] if name in whole), None)
@@ -138,9 +152,9 @@ class LayeredSource(Source):
         for layer in self.layers:
             try:
                 return layer.raw(table)
-            except SourceError as error:
+            except MissingTableError as error:
                 reasons.append(error)
-        raise SourceError(" ".join(map(str, reasons))) from reasons[-1]
+        raise MissingTableError(" ".join(map(str, reasons))) from reasons[-1]
 
 
 def open_source(spark: SparkSession, source: SourceLike | None) -> Source:

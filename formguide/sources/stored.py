@@ -12,9 +12,9 @@ from formguide.errors import SourceError
 from formguide.runtime import output_folder
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob, on whichever file system the folder names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [match.getPath().toString() for match in matches or ()]
 
@@ -33,8 +33,8 @@ class StoredTable:
     of it, and the earlier rows stay readable until then. A write may carry a ``label``, such as a
     load or batch id; offering the same label again does nothing, which makes retries safe.
 
-    Nothing is ever deleted here. ``superseded`` lists what a retention policy may remove.
-    A table takes one writer at a time.
+    Nothing is ever deleted here. ``superseded`` lists the folders whose data a retention policy may
+    remove; a label is remembered for as long as its ``_SUCCESS`` stays. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str):
@@ -92,7 +92,7 @@ class StoredTable:
 
     def _writes(self, label: str = "*") -> list[_Write]:
         writes = []
-        for marker in find_paths(self.spark, f"{self.path}/[0-9]*.*.{label}.*/_SUCCESS"):
+        for marker in find_paths(self.spark, self.path, f"[0-9]*.*.{label}.*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             number, kind, found_label, _ = folder.rsplit("/", 1)[1].split(".")
             writes.append(_Write(int(number), kind, found_label, folder))

@@ -54,7 +54,8 @@ def start_nfl_features(
             return _rebuild(league, patches, reserve)
         earlier = patch_log.read(patches.schema)
         advanced = materialize(_advance(league, state.read(), earlier, patches, reserve))
-        if advanced.where(F.coalesce(F.array_size("newest"), F.lit(0)) < F.least("game_count", F.lit(needed))).isEmpty():
+        held = F.coalesce(F.array_size("newest"), F.lit(0))
+        if advanced.where(held < F.least("game_count", F.lit(needed))).isEmpty():
             return advanced
         return _rebuild(league, materialize(combine_patches(earlier.unionByName(patches))), reserve)
 

@@ -34,7 +34,7 @@ def build_tables(seed: int = 0, games: int = 240) -> dict[str, list[tuple]]:
     def start():
         if dice.random() < 0.3:
             return datetime(2022, 1, 9, 17)
-        day = datetime(dice.choice([2019, 2021, 2022, 2023, 2024]), dice.choice([1, 2, 3, 9]), dice.choice([1, 2, 8, 9]))
+        day = datetime(*map(dice.choice, ([2019, 2021, 2022, 2023, 2024], [1, 2, 3, 9], [1, 2, 8, 9])))
         return maybe(day + dice.choice([timedelta(0), timedelta(hours=17), timedelta(hours=17, microseconds=1)]))
 
     def loaded():

@@ -20,11 +20,12 @@ def test_each_quantile_is_a_total_near_its_place(spark, source):
     sql = f"{BASEBALL_TABLES} SELECT team, location, list(total_adj_hits) FROM totals GROUP BY ALL"
     exact = {(team, location): totals for team, location, totals in rows_of(run_sql(sql, source))}
     result = approx_adjusted_hit_quantiles(spark, source).collect()
-    assert {(row.team, row.location): row.game_count for row in result} == {key: len(each) for key, each in exact.items()}
+    assert_same_rows([row[:3] for row in result], [(*key, len(totals)) for key, totals in exact.items()])
     for row in result:
         totals, slack = exact[row.team, row.location], 0.01 * row.game_count + 1
         for share, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
-            first, last = sum(total < value - 1e-9 for total in totals) + 1, sum(total < value + 1e-9 for total in totals)
+            first = sum(total < value - 1e-9 for total in totals) + 1
+            last = sum(total < value + 1e-9 for total in totals)
             assert first <= last and first - slack <= share * row.game_count <= last + slack
 
 

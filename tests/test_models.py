@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from formguide.functions.times import game_day, utc
 from formguide.models.baseball import mlb_feature_importance, mlb_home_win_model, mlb_total_runs_model
-from formguide.models.batters import STYLE_RATES, mlb_batter_clusters, mlb_batter_hit_model
-from formguide.models.football import nfl_score_model, nfl_upcoming_predictions, nfl_walk_forward_backtest
+from formguide.models.batters import mlb_batter_hit_model
+from formguide.models.football import nfl_score_model, nfl_walk_forward_backtest
+from formguide.models.forecasts import mlb_upcoming_predictions, nfl_upcoming_predictions
+from formguide.models.styles import STYLE_RATES, mlb_batter_clusters
 from formguide.models.training import StoredModel
 from formguide.models.tuning import Boosting, nfl_model_tuning, scoring_cases
 from formguide.operators.calendar import Calendar
@@ -42,16 +44,19 @@ def assert_same_cases(result, expected, *columns):
 
 
 def test_home_win_model_beats_the_training_share(spark, sample, folder):
-    sql = f"{BASEBALL_TABLES} SELECT *, home_score > away_score AS home_won FROM kept {PLAYED} AND home_score <> away_score"
+    sql = f"""{BASEBALL_TABLES}
+        SELECT *, home_score > away_score AS home_won FROM kept {PLAYED} AND home_score <> away_score"""
     past, future = split(sql, sample)
     result = mlb_home_win_model(spark, sample, folder).toPandas()
     assert_same_cases(result, future, "game_id", "home_won")
-    assert log_loss(result.home_won, result.home_win_probability) < 0.99 * log_loss(result.home_won, past.home_won.mean())
+    baseline = log_loss(result.home_won, past.home_won.mean())
+    assert log_loss(result.home_won, result.home_win_probability) < 0.99 * baseline
     assert StoredModel(spark, folder, "home_win_model").load().stages[-1].numClasses == 2
 
 
 def test_total_runs_model_beats_the_training_mean(spark, sample):
-    past, future = split(f"{BASEBALL_TABLES} SELECT *, home_score + away_score AS total_runs FROM kept {PLAYED}", sample)
+    sql = f"{BASEBALL_TABLES} SELECT *, home_score + away_score AS total_runs FROM kept {PLAYED}"
+    past, future = split(sql, sample)
     result = mlb_total_runs_model(spark, sample).toPandas()
     assert_same_cases(result, future, "game_id", "total_runs")
     assert rmse(result.total_runs, result.predicted_runs) < 0.99 * rmse(result.total_runs, past.total_runs.mean())
@@ -103,6 +108,16 @@ def test_forecasts_follow_recent_strength_and_come_from_the_stored_model(spark,
     assert_same_rows(nfl_upcoming_predictions(spark, sample, folder, retrain=False), forecasts)
 
 
+def test_baseball_forecasts_beat_a_coin_on_games_whose_scores_are_hidden(spark, sample):
+    games, is_hidden = open_source(spark, sample).read("games"), F.year("commence_time") == 2024
+    hidden = games.withColumns({score: F.when(~is_hidden, F.col(score)) for score in ("home_score", "away_score")})
+    decided = games.where(is_hidden & (games.home_score != games.away_score)).drop("home_team", "away_team")
+    result = mlb_upcoming_predictions(spark, [{"games": hidden}, sample]).join(decided, "game_id").toPandas()
+    margin = result.home_score - result.away_score
+    assert log_loss(margin > 0, result.home_win_probability) < 0.99 * np.log(2)
+    assert rmse(margin, result.predicted_margin) < 0.99 * rmse(margin, 0)
+
+
 @pytest.mark.parametrize(
     "job, estimates",
     [
@@ -149,7 +164,13 @@ def test_a_model_without_history_is_neutral(spark, messy):
 
 @pytest.mark.parametrize(
     "job",
-    [mlb_total_runs_model, mlb_batter_clusters, mlb_feature_importance, nfl_walk_forward_backtest, nfl_upcoming_predictions],
+    [
+        mlb_total_runs_model,
+        mlb_batter_clusters,
+        mlb_feature_importance,
+        nfl_walk_forward_backtest,
+        nfl_upcoming_predictions,
+    ],
 )
 def test_no_games_give_no_estimates(spark, empty, job):
     assert job(spark, empty).collect() == []
@@ -175,7 +196,8 @@ def test_clusters_are_tight_and_players_lie_nearest_their_own_centre(spark, samp
 @pytest.mark.parametrize("hits, styles", [([9], 1), ([9] * 50 + [3], 2), ([9] * 500 + [10, 11, 30], 4)])
 def test_clusters_of_mostly_equal_players(spark, hits, styles):
     lines = [(1, "ASH", player, 30, count, 0, 0, 0) for player, count in enumerate(hits)]
-    assert mlb_batter_clusters(spark, tables(spark, batter_stats=lines)).select("cluster_id").distinct().count() == styles
+    clustered = mlb_batter_clusters(spark, tables(spark, batter_stats=lines))
+    assert clustered.select("cluster_id").distinct().count() == styles
 
 
 def test_pitching_ranks_matter_most_for_the_winner(spark, sample):
@@ -195,7 +217,8 @@ def test_several_recipes_in_one_pass_equal_one_pass_each(spark, messy):
 
 def test_tuning_stores_the_trial_with_the_least_validation_error(spark, sample, folder):
     boostings = [Boosting(max_depth=1, trees=1), Boosting(max_depth=2, trees=10)]
-    trials = nfl_model_tuning(spark, sample, folder, windows=[8], boostings=boostings).toPandas().sort_values("trial_rank")
+    result = nfl_model_tuning(spark, sample, folder, windows=[8], boostings=boostings)
+    trials = result.orderBy("trial_rank").toPandas()
     best = trials.iloc[0]
     assert len(trials) == 4 and trials.validation_rmse.is_monotonic_increasing and best.trees == 10
     assert best.holdout_rmse < 0.98 * best.holdout_baseline_rmse and pd.isna(trials.holdout_rmse[1:]).all()

@@ -74,7 +74,8 @@ def assert_expected_wins_equal_actual_wins(spark, source):
     for key, row in rated.items():
         assert (row.wins, row.wins + row.losses) == (sum(won for _, won in games[key]), len(games[key]))
         opponents = [strength for strength, _ in games[key]] + [1, 1]
-        assert sum(row.strength / (row.strength + other) for other in opponents) == pytest.approx(row.wins + 1, abs=1e-8)
+        expected_wins = sum(row.strength / (row.strength + other) for other in opponents)
+        assert expected_wins == pytest.approx(row.wins + 1, abs=1e-8)
 
 
 def test_win_strengths(spark, messy, sample):
@@ -116,7 +117,8 @@ def test_effects_when_the_parties_do_not_fit_a_broadcast(spark):
 
 
 def test_rank_uncertainty_agrees_with_the_normal_approximation_and_repeats(spark, sample):
-    sql = f"{FOOTBALL_TABLES} SELECT team, count(*), avg(points_scored), stddev_pop(points_scored) FROM sides GROUP BY 1"
+    sql = f"""{FOOTBALL_TABLES}
+        SELECT team, count(*), avg(points_scored), stddev_pop(points_scored) FROM sides GROUP BY team"""
     exact = rows_of(run_sql(sql, sample))
     result = {row.team: row for row in nfl_rank_uncertainty(spark, sample).collect()}
     assert len(result) == len(exact)

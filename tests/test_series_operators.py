@@ -19,14 +19,17 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 SCHEMA = "team string, time int, id int, value int"
 SERIES = Series(["team"], ["time", "id"])
 
-fields = st.tuples(st.sampled_from(["a", "a", "a", "b", None]), st.none() | st.integers(0, 3), st.none() | st.integers(-9, 9))
+teams = st.sampled_from(["a", "a", "a", "b", None])
+fields = st.tuples(teams, st.none() | st.integers(0, 3), st.none() | st.integers(-9, 9))
 any_rows = st.lists(fields, max_size=80).map(lambda rows: [(a, b, index, c) for index, (a, b, c) in enumerate(rows)])
-few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def long_rows(count=3_000):
     dice = random.Random(1)
-    return [(dice.choice("aaaab"), dice.choice([None, 7, 7, index]), index, dice.randint(0, 60)) for index in range(count)]
+    return [(dice.choice("aaaab"), dice.choice([None, 7, 7, row]), row, dice.randint(0, 60)) for row in range(count)]
 
 
 def with_earlier_values(rows):
@@ -54,7 +57,8 @@ def means_of(games):
 
 
 def test_a_null_takes_a_place_in_the_window_but_is_not_averaged(spark):
-    rows = frame(spark, [("a", 0, index, value) for index, value in enumerate([8, None, None, None, None, 2, 4])], SCHEMA)
+    values = [8, None, None, None, None, 2, 4]
+    rows = frame(spark, [("a", 0, index, value) for index, value in enumerate(values)], SCHEMA)
     means = look_back(rows, SERIES, 4, means_of(4)).orderBy("id").collect()
     assert [row.mean for row in means] == [None, 8, 8, 8, 8, None, 2]
 
@@ -83,7 +87,8 @@ def test_no_stretch_is_large_even_when_half_the_rows_share_one_time(spark):
 def test_accumulate(spark, rows):
     expected = [(*row, sum(present(earlier)), last(earlier)) for row, earlier in with_earlier_values(rows)]
     value = F.col("value")
-    assert_same_rows(accumulate(frame(spark, rows, SCHEMA), SERIES, totals={"sum": value}, lasts={"last": value}), expected)
+    accumulated = accumulate(frame(spark, rows, SCHEMA), SERIES, totals={"sum": value}, lasts={"last": value})
+    assert_same_rows(accumulated, expected)
 
 
 def test_number_rows(spark):
@@ -113,7 +118,8 @@ def test_the_deciding_rows_give_the_same_form_as_the_whole_series(spark, rows, g
 def test_latest_with_length(spark):
     rows = long_rows(300)
     lengths = {team: sum(row[0] == team for row in rows) for team in "ab"}
-    expected = [(*row, lengths[row[0]]) for row, earlier in with_earlier_values(rows) if lengths[row[0]] - len(earlier) <= 3]
+    newest = [row for row, earlier in with_earlier_values(rows) if lengths[row[0]] - len(earlier) <= 3]
+    expected = [(*row, lengths[row[0]]) for row in newest]
     assert_same_rows(latest_with_length(frame(spark, rows, SCHEMA), SERIES, 3, "length"), expected)
 
 

@@ -58,7 +58,8 @@ def baseball(spark, games=GAMES, batters=BATTERS, pitchers=PITCHERS):
 
 
 def football(spark, results=RESULTS):
-    return builtin_aliases(spark) | {"nfl_games": frame(spark, results, f"{GAME}, home_score double, away_score double")}
+    games = frame(spark, results, f"{GAME}, home_score double, away_score double")
+    return builtin_aliases(spark) | {"nfl_games": games}
 
 
 def test_builtin_aliases_list_each_spelling_once(spark):
@@ -151,7 +152,8 @@ def test_form_survives_a_long_run_of_games_without_an_opponent(spark):
 
 def test_a_nan_score_drops_the_game_and_a_padded_full_name_is_a_team_of_its_own(spark):
     results = [(1, "2024-09-01", "KC", "BUF", float("nan"), 3), (2, "2024-09-08", " Buffalo Bills ", "BUF", 0, 0)]
-    assert_same_rows(nfl_features(spark, football(spark, results)).select("team"), [(" Buffalo Bills ",), ("Buffalo Bills",)])
+    teams = nfl_features(spark, football(spark, results)).select("team")
+    assert_same_rows(teams, [(" Buffalo Bills ",), ("Buffalo Bills",)])
 
 
 def test_malformed_time_text_fails_the_job(spark):

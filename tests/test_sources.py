@@ -42,7 +42,8 @@ def test_a_missing_source_table_or_column_is_named(spark, tmp_path):
 
 
 def test_columns_are_brought_to_their_declared_types_and_extras_ignored(spark):
-    raw = spark.sql("SELECT 1 AS GAME_ID, timestamp'2024-07-01 12:00:00Z' AS commence_time, 3e0 AS home_score, 0 AS extra")
+    raw = spark.sql("SELECT 1, timestamp'2024-07-01 12:00:00Z', 3e0, 0")
+    raw = raw.toDF("GAME_ID", "commence_time", "home_score", "extra")
     with session_settings(spark, {"spark.sql.session.timeZone": "America/Chicago"}):
         rows = conform(raw, "games", ["game_id", "commence_time", "home_score"])
         assert rows.dtypes == [("game_id", "bigint"), ("commence_time", "timestamp_ntz"), ("home_score", "bigint")]
@@ -66,6 +67,12 @@ def test_a_database_is_read_over_several_connections(spark, database):
         JdbcSource(spark, database).read("mlb_aliases")
 
 
+@pytest.mark.usefixtures("database")
+def test_an_unreachable_database_is_not_mistaken_for_a_missing_table(spark, messy):
+    with pytest.raises(SourceError, match="cannot be read from the database"):
+        open_source(spark, ["jdbc:derby:memory:absent", messy]).read("games")
+
+
 def test_an_export_keeps_every_row_and_replaces_the_earlier_one(spark, messy, database, folder):
     for _ in range(2):
         figures = export_tables(spark, database, folder)
@@ -77,8 +84,9 @@ def test_an_export_keeps_every_row_and_replaces_the_earlier_one(spark, messy, da
 
 def test_column_figures(spark):
     lines = [("é", 0.1), ("e\N{COMBINING ACUTE ACCENT}", 0.1), ("é", float("nan")), (None, None)]
+    schema = "team string, innings_pitched double, game_id long, earned_runs long"
     assert_same_rows(
-        describe_columns("t", frame(spark, lines, "team string, innings_pitched double, game_id long, earned_runs long")),
+        describe_columns("t", frame(spark, lines, schema)),
         [
             ("t", "team", 4, 1, 2, 4.0),
             ("t", "innings_pitched", 4, 2, 1, 0.2),

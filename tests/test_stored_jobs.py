@@ -86,11 +86,19 @@ def test_matchups_use_the_stored_snapshot(spark, whole, folder):
     "merge, changes, number, target, sql",
     [
         (nfl_games_upsert, "nfl_game_updates", "update_id", "nfl_games", nfl_sql.MERGED_GAMES_SQL),
-        (batter_corrections_merge, "batter_corrections", "correction_id", "batter_stats", mlb_sql.CORRECTED_BATTER_LINES_SQL),
+        (
+            batter_corrections_merge,
+            "batter_corrections",
+            "correction_id",
+            "batter_stats",
+            mlb_sql.CORRECTED_BATTER_LINES_SQL,
+        ),
     ],
     ids=["football_updates", "batter_corrections"],
 )
-def test_batches_merge_in_any_order_despite_stops_and_repeats(spark, messy, whole, folder, merge, changes, number, target, sql):
+def test_batches_merge_in_any_order_despite_stops_and_repeats(
+    spark, messy, whole, folder, merge, changes, number, target, sql
+):
     batches = [narrowed(whole, F.col(number) % 3 == rest, changes) for rest in (2, 0, 1)]
     first = rows_of(merge(spark, batches[0], folder))
     with crash_before_writing(target):
@@ -105,14 +113,16 @@ def test_the_next_refresh_can_read_the_merged_tables(spark, messy, folder, caplo
     nfl_games_upsert(spark, messy, folder)
     assert_matches_sql(nfl_features(spark, [folder, messy]), nfl_sql.MERGED_SNAPSHOT_SQL, messy)
     malformed = parse_start_times(spark, messy).where("status = 'malformed'")
-    assert_same_rows(StoredTable(spark, folder, "malformed_nfl_updates").read()[["update_id"]], malformed[["update_id"]])
+    reported = StoredTable(spark, folder, "malformed_nfl_updates").read()
+    assert_same_rows(reported.select("update_id"), malformed.select("update_id"))
     assert f"{malformed.count()} update(s) have a malformed time" in caplog.text
 
 
 def test_strict_parsing_fails_only_on_malformed_text(spark, whole):
     with pytest.raises(DataError, match="malformed"):
         parse_start_times(spark, whole, strict=True)
-    assert parse_start_times(spark, narrowed(whole, "commence_time IN ('', '2024-01-07')", "nfl_game_updates"), True).count()
+    readable = narrowed(whole, "commence_time IN ('', '2024-01-07')", "nfl_game_updates")
+    assert parse_start_times(spark, readable, strict=True).count()
 
 
 def test_without_updates_no_feature_changes(spark, whole):

@@ -5,11 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from formguide.operators.series import latest
 from formguide.plans.mlb import sql as mlb_sql
 from formguide.plans.mlb.form import mlb_form_history
 from formguide.plans.mlb.league import TEAM_AT_VENUE
 from formguide.plans.nfl import sql as nfl_sql
-from formguide.operators.series import latest
 from formguide.sources import StoredTable, open_source
 from formguide.streaming import baseball, feed, football
 from formguide.streaming.runner import read_arrivals
@@ -133,11 +133,12 @@ def test_a_game_completes_with_its_fourth_section_and_late_lines_update_it(spark
 
     job.deliver([pitcher(1, "BAY", "09")], "pitcher_stats")
     job.run(stop_at="completed_games")
-    assert_same_rows(feed.read_completed_games(spark, job.output), [(1, datetime(2024, 5, 9), datetime(2024, 5, 9), 2, 2)])
+    ninth = datetime(2024, 5, 9)
+    assert_same_rows(feed.read_completed_games(spark, job.output), [(1, ninth, ninth, 2, 2)])
 
     job.deliver([pitcher(1, "BAY", "02")], "pitcher_stats")
     job.run()
-    assert_same_rows(feed.read_completed_games(spark, job.output), [(1, datetime(2024, 5, 4), datetime(2024, 5, 9), 2, 3)])
+    assert_same_rows(feed.read_completed_games(spark, job.output), [(1, datetime(2024, 5, 4), ninth, 2, 3)])
 
 
 def test_the_monitor_counts_each_line_in_every_window_that_holds_it(spark, tmp_path, two_games):
@@ -155,7 +156,8 @@ def test_the_monitor_counts_each_line_in_every_window_that_holds_it(spark, tmp_p
 def test_a_running_query_sees_games_added_after_it_started(spark, tmp_path, two_games):
     games = StoredTable(spark, str(tmp_path / "static"), "games")
     games.replace(two_games["games"])
-    job = Feed(spark, tmp_path, feed.start_load_monitor, [tmp_path / "static", two_games], "batter_stats", window_days=1)
+    source = [tmp_path / "static", two_games]
+    job = Feed(spark, tmp_path, feed.start_load_monitor, source, "batter_stats", window_days=1)
     job.deliver([batter(9, "ASH", "01")])
     query = job.query(every="100 milliseconds")
     try:
