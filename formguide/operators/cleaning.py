@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from formguide.errors import DataError
 from formguide.functions.text import strip_space
 from formguide.functions.times import parse_time, time_status
-from formguide.operators.joins import broadcast_if_small
+from formguide.operators.joins import broadcast_if_small, same_text
 
 
 class Aliases:
@@ -38,9 +38,11 @@ class Aliases:
 
     def _replace(self, rows: DataFrame, columns: Sequence[str], pick: Callable[[Column, Column], Column]) -> DataFrame:
         spellings = self.table.toDF("_spelling", "_team")
+        is_listed = same_text(F.col("_stripped"), F.col("_spelling"))
         for column in columns:
-            matched = rows.join(spellings, strip_space(column) == F.col("_spelling"), "left")
-            rows = matched.withColumn(column, pick(F.col("_team"), F.col(column))).drop("_spelling", "_team")
+            matched = rows.withColumn("_stripped", strip_space(column)).join(spellings, is_listed, "left")
+            replaced = matched.withColumn(column, pick(F.col("_team"), F.col(column)))
+            rows = replaced.drop("_stripped", *spellings.columns)
         return rows
 
 

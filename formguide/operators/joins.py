@@ -36,6 +36,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def same_text(left: Column, right: Column) -> Column:
+    """An exact join condition on text that Spark probes by hash, several times faster than by the text.
+
+    The text itself is compared with ``between``, because ``==`` would make it part of the join key again.
+    """
+    return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
+
+
 class HotKeys:
     """The keys of a table that hold too many of its rows for one task, each with a number of salts.
 
@@ -74,8 +82,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how!r} join.")
     if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        return _join_broadcast(facts, F.broadcast(lookup), keys, how)
 
     # The input partition tells even exact copies apart, and is the same when a task is retried.
     hot = HotKeys(facts, keys)
     return hot.deal(facts, F.spark_partition_id()).join(hot.repeat(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def _join_broadcast(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key, *more_keys = keys
+    if more_keys or facts.schema[key].dataType != T.StringType():
+        return facts.join(lookup, list(keys), how)
+    joined = facts.join(lookup.withColumnRenamed(key, "_key"), same_text(F.col(key), F.col("_key")), how)
+    return joined.select(key, *joined.drop(key, "_key").columns)
