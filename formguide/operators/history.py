@@ -8,16 +8,17 @@ is worked on stretch by stretch, and only what crosses a cut is brought together
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formguide.operators.series import Series, sort_key
+from formguide.runtime import materialize
 from formguide.settings import MIN_STRETCH_ROWS, parallelism
 
 _STRETCH = "_stretch"
 _STRETCHES_PER_TASK = 4
 _MAX_STRETCH_ROWS = 2_000_000
-_MAX_STRETCHES = 50_000
+_MAX_HALVINGS = 16
 _PROBES_PER_STRETCH = 16
 
 
@@ -111,44 +112,45 @@ def state_before(
 
 
 def in_stretches(rows: DataFrame, series: Series, schedule: DataFrame | None = None) -> DataFrame:
-    """Add ``_stretch``: how many of the cuts a row has reached, found by binary search.
+    """Add ``_stretch``, the number of the last cut that a row has reached.
 
-    The cuts include the tie-break columns, so they also divide rows with one shared or missing time.
+    This is a binary search with one broadcast lookup per step, which keeps thousands of cuts out of
+    the plan. Cuts include the tie-break columns, so they also divide rows with one shared or missing time.
     """
     order = [*series.keys, *series.order] if schedule is None else series.order
-    cuts, cut_count = _cuts(rows if schedule is None else schedule, order)
-    rows, stretch = rows.withColumn(_STRETCH, F.lit(0)), F.col(_STRETCH)
-    for bit in reversed(range(cut_count.bit_length())):
-        further = stretch + 2**bit
-        reached = (further <= cut_count) & _at_or_after(order, F.get(cuts, further - 1))
-        rows = rows.withColumn(_STRETCH, F.when(reached, further).otherwise(stretch))
+    places = (rows if schedule is None else schedule).select(*order)
+    total = places.count()
+    steps = _halvings(rows.sparkSession, total)
+    if steps == 0:
+        return rows.withColumn(_STRETCH, F.lit(0))
+
+    # Every search starts at 0. A literal would be folded away and leave the first lookup without a join key.
+    rows = rows.withColumn(_STRETCH, F.hash(order[-1]).bitwiseAND(0))
+    cuts = F.broadcast(_cuts(places, total, 2**steps))
+    reached = F.lit(True)
+    for name in reversed(order):
+        value, bound = F.col(name), F.col(f"_cut_{name}")
+        reached = F.when(value.eqNullSafe(bound), reached).otherwise(F.coalesce(value > bound, value.isNull()))
+    for step in reversed(range(steps)):
+        tried = rows.join(cuts, (F.col("_cut") == F.col(_STRETCH) + 2**step) & reached, "left")
+        rows = tried.select(*rows.columns[:-1], F.coalesce("_cut", _STRETCH).alias(_STRETCH))
     return rows
 
 
-def _at_or_after(order: Sequence[str], cut: Column) -> Column:
-    """Compare a row with a cut column by column, nulls last, without building a struct per row."""
-    result = F.lit(True)
-    for name in reversed(order):
-        value, bound = F.col(name), cut[name]
-        result = F.when(value.eqNullSafe(bound), result).otherwise(F.coalesce(value > bound, value.isNull()))
-    return result
+def _halvings(spark: SparkSession, total: int) -> int:
+    """How often to halve ``total`` rows so that every task gets a few stretches of a sensible size."""
+    even_share = total / (_STRETCHES_PER_TASK * parallelism(spark))
+    stretch_rows = max(MIN_STRETCH_ROWS.of(spark), min(even_share, _MAX_STRETCH_ROWS))
+    return min(round(math.log2(max(total / stretch_rows, 1))), _MAX_HALVINGS)
 
 
-def _cuts(rows: DataFrame, order: Sequence[str]) -> tuple[Column, int]:
-    """A sorted constant array of evenly spaced values of the ``order`` columns, and its length.
+def _cuts(places: DataFrame, total: int, stretches: int) -> DataFrame:
+    """Evenly spaced ``places``, at most one per stretch, picked from a sample of bounded size.
 
-    They are picked from a sample of bounded size. Any cuts give the same result; good ones give even tasks.
+    Any cuts give the same result, provided that every part of a plan sees the same ones.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    even_share = total / (_STRETCHES_PER_TASK * parallelism(spark))
-    stretch_rows = max(MIN_STRETCH_ROWS.of(spark), min(even_share, _MAX_STRETCH_ROWS), total / _MAX_STRETCHES)
-    if total <= stretch_rows:
-        return F.array(), 0
-    stride = min(_PROBES_PER_STRETCH, math.floor(stretch_rows))
-    probes = F.sort_array(F.collect_list(sort_key(order)))
-    picked = rows.select(*order).sample(stride / stretch_rows, seed=0).agg(
-        F.filter(probes, lambda _, index: (index + 1) % stride == 0).alias("cuts")
-    )
-    text, count = picked.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(text), picked.schema["cuts"].dataType)), count
+    order = places.columns
+    probes = places.sample(min(1.0, stretches * _PROBES_PER_STRETCH / total), seed=0)
+    tiled = probes.withColumn("_cut", F.ntile(stretches).over(Series((), order).oldest_first()) - 1)
+    firsts = tiled.groupBy("_cut").agg(F.min(sort_key(order)).alias("place"))
+    return materialize(firsts.select("_cut", *[F.col("place")[name].alias(f"_cut_{name}") for name in order]))
