@@ -10,6 +10,13 @@ _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
 _LOCAL_TIME_AND_ZONE = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))({_ZONE})?\z"
 
+_OTHER_SPELLINGS = (
+    (r"([T ]\d\d:\d\d)(?![:\d.])", "$1:00"),
+    (r"(\.\d{6})\d+", "$1"),
+    (r"(:[\d.]+[+-]\d\d)\z", "$1:00"),
+    (r"(:[\d.]+[+-]\d\d)(\d\d)\z", "$1:$2"),
+)
+
 
 def utc(text: str) -> Column:
     """A constant time such as ``utc("2024-01-01")``."""
@@ -35,6 +42,17 @@ def parse_time(text: Column) -> Column:
     return local.try_cast("timestamp_ntz") - F.make_dt_interval(mins=minutes_east)
 
 
+def spell_out_time(text: Column) -> Column:
+    """Rewrite other common ISO-8601 spellings into the one that ``parse_time`` reads.
+
+    These are a clock without seconds, a fraction finer than microseconds, and offsets like ``-04`` or ``-0400``.
+    """
+    text = strip_space(text)
+    for pattern, replacement in _OTHER_SPELLINGS:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
 def time_status(text: Column) -> Column:
     """``missing`` for null or blank text, ``ok`` for what ``parse_time`` reads, else ``malformed``."""
     blank = text.isNull() | (strip_space(text) == "")

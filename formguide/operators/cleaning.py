@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from formguide.errors import DataError
 from formguide.functions.text import strip_space
-from formguide.functions.times import parse_time, time_status
+from formguide.functions.times import parse_time, spell_out_time, time_status
 from formguide.operators.joins import broadcast_if_small, same_text
 
 
@@ -69,5 +69,6 @@ def with_start_times(games: DataFrame, table: str, strict_where: Column | None =
     """
     if not isinstance(games.schema["commence_time"].dataType, StringType):
         return games
+    games = games.withColumn("commence_time", spell_out_time(F.col("commence_time")))
     require_readable_times(games if strict_where is None else games.where(strict_where), table)
     return games.withColumn("commence_time", parse_time(F.col("commence_time")))

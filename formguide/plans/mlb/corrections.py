@@ -1,49 +1,49 @@
 """Merging the scorers' corrections into the batter lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formguide.operators.changes import changed_features
 from formguide.operators.joins import join_lookup
 from formguide.operators.series import Series, latest
 from formguide.plans.mlb.form import AWAY_FEATURES, HOME_FEATURES, snapshot
 from formguide.plans.mlb.league import Baseball
+from formguide.runtime import materialize, output_folder
 from formguide.sources import SourceLike, StoredTable, open_source
 
 MERGED_TABLE = "batter_stats"
+WINNERS_TABLE = "winning_corrections"
 
-_LINE = ("game_id", "player_id")
+_CORRECTIONS_OF_A_LINE = Series(("game_id", "player_id"), order=("correction_id",))
 
 
-def merge_corrections(lines: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace all lines of a corrected game and player by the correction with the highest id.
+def winning(corrections: DataFrame) -> DataFrame:
+    """The correction with the highest id for each game and player, whenever it arrived."""
+    return latest(corrections, _CORRECTIONS_OF_A_LINE, 1)
 
-    ``lines`` may be an earlier result. Its ``correction_id`` then lets a late, older correction lose,
-    so batches can be merged in any order and more than once.
-    """
-    if "correction_id" not in lines.columns:
-        lines = lines.withColumn("correction_id", F.lit(None).cast("long"))
-    was_corrected = F.col("correction_id").isNotNull()
-    winners = latest(lines.where(was_corrected).unionByName(corrections), Series(_LINE, ["correction_id"]), 1)
-    untouched = join_lookup(lines.where(~was_corrected), corrections.select(*_LINE).distinct(), _LINE, "anti")
-    return untouched.unionByName(winners).select(lines.columns)
+
+def apply_corrections(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Put each winner in place of all lines of its game and player; other lines get a null ``correction_id``."""
+    keys = _CORRECTIONS_OF_A_LINE.keys
+    untouched = join_lookup(lines, winners.select(*keys), keys, "anti").select(lines.columns)
+    return untouched.unionByName(winners, allowMissingColumns=True)
 
 
 def batter_corrections_merge(spark: SparkSession, source: SourceLike, output_dir: str | None = None) -> DataFrame:
-    """Merge ``batter_corrections`` into the ``batter_stats`` stored in ``output_dir``.
+    """Apply ``batter_corrections`` to the source's lines and store the result as ``batter_stats``.
 
-    The first merge starts from the source's lines. To refresh from the corrected box scores, list
-    ``output_dir`` before the raw tables as the source.
+    Corrections merged into the same ``output_dir`` before stay in force, so batches may come in any
+    order and more than once. To refresh from the result, list ``output_dir`` first in the source.
     """
     tables = open_source(spark, source)
-    merged = StoredTable(spark, output_dir, MERGED_TABLE)
-    lines = merged.read() if merged.exists() else tables.read("batter_stats")
-    return merged.replace(merge_corrections(lines, tables.read("batter_corrections")))
+    folder = output_folder(spark, output_dir)
+    winners = StoredTable(spark, folder, WINNERS_TABLE).fold(winning(tables.read("batter_corrections")), winning)
+    return StoredTable(spark, folder, MERGED_TABLE).replace(apply_corrections(tables.read("batter_stats"), winners))
 
 
 def mlb_snapshot_changes(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The published features that the pending corrections would add, remove or change."""
     before = Baseball(spark, source)
-    corrected = merge_corrections(before.source.read("batter_stats"), before.source.read("batter_corrections"))
+    winners = materialize(winning(before.source.read("batter_corrections")))
+    corrected = apply_corrections(before.source.read("batter_stats"), winners)
     after = Baseball(spark, [{"batter_stats": corrected}, before.source])
     return changed_features(snapshot(before), snapshot(after), [*HOME_FEATURES, *AWAY_FEATURES])

@@ -5,7 +5,8 @@ totals of the few newest games per team and venue. Lines are only ever added, so
 ones have pushed out can never matter again, and a game that still matters has always been kept.
 Weights are applied afresh after each load, which is how a changed rank reaches old games.
 
-The kept games remember their time and teams. If those are edited in ``games``, rebuild from scratch.
+The kept games remember their time and teams. If those are edited in ``games``, or the window is
+lengthened, start again in a new output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -43,8 +43,8 @@ def parse_start_times(spark: SparkSession, source: SourceLike, strict: bool = Fa
     )
 
 
-def fold_updates(updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """One patch per game, from raw ``updates`` and any ``earlier`` patches. Unreadable times set nothing."""
+def fold_updates(updates: DataFrame) -> DataFrame:
+    """One patch per game from raw ``updates``. Unreadable times set nothing."""
     parsed = updates.withColumn("commence_time", parse_time(F.col("commence_time")))
     patches = parsed.select(
         "game_id",
@@ -53,10 +53,11 @@ def fold_updates(updates: DataFrame, earlier: DataFrame | None = None) -> DataFr
         "is_deleted",
         F.col("update_id").alias("last_update_id"),
     )
-    return combine_patches(patches if earlier is None else patches.unionByName(earlier))
+    return combine_patches(patches)
 
 
 def combine_patches(patches: DataFrame) -> DataFrame:
+    """One patch per game, in which every field has the value of the highest update that set it."""
     return patches.groupBy("game_id").agg(
         *[F.max_by(field, f"{field}_set_by").alias(field) for field in FIELDS],
         *[F.max(f"{field}_set_by").alias(f"{field}_set_by") for field in FIELDS],
@@ -99,8 +100,7 @@ def nfl_games_upsert(spark: SparkSession, source: SourceLike, output_dir: str |
     if count := report.replace(unreadable).count():
         logger.warning("%d update(s) have a malformed time; they are listed in %s.", count, report.path)
 
-    stored = StoredTable(spark, folder, PATCH_TABLE)
-    patches = stored.replace(fold_updates(updates, stored.read() if stored.exists() else None))
+    patches = StoredTable(spark, folder, PATCH_TABLE).fold(fold_updates(updates), combine_patches)
     return StoredTable(spark, folder, MERGED_TABLE).replace(apply_patches(league.raw_games, patches))
 
 

@@ -61,8 +61,8 @@ class StoredTable:
         self._write(rows, "whole", label, partition_by)
         return self.read(rows.schema).select(rows.columns)
 
-    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, label: str) -> DataFrame:
-        """Replace a small summary by ``combine`` of its rows and these, once per ``label``."""
+    def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, label: str = "") -> DataFrame:
+        """Merge the summary ``rows`` into the stored summary, by applying ``combine`` to their union."""
         merged = combine(rows.unionByName(self.read(rows.schema))) if self.exists() else rows
         return self.replace(merged, label=label)
 

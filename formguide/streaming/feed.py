@@ -53,6 +53,7 @@ def start_completed_games(
 
     The table is a change log: a game is appended when it completes and again when more lines come, so
     a batch writes only the games it touches. ``read_completed_games`` gives the current rows.
+    The source's ``games`` must already hold a game when its lines arrive.
     """
     spark = batter_lines.sparkSession
     league = Baseball(spark, source)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formguide.functions.metrics import earned_run_average, opponent_adjust, outs_recorded, production_score
 from formguide.functions.text import WHITE_SPACE, strip_space
 from formguide.functions.times import football_season, instant_to_utc, parse_time, time_status
+from formguide.operators.cleaning import with_start_times
 from tests.support import frame, session_settings
 
 READABLE = {
@@ -55,6 +56,13 @@ def test_time_text_is_read_alike_in_every_session(spark, zone, ansi):
     assert instant == datetime(2024, 7, 3, 9, 46, 40, 1)
 
 
+def test_games_may_spell_their_times_in_other_iso_forms(spark):
+    texts = ["2024-04-01T23:05", "2024-04-01 19:05:00-04", " 2024-04-02T04:35+0530", "2024-04-01T23:05:00.000000009Z"]
+    games = frame(spark, [(text,) for text in (*texts, *READABLE)], "commence_time string")
+    parsed = [row.commence_time for row in with_start_times(games, "games").collect()]
+    assert parsed == [datetime(2024, 4, 1, 23, 5)] * len(texts) + list(READABLE.values())
+
+
 def test_football_season_ends_with_february(spark):
     days = frame(spark, [("2023-12-31",), ("2024-02-29 23:59:59",), ("2024-03-01",)], "commence_time timestamp_ntz")
     assert [row[0] for row in days.select(football_season()).collect()] == [2023, 2023, 2024]

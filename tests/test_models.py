@@ -1,4 +1,4 @@
-"""The models are judged on held-out games, and must not see the day that they predict."""
+"""The models are measured on held-out games, and must not see the day that they predict."""
 
 import numpy as np
 import pandas as pd

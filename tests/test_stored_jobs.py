@@ -109,6 +109,12 @@ def test_batches_merge_in_any_order_despite_stops_and_repeats(
     assert_matches_sql(merged, sql, messy)
 
 
+def test_a_later_merge_takes_in_the_lines_that_the_source_has_gained(spark, messy, whole, folder):
+    batter_corrections_merge(spark, narrowed(whole, "year(loaded_at) = 2022", "batter_stats"), folder)
+    merged = batter_corrections_merge(spark, narrowed(whole, "false", "batter_corrections"), folder)
+    assert_matches_sql(merged, mlb_sql.CORRECTED_BATTER_LINES_SQL, messy)
+
+
 def test_the_next_refresh_can_read_the_merged_tables(spark, messy, folder, caplog):
     nfl_games_upsert(spark, messy, folder)
     assert_matches_sql(nfl_features(spark, [folder, messy]), nfl_sql.MERGED_SNAPSHOT_SQL, messy)
