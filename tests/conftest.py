@@ -1,5 +1,6 @@
 import pytest
 
+from formguide.operators import joins
 from formguide.runtime import session_builder
 from formguide.settings import BROADCAST_BYTES, MIN_STRETCH_ROWS, TASK_SOLVE_ROWS
 from tests.messy_league import build_tables, write_tables
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -22,8 +24,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the paths of large ones: no broadcasts, split series, distributed solvers."""
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: salted joins, split series, distributed solvers."""
+    monkeypatch.setattr(joins, "_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "_MIN_ROWS_PER_SALT", 1)
     settings = {
         BROADCAST_BYTES.key: "-1",
         MIN_STRETCH_ROWS.key: "1",

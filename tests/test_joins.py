@@ -33,9 +33,14 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(facts, lookup, how):
     assert_same_rows(salted.groupBy(salted.columns).count(), plain.groupBy(plain.columns).count())
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    settings = {
+        BROADCAST_BYTES.key: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    with session_settings(spark, settings):
         per_task = join_lookup(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < FACTS / 8
 
