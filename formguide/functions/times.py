@@ -8,8 +8,7 @@ from formguide.functions.text import strip_space
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00)"
-_LOCAL_TIME_AND_ZONE = rf"\A({_DATE}(?:\z|[T ]{_CLOCK}))({_ZONE})?\z"
-
+_ISO_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}(?:{_ZONE})?)?\z"
 _OTHER_SPELLINGS = (
     (r"([T ]\d\d:\d\d)(?![:\d.])", "$1:00"),
     (r"(\.\d{6})\d+", "$1"),
@@ -35,11 +34,13 @@ def parse_time(text: Column) -> Column:
     offset. No offset means UTC and a bare date means midnight.
     """
     stripped = strip_space(text)
-    local = F.regexp_extract(stripped, _LOCAL_TIME_AND_ZONE, 1)
-    zone = F.substr(stripped, F.length(local) + 1)
-    minutes = zone.substr(2, 2).try_cast("int") * 60 + zone.substr(5, 2).try_cast("int")
-    minutes_east = F.coalesce(F.when(zone.startswith("-"), -minutes).otherwise(minutes), F.lit(0))
-    return local.try_cast("timestamp_ntz") - F.make_dt_interval(mins=minutes_east)
+    sign, hours, minutes = stripped.substr(-6, 1), stripped.substr(-5, 2), stripped.substr(-2, 2)
+    has_offset = sign.isin("+", "-") & stripped.contains(":")
+    offset = F.when(has_offset, hours.try_cast("int") * 60 + minutes.try_cast("int")).otherwise(0)
+
+    # The cast keeps the clock reading and ignores the offset, whatever the session's time zone is.
+    clock = F.when(stripped.rlike(_ISO_TIME), stripped.try_cast("timestamp_ntz"))
+    return clock + F.make_dt_interval(mins=F.when(sign == "-", offset).otherwise(-offset))
 
 
 def spell_out_time(text: Column) -> Column:

@@ -31,8 +31,9 @@ def mlb_batter_clusters(
     rates = [(F.col(stat) / F.col("at_bats")).alias(rate) for rate, stat in STYLE_RATES.items()]
     players = materialize(totals.select("player_id", "at_bats", *rates).sortWithinPartitions("player_id"))
 
-    rates_vary = players.agg(*[F.min(rate) < F.max(rate) for rate in STYLE_RATES]).first()
-    if any(rates_vary):
+    # k-means fails unless it can start from as many different players as it has clusters.
+    styles = min(styles, players.select(*STYLE_RATES).distinct().count())
+    if styles > 1:
         clustered = _fit_styles(players, styles).transform(players).select(*players.columns, "cluster_id")
     else:
         clustered = players.withColumn("cluster_id", F.lit(0))
@@ -47,7 +48,7 @@ def _fit_styles(players: DataFrame, styles: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(STYLE_RATES), outputCol="rates")
     scaler = StandardScaler(inputCol="rates", outputCol="features", withMean=True).fit(assembler.transform(players))
     points = scaler.transform(assembler.transform(players))
-    settings = {"k": styles, "maxIter": 100, "tol": 5e-3, "predictionCol": "cluster_id"}
+    settings = {"k": styles, "initSteps": styles + 1, "maxIter": 100, "tol": 5e-3, "predictionCol": "cluster_id"}
     starts = [KMeans(seed=seed, **settings) for seed in range(_KMEANS_STARTS)]
     fits = map_concurrently(players.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))

@@ -1,5 +1,8 @@
 """The models are measured on held-out games, and must not see the day that they predict."""
 
+import random
+from datetime import datetime, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -20,7 +23,8 @@ from formguide.plans.nfl.league import Football
 from formguide.plans.nfl.pregame import team_days, team_days_by_recipe
 from formguide.plans.nfl.sql import FOOTBALL_TABLES
 from formguide.sources import StoredTable, open_source
-from tests.support import assert_same_rows, run_sql, tables
+from tests.messy_league import MLB_ALIASES
+from tests.support import assert_same_rows, data_folder, run_sql, tables
 
 PLAYED = "WHERE home_score + away_score IS NOT NULL AND commence_time IS NOT NULL"
 
@@ -62,7 +66,9 @@ def test_total_runs_model_beats_the_training_mean(spark, sample):
     assert rmse(result.total_runs, result.predicted_runs) < 0.99 * rmse(result.total_runs, past.total_runs.mean())
 
 
-def test_batter_hit_model_beats_the_training_share(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_batter_hit_model_beats_the_training_share(spark, scale):
+    sample = data_folder(scale)
     sql = f"""{BASEBALL_TABLES} SELECT game_id, player_id, commence_time, max(hits) > 0 AS had_hit FROM game_batters
         WHERE opponent IS NOT NULL AND player_id IS NOT NULL AND commence_time IS NOT NULL GROUP BY ALL"""
     past, future = split(sql, sample)
@@ -193,7 +199,10 @@ def test_clusters_are_tight_and_players_lie_nearest_their_own_centre(spark, samp
     assert_same_rows(stored, rates.groupby(result.cluster_id).mean().itertuples())
 
 
-@pytest.mark.parametrize("hits, styles", [([9], 1), ([9] * 50 + [3], 2), ([9] * 500 + [10, 11, 30], 4)])
+@pytest.mark.parametrize(
+    "hits, styles",
+    [([9], 1), ([9] * 50 + [3], 2), ([3, 9, 20], 3), ([9] * 500 + [10, 11, 30], 4), ([9] * 50 + [10, 300, 90_000], 4)],
+)
 def test_clusters_of_mostly_equal_players(spark, hits, styles):
     lines = [(1, "ASH", player, 30, count, 0, 0, 0) for player, count in enumerate(hits)]
     clustered = mlb_batter_clusters(spark, tables(spark, batter_stats=lines))
@@ -207,6 +216,37 @@ def test_pitching_ranks_matter_most_for_the_winner(spark, sample):
     assert result[0].model_log_loss < np.log(2) and not result[-1].is_useful
 
 
+def test_importance_finds_a_planted_cause(spark):
+    """Teams bat well in spells of 150 days, and the home team wins exactly during its spells."""
+    dice, teams = random.Random(0), ["ASH", "BAY", "COB", None]
+    games, lines = [], []
+    for day in range(1_200):
+        home, away = dice.sample(teams, 2)
+        in_spell = {team: (day // 150 + teams.index(team)) % 2 for team in (home, away)}
+        games.append((day, datetime(2020, 1, 1) + timedelta(day), home, away, 2 * in_spell[home], 1))
+        for team, spell in in_spell.items():
+            lines.append((day, team, 1, 30, 3 + 6 * spell, None, *dice.sample(range(9), 2)))
+    pitchers = [(game, team, 1, 3, 9.0) for game, team, *_ in lines]
+    source = tables(spark, games=games, batter_stats=lines, pitcher_stats=pitchers, mlb_aliases=MLB_ALIASES)
+    result = {row.feature: row for row in mlb_feature_importance(spark, source).collect()}
+    assert (result["home_hits_form"].importance_rank, result["home_hits_form"].is_useful) == (1, True)
+    assert (result["home_homers_form"].loss_increase, result["home_homers_form"].is_useful) == (0, False)
+
+
+def test_teams_without_history_still_get_a_forecast(spark, messy):
+    newcomers = tables(spark, nfl_games=[(-1, "2010-01-01", "New", "Newer"), (-2, "2030-01-01", "New", "ASH")])
+    games = open_source(spark, messy).read("nfl_games").union(newcomers["nfl_games"])
+    result = nfl_upcoming_predictions(spark, [{"nfl_games": games}, messy]).toPandas()
+    assert {-1, -2} < set(result.game_id) and np.isfinite(result.predicted_margin).all()
+    assert result.home_win_probability.between(0, 1, inclusive="neither").all()
+
+
+def test_tuning_without_a_season_to_validate_on_reports_no_validation_error(spark, messy):
+    stump = [Boosting(max_depth=1, trees=1)]
+    [trial] = nfl_model_tuning(spark, messy, None, [2], [16.5], stump, holdout_start="2019-03-01").collect()
+    assert trial.validation_rmse is None and np.isfinite(trial.holdout_rmse)
+
+
 def test_several_recipes_in_one_pass_equal_one_pass_each(spark, messy):
     league = Football(spark, messy)
     calendar, short = Calendar.game_days(league.raw_games), FormRecipe(2, 5.0)

@@ -116,11 +116,13 @@ def test_effects_when_the_parties_do_not_fit_a_broadcast(spark):
     assert_same_rows(fitted.drop("weight"), expected, tolerance=1e-8)
 
 
-def test_rank_uncertainty_agrees_with_the_normal_approximation_and_repeats(spark, sample):
+@pytest.mark.parametrize("tables_used", ["messy", "sample"])
+def test_rank_uncertainty_agrees_with_the_normal_approximation_and_repeats(spark, request, tables_used):
+    source = request.getfixturevalue(tables_used)
     sql = f"""{FOOTBALL_TABLES}
         SELECT team, count(*), avg(points_scored), stddev_pop(points_scored) FROM sides GROUP BY team"""
-    exact = rows_of(run_sql(sql, sample))
-    result = {row.team: row for row in nfl_rank_uncertainty(spark, sample).collect()}
+    exact = rows_of(run_sql(sql, source))
+    result = {row.team: row for row in nfl_rank_uncertainty(spark, source).collect()}
     assert len(result) == len(exact)
     for place, (team, games, mean, deviation) in enumerate(sorted(exact, key=lambda row: -row[2]), start=1):
         row, error = result[team], deviation / games**0.5
@@ -130,7 +132,7 @@ def test_rank_uncertainty_agrees_with_the_normal_approximation_and_repeats(spark
             assert row.mean_low == pytest.approx(mean - 1.645 * error, abs=0.8 * error)
             assert row.mean_high == pytest.approx(mean + 1.645 * error, abs=0.8 * error)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert_same_rows(nfl_rank_uncertainty(spark, sample), result.values(), tolerance=0)
+        assert_same_rows(nfl_rank_uncertainty(spark, source), result.values(), tolerance=0)
 
 
 @pytest.mark.parametrize(
