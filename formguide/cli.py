@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,7 @@ from formguide.models import baseball as baseball_models
 from formguide.models import batters as batter_models
 from formguide.models import football as football_models
 from formguide.models import forecasts, styles, tuning
+from formguide.operators.series import FormRecipe
 from formguide.plans.mlb import corrections, incremental, players, reports, schedule
 from formguide.plans.mlb import form as mlb_form
 from formguide.plans.mlb import pregame as mlb_pregame
@@ -44,7 +46,6 @@ PUBLISHERS = (
     mlb_form.mlb_features,
     nfl_form.nfl_features,
     incremental.apply_load,
-    export_tables,
     corrections.batter_corrections_merge,
     updates.nfl_games_upsert,
     nfl_pregame.nfl_snapshot_backfill,
@@ -56,6 +57,7 @@ PUBLISHERS = (
 
 # Jobs whose result the command stores under the job's name.
 REPORTS = (
+    export_tables,
     validation.validate_sources,
     validation.mlb_box_score_coverage,
     spellings.unmapped_team_names,
@@ -115,6 +117,17 @@ STREAMS = {
     feed.start_load_monitor: ("batter_stats",),
 }
 
+# How a job's parameter of each type is given on the command line.
+_OPTION_STYLES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    str: {"type": str},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
+    Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if its input was unusable or a league failed."""
@@ -133,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, source = arguments.job, _source(spark, arguments)
     options = {name: getattr(arguments, name) for name in _tunable(job)}
+    if "window" in arguments:
+        options["recipe"] = FormRecipe(arguments.window, arguments.midpoint)
     if job in STREAMS:
         streams = [
             read_arrivals(spark, table, f"{arguments.arrivals}/{table}", arguments.files_per_batch)
@@ -145,8 +160,6 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = job(spark, source, **options)
     if job in REPORTS:
         StoredTable(spark, arguments.output, job.__name__).replace(result)
-    elif job is export_tables:
-        StoredTable(spark, arguments.output, "export_figures").replace(result)
     logger.info("%s finished; its tables are in %s.", job.__name__, arguments.output)
 
 
@@ -163,9 +176,11 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
 
 def _tunable(job: Callable) -> dict[str, inspect.Parameter]:
     """The job's plain parameters, which become options of its command."""
-    parameters = inspect.signature(job).parameters
-    plain = (bool, int, float, str)
-    return {name: each for name, each in parameters.items() if each.annotation in plain and name != "output_dir"}
+    return {
+        name: parameter
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.annotation in _OPTION_STYLES and name != "output_dir"
+    }
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -175,21 +190,26 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        option = command.add_argument
-        option("--source", action="append", default=[], help="a folder or jdbc: address; repeat to add fallbacks")
-        option("--output", required=True, help="the folder in which results are stored")
-        option("--builtin-aliases", action="store_true", help="use the real leagues' spellings if a source has none")
-        option("--jdbc-options", type=Path, metavar="FILE", help="JSON with JDBC options such as user and password")
-        if job in STREAMS:
-            option("--arrivals", required=True, help=f"the folder holding {' and '.join(STREAMS[job])}")
-            option("--every", help='keep running at an interval such as "5 minutes" instead of catching up once')
-            option("--files-per-batch", type=int, help="the most new files to take in one batch")
-        for name, parameter in _tunable(job).items():
-            flag = "--" + name.replace("_", "-")
-            if parameter.annotation is bool:
-                option(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-            elif parameter.default is parameter.empty:
-                option(flag, type=parameter.annotation, required=True)
-            else:
-                option(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)s")
+        _add_options(command, job)
     return parser
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    option = command.add_argument
+    option("--source", action="append", default=[], help="a folder or jdbc: address; repeat to add fallbacks")
+    option("--output", required=True, help="the folder in which results are stored")
+    option("--builtin-aliases", action="store_true", help="use the real leagues' spellings if a source has none")
+    option("--jdbc-options", type=Path, metavar="FILE", help="JSON with JDBC options such as user and password")
+    if job in STREAMS:
+        option("--arrivals", required=True, help=f"the folder holding {' and '.join(STREAMS[job])}")
+        option("--every", help='keep running at an interval such as "5 minutes" instead of catching up once')
+        option("--files-per-batch", type=int, help="the most new files to take in one batch")
+    if recipe := inspect.signature(job).parameters.get("recipe"):
+        option("--window", type=int, default=recipe.default.window, help="games of form; default: %(default)s")
+        option("--midpoint", type=float, default=recipe.default.midpoint, help="rank of weight 1; default: %(default)s")
+    for name, parameter in _tunable(job).items():
+        flag, style = "--" + name.replace("_", "-"), _OPTION_STYLES[parameter.annotation]
+        if parameter.default is parameter.empty:
+            option(flag, required=True, **style)
+        else:
+            option(flag, default=parameter.default, help="default: %(default)s", **style)

@@ -3,9 +3,11 @@ from pathlib import Path
 import pytest
 
 from formguide.cli import main
+from formguide.operators.series import FormRecipe
 from formguide.plans.mlb import sql as mlb_sql
+from formguide.plans.nfl.pregame import nfl_snapshot_backfill
 from formguide.sources import StoredTable
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -20,6 +22,14 @@ def test_a_report_is_stored_under_its_name_and_takes_its_options(spark, messy, f
     assert StoredTable(spark, folder, "mlb_adjusted_leaders").read().groupBy().max("leader_rank").first()[0] == 2
 
 
+def test_the_recipe_and_lists_can_be_given_as_options(spark, messy, folder):
+    options = ["--window", "1", "--midpoint", "4", "--dates", "2022-02-01", "2023-02-01"]
+    assert main(["nfl_snapshot_backfill", "--source", messy, "--output", folder, *options]) == 0
+    every_date = nfl_snapshot_backfill(spark, messy, recipe=FormRecipe(1, 4.0))
+    stored = StoredTable(spark, folder, "nfl_snapshot_history").read().select(every_date.columns)
+    assert_same_rows(stored, every_date.where("as_of IN (date'2022-02-01', date'2023-02-01')"))
+
+
 def test_a_stream_catches_up_and_stops(spark, messy, folder, tmp_path):
     spark.read.parquet(f"{messy}/pitcher_stats.parquet").write.parquet(f"{tmp_path}/pitcher_stats")
     assert main(["start_pitching_ranks", "--source", messy, "--arrivals", str(tmp_path), "--output", folder]) == 0

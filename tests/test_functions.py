@@ -20,6 +20,8 @@ READABLE = {
     "2024-03-10T01:30:00-01:00": datetime(2024, 3, 10, 2, 30),
 }
 MISSING = [None, "", " \t\n"]
+
+# Made up for the test: each breaks the accepted form in one way.
 MALFORMED = [
     *("x", "2024", "2024-4-1", "2023-02-29", "2024-13-01", "2024-04-01Z", "2024-04-01T", "2024-04-01T19:05"),
     *("2024-04-01t19:05:00", "2024-04-01  19:05:00", "2024-04-01T24:00:00", "2024-04-01T23:59:60"),
