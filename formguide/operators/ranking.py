@@ -1,19 +1,38 @@
 """League tables: ranking teams, and handing a team's rank to those who played against it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formguide.operators.history import number_rows
+from formguide.operators.series import Series
+from formguide.runtime import materialize
+from formguide.settings import TASK_ROWS
+
 
 def team_rank(best_first: Column, within: Sequence[str] = ()) -> Column:
     """Number teams from 1 in the given order, without shared ranks; ties go to the smaller name.
 
-    One task sorts each ranking, so aggregate to one row per team before using this.
+    One task sorts each ranking, so use it on one row per listed team. For other names use ``rank_any_names``.
     """
     return F.row_number().over(Window.partitionBy(*within).orderBy(best_first, "team")).cast("long")
 
 
+def rank_any_names(totals: DataFrame, lowest_first: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
+    """Add one ``team_rank`` per measure, where no alias table limits how many teams there can be.
+
+    The totals are counted first, and ranked across many tasks if they are too many for one.
+    """
+    totals = materialize(totals)
+    if totals.count() <= TASK_ROWS.of(totals.sparkSession):
+        return totals.withColumns({name: team_rank(measure, within) for name, measure in lowest_first.items()})
+    ranking = Series(within, order=("_measure", "team"))
+    for name, measure in lowest_first.items():
+        totals = materialize(number_rows(totals.withColumn("_measure", measure), ranking, name).drop("_measure"))
+    return totals
+
+
 def as_opponent(ranks: DataFrame, *columns: str) -> DataFrame:
     """The given columns of a rank table, keyed by ``opponent`` instead of ``team``."""
     return ranks.select(F.col("team").alias("opponent"), *columns)

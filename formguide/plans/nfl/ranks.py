@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formguide.functions.metrics import opponent_adjust, sums
 from formguide.functions.times import football_season
 from formguide.operators.matchups import both_sides
-from formguide.operators.ranking import as_opponent, team_rank
+from formguide.operators.ranking import as_opponent, rank_any_names
 from formguide.plans.nfl.league import POINTS, Football
 from formguide.runtime import materialize
 from formguide.sources import SourceLike
@@ -24,12 +24,8 @@ def scoring_totals(team_games: DataFrame) -> DataFrame:
 def rank_scoring(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add mean points to team totals, and rank by them: most scored first, and fewest allowed first."""
     means = totals.withColumns({f"mean_{points}": F.col(points) / F.col("game_count") for points in POINTS})
-    return means.drop(*POINTS).withColumns(
-        {
-            "offensive_rank": team_rank(F.desc("mean_points_scored"), within),
-            "defensive_rank": team_rank(F.asc("mean_points_allowed"), within),
-        }
-    )
+    lowest_first = {"offensive_rank": -F.col("mean_points_scored"), "defensive_rank": F.col("mean_points_allowed")}
+    return rank_any_names(means.drop(*POINTS), lowest_first, within)
 
 
 def adjusted_points(midpoint: float) -> dict[str, Column]:

@@ -90,12 +90,11 @@ def refresh_features(spark: SparkSession, source: SourceLike | None, output_dir:
 
 def _refresh_league(spark: SparkSession, source: Source, output_dir: str, job: LeagueJob) -> Outcome:
     league = job.open(spark, source)
-    snapshot = job.build(league)
     require_unique_game_ids(source.read(job.games_table, "game_id"), job.games_table)
     self_games, example = league.schedule().where(~two_teams()).agg(F.count("*"), F.min("game_id")).first()
     if self_games:
         logger.warning("Left out %d %s game(s) of a team against itself, such as %s.", self_games, job.name, example)
-    StoredTable(spark, output_dir, job.snapshot_table).replace(snapshot)
+    StoredTable(spark, output_dir, job.snapshot_table).replace(job.build(league))
     return Outcome(job.name, self_games)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from formguide.functions.metrics import sums
 from formguide.operators.joins import SALT, HotKeys, is_small
 from formguide.runtime import materialize
-from formguide.settings import TASK_SOLVE_ROWS
+from formguide.settings import TASK_ROWS
 
 _MAX_STEPS = 1_000
 
@@ -87,7 +87,7 @@ def fit_effects_per_group(
 ) -> DataFrame:
     """Solve many small problems, one per task. If any is too large for that, use ``fit_effects`` instead."""
     largest = pairings.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest > TASK_SOLVE_ROWS.of(pairings.sparkSession):
+    if largest > TASK_ROWS.of(pairings.sparkSession):
         return fit_effects(pairings, penalty, keys, tolerance)
 
     # Nested, so that it travels with the task and executors need not have this package installed.

@@ -12,7 +12,7 @@ from formguide.operators.matchups import both_sides
 from formguide.plans.nfl.league import Football
 from formguide.ratings.effects import fit_effects_per_group
 from formguide.runtime import materialize
-from formguide.settings import TASK_SOLVE_ROWS
+from formguide.settings import TASK_ROWS
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import SCORES, TEAMS
 
@@ -79,7 +79,7 @@ def nfl_elo_history(spark: SparkSession, source: SourceLike, k_factor: float = 8
         .groupBy(F.trunc(game_day(), "month").alias("month_start"), first.alias("first"), second.alias("second"))
         .agg(F.count("*").alias("game_count"), F.sum(first_result).alias("first_result"))
     )
-    if pairings.count() > TASK_SOLVE_ROWS.of(spark):
+    if pairings.count() > TASK_ROWS.of(spark):
         return _elo_month_by_month(pairings, k_factor)
     return _elo_in_one_task(pairings, k_factor)
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formguide.operators.ranking import team_rank
+from formguide.operators.ranking import rank_any_names
 from formguide.plans.nfl.league import Football
 from formguide.sources import SourceLike
 
@@ -32,20 +32,18 @@ def nfl_rank_uncertainty(spark: SparkSession, source: SourceLike, resamples: int
     def percentile(column: str, share: float) -> Column:
         return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})")
 
-    return (
+    means = (
         Football(spark, source)
         .team_games()
         .groupBy("team", "points_scored")
         .count()
         .groupBy("team")
         .applyInPandas(resample, "team string, game_count bigint, mean_points double, resample bigint, mean double")
-        .withColumn("rank", team_rank(F.desc("mean"), ["resample"]))
-        .groupBy("team", "game_count", "mean_points")
-        .agg(
-            *[
-                percentile(column, share).cast(kind).alias(f"{column}_{end}")
-                for column, kind in (("mean", "double"), ("rank", "long"))
-                for end, share in (("low", _LOW), ("high", _HIGH))
-            ]
-        )
     )
+    intervals = [
+        percentile(column, share).cast(kind).alias(f"{column}_{end}")
+        for column, kind in (("mean", "double"), ("rank", "long"))
+        for end, share in (("low", _LOW), ("high", _HIGH))
+    ]
+    ranked = rank_any_names(means, {"rank": -F.col("mean")}, within=["resample"])
+    return ranked.groupBy("team", "game_count", "mean_points").agg(*intervals)

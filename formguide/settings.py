@@ -22,8 +22,8 @@ BROADCAST_BYTES = Limit("spark.formguide.broadcastBytes", 32 * 1024 * 1024)
 # Fewest rows that are worth a stretch of their own when a long series is split.
 MIN_STRETCH_ROWS = Limit("spark.formguide.minStretchRows", 2_000)
 
-# Most team-against-team summary rows that one task may hold to solve a rating.
-TASK_SOLVE_ROWS = Limit("spark.formguide.taskSolveRows", 250_000)
+# Most rows of team totals that one task may rank, or solve a rating from.
+TASK_ROWS = Limit("spark.formguide.taskRows", 250_000)
 
 
 def parallelism(spark: SparkSession) -> int:

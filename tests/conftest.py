@@ -2,7 +2,7 @@ import pytest
 
 from formguide.operators import joins
 from formguide.runtime import session_builder
-from formguide.settings import BROADCAST_BYTES, MIN_STRETCH_ROWS, TASK_SOLVE_ROWS
+from formguide.settings import BROADCAST_BYTES, MIN_STRETCH_ROWS, TASK_ROWS
 from tests.messy_league import build_tables, write_tables
 from tests.support import data_folder, session_settings
 
@@ -31,7 +31,7 @@ def as_if_large(spark, monkeypatch):
     settings = {
         BROADCAST_BYTES.key: "-1",
         MIN_STRETCH_ROWS.key: "1",
-        TASK_SOLVE_ROWS.key: "0",
+        TASK_ROWS.key: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):

@@ -11,14 +11,14 @@ from formguide.ratings.baseball import mlb_batter_pitcher_effects, mlb_win_stren
 from formguide.ratings.effects import fit_effects
 from formguide.ratings.football import nfl_elo_history, nfl_offence_defence_ratings
 from formguide.ratings.uncertainty import nfl_rank_uncertainty
-from formguide.settings import TASK_SOLVE_ROWS
+from formguide.settings import TASK_ROWS
 from tests.messy_league import MLB_ALIASES
 from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, tables
 
 
 @pytest.fixture(params=["in_one_task", "distributed"])
 def either_solver(request, spark):
-    with session_settings(spark, {TASK_SOLVE_ROWS.key: "0"} if request.param == "distributed" else {}):
+    with session_settings(spark, {TASK_ROWS.key: "0"} if request.param == "distributed" else {}):
         yield
 
 
