@@ -16,6 +16,7 @@ from formguide.models import batters as batter_models
 from formguide.models import football as football_models
 from formguide.models import forecasts, styles, tuning
 from formguide.operators.series import FormRecipe
+from formguide.plans import steps
 from formguide.plans.mlb import corrections, incremental, players, reports, schedule
 from formguide.plans.mlb import form as mlb_form
 from formguide.plans.mlb import pregame as mlb_pregame
@@ -65,6 +66,12 @@ REPORTS = (
     updates.parse_start_times,
     updates.nfl_snapshot_changes,
     corrections.mlb_snapshot_changes,
+    steps.mlb_clean_pitcher_lines,
+    steps.mlb_opponent_pairs,
+    steps.mlb_team_games,
+    steps.mlb_venue_form,
+    steps.nfl_clean_schedule,
+    steps.nfl_team_games,
     schedule.mlb_ordered_schedule,
     mlb_ranks.mlb_pitching_ranks,
     mlb_ranks.mlb_hitting_ranks,

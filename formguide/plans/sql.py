@@ -1,9 +1,14 @@
-"""What a refresh publishes, stated as plain DuckDB SQL. The tests hold the job to this."""
+"""What a refresh and its steps return, stated as plain DuckDB SQL. The tests hold the jobs to these."""
 
 from formguide.functions.sql import each
+from formguide.plans.mlb.sql import BASEBALL_TABLES
 from formguide.plans.mlb.sql import SNAPSHOT_SQL as BASEBALL_SNAPSHOT_SQL
+from formguide.plans.nfl.sql import FOOTBALL_TABLES
 from formguide.plans.nfl.sql import SNAPSHOT_SQL as FOOTBALL_SNAPSHOT_SQL
 
+_BATTING = ("hits", "homers", "walks", "strikeouts")
+_LAST = "arg_max({0}, place) FILTER ({0} IS NOT NULL) AS {0}"
+
 
 def _features(league: str, snapshot: str, template: str, stats: tuple[str, ...]) -> str:
     sides = {"home": "x", "away": "y"}
@@ -15,7 +20,29 @@ FROM ({snapshot})"""
 
 
 PUBLISHED_FEATURES_SQL = (
-    _features("mlb", BASEBALL_SNAPSHOT_SQL, "rolling_avg_adj_{}_{}_perf", ("hits", "homers", "walks", "strikeouts"))
+    _features("mlb", BASEBALL_SNAPSHOT_SQL, "rolling_avg_adj_{}_{}_perf", _BATTING)
     + " UNION ALL "
     + _features("nfl", FOOTBALL_SNAPSHOT_SQL, "rolling_avg_adj_pts_{}_{}", ("scored", "allowed"))
 )
+
+CLEAN_PITCHER_LINES_SQL = f"""{BASEBALL_TABLES}
+SELECT game_id, player_id, team, earned_runs, innings::DOUBLE AS innings_pitched FROM pitchers"""
+
+OPPONENT_PAIRS_SQL = f"""{BASEBALL_TABLES}
+SELECT game_id, home_team AS team, away_team AS opponent, true AS is_home_game FROM schedule
+UNION ALL SELECT game_id, away_team, home_team, false FROM schedule"""
+
+BASEBALL_TEAM_GAMES_SQL = f"""{BASEBALL_TABLES}
+SELECT game_id, commence_time, home_team, away_team, team, location, opponent, pitching_rank,
+    {each("{0}::BIGINT AS {0}", "hits", "home_runs", "walks", "strikeouts")}, {each("total_adj_{0}", *_BATTING)}
+FROM totals"""
+
+VENUE_FORM_SQL = f"""{BASEBALL_TABLES}
+SELECT team, location, {each(_LAST, "game_id", "home_team", "away_team")},
+    {each(_LAST, *["total_adj_" + stat for stat in _BATTING], "commence_time")},
+    {each(_LAST, *["rolling_avg_adj_" + stat for stat in _BATTING])}
+FROM history GROUP BY team, location"""
+
+FOOTBALL_SCHEDULE_SQL = f"{FOOTBALL_TABLES} SELECT * FROM schedule"
+
+FOOTBALL_TEAM_GAMES_SQL = f"{FOOTBALL_TABLES} SELECT * FROM sides"
