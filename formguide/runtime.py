@@ -63,13 +63,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, taking some aggregates of the rows on the way instead of in a job of their own."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
     return stored, observation.get
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose size Spark takes from its files.
+
+    A checkpoint keeps its plan's size estimate. In a long loop every join multiplies that number, until
+    planning takes longer than the work.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item, a few at a time, so that short stages do not leave executors idle."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
