@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a licence. A match may lack some of its words, but none of those in [brackets]."""
+    """A wording of a licence. A match may lack or add some words, but not within a phrase in [brackets]."""
 
     label: str
     text: str

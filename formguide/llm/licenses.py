@@ -67,10 +67,11 @@ def _template_tables(templates: Sequence[Template]) -> tuple[pa.Table, pa.Table]
     """The k-grams of the templates with their places, and what a match of each template must satisfy."""
     grams, rules = [], []
     for number, template in enumerate(templates):
-        words, required = [], []
+        words, bracketed = [], []
         for at, part in enumerate(re.split(r"[\[\]]", template.text.encode().lower().decode())):
             found = re.findall(WORD_PATTERN, part)
-            required += range(len(words), len(words) + len(found)) if at % 2 else []
+            if at % 2:
+                bracketed.append((len(words), len(words) + len(found)))
             words += found
         if not words:
             raise ValueError(f"The template of {template.label} has no words.")
@@ -79,7 +80,12 @@ def _template_tables(templates: Sequence[Template]) -> tuple[pa.Table, pa.Table]
             {"template": number, "place": place, "width": width, "gram": " ".join(words[place : place + width])}
             for place in range(len(words) - width + 1)
         ]
-        drift = min(_MAX_DRIFT, (len(words) - len(required)) // 3)
+        required = [
+            min(place, len(words) - width)
+            for start, end in bracketed
+            for place in range(start, max(start, end - width) + 1)
+        ]
+        drift = min(_MAX_DRIFT, (len(words) - sum(end - start for start, end in bracketed)) // 3)
         rules.append((number, template.label, len(words), width, drift, required))
     if not rules:
         raise ValueError("A licence scan needs at least one template.")
@@ -132,6 +138,6 @@ def _verified(min_score: float) -> Column:
     """A span as a match, or null unless k-grams that equal the template's word for word cover enough of it."""
     covered = F.array_distinct(F.flatten(F.transform("confirmed", lambda at: F.sequence(at, at + F.col("width") - 1))))
     score = F.size(covered) / F.greatest("size", F.col("last_word") - F.col("first_word") + 1)
-    has_required = F.size(F.array_except("required", covered)) == 0
+    has_required = F.size(F.array_except("required", "confirmed")) == 0
     match = F.struct("first_word", "last_word", "template", "label", score.alias("score"))
     return F.when(has_required & (score >= min_score), match)
