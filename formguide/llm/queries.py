@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formguide.llm.decontamination import contamination_report
+from formguide.llm.embedding_dedup import near_duplicate_vectors
 from formguide.llm.language_id import identify_languages, learn_languages
+from formguide.llm.language_model import score_documents, train_language_model
 from formguide.llm.license_templates import NAME_PHRASES
 from formguide.llm.licenses import scan_licenses
+from formguide.llm.minhash_dedup import near_duplicate_classes
 from formguide.llm.packing import pack_documents
 from formguide.llm.pii import CONTACT_AND_CARD, find_pii
 from formguide.llm.token_matrices import stored_pieces, write_token_matrices
@@ -42,6 +46,31 @@ def license_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every document's log10 probability under models learned from six documents in seven."""
+    docs, held_out = _documents(spark, source), _held_out(7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def embedding_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every vector's number of neighbours at a cosine of 0.95 or more, and the class that such links put it in."""
+    return near_duplicate_vectors(open_source(spark, source).raw("embeddings"))
+
+
+def document_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every document's class of copies, linked by a similarity of 0.75 or more between five-word shingles."""
+    return near_duplicate_classes(_documents(spark, source))
+
+
+def benchmark_contamination(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """For every document, whether it holds three quarters of the five-word shingles of a benchmark item."""
+    return contamination_report(_documents(spark, source), open_source(spark, source).raw("benchmark"))
+
+
 def document_languages(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every document's predicted language, learned from the labels of three documents in four."""
     docs, held_out = _documents(spark, source), _held_out(4)
