@@ -1,11 +1,12 @@
 """Token ids of documents, and their pieces of at most one sequence's length."""
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched, islice
+from functools import cached_property, lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,15 +25,17 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 2_000
+
+# Latin-1 letters and then sentence punctuation: no normalisation joins or splits these.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A ``tokenizers`` file, and the id that ends every document.
 
-    Set ``word_by_word`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once per worker, which gives the same ids many times faster.
+    Set ``word_by_word`` only for a tokenizer that drops white space and encodes each run of letters or of
+    punctuation by itself. A distinct word is then encoded once per worker, which gives the same ids much faster.
     """
 
     path: str
@@ -54,12 +57,32 @@ class Pieces(NamedTuple):
     ids: np.ndarray
 
 
-class _Encoder:
+class _Encoder(dict[str, bytes]):
+    """A tokenizer that remembers the packed ids of a bounded number of words."""
+
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            packed = _pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif plain[1] and plain[2]:
+            packed = self[plain[1]] + self[plain[2]]
+        else:
+            packed = _pack([token.id for token in self.merge(word.translate(self.alphabet))])
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = packed
+        return packed
+
+    @cached_property
+    def alphabet(self) -> dict[int, str]:
+        """What the tokenizer's early steps make of each plain character. They cost far more than its merges."""
+        normalize, spell = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return {code: spell(normalize(chr(code)))[0][0] for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
 
     def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
@@ -69,25 +92,17 @@ class _Encoder:
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        spellings = words.spellings()
-        encoded = list(map(self.known.get, spellings))
-        for missing in batched((at for at, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            for at, ids in zip(missing, self._learn([spellings[at] for at in missing])):
-                encoded[at] = ids
+        # Frequent words are met first, so the newest entries are the ones to forget.
+        while len(self) > _REMEMBERED_WORDS:
+            self.popitem()
+        encoded = [self[word] for word in words.spellings()]
         _, ends, content = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // ID_TYPE.itemsize
         return np.frombuffer(content or b"", ID_TYPE, offsets[-1]), offsets
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        result = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(result.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(result.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        encoded = [content[start:end] for start, end in zip(cuts, cuts[1:])]
-        if len(self.known) > _REMEMBERED_WORDS:
-            # Frequent words are met first, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), _REMEMBERED_WORDS // 2))
-        self.known.update((word, ids) for word, ids in zip(words, encoded) if len(word) <= _LONGEST_REMEMBERED)
-        return encoded
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -3,17 +3,19 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from formguide.llm.packing import pack_best_fit, pack_documents
 from formguide.llm.token_matrices import best_fit_decreasing, load_matrix, stored_pieces, write_token_matrices
-from formguide.llm.tokens import Encoding, document_pieces, word_bpe
+from formguide.llm.tokens import Encoding, _encoder, document_pieces, word_bpe
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame
 
@@ -52,6 +54,14 @@ def test_packed_documents_keep_every_token(spark):
     assert count_valid_sequences(packed, 64) <= len(best_fit_decreasing([piece[3] for piece in expected], 64)) + 1
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.one_of(st.sampled_from("aZ's.,! \n"), st.characters(max_codepoint=0x3FF))), min_size=1))
+def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
+    encoder = _encoder(Path(word_bpe(0).path).read_text(encoding="utf-8"))
+    for fast, plain in zip(encoder.word_by_word(pa.array(texts)), encoder.whole_texts(pa.array(texts))):
+        assert fast.tolist() == plain.tolist()
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     encoding = Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
     assert_same_rows(document_pieces(documents(spark, ROWS), encoding, 100), expected_pieces(encoding, 100))
