@@ -26,8 +26,8 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
 
-# Latin-1 letters and then sentence punctuation: no normalisation joins or splits these.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?]*)")
+# Latin-1 letters and then punctuation, but none that begins a contraction or a special token.
+_PLAIN_WORD = re.compile('([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?"#$%&()*+/=@^~-]*)')
 
 
 @dataclass(frozen=True)
