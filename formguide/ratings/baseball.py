@@ -45,6 +45,8 @@ def mlb_win_strengths(spark: SparkSession, source: SourceLike) -> DataFrame:
             log_strength += step / (1 + 2 * np.abs(step).max())
             if np.abs(step).max() < _LOG_STRENGTH_TOLERANCE:
                 break
+        else:
+            raise RuntimeError(f"The strengths of {key[0]} did not settle within {_MAX_NEWTON_STEPS} steps.")
         record = {"wins": wins.sum(axis=1).astype("int64"), "losses": wins.sum(axis=0).astype("int64")}
         return pd.DataFrame({"season": key[0], "team": teams, **record, "strength": np.exp(log_strength)})
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
 from formguide.operators.joins import SALT, HotKeys, is_small
-from formguide.runtime import materialize
+from formguide.runtime import materialize, materialize_measured
 from formguide.settings import TASK_ROWS
 
 _MAX_STEPS = 1_000
@@ -28,8 +28,9 @@ _MAX_STEPS = 1_000
 def fit_effects(pairings: DataFrame, penalty: float, keys: Sequence[str] = (), tolerance: float = 1e-8) -> DataFrame:
     """Solve with parties and pairings spread over the cluster; each value of ``keys`` is a separate problem.
 
-    Every step is one pass over the pairings and one checkpoint of the parties. Steps continue until
-    the residual proves that no effect is further than ``tolerance`` from the exact minimum.
+    Every step is one pass over the pairings and one checkpoint of the parties, which also gathers the inner
+    products. Steps continue until no party's residual per unit of weight exceeds ``tolerance``, a goal that
+    does not get harder as weights grow.
     """
     party = [*keys, "is_first", "party"]
     links = _links(pairings, keys)
@@ -44,12 +45,14 @@ def fit_effects(pairings: DataFrame, penalty: float, keys: Sequence[str] = (), t
         previous_gain, step = math.inf, 1.0
         for _ in range(_MAX_STEPS):
             merged = state.unionByName(send(state.select(*party, guess.alias("guess"))), allowMissingColumns=True)
-            state = materialize(merged.groupBy(party).agg(*sums(merged.drop(*party).columns)))
-            products = F.sum(residual * guess), F.sum(product * guess)
-            gain, curvature, largest = state.agg(*products, F.max(F.abs(residual))).first()
-
-            # Each diagonal entry exceeds the rest of its row by the penalty, which bounds the error.
-            if (largest or 0.0) <= tolerance * penalty:
+            state, measured = materialize_measured(
+                merged.groupBy(party).agg(*sums(merged.drop(*party).columns)),
+                gain=F.sum(residual * guess),
+                curvature=F.sum(product * guess),
+                largest=F.max(F.abs(guess)),
+            )
+            gain, curvature = measured["gain"], measured["curvature"]
+            if (measured["largest"] or 0.0) <= tolerance:
                 return state.select(*party, "weight", "effect")
 
             carry, previous_gain = gain / previous_gain, gain
@@ -101,12 +104,16 @@ def fit_effects_per_group(
         total_weight, residual = np.bincount(party, weight), np.bincount(party, excess)
         diagonal = total_weight + penalty
         effect, direction = np.zeros_like(residual), residual / diagonal
-        while np.abs(residual).max() > tolerance * penalty:
+        for _ in range(_MAX_STEPS):
+            if np.abs(residual).max() <= tolerance * penalty:
+                break
             gain = residual @ (residual / diagonal)
             image = diagonal * direction + np.bincount(party, weight * direction[other])
             step = gain / (direction @ image)
             effect, residual = effect + step * direction, residual - step * image
             direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / gain
+        else:
+            raise RuntimeError(f"The effects of {key} did not settle within {_MAX_STEPS} steps.")
 
         solved = {
             "is_first": np.arange(len(effect)) < len(first_parties),

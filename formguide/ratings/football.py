@@ -1,19 +1,16 @@
 """Football ratings: offences and defences in points per season, and a monthly Elo history."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
 from formguide.functions.times import football_season, game_day
-from formguide.operators.joins import join_lookup
+from formguide.operators.joins import is_small, join_lookup
 from formguide.operators.matchups import both_sides
 from formguide.plans.nfl.league import Football
 from formguide.ratings.effects import fit_effects_per_group
-from formguide.runtime import materialize
-from formguide.settings import TASK_ROWS
-from formguide.sources import SourceLike, StoredTable
+from formguide.runtime import materialize, output_folder
+from formguide.sources import SourceLike
 from formguide.sources.schemas import SCORES, TEAMS
 
 START_RATING = 1500.0
@@ -67,73 +64,53 @@ def nfl_elo_history(spark: SparkSession, source: SourceLike, k_factor: float = 8
     """Each team's Elo rating before and after every month in which it played.
 
     All games of a month use the ratings from before it, and a rating then moves by ``k_factor`` times
-    the mean of result minus expectation. So only each pairing's monthly totals matter. While that
-    summary is small, one task runs through its months; beyond that, each month is a Spark job.
+    the mean of result minus expectation. So only each pairing's monthly totals matter. Each month is
+    one Spark query, which reads that month's totals and the current ratings and writes the next ones.
     """
     first, second = F.least(*TEAMS), F.greatest(*TEAMS)
     home_result = (F.signum(F.col("home_score") - F.col("away_score")) + 1) / 2
     first_result = F.when(F.col("home_team") == first, home_result).otherwise(1 - home_result)
-    pairings = materialize(
+    pairings = (
         Football(spark, source)
         .results()
         .groupBy(F.trunc(game_day(), "month").alias("month_start"), first.alias("first"), second.alias("second"))
         .agg(F.count("*").alias("game_count"), F.sum(first_result).alias("first_result"))
     )
-    if pairings.count() > TASK_ROWS.of(spark):
-        return _elo_month_by_month(pairings, k_factor)
-    return _elo_in_one_task(pairings, k_factor)
-
-
-def _elo_in_one_task(pairings: DataFrame, k_factor: float) -> DataFrame:
-    def run_months(summary: pd.DataFrame) -> pd.DataFrame:
-        teams = pd.Index(pd.concat([summary["first"], summary["second"]]).unique())
-        ratings = np.full(len(teams), START_RATING)
-        history = []
-        for month, met in summary.sort_values(["first", "second"]).groupby("month_start", sort=True):
-            first, second = teams.get_indexer(met["first"]), teams.get_indexer(met["second"])
-            expected = 1 / (1 + 10 ** ((ratings[second] - ratings[first]) / _TENFOLD_GAP))
-            surprise = (met["first_result"] - met["game_count"] * expected).to_numpy()
-            active, side = np.unique(np.concatenate([first, second]), return_inverse=True)
-            games = np.bincount(side, np.tile(met["game_count"], 2))
-            before = ratings[active]
-            ratings[active] += k_factor * np.bincount(side, np.concatenate([surprise, -surprise])) / games
-            moves = {"game_count": games.astype("int64"), "rating_before": before, "rating_after": ratings[active]}
-            history.append(pd.DataFrame({"month_start": month, "team": teams[active], **moves}))
-        return pd.concat(history)
-
-    return pairings.groupBy().applyInPandas(run_months, _ELO_SCHEMA)
-
-
-def _elo_month_by_month(pairings: DataFrame, k_factor: float) -> DataFrame:
-    """Each month's ratings are written as a table.
-
-    A checkpoint would not do here: it keeps its plan's size estimate, which every month's joins
-    multiply, until planning takes longer than the work.
-    """
-    spark = pairings.sparkSession
-    by_month = StoredTable(spark, None, "elo_pairings").replace(pairings, partition_by=["month_start"])
-    history = StoredTable(spark, None, "elo_history")
-    history.replace(spark.createDataFrame([], _ELO_SCHEMA))
-    for (month,) in sorted(by_month.select("month_start").distinct().collect()):
-        ratings = history.read(_ELO_SCHEMA).groupBy("team").agg(F.max_by("rating_after", "month_start"))
-        history.append(_elo_month(by_month.where(F.col("month_start") == month), materialize(ratings), k_factor))
-    return history.read(_ELO_SCHEMA)
-
-
-def _elo_month(met: DataFrame, ratings: DataFrame, k_factor: float) -> DataFrame:
+    folder = output_folder(spark)
+    pairings.write.parquet(f"{folder}/pairings", partitionBy="month_start")
+    stored = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings")
+    teams = stored.select(F.explode(F.array("first", "second")), F.lit(START_RATING)).distinct()
+    fits_broadcast = is_small(teams.toDF("team", "rating"))
+
+    # Months are written as tables, because a checkpoint would carry its ever-growing size estimate along.
+    written = [f"{folder}/start"]
+    spark.createDataFrame([], _ELO_SCHEMA).limit(0).write.parquet(written[0])
+    for (month,) in sorted(stored.select("month_start").distinct().collect()):
+        ratings = spark.read.schema(_ELO_SCHEMA).parquet(written[-1]).select("team", "rating_after")
+        met = spark.read.schema(pairings.drop("month_start").schema).parquet(f"{folder}/pairings/month_start={month}")
+        written.append(f"{folder}/ratings/month_start={month}")
+        _elo_month(met, ratings, k_factor, fits_broadcast).write.parquet(written[-1])
+    history = spark.read.schema(_ELO_SCHEMA).parquet(f"{folder}/ratings" if written[1:] else written[0])
+    return history.dropna(subset="game_count").select("month_start", *history.drop("month_start").columns)
+
+
+def _elo_month(met: DataFrame, ratings: DataFrame, k_factor: float, fits_broadcast: bool) -> DataFrame:
+    """Every rated team after a month. One that did not play keeps its rating, and has a null ``game_count``."""
     for side in ("first", "second"):
-        rating = f"{side}_rating"
-        met = join_lookup(met, ratings.toDF(side, rating), [side]).fillna({rating: START_RATING})
+        lookup = ratings.toDF(side, f"{side}_rating")
+        met = met.join(F.broadcast(lookup), side, "left") if fits_broadcast else join_lookup(met, lookup, [side])
     expected = 1 / (1 + F.pow(10.0, (F.col("second_rating") - F.col("first_rating")) / _TENFOLD_GAP))
     surprise = F.col("first_result") - F.col("game_count") * expected
     sides = [
         F.struct(F.col(side).alias("team"), F.col(f"{side}_rating").alias("rating_before"), gain.alias("surprise"))
         for side, gain in (("first", surprise), ("second", -surprise))
     ]
-    after = F.col("rating_before") + k_factor * F.col("surprise") / F.col("game_count")
+    move = F.coalesce(k_factor * F.col("surprise") / F.col("game_count"), F.lit(0.0))
     return (
-        met.select("month_start", "game_count", F.inline(F.array(sides)))
-        .groupBy("month_start", "team", "rating_before")
-        .agg(*sums(["game_count", "surprise"]))
-        .select("month_start", "team", "game_count", "rating_before", after.alias("rating_after"))
+        met.fillna(START_RATING, ["first_rating", "second_rating"])
+        .select("game_count", F.inline(F.array(sides)))
+        .unionByName(ratings.toDF("team", "rating_before"), allowMissingColumns=True)
+        .groupBy("team", "rating_before")
+        .agg(F.sum("game_count").alias("game_count"), F.sum("surprise").alias("surprise"))
+        .select("team", "game_count", "rating_before", (F.col("rating_before") + move).alias("rating_after"))
     )

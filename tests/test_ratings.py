@@ -46,8 +46,10 @@ def test_offence_and_defence_ratings(spark, messy):
     assert_same_rows(nfl_offence_defence_ratings(spark, messy), expected)
 
 
-@pytest.mark.usefixtures("either_solver")
-def test_elo_history(spark, messy):
+@pytest.mark.parametrize("large", [False, True])
+def test_elo_history(spark, messy, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     sql = f"{FOOTBALL_TABLES} SELECT *, date_trunc('month', commence_time)::DATE AS month FROM full_sides"
     ratings, expected = defaultdict(lambda: 1500.0), []
     for month, games in run_sql(sql, messy).to_pandas().groupby("month"):
@@ -90,6 +92,20 @@ def test_win_strengths_stay_finite_along_a_chain_of_unbeaten_runs(spark):
     assert_expected_wins_equal_actual_wins(spark, source)
 
 
+@pytest.mark.parametrize(
+    "job, limit",
+    [
+        (mlb_win_strengths, "baseball._MAX_NEWTON_STEPS"),
+        (nfl_offence_defence_ratings, "effects._MAX_STEPS"),
+        (mlb_batter_pitcher_effects, "effects._MAX_STEPS"),
+    ],
+)
+def test_a_solver_that_does_not_settle_fails_instead_of_publishing(spark, messy, monkeypatch, job, limit):
+    monkeypatch.setattr(f"formguide.ratings.{limit}", 1)
+    with pytest.raises(Exception, match="did not settle within 1 steps"):
+        job(spark, messy).collect()
+
+
 def test_batter_and_pitcher_effects(spark, messy):
     sql = f"""{BASEBALL_TABLES.replace("coalesce(hits, 0)", "hits")}, leads AS (
         SELECT game_id, opponent AS team, first(player_id ORDER BY innings DESC, player_id) AS pitcher
