@@ -17,7 +17,7 @@ from formguide.models import football as football_models
 from formguide.models import forecasts, styles, tuning
 from formguide.operators.series import FormRecipe
 from formguide.plans import steps
-from formguide.plans.mlb import corrections, incremental, players, reports, schedule
+from formguide.plans.mlb import corrections, incremental, players, reports, rescheduling, schedule
 from formguide.plans.mlb import form as mlb_form
 from formguide.plans.mlb import pregame as mlb_pregame
 from formguide.plans.mlb import ranks as mlb_ranks
@@ -47,6 +47,7 @@ PUBLISHERS = (
     mlb_form.mlb_features,
     nfl_form.nfl_features,
     incremental.apply_load,
+    rescheduling.apply_schedule_load,
     corrections.batter_corrections_merge,
     updates.nfl_games_upsert,
     nfl_pregame.nfl_snapshot_backfill,
@@ -178,7 +179,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     ]
     if layers and arguments.builtin_aliases:
         layers.append(builtin_aliases(spark))
-    return open_source(spark, layers)
+    return open_source(spark, layers, dict(arguments.time_format))
 
 
 def _tunable(job: Callable) -> dict[str, inspect.Parameter]:
@@ -207,6 +208,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     option("--output", required=True, help="the folder in which results are stored")
     option("--builtin-aliases", action="store_true", help="use the real leagues' spellings if a source has none")
     option("--jdbc-options", type=Path, metavar="FILE", help="JSON with JDBC options such as user and password")
+    option(
+        "--time-format",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("TABLE", "PATTERN"),
+        help='how a games table writes its start times, such as games "MM/dd/yyyy HH:mm"; default: ISO-8601',
+    )
     if job in STREAMS:
         option("--arrivals", required=True, help=f"the folder holding {' and '.join(STREAMS[job])}")
         option("--every", help='keep running at an interval such as "5 minutes" instead of catching up once')

@@ -1,5 +1,7 @@
 """Start times. Inside the library every time is a ``timestamp_ntz`` that means UTC."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,16 @@ def instant_to_utc(instant: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """ISO-8601 text as a UTC time; null when it is missing or malformed.
+    """ISO-8601 text, padded or not, as a UTC time; null when it is missing or malformed."""
+    return parse_stripped_time(strip_space(text))
+
+
+def parse_stripped_time(stripped: Column) -> Column:
+    """ISO-8601 text without padding as a UTC time, or null.
 
     A date may be followed by ``T`` or a space, a clock with up to six decimals, and ``Z`` or an
     offset. No offset means UTC and a bare date means midnight.
     """
-    stripped = strip_space(text)
     sign, hours, minutes = stripped.substr(-6, 1), stripped.substr(-5, 2), stripped.substr(-2, 2)
     has_offset = sign.isin("+", "-") & stripped.contains(":")
     offset = F.when(has_offset, hours.try_cast("int") * 60 + minutes.try_cast("int")).otherwise(0)
@@ -43,12 +49,21 @@ def parse_time(text: Column) -> Column:
     return clock + F.make_dt_interval(mins=F.when(sign == "-", offset).otherwise(-offset))
 
 
+def parse_formatted_time(text: Column, pattern: str) -> Column:
+    """Text in a Spark datetime ``pattern`` as a UTC time; null when it does not fit. Names are English.
+
+    A pattern without a zone is given one, so that the session's time zone and its gaps play no part.
+    """
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return instant_to_utc(F.try_to_timestamp(text, F.lit(pattern)))
+
+
 def spell_out_time(text: Column) -> Column:
-    """Rewrite other common ISO-8601 spellings into the one that ``parse_time`` reads.
+    """Rewrite other common ISO-8601 spellings of stripped text into the one that ``parse_time`` reads.
 
     These are a clock without seconds, a fraction finer than microseconds, and offsets like ``-04`` or ``-0400``.
     """
-    text = strip_space(text)
     for pattern, replacement in _OTHER_SPELLINGS:
         text = F.regexp_replace(text, pattern, replacement)
     return text

@@ -78,6 +78,6 @@ def nfl_walk_forward_backtest(spark: SparkSession, source: SourceLike, output_di
         root_mean_square(F.col("predicted_margin") - F.col("margin")).alias("model_rmse"),
         root_mean_square(F.col("baseline_margin") - F.col("margin")).alias("baseline_rmse"),
     )
-    for row in sorted(StoredTable(spark, folder, BACKTEST_ERRORS_TABLE).replace(errors).collect()):
+    for row in sorted(StoredTable(spark, folder, BACKTEST_ERRORS_TABLE).publish(errors).collect()):
         logger.info("Season %d, %d games: error %.2f against a baseline of %.2f.", *row)
     return predictions

@@ -38,7 +38,7 @@ def mlb_batter_clusters(
     else:
         clustered = players.withColumn("cluster_id", F.lit(0))
     centres = [F.avg(rate).alias(rate) for rate in STYLE_RATES]
-    StoredTable(spark, output_dir, CENTRES_TABLE).replace(
+    StoredTable(spark, output_dir, CENTRES_TABLE).publish(
         clustered.groupBy("cluster_id").agg(F.count("*").alias("player_count"), *centres)
     )
     return clustered

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from formguide.errors import DataError
 from formguide.functions.text import strip_space
-from formguide.functions.times import parse_time, spell_out_time, time_status
+from formguide.functions.times import parse_formatted_time, parse_stripped_time, spell_out_time, time_status
 from formguide.operators.joins import broadcast_if_small, same_text
 
 
@@ -55,20 +55,37 @@ def drop_incomplete(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def require_readable_times(rows: DataFrame, table: str) -> None:
     """Raise ``DataError`` if any ``commence_time`` text is malformed."""
-    malformed = rows.where(time_status(F.col("commence_time")) == "malformed")
-    count, example = malformed.agg(F.count("*"), F.min("commence_time")).first()
-    if count:
-        raise DataError(f"Table {table} has {count} malformed commence_time value(s), such as {example!r}.")
+    _refuse_times(rows.where(time_status(F.col("commence_time")) == "malformed"), table)
 
 
-def with_start_times(games: DataFrame, table: str, strict_where: Column | None = None) -> DataFrame:
-    """Parse ``commence_time`` if it is text.
+def with_start_times(
+    games: DataFrame, table: str, strict_where: Column | None = None, time_format: str | None = None
+) -> DataFrame:
+    """Parse ``commence_time`` if it is text: by the Spark datetime pattern ``time_format``, or else as ISO-8601.
 
-    Malformed text fails the job. Given ``strict_where``, it does so only in those rows, and is null
-    in the others.
+    Blank text is no time. Malformed text fails the job, with an error that quotes it as it stands. Given
+    ``strict_where``, it does so only in those rows, and is null in the others.
     """
     if not isinstance(games.schema["commence_time"].dataType, StringType):
         return games
-    games = games.withColumn("commence_time", spell_out_time(F.col("commence_time")))
-    require_readable_times(games if strict_where is None else games.where(strict_where), table)
-    return games.withColumn("commence_time", parse_time(F.col("commence_time")))
+    text = F.col("_text")
+    parsed = _computed_once(games, "_text", strip_space("commence_time"))
+    if time_format:
+        parsed = _computed_once(parsed, "_time", parse_formatted_time(text, time_format))
+    else:
+        parsed = _computed_once(parsed, "_text", spell_out_time(text))
+        parsed = _computed_once(parsed, "_time", parse_stripped_time(text))
+    malformed = parsed.where((text != "") & F.isnull("_time"))
+    _refuse_times(malformed if strict_where is None else malformed.where(strict_where), table)
+    return parsed.withColumn("commence_time", F.col("_time")).select(games.columns)
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column as a generator of one value, which the optimizer does not copy into every later use."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _refuse_times(malformed: DataFrame, table: str) -> None:
+    count, example = malformed.agg(F.count("*"), F.min("commence_time")).first()
+    if count:
+        raise DataError(f"Table {table} has {count} malformed commence_time value(s), such as '{example}'.")

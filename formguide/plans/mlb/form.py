@@ -74,7 +74,7 @@ def mlb_features(
     spark: SparkSession, source: SourceLike, output_dir: str | None = None, recipe: FormRecipe = RECIPE
 ) -> DataFrame:
     """Rebuild each team's home and away batting form, and store it as ``latest_features``."""
-    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).replace(snapshot(Baseball(spark, source), recipe))
+    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).publish(snapshot(Baseball(spark, source), recipe))
 
 
 def mlb_upcoming_matchups(spark: SparkSession, source: SourceLike, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def mlb_upcoming_matchups(spark: SparkSession, source: SourceLike, output_dir: s
     """
     league = Baseball(spark, source)
     table = StoredTable(spark, output_dir, SNAPSHOT_TABLE)
-    stored = table.read() if table.exists() else table.replace(snapshot(league))
+    stored = table.read() if table.exists() else table.publish(snapshot(league))
     return upcoming_with_form(league.schedule(*SCORES), stored, HOME_FEATURES, AWAY_FEATURES)
 
 

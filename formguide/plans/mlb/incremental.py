@@ -5,17 +5,23 @@ totals of the few newest games per team and venue. Lines are only ever added, so
 ones have pushed out can never matter again, and a game that still matters has always been kept.
 Weights are applied afresh after each load, which is how a changed rank reaches old games.
 
-The kept games remember their time and teams. If those are edited in ``games``, or the window is
-lengthened, start again in a new output folder.
+Totals whose game is not listed yet wait in the same table, and count from the load that finds it.
+
+The kept games remember their time and teams. If those can change, use ``rescheduling`` instead. To
+lengthen the window, start again in a new output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
+from formguide.operators.matchups import two_teams
 from formguide.operators.series import FormRecipe
+from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.form import SNAPSHOT_TABLE, recent_batting, snapshot_from
-from formguide.plans.mlb.league import FORM_STATS, RECIPE, Baseball, team_games
+from formguide.plans.mlb.league import FORM_STATS, RECIPE, Baseball, with_venue
 from formguide.plans.mlb.ranks import pitching_totals, rank_pitching
+from formguide.runtime import materialize
 from formguide.sources import SourceLike, StoredTable
 
 RECENT_BATTING_TABLE = "recent_batting"
@@ -23,15 +29,30 @@ PITCHING_TOTALS_TABLE = "pitching_totals"
 
 
 def add_batting(
-    state: StoredTable, label: str, lines: DataFrame, games: DataFrame, recipe: FormRecipe = RECIPE
+    state: StoredTable, label: str, lines: DataFrame, schedule: DataFrame, recipe: FormRecipe = RECIPE
 ) -> DataFrame:
-    """Fold cleaned batter ``lines`` into the stored recent games, once per ``label``."""
+    """Fold cleaned batter ``lines`` into the stored state, once per ``label``, and return its recent games.
+
+    One write holds both the recent games and the waiting totals, so no stop can count a line in both.
+    """
+    is_waiting = F.isnull("is_listed")
 
-    def combine(parts: DataFrame) -> DataFrame:
-        team_game = [column for column in parts.columns if column not in FORM_STATS]
-        return recent_batting(parts.repartition("team").groupBy(team_game).agg(*sums(FORM_STATS)), recipe)
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.drop(*FORM_STATS).columns).agg(*sums(FORM_STATS))
 
-    return state.fold(recent_batting(team_games(lines, games, FORM_STATS), recipe), combine, label=label)
+    if not state.holds(label):
+        stored = state.read() if state.exists() else None
+        pending = lines.select("game_id", "team", *FORM_STATS).dropna(subset="game_id")
+        if stored:
+            pending = pending.unionByName(stored.where(is_waiting).select(pending.columns))
+        pending = materialize(summed(pending))
+        games = TouchedGames(pending).rows_of(schedule).withColumn("is_listed", F.lit(True))
+        placed = with_venue(pending.join(games, "game_id", "left"))
+        recent = recent_batting(placed.where(two_teams()), recipe)
+        if stored:
+            recent = recent_batting(summed(recent.unionByName(stored.where(~is_waiting)).repartition("team")), recipe)
+        state.replace(recent.unionByName(placed.where(is_waiting)), label=label)
+    return state.read().where(~is_waiting).drop("is_listed")
 
 
 def apply_load(
@@ -39,15 +60,15 @@ def apply_load(
 ) -> DataFrame:
     """Add one load of player lines and replace ``latest_features``.
 
-    The ``batter_stats`` and ``pitcher_stats`` of ``source`` hold only this load; its ``games`` are
-    complete. A ``load_id`` counts once, so a finished or interrupted load can safely be offered again.
+    The ``batter_stats`` and ``pitcher_stats`` of ``source`` hold only this load; its ``games`` are all
+    known so far. A ``load_id`` counts once, so a finished or interrupted load can safely be offered again.
     """
     if not load_id:
         raise ValueError("A load needs an id, so that it cannot be counted twice.")
     league = Baseball(spark, source)
     batting = StoredTable(spark, output_dir, RECENT_BATTING_TABLE)
     pitching = StoredTable(spark, output_dir, PITCHING_TOTALS_TABLE)
-    recent = add_batting(batting, load_id, league.batter_lines("game_id", *FORM_STATS), league.games(), recipe)
+    recent = add_batting(batting, load_id, league.batter_lines("game_id", *FORM_STATS), league.schedule(), recipe)
     totals = pitching.fold(pitching_totals(league.pitcher_lines()), pitching_totals, label=load_id)
     snapshot = snapshot_from(recent, rank_pitching(totals), recipe)
-    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).replace(snapshot, label=load_id)
+    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).publish(snapshot)

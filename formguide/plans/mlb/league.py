@@ -36,10 +36,14 @@ class Baseball:
     def aliases(self) -> Aliases:
         return Aliases(self.source.read("mlb_aliases"))
 
+    def raw_games(self, *columns: str) -> DataFrame:
+        """Every game with its raw names and its parsed start time."""
+        games = self.source.read("games", *columns)
+        return with_start_times(games, "games", time_format=self.source.time_format("games"))
+
     def schedule(self, *extra: str) -> DataFrame:
         """Every game; a team that is not listed is null."""
-        games = with_start_times(self.source.read("games", *FIXTURE, *extra), "games")
-        return self.aliases.strict(games, *TEAMS)
+        return self.aliases.strict(self.raw_games(*FIXTURE, *extra), *TEAMS)
 
     def games(self, *extra: str) -> DataFrame:
         """The games between two known, different teams."""
@@ -47,7 +51,7 @@ class Baseball:
 
     def start_times(self) -> DataFrame:
         """The id and start of every game, whatever teams it names."""
-        return with_start_times(self.source.read("games", "game_id", "commence_time"), "games")
+        return self.raw_games("game_id", "commence_time")
 
     def batter_lines(self, *columns: str) -> DataFrame:
         return self.clean_lines(self.source.read("batter_stats", "team", *columns))

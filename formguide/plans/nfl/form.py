@@ -65,7 +65,7 @@ def nfl_features(
     spark: SparkSession, source: SourceLike, output_dir: str | None = None, recipe: FormRecipe = RECIPE
 ) -> DataFrame:
     """Rebuild each team's home and away scoring form, and store it as ``latest_nfl_features``."""
-    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).replace(snapshot(Football(spark, source), recipe))
+    return StoredTable(spark, output_dir, SNAPSHOT_TABLE).publish(snapshot(Football(spark, source), recipe))
 
 
 def nfl_upcoming_matchups(spark: SparkSession, source: SourceLike, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def nfl_upcoming_matchups(spark: SparkSession, source: SourceLike, output_dir: s
     """
     league = Football(spark, source)
     table = StoredTable(spark, output_dir, SNAPSHOT_TABLE)
-    stored = table.read() if table.exists() else table.replace(snapshot(league))
+    stored = table.read() if table.exists() else table.publish(snapshot(league))
     return upcoming_with_form(league.schedule(), stored, HOME_FEATURES, AWAY_FEATURES)
 
 

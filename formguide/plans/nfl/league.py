@@ -32,7 +32,8 @@ class Football:
     @cached_property
     def raw_games(self) -> DataFrame:
         """Every game with its raw names. Malformed time text fails the job only in a played game."""
-        return with_start_times(self.source.read("nfl_games"), "nfl_games", strict_where=is_played())
+        games = self.source.read("nfl_games")
+        return with_start_times(games, "nfl_games", is_played(), self.source.time_format("nfl_games"))
 
     def schedule(self) -> DataFrame:
         """Every game, with canonical names."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from formguide.functions.times import parse_time, time_status
 from formguide.operators.changes import changed_features
 from formguide.operators.cleaning import require_readable_times
-from formguide.operators.joins import is_small
+from formguide.operators.joins import broadcast_if_small, is_small
+from formguide.operators.series import Series, latest
 from formguide.plans.nfl.form import AWAY_FEATURES, HOME_FEATURES, snapshot
 from formguide.plans.nfl.league import Football
 from formguide.runtime import materialize, output_folder
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 MERGED_TABLE = "nfl_games"
 PATCH_TABLE = "nfl_game_patches"
+WITHDRAWN_TABLE = "withdrawn_nfl_games"
 MALFORMED_TABLE = "malformed_nfl_updates"
 
 FIELDS = ("commence_time", *TEAMS, *SCORES)
@@ -89,7 +91,9 @@ def nfl_games_upsert(spark: SparkSession, source: SourceLike, output_dir: str |
     """Apply ``nfl_game_updates`` to the source's games and store the result as ``nfl_games``.
 
     Updates merged into the same ``output_dir`` before stay in force. Those with malformed time text
-    are logged and listed in ``malformed_nfl_updates``; their other fields still apply.
+    are logged and listed in ``malformed_nfl_updates``; their other fields still apply. The last row of
+    a deleted game is kept in ``withdrawn_nfl_games``, so a later update brings the game back with its values,
+    even if the source is by then the merged table itself.
     """
     league = Football(spark, source)
     folder = output_folder(spark, output_dir)
@@ -101,7 +105,18 @@ def nfl_games_upsert(spark: SparkSession, source: SourceLike, output_dir: str |
         logger.warning("%d update(s) have a malformed time; they are listed in %s.", count, report.path)
 
     patches = StoredTable(spark, folder, PATCH_TABLE).fold(fold_updates(updates), combine_patches)
-    return StoredTable(spark, folder, MERGED_TABLE).replace(apply_patches(league.raw_games, patches))
+    games = _with_withdrawn(league.raw_games, patches, StoredTable(spark, folder, WITHDRAWN_TABLE))
+    return StoredTable(spark, folder, MERGED_TABLE).replace(apply_patches(games, patches))
+
+
+def _with_withdrawn(games: DataFrame, patches: DataFrame, withdrawn: StoredTable) -> DataFrame:
+    """Store the rows of the games that are about to be deleted, and add back those that ``games`` has lost."""
+    earlier = withdrawn.with_stored(games.limit(0))
+    ever_deleted = patches.where("is_deleted").select("game_id").union(earlier.select("game_id"))
+    listed = games.join(broadcast_if_small(ever_deleted), "game_id", "semi").withColumn("in_source", F.lit(True))
+    both = listed.unionByName(earlier.withColumn("in_source", F.lit(False)))
+    stored = withdrawn.replace(latest(both, Series(("game_id",), order=("in_source",)), 1))
+    return games.unionByName(stored.where(~F.col("in_source")).drop("in_source"))
 
 
 def nfl_snapshot_changes(spark: SparkSession, source: SourceLike) -> DataFrame:

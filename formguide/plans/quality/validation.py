@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from formguide.errors import DataError
 from formguide.functions.metrics import sums
-from formguide.operators.cleaning import with_start_times
 from formguide.operators.joins import join_lookup
 from formguide.operators.matchups import both_sides, is_played, is_timed
 from formguide.plans.mlb.league import Baseball
 from formguide.plans.nfl.league import Football
+from formguide.runtime import map_concurrently, materialize
 from formguide.sources import SourceLike, StoredTable, open_source
 from formguide.sources.schemas import BATTING_STATS, PITCHING_STATS, SCORES, TEAMS
 
@@ -49,16 +49,19 @@ def validate_sources(spark: SparkSession, source: SourceLike, output_dir: str |
     """
     tables = open_source(spark, source)
     baseball, football = Baseball(spark, tables), Football(spark, tables)
-    for table in ("games", "nfl_games"):
-        require_unique_game_ids(tables.read(table), table)
-
-    offending = {
-        "games": _offending_baseball_games(baseball),
-        "nfl_games": _offending_football_games(football),
-        "batter_stats": _offending_lines(baseball, tables.read("batter_stats"), BATTING_STATS),
-        "pitcher_stats": _offending_lines(baseball, tables.read("pitcher_stats"), PITCHING_STATS),
+    finders = {
+        "games": lambda: _offending_baseball_games(baseball),
+        "nfl_games": lambda: _offending_football_games(football),
+        "batter_stats": lambda: _offending_lines(baseball, tables.read("batter_stats"), BATTING_STATS),
+        "pitcher_stats": lambda: _offending_lines(baseball, tables.read("pitcher_stats"), PITCHING_STATS),
     }
-    entries = reduce(DataFrame.unionByName, [_as_entries(table, rows) for table, rows in offending.items()])
+
+    def check(table: str) -> DataFrame:
+        if PROBLEMS[table] == _GAME_PROBLEMS:
+            require_unique_game_ids(tables.read(table), table)
+        return _as_entries(table, finders[table]())
+
+    entries = reduce(DataFrame.unionByName, map_concurrently(spark, check, finders))
     quarantine = StoredTable(spark, output_dir, QUARANTINE_TABLE).replace(entries)
 
     counts = quarantine.groupBy("table_name", "problem").agg(
@@ -97,7 +100,7 @@ def mlb_box_score_coverage(spark: SparkSession, source: SourceLike) -> DataFrame
 
 
 def _offending_baseball_games(league: Baseball) -> DataFrame:
-    games = with_start_times(league.source.read("games"), "games")
+    games = league.raw_games()
     mapped = league.aliases.strict(_with_spare_names(games), "_home", "_away")
     return _offending_games(mapped, games.columns, F.col("_home").isNotNull() & F.col("_away").isNotNull())
 
@@ -125,13 +128,22 @@ def _offending_games(games: DataFrame, columns: Sequence[str], both_known: Colum
 
 
 def _offending_lines(league: Baseball, lines: DataFrame, stats: Sequence[str]) -> DataFrame:
-    games = league.schedule().select("game_id", *TEAMS, F.lit(True).alias("_has_game"))
-    rows = join_lookup(league.aliases.strict(lines.withColumn("_mapped", F.col("team")), "_mapped"), games, ["game_id"])
-    team = F.col("_mapped")
+    """Only narrow keys are shuffled: each game and team once, and a hash per line. They point to the few suspects."""
+    team, side = F.col("_mapped"), ["game_id", "_mapped"]
+    mapped = league.aliases.strict(lines.withColumn("_mapped", F.col("team")), "_mapped")
+    games = league.schedule().select("game_id", *TEAMS, F.lit(True).alias("has_game"))
+    is_stranger = (team != F.col("home_team")) & (team != F.col("away_team"))
+    fault = F.when(F.isnull("has_game"), "no_game").when(is_stranger, "wrong_team")
+    sides = mapped.select(side).distinct().join(games, "game_id", "left")
+
+    # A join matches no null, so the key spells an unknown team as a flag and empty text.
+    key = {"_unknown": team.isNull(), "_mapped": F.coalesce(team, F.lit(""))}
+    faulty = materialize(sides.select(*side, fault.alias("_fault")).dropna(subset="_fault").withColumns(key))
+    rows = join_lookup(mapped.withColumns(key), faulty, ["game_id", *key])
     checks = {
-        "unknown_team": team.isNull(),
-        "no_game": F.col("_has_game").isNull(),
-        "wrong_team": (team != F.col("home_team")) & (team != F.col("away_team")),
+        "unknown_team": F.col("_unknown"),
+        "no_game": F.isnull("game_id") | (F.col("_fault") == "no_game"),
+        "wrong_team": F.col("_fault") == "wrong_team",
         "missing_stat": F.greatest(*[F.isnull(stat) | F.isnan(stat) for stat in stats]),
     }
     return _failing(rows, lines.columns, checks).unionByName(_surplus_copies(lines))
@@ -145,9 +157,11 @@ def _failing(rows: DataFrame, columns: Sequence[str], checks: Mapping[str, Colum
 
 
 def _surplus_copies(lines: DataFrame) -> DataFrame:
-    """Every copy of a row beyond its first. Copies are counted before the shuffle and written in batches."""
-    surplus = F.col("_copies") - 1
-    repeated = lines.groupBy(lines.columns).agg(F.count("*").alias("_copies")).where(surplus > 0)
+    """Every copy of a row beyond its first. Rows that share a hash are compared exactly, and written in batches."""
+    hashed = lines.withColumn("_hash", F.xxhash64(*lines.columns))
+    shared = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"))
+    suspects, surplus = join_lookup(hashed, shared, ["_hash"], "semi"), F.col("_copies") - 1
+    repeated = suspects.groupBy(lines.columns).agg(F.count("*").alias("_copies")).where(surplus > 0)
     batches = repeated.withColumn("_from", F.explode(F.sequence(F.lit(1), surplus, F.lit(_COPIES_PER_TASK))))
     each_copy = F.explode(F.sequence("_from", F.least(F.col("_from") + (_COPIES_PER_TASK - 1), surplus)))
     copies = batches.repartition(*lines.columns, "_from").withColumn("_copy", each_copy)

@@ -1,7 +1,7 @@
 """The main job: rebuild and replace the snapshots of both leagues from one source."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,13 +60,19 @@ class RefreshError(RuntimeError):
         super().__init__(" ".join(f"{each.league} failed: {each.error}" for each in outcomes if each.error))
 
 
-def refresh(spark: SparkSession, source: SourceLike | None, output_dir: str) -> list[Outcome]:
+def refresh(
+    spark: SparkSession,
+    source: SourceLike | None,
+    output_dir: str,
+    time_formats: Mapping[str, str] | None = None,
+    leagues: Sequence[LeagueJob] = LEAGUES,
+) -> list[Outcome]:
     """Validate and rebuild each league on its own, then raise ``RefreshError`` if any failed.
 
     A league's snapshot is replaced only once the new one is complete, so after a failure it is
-    enough to mend the source and run again.
+    enough to mend the source and run again. ``time_formats`` is as for ``open_source``.
     """
-    tables = open_source(spark, source)
+    tables = open_source(spark, source, time_formats)
 
     def attempt(job: LeagueJob) -> Outcome:
         try:
@@ -75,16 +81,21 @@ def refresh(spark: SparkSession, source: SourceLike | None, output_dir: str) ->
             logger.error("The %s refresh failed, and its earlier snapshot stays in place: %s", job.name, error)
             return Outcome(job.name, error=error)
 
-    outcomes = map_concurrently(spark, attempt, LEAGUES)
+    outcomes = map_concurrently(spark, attempt, leagues)
     if errors := [outcome.error for outcome in outcomes if outcome.error]:
         raise RefreshError(outcomes) from errors[0]
     return outcomes
 
 
-def refresh_features(spark: SparkSession, source: SourceLike | None, output_dir: str | None = None) -> DataFrame:
+def refresh_features(
+    spark: SparkSession,
+    source: SourceLike | None,
+    output_dir: str | None = None,
+    time_formats: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Refresh both leagues, and list what is now published: one row per league, team and feature."""
     folder = output_folder(spark, output_dir)
-    refresh(spark, source, folder)
+    refresh(spark, source, folder, time_formats)
     return reduce(DataFrame.unionByName, [_published(spark, folder, job) for job in LEAGUES])
 
 
@@ -94,7 +105,7 @@ def _refresh_league(spark: SparkSession, source: Source, output_dir: str, job: L
     self_games, example = league.schedule().where(~two_teams()).agg(F.count("*"), F.min("game_id")).first()
     if self_games:
         logger.warning("Left out %d %s game(s) of a team against itself, such as %s.", self_games, job.name, example)
-    StoredTable(spark, output_dir, job.snapshot_table).replace(job.build(league))
+    StoredTable(spark, output_dir, job.snapshot_table).publish(job.build(league))
     return Outcome(job.name, self_games)
 
 

@@ -1,20 +1,30 @@
 """Where the raw tables come from: a Parquet folder, a SQL database, DataFrames, or layers of these."""
 
+import logging
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formguide.errors import MissingTableError, SourceError
-from formguide.sources.schemas import COLUMNS, conform
+from formguide.sources import splits
+from formguide.sources.schemas import conform
 from formguide.sources.stored import StoredTable, find_paths
 
+logger = logging.getLogger(__name__)
+
 # The SQLSTATE for an unknown table in PostgreSQL, MySQL and Derby.
 _NO_SUCH_TABLE = ("42P01", "42S02", "42X05")
 
+# The SQLSTATE with which Derby refuses to group by a large-object column.
+_CANNOT_GROUP = "X0X67"
+
+_MOST_SPLIT_NAMES = 1_000
+
 
 class Source(ABC):
     """A set of named input tables."""
@@ -32,6 +42,10 @@ class Source(ABC):
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def time_format(self, table: str) -> str | None:
+        """The pattern of a table's start times if they are text, or None for ISO-8601."""
+        return None
+
     def reopen(self) -> None:
         """Look the tables up again on their next use, so that a long-running job sees new files."""
         self._opened.clear()
@@ -75,11 +89,12 @@ class FrameSource(Source):
 
 
 class JdbcSource(Source):
-    """A SQL database. Each table is read over ``connections`` ranges of one column.
+    """A SQL database. Each table is read over up to ``connections`` connections.
 
-    That column is the table's entry in ``split_columns``, or else its first declared column of whole
-    numbers, normally ``game_id``. Rows where it is null are read too. ``options`` go to Spark's JDBC
-    reader, for example ``user`` and ``password``.
+    A table is divided by its entry in ``predicates`` (SQL conditions that every row meets exactly one of), or by
+    its entry in ``split_columns``. Otherwise it is divided by ranges of a numeric ``game_id``, by ranges of its
+    time, or by lists of team names, whichever it has first. Statistics are never used, because most of
+    their values are equal. ``options`` go to Spark's JDBC reader, for example ``user`` and ``password``.
     """
 
     def __init__(
@@ -89,12 +104,14 @@ class JdbcSource(Source):
         *,
         connections: int = 8,
         split_columns: Mapping[str, str] | None = None,
+        predicates: Mapping[str, Sequence[str]] | None = None,
         options: Mapping[str, str] | None = None,
     ):
         super().__init__()
         self.spark = spark
         self.connections = connections
         self.split_columns = split_columns or {}
+        self.predicates = predicates or {}
         self.options = {"url": url, "fetchsize": "10000", "preferTimestampNTZ": "true", **(options or {})}
 
     def _open(self, table: str) -> DataFrame:
@@ -105,16 +122,28 @@ class JdbcSource(Source):
             if state in _NO_SUCH_TABLE:
                 raise MissingTableError(f"Table {table} is missing from the database.") from error
             raise SourceError(f"Table {table} cannot be read from the database (SQLSTATE {state}).") from error
-        column = self.split_columns.get(table) or _first_whole_column(table, whole.schema)
-        if column is None:
+        conditions = self.predicates.get(table) or self._even_split(table, whole.schema)
+        if not conditions:
+            logger.info("Table %s is read over one connection; give predicates to divide it.", table)
             return whole
+        return self.spark.read.jdbc(self.options["url"], table, predicates=list(conditions), properties=self.options)
+
+    def _even_split(self, table: str, schema: T.StructType) -> list[str]:
+        field = _split_field(schema, self.split_columns.get(table))
+        if field is None:
+            return []
         quote = "`" if self.options["url"].startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        name = f"{quote}{column}{quote}"
-        low, high = self._reader(query=f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}").load().first()
-        if low == high:
-            return whole
-        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._reader(dbtable=table, **ranges).load()
+        name = f"{quote}{field.name}{quote}"
+        if not isinstance(field.dataType, T.StringType):
+            bounds = self._reader(query=f"SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}").load()
+            return splits.by_range(name, *bounds.first(), self.connections)
+        try:
+            counts = self._reader(query=f"SELECT {name}, COUNT(*) AS n FROM {table} GROUP BY {name}").load()
+        except Py4JJavaError as error:
+            if _sql_state(error) != _CANNOT_GROUP:
+                raise
+            return []
+        return splits.by_name(name, counts.orderBy(F.desc("n")).take(_MOST_SPLIT_NAMES), self.connections)
 
     def _reader(self, **options: object) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options, **options)
@@ -130,17 +159,30 @@ def _sql_state(error: Py4JJavaError) -> str | None:
     return state
 
 
-def _first_whole_column(table: str, schema: T.StructType) -> str | None:
-    whole = {field.name.lower(): field.name for field in schema if isinstance(field.dataType, T.IntegralType)}
-    return next((whole[name] for name in COLUMNS[table] if name in whole), None)
+def _split_field(schema: T.StructType, chosen: str | None) -> T.StructField | None:
+    fields = {field.name.lower(): field for field in schema}
+    if chosen:
+        if chosen.lower() not in fields:
+            raise SourceError(f"There is no column {chosen} to divide the table by.")
+        return fields[chosen.lower()]
+    times = (T.TimestampNTZType, T.TimestampType, T.DateType)
+    usable = {"game_id": T.IntegralType, "commence_time": times, "loaded_at": times}
+    usable |= dict.fromkeys(("team", "home_team"), T.StringType)
+    found = (fields[name] for name, kind in usable.items() if name in fields and isinstance(fields[name].dataType, kind))
+    return next(found, None)
 
 
 class LayeredSource(Source):
     """Several sources; each table comes from the first that has it."""
 
-    def __init__(self, layers: Sequence[Source]):
+    def __init__(self, layers: Sequence[Source], time_formats: Mapping[str, str] | None = None):
         super().__init__()
         self.layers = layers
+        self.time_formats = time_formats or {}
+
+    def time_format(self, table: str) -> str | None:
+        stated = [self.time_formats.get(table), *(layer.time_format(table) for layer in self.layers)]
+        return next(filter(None, stated), None)
 
     def reopen(self) -> None:
         super().reopen()
@@ -157,8 +199,16 @@ class LayeredSource(Source):
         raise MissingTableError(" ".join(map(str, reasons))) from reasons[-1]
 
 
-def open_source(spark: SparkSession, source: SourceLike | None) -> Source:
-    """Accept a folder, a ``jdbc:`` address, a mapping of DataFrames, a ``Source``, or a list of these."""
+def open_source(spark: SparkSession, source: SourceLike | None, time_formats: Mapping[str, str] | None = None) -> Source:
+    """Accept a folder, a ``jdbc:`` address, a mapping of DataFrames, a ``Source``, or a list of these.
+
+    ``time_formats`` gives the Spark datetime pattern of ``games`` or ``nfl_games``, if their start times are
+    text other than ISO-8601, for example ``{"games": "MM/dd/yyyy HH:mm"}``.
+    """
+    if time_formats:
+        if unknown := set(time_formats) - {"games", "nfl_games"}:
+            raise SourceError(f"Only games and nfl_games take a time format, not {', '.join(sorted(unknown))}.")
+        return LayeredSource([open_source(spark, source)], time_formats)
     if isinstance(source, Source):
         return source
     if not source:

@@ -6,35 +6,41 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formguide.errors import SourceError
-from formguide.runtime import output_folder
+from formguide.runtime import hadoop_path, output_folder
+
+PUBLISHED_FILE = "rows.parquet"
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob, on whichever file system the folder names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    files, path = hadoop_path(spark, f"{folder}/{pattern}")
+    return [match.getPath().toString() for match in files.globStatus(path) or ()]
 
 
 class _Write(NamedTuple):
+    """A finished write. It stands in for all earlier writes numbered ``first`` or higher."""
+
     number: int
-    kind: str
+    first: int
     label: str
     path: str
 
 
 class StoredTable:
-    """A Parquet table in which every write gets a numbered folder of its own.
+    """A Parquet table at ``<folder>/<name>`` that takes one writer at a time, in one of two ways.
 
-    A write counts once Spark has put ``_SUCCESS`` in its folder, so readers see all of it or none
-    of it, and the earlier rows stay readable until then. A write may carry a ``label``, such as a
-    load or batch id; offering the same label again does nothing, which makes retries safe.
+    ``publish`` is for small results that others read. The rows are one file of a fixed name, which the next
+    ``publish`` overwrites in one step, so any Parquet reader can open the table's path.
 
-    Nothing is ever deleted here. ``superseded`` lists the folders whose data a retention policy may
-    remove; a label is remembered for as long as its ``_SUCCESS`` stays. A table takes one writer at a time.
+    ``replace`` and ``append`` are for tables of any size. Every write gets a numbered folder in ``_versions``,
+    and counts once Spark has put ``_SUCCESS`` there, so readers see all of it or none of it. A write may carry
+    a ``label``, such as a load id; offering the same label again does nothing, which makes retries safe.
+    Versions of earlier runs are never removed here: ``superseded`` lists them for a retention policy, and a
+    label is remembered for as long as its ``_SUCCESS`` stays.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str):
@@ -42,23 +48,44 @@ class StoredTable:
         self.path = f"{output_folder(spark, folder)}/{name}"
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self.current())
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return bool(self._writes(label))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The last replacement and everything appended since."""
-        folders = self.current()
-        if not folders:
+        """The published rows, or the last replacement and everything appended since."""
+        paths = self.current()
+        if not paths:
             raise SourceError(f"No table has been stored at {self.path}.")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*folders)
+        if paths[0].endswith(PUBLISHED_FILE):
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table for any reader of its path, and return it as read back."""
+        self._publish_files(rows.coalesce(1), ())
+        return self.read(rows.schema)
+
+    def publish_partitions(self, rows: DataFrame, column: str, only: Sequence[str] = ()) -> DataFrame:
+        """Publish a file per value of ``column``. Given ``only``, the files of all other values stay as they are."""
+        chosen = rows.where(rows[column].cast("string").isin(*only)) if only else rows
+        written = self._publish_files(chosen.repartition(column), [column])
+        existing = {path.split("/")[-2] for path in self._published()}
+        for emptied in (existing & {f"{column}={value}" for value in only} if only else existing) - written:
+            StoredTable(self.spark, self.path, emptied).publish(rows.drop(column).limit(0))
+        return self.read(rows.schema).select(rows.columns) if existing else rows.limit(0)
 
     def replace(self, rows: DataFrame, *, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as read back. They may derive from the table itself."""
-        self._write(rows, "whole", label, partition_by)
+        """Make ``rows`` the whole table, and return it as read back. They may derive from the table itself.
+
+        A table that has been published stays published.
+        """
+        if find_paths(self.spark, self.path, PUBLISHED_FILE):
+            return self.publish(rows)
+        self._add_version(rows, label, lambda number: 0, partition_by)
         return self.read(rows.schema).select(rows.columns)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], *, label: str = "") -> DataFrame:
@@ -67,37 +94,133 @@ class StoredTable:
         return self.replace(merged, label=label)
 
     def append(self, rows: DataFrame, *, label: str = "") -> None:
-        self._write(rows, "more", label, ())
+        self._add_version(rows, label, lambda number: number)
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the table's rows, if it has been written."""
+        return rows.unionByName(self.read(rows.schema)) if self.exists() else rows
 
     def current(self) -> list[str]:
-        """The Parquet folders that make up the table now, for readers other than Spark."""
-        writes = self._writes()
-        return [write.path for write in writes[_last_replacement(writes) :]]
+        """The Parquet files or folders that make up the table now, for readers other than Spark."""
+        return [write.path for write in _in_force(self._writes())] or self._published()
 
     def superseded(self) -> list[str]:
-        """The folders that a later replacement has made obsolete, oldest first."""
+        """The folders that a later write has made obsolete, oldest first."""
         writes = self._writes()
-        return [write.path for write in writes[: _last_replacement(writes)]]
+        in_force = set(_in_force(writes))
+        return [write.path for write in writes if write not in in_force]
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str]) -> None:
+    def _add_version(
+        self, rows: DataFrame, label: str, first_of: Callable[[int], int], partition_by: Sequence[str] = ()
+    ) -> str | None:
+        """Write the next version and return its folder's name, unless the label has been written already."""
         if not re.fullmatch(r"[\w-]*", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
         writes = self._writes()
         if label and any(write.label == label for write in writes):
-            return
+            return None
         number = writes[-1].number + 1 if writes else 1
+        name = f"{number:08d}.{first_of(number)}.{label}.{uuid.uuid4().hex[:8]}"
+        self._write(rows, f"{self.path}/_versions/{name}", partition_by)
+        return name
+
+    def _publish_files(self, rows: DataFrame, partition_by: Sequence[str]) -> set[str]:
+        """Write beside the table, where readers do not look, and then move each file into its place."""
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        try:
+            self._write(rows, staging, partition_by)
+            parts = set()
+            for file in find_paths(self.spark, staging, "*/" * len(partition_by) + "part-*"):
+                part = file.split("/")[-2] if partition_by else "."
+                self._move_over(file, f"{self.path}/{part}/{PUBLISHED_FILE}")
+                parts.add(part)
+            return parts
+        finally:
+            self._remove_own(staging)
+
+    def _move_over(self, source: str, target: str) -> None:
+        """Rename a file onto another. Locally this bypasses checksum files, which could not follow in the same step."""
+        (files, old), (_, new) = hadoop_path(self.spark, source), hadoop_path(self.spark, target)
+        files.mkdirs(new.getParent())
+        if files.getScheme() == "file":
+            if not files.getRawFileSystem().rename(old, new):
+                raise OSError(f"Could not publish {target}.")
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(old, new, overwrite)
+
+    def _remove_own(self, folder: str) -> None:
+        """Remove a folder whose random name this object made up."""
+        files, path = hadoop_path(self.spark, folder)
+        files.delete(path, True)
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex[:8]}"
         writer.parquet(folder, partitionBy=list(partition_by) or None)
 
+    def _published(self) -> list[str]:
+        return find_paths(self.spark, self.path, f"{{{PUBLISHED_FILE},*=*/{PUBLISHED_FILE}}}")
+
     def _writes(self, label: str = "*") -> list[_Write]:
         writes = []
-        for marker in find_paths(self.spark, self.path, f"[0-9]*.*.{label}.*/_SUCCESS"):
+        for marker in find_paths(self.spark, self.path, f"_versions/[0-9]*.*.{label}.*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, found_label, _ = folder.rsplit("/", 1)[1].split(".")
-            writes.append(_Write(int(number), kind, found_label, folder))
+            number, first, found_label, _ = folder.rsplit("/", 1)[1].split(".")
+            writes.append(_Write(int(number), int(first), found_label, folder))
         return sorted(writes)
 
 
-def _last_replacement(writes: Sequence[_Write]) -> int:
-    return max((index for index, write in enumerate(writes) if write.kind == "whole"), default=0)
+class BatchTable(StoredTable):
+    """A table that one running job writes again and again, and that therefore tidies up after itself.
+
+    It removes the versions that this very object wrote, one write after they became obsolete, so that a reader
+    has time to finish. Their labels go with them, which suits a stream: only its last batch is ever run again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, name: str):
+        super().__init__(spark, folder, name)
+        self._own_versions: set[str] = set()
+
+    def _add_version(
+        self, rows: DataFrame, label: str, first_of: Callable[[int], int], partition_by: Sequence[str] = ()
+    ) -> str | None:
+        obsolete = self._own_versions & {path.rsplit("/", 1)[1] for path in self.superseded()}
+        for name in obsolete:
+            self._remove_own(f"{self.path}/_versions/{name}")
+        self._own_versions -= obsolete
+        if name := super()._add_version(rows, label, first_of, partition_by):
+            self._own_versions.add(name)
+        return name
+
+
+class GameLog(BatchTable):
+    """A growing table that is looked up by ``game_id``, and compacts itself.
+
+    Every file holds one range of ids in order, so that a lookup skips the other files and pages. Every 8th
+    append takes in the seven before it, every 64th all since the last 64th, and so on. The folders in force
+    and the rewrites of a row thus both grow only with the logarithm of the number of appends.
+    """
+
+    FAN_IN = 8
+
+    def append(self, rows: DataFrame, *, label: str = "") -> None:
+        writes = _in_force(self._writes())
+        number, span = writes[-1].number + 1 if writes else 1, 1
+        while number % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        absorbed = [write for write in writes if write.number > number - span]
+        if absorbed:
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(*[write.path for write in absorbed]))
+        # The hash lets the rows of one game, or of none, span several files.
+        ordered = rows.orderBy("game_id", F.xxhash64(*rows.columns))
+        self._add_version(ordered, label, lambda own: absorbed[0].first if absorbed else own)
+
+
+def _in_force(writes: Sequence[_Write]) -> list[_Write]:
+    kept: list[_Write] = []
+    for write in reversed(writes):
+        if not kept or write.number < kept[-1].first:
+            kept.append(write)
+    return kept[::-1]

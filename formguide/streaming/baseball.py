@@ -11,7 +11,8 @@ from formguide.plans.mlb.ranks import pitching_ranks, pitching_totals, rank_pitc
 from formguide.runtime import materialize
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import PITCHING_STATS, conform
-from formguide.streaming.runner import TouchedGames, start_batches
+from formguide.sources.stored import BatchTable
+from formguide.streaming.runner import start_batches
 
 PITCHING_RANKS_TABLE = "pitching_ranks"
 TEAM_FORM_TABLE = "team_form"
@@ -27,7 +28,7 @@ def start_pitching_ranks(
 
     # A repeated batch is written again rather than skipped: Spark saves its state only when it is read.
     def publish(totals: DataFrame, label: str) -> None:
-        table.replace(rank_pitching(totals))
+        table.publish(rank_pitching(totals))
 
     return start_batches(pitching_totals(lines), output_dir, PITCHING_RANKS_TABLE, publish, every, "complete")
 
@@ -37,19 +38,22 @@ def start_team_form(
 ) -> StreamingQuery:
     """Replace ``team_form``, each team's last game and batting form per location, after each batch.
 
-    The state is the few newest games per team and location. Pitching ranks are taken when the query
-    starts, and the source's ``games`` must already hold a game when its lines arrive.
+    The state is the few newest games per team and location, and the totals of games that the source does not
+    list yet, which count from the first batch that finds them. If ``start_pitching_ranks`` writes to the same
+    folder, every batch uses its current ranks; otherwise those of the source when the query starts.
     """
     spark = batter_lines.sparkSession
     league = Baseball(spark, source)
     lines = league.clean_lines(conform(batter_lines, "batter_stats", ["game_id", "team", *FORM_STATS]))
-    ranks = materialize(pitching_ranks(league))
-    state = StoredTable(spark, output_dir, f"{TEAM_FORM_TABLE}_state")
+    starting_ranks = materialize(pitching_ranks(league))
+    live_ranks = StoredTable(spark, output_dir, PITCHING_RANKS_TABLE)
+    state = BatchTable(spark, output_dir, f"{TEAM_FORM_TABLE}_state")
     table = StoredTable(spark, output_dir, TEAM_FORM_TABLE)
 
     def update(batch: DataFrame, label: str) -> None:
         league.source.reopen()
-        recent = add_batting(state, label, batch, TouchedGames(batch).rows_of(league.games()), recipe)
-        table.replace(venue_form(recent, ranks, recipe).select("team", "location", "game_id", *MEANS), label=label)
+        recent = add_batting(state, label, batch, league.schedule(), recipe)
+        ranks = materialize(live_ranks.read()) if live_ranks.exists() else starting_ranks
+        table.publish(venue_form(recent, ranks, recipe).select("team", "location", "game_id", *MEANS))
 
     return start_batches(lines, output_dir, TEAM_FORM_TABLE, update, every)

@@ -6,16 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formguide.functions.metrics import sums
 from formguide.operators.joins import join_lookup
-from formguide.operators.matchups import both_sides
+from formguide.operators.matchups import both_sides, two_teams
+from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.league import Baseball
+from formguide.runtime import materialize
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import BATTING_STATS, conform
-from formguide.streaming.runner import TouchedGames, start_batches
+from formguide.sources.stored import BatchTable, GameLog
+from formguide.streaming.runner import start_batches
 
 CLEAN_LINES_TABLE = "clean_batter_lines"
 REJECTED_LINES_TABLE = "rejected_batter_lines"
 COMPLETED_GAMES_TABLE = "completed_games"
 SECTIONS_TABLE = "box_score_sections"
+UNLISTED_GAMES_TABLE = "unlisted_games"
 LOAD_MONITOR_TABLE = "load_monitor"
 
 # Batters and pitchers of two teams.
@@ -31,8 +35,8 @@ def start_batter_ingest(
     """
     spark = batter_lines.sparkSession
     league = Baseball(spark, source)
-    clean = StoredTable(spark, output_dir, CLEAN_LINES_TABLE)
-    rejected = StoredTable(spark, output_dir, REJECTED_LINES_TABLE)
+    clean = GameLog(spark, output_dir, CLEAN_LINES_TABLE)
+    rejected = GameLog(spark, output_dir, REJECTED_LINES_TABLE)
     reason = F.when(F.isnull("game_id"), "missing_game_id").when(F.isnull("player_id"), "missing_player_id")
 
     def ingest(batch: DataFrame, label: str) -> None:
@@ -53,12 +57,13 @@ def start_completed_games(
 
     The table is a change log: a game is appended when it completes and again when more lines come, so
     a batch writes only the games it touches. ``read_completed_games`` gives the current rows.
-    The source's ``games`` must already hold a game when its lines arrive.
+    A game that the source does not list yet waits in ``unlisted_games``, and every later batch looks for it.
     """
     spark = batter_lines.sparkSession
     league = Baseball(spark, source)
-    sections = StoredTable(spark, output_dir, SECTIONS_TABLE)
-    completed = StoredTable(spark, output_dir, COMPLETED_GAMES_TABLE)
+    sections = GameLog(spark, output_dir, SECTIONS_TABLE)
+    completed = GameLog(spark, output_dir, COMPLETED_GAMES_TABLE)
+    unlisted = BatchTable(spark, output_dir, UNLISTED_GAMES_TABLE)
     section = ("game_id", "team", "is_batter")
     batters, pitchers = (
         conform(lines, table, ["game_id", "team", "loaded_at"]).withColumn("is_batter", F.lit(table == "batter_stats"))
@@ -67,14 +72,15 @@ def start_completed_games(
 
     def update(batch: DataFrame, label: str) -> None:
         league.source.reopen()
-        touched = TouchedGames(batch)
-        arrived = batch.groupBy(*section).agg(
-            F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"), F.count("*").alias("lines")
-        )
-        sides = both_sides(touched.rows_of(league.games()))
-        sections.append(arrived.join(sides, ["game_id", "team"], "semi"), label=label)
+        figures = F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"), F.count("*").alias("lines")
+        arrived = materialize(batch.dropna(subset=section).groupBy(*section).agg(*figures))
+        sections.append(arrived, label=label)
+        pending = unlisted.with_stored(arrived.select("game_id"))
+        touched = TouchedGames(pending)
+        listed = materialize(touched.rows_of(league.schedule()))
         games = (
             touched.rows_of(sections.read(arrived.schema))
+            .join(both_sides(listed.where(two_teams())), ["game_id", "team"], "semi")
             .repartition("game_id")
             .groupBy(*section)
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums(["lines"]))
@@ -88,6 +94,7 @@ def start_completed_games(
             )
         )
         completed.append(games.where(F.col("sections") == _SECTIONS_PER_GAME).drop("sections"), label=label)
+        unlisted.replace(pending.subtract(listed.select("game_id")), label=label)
 
     lines = league.aliases.strict(batters.unionByName(pitchers), "team")
     return start_batches(lines, output_dir, COMPLETED_GAMES_TABLE, update, every)
@@ -114,7 +121,7 @@ def start_load_monitor(
     """
     spark = batter_lines.sparkSession
     league = Baseball(spark, source)
-    table = StoredTable(spark, output_dir, LOAD_MONITOR_TABLE)
+    table = BatchTable(spark, output_dir, LOAD_MONITOR_TABLE)
     counted = {
         "line_count": F.lit(True),
         "unknown_team_lines": F.isnull("team"),

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formguide.functions.metrics import sums
 from formguide.operators.series import FormRecipe, latest, null_pattern, sort_key
+from formguide.operators.touched import TouchedGames
 from formguide.plans.nfl.form import NULLABLE, SNAPSHOT_TABLE, snapshot_from
 from formguide.plans.nfl.league import POINTS, RECIPE, TEAM_AT_VENUE, Football, played_sides
 from formguide.plans.nfl.ranks import SCORING_SUMS
@@ -19,7 +20,8 @@ from formguide.plans.nfl.updates import apply_patches, combine_patches, fold_upd
 from formguide.runtime import materialize
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import TEAMS, conform
-from formguide.streaming.runner import TouchedGames, start_batches
+from formguide.sources.stored import BatchTable, GameLog
+from formguide.streaming.runner import start_batches
 
 STATE_TABLE = "nfl_form_state"
 PATCH_LOG_TABLE = "nfl_patch_log"
@@ -43,9 +45,9 @@ def start_nfl_features(
     """
     spark = updates.sparkSession
     league = Football(spark, source)
-    state, patch_log, published = (
-        StoredTable(spark, output_dir, name) for name in (STATE_TABLE, PATCH_LOG_TABLE, SNAPSHOT_TABLE)
-    )
+    state = BatchTable(spark, output_dir, STATE_TABLE)
+    patch_log = GameLog(spark, output_dir, PATCH_LOG_TABLE)
+    published = StoredTable(spark, output_dir, SNAPSHOT_TABLE)
     needed = recipe.window + 1
     reserve = needed + spare_games
 
@@ -65,7 +67,7 @@ def start_nfl_features(
         current = state.read() if state.holds(label) else state.replace(next_state(patches), label=label)
         patch_log.append(patches, label=label)
         totals = current.groupBy("team").agg(*sums(SCORING_SUMS))
-        published.replace(snapshot_from(_reserved_games(current), totals, recipe), label=label)
+        published.publish(snapshot_from(_reserved_games(current), totals, recipe))
 
     return start_batches(conform(updates, "nfl_game_updates"), output_dir, SNAPSHOT_TABLE, update, every)
 

@@ -1,13 +1,11 @@
 """Reading arriving files as a stream, and running a function once per micro-batch."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formguide.operators.joins import broadcast_if_small
-from formguide.runtime import materialize
 from formguide.sources.schemas import declared_schema
 
 
@@ -30,32 +28,22 @@ def start_batches(
     """Call ``handle(batch, label)`` for each micro-batch. A batch that is run again has the same label.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running; without, it stops once it has caught up.
+    A label holds the query's id. If the folder ``_progress`` is lost, the new query's batches are therefore not
+    mistaken for finished ones, and it must be given only files that the old query did not take in.
     """
+    progress = f"{output_dir}/_progress/{name}"
+
+    @cache
+    def query_id() -> str:
+        return stream.sparkSession.read.schema("id string").json(f"{progress}/metadata").first().id
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{name}-{batch_id}")
+        handle(batch, f"{query_id()}-{batch_id}")
 
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/_progress/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(run)
         .start()
     )
-
-
-class TouchedGames:
-    """The games that a micro-batch mentions, for reading only their part of a large table."""
-
-    def __init__(self, batch: DataFrame):
-        ids = materialize(batch.select("game_id").distinct())
-        low, high = ids.agg(F.min("game_id"), F.max("game_id")).first()
-        self._in_range = F.col("game_id").between(F.lit(low), F.lit(high))
-        self._ids = broadcast_if_small(ids)
-
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """The rows of these games. The range of their ids lets Parquet skip the other files."""
-        return table.where(self._in_range).join(self._ids, "game_id", "semi")
-
-    def other_rows_of(self, table: DataFrame) -> DataFrame:
-        return table.join(self._ids, "game_id", "anti")

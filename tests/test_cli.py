@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from formguide.operators.series import FormRecipe
 from formguide.plans.mlb import sql as mlb_sql
 from formguide.plans.nfl.pregame import nfl_snapshot_backfill
 from formguide.sources import StoredTable
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, session_settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -36,6 +37,20 @@ def test_a_stream_catches_up_and_stops(spark, messy, folder, tmp_path):
     assert_matches_sql(StoredTable(spark, folder, "pitching_ranks").read(), mlb_sql.PITCHING_RANKS_SQL, messy)
 
 
+def test_start_times_can_be_in_a_stated_format(spark, messy, folder, tmp_path, caplog):
+    # 02:30 does not exist in New York on that day. The unplayed game's text is never needed.
+    games = [(1, "\xa010 Mar 2024 2:30 AM", "ASH", "BAY", 1, 0), (2, "soon", "ASH", "BAY"), (3, "", "COB", "BAY", 1, 0)]
+    schema = "game_id long, commence_time string, home_team string, away_team string, home_score long, away_score long"
+    frame(spark, games, schema).write.parquet(f"{tmp_path}/nfl_games.parquet")
+    command = ["nfl_features", "--source", str(tmp_path), "--source", messy, "--output", folder]
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert main([*command, "--time-format", "nfl_games", "d MMM yyyy h:mm a"]) == 0
+    stored = StoredTable(spark, folder, "latest_nfl_features").read().select("game_id_x", "commence_time_x")
+    assert_same_rows(stored, [(1, datetime(2024, 3, 10, 2, 30)), (3, None), (None, None)])
+    assert main(command) == main([*command, "--time-format", "nfl_games", "MM/dd/yyyy HH:mm"]) == 1
+    assert caplog.text.count("such as '\xa010 Mar 2024 2:30 AM'") == 2
+
+
 def test_without_a_source_the_command_says_so_and_fails(folder, caplog):
     assert main(["refresh_features", "--output", folder, "--builtin-aliases"]) == 1
     assert "No source was given" in caplog.text and not Path(folder).exists()

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.errors import SourceError
+from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.form import mlb_features
 from formguide.runtime import shared_folder
 from formguide.sources import JdbcSource, StoredTable, open_source
 from formguide.sources.export import CORE_COLUMNS, describe_columns, export_tables
 from formguide.sources.schemas import conform
+from formguide.sources.stored import BatchTable, GameLog
 from tests.support import assert_same_rows, frame, session_settings
 
 
@@ -128,6 +130,79 @@ def test_a_write_leaves_other_files_alone(spark, folder):
     assert note.read_text() == "keep"
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        'CAST("team" AS VARCHAR(4000)) AS "team", "earned_runs", "innings_pitched"',
+        'CAST("game_id" AS CHAR(20)) AS "game_id", "loaded_at" AS "commence_time"',
+    ],
+    ids=["only_team_and_stats", "text_ids"],
+)
+@pytest.mark.usefixtures("database")
+def test_a_table_without_numeric_ids_is_still_divided_evenly(spark, sample, columns):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+    lines = open_source(spark, sample).read("pitcher_stats").replace(float("nan"), None, "innings_pitched")
+    lines.write.jdbc(f"{url};create=true", "lines")
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().execute(f"CREATE VIEW narrow AS SELECT {columns} FROM lines")
+    connection.close()
+
+    parts = JdbcSource(spark, url, connections=4).raw("narrow").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == lines.count() and len(sizes) == 4 and max(sizes) < 1.3 * min(sizes)
+
+
+def test_a_caller_can_divide_a_table_by_predicates(spark, messy, database):
+    predicates = {"pitcher_stats": ['"earned_runs" < 2', '"earned_runs" >= 2', '"earned_runs" IS NULL']}
+    rows = JdbcSource(spark, database, predicates=predicates).raw("pitcher_stats")
+    assert rows.rdd.getNumPartitions() == 3
+    assert_same_rows(rows, without_nan(spark, messy, "pitcher_stats"))
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_publishing_survives_a_failure_and_leaves_other_files_alone(spark, tmp_path, mounted):
+    mount = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./output", tmp_path.as_uri())
+    table = StoredTable(spark, f"viewfs://{mount}/output" if mounted else str(tmp_path), "numbers")
+    table.publish(spark.range(9))
+    (tmp_path / "numbers" / "note.txt").write_text("keep")
+    table.publish(table.read().where("id < 2"))
+    with pytest.raises(Exception, match="disk on fire"):
+        table.publish(spark.range(8).selectExpr("if(id = 7, raise_error('disk on fire'), id) AS id"))
+    assert_same_rows(table.read(), [(0,), (1,)])
+    assert {path.name for path in tmp_path.glob("numbers/[!.]*")} == {"note.txt", "rows.parquet"}
+
+
+def test_a_running_job_removes_only_its_own_obsolete_versions(spark, folder):
+    BatchTable(spark, folder, "state").replace(spark.range(1), label="earlier-run")
+    table = BatchTable(spark, folder, "state")
+    for size in range(2, 6):
+        table.replace(spark.range(size))
+    assert table.read().count() == 5 and table.holds("earlier-run") and len(table.superseded()) == 2
+
+
+def test_a_log_compacts_itself_without_losing_or_repeating_rows(spark, folder, monkeypatch):
+    monkeypatch.setattr(GameLog, "FAN_IN", 3)
+    log = GameLog(spark, folder, "log")
+    for game in range(1, 14):
+        for _ in range(2):
+            log.append(frame(spark, [(game,)], "game_id long"), label=f"batch-{game}")
+    assert_same_rows(log.read(), [(game,) for game in range(1, 14)])
+    assert len(log.current()) == len(list(Path(folder).glob("log/_versions/*"))) == 3
+
+
+def test_one_new_and_one_very_old_game_read_only_their_own_files(spark, folder):
+    log = GameLog(spark, folder, "log")
+    for season in range(6):
+        log.append(spark.range(season * 1_000, season * 1_000 + 1_000).toDF("game_id"))
+    touched = TouchedGames(frame(spark, [(3,), (5_999,), (None,)], "game_id long"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = touched.rows_of(log.read())
+        assert sorted(rows.collect()) == [(3,), (5_999,)]
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName() and 2 <= scan.metrics().apply("numOutputRows").value() <= 2_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

@@ -1,9 +1,10 @@
 """Jobs that keep tables between runs: repeats, reordering, failures and restarts."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,15 +13,25 @@ from formguide.plans.mlb import sql as mlb_sql
 from formguide.plans.mlb.corrections import batter_corrections_merge
 from formguide.plans.mlb.form import mlb_features
 from formguide.plans.mlb.incremental import apply_load
+from formguide.plans.mlb.rescheduling import apply_schedule_load
 from formguide.plans.nfl import sql as nfl_sql
 from formguide.plans.nfl.form import nfl_features, nfl_upcoming_matchups
-from formguide.plans.nfl.pregame import nfl_snapshot_backfill
+from formguide.plans.nfl.pregame import nfl_pregame_features, nfl_snapshot_backfill
 from formguide.plans.nfl.updates import nfl_games_upsert, nfl_snapshot_changes, parse_start_times
 from formguide.plans.quality.validation import validate_sources
 from formguide.plans.refresh import RefreshError, refresh
 from formguide.sources import StoredTable, open_source
 from formguide.sources.schemas import COLUMNS
-from tests.support import assert_matches_sql, assert_same_rows, crash_before_writing, frame, rows_of
+from tests.messy_league import MLB_ALIASES
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    crash_before_writing,
+    frame,
+    rows_of,
+    session_settings,
+    tables,
+)
 
 
 @pytest.fixture
@@ -152,8 +163,81 @@ def test_rerunning_one_backfill_date_replaces_that_date_only(spark, whole, folde
     is_rerun = F.col("as_of") == day
     changed = whole | {"nfl_games": whole["nfl_games"].withColumn("home_score", F.col("home_score") + 7)}
     before = nfl_snapshot_backfill(spark, whole, folder)
-    expected = before.where(~is_rerun).union(nfl_snapshot_backfill(spark, changed).where(is_rerun))
+    expected = rows_of(before.where(~is_rerun).union(nfl_snapshot_backfill(spark, changed).where(is_rerun)))
+    first_rows = rows_of(before.where(is_rerun))
+
+    def files():
+        return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+    first_files = files()
     after = nfl_snapshot_backfill(spark, changed, folder, dates=[day])
     assert_same_rows(after, expected)
-    assert rows_of(after.where(is_rerun)) != rows_of(before.where(is_rerun))
-    assert list(Path(folder).glob("nfl_snapshot_history/*/as_of=2022-02-01"))
+    assert rows_of(after.where(is_rerun)) != first_rows
+    assert files().keys() == first_files.keys() and len(first_files) > 10
+    assert dict(files().items() - first_files.items()).keys() == {"nfl_snapshot_history/as_of=2022-02-01/rows.parquet"}
+
+    nfl_snapshot_backfill(spark, narrowed(whole, "false", "nfl_games"), folder, dates=[day])
+    remaining = spark.read.parquet(f"{folder}/nfl_snapshot_history").select(after.columns)
+    assert_same_rows(remaining, [row for row in expected if row[0] != day])
+
+
+def test_any_parquet_reader_finds_just_the_newest_snapshot_at_its_path(spark, messy, whole, folder):
+    refresh(spark, narrowed(whole, "game_id < 100", "games"), folder)
+    refresh(spark, whole, folder)
+    published = spark.read.parquet(f"{folder}/latest_features")
+    assert_matches_sql(published, mlb_sql.SNAPSHOT_SQL, messy)
+    assert pd.read_parquet(f"{folder}/latest_features").shape == (published.count(), 27)
+    assert [path.name for path in Path(folder, "latest_features").rglob("*")] == ["rows.parquet"]
+
+
+def test_a_revived_game_keeps_its_values_when_the_merged_table_is_the_source(spark, folder):
+    raw = tables(spark, nfl_games=[(1, "2024-01-01", "A", "B", 10, 7)])
+    for number, score, is_deleted in [(1, None, True), (2, None, True), (3, 21, False)]:
+        updates = tables(spark, nfl_game_updates=[(number, 1, None, None, None, score, None, is_deleted)])
+        merged = nfl_games_upsert(spark, [updates, folder, raw], folder)
+        assert_same_rows(merged, [] if is_deleted else [(1, datetime(2024, 1, 1), "A", "B", 21, 7, 3)])
+
+
+@pytest.mark.parametrize("order", [(2, 0, 1), (1, 2, 0)])
+def test_updates_merge_into_their_own_output_in_any_order(spark, messy, whole, folder, order):
+    for rest in order:
+        batch = narrowed(whole, F.col("update_id") % 3 == rest, "nfl_game_updates")
+        merged = nfl_games_upsert(spark, [folder, batch], folder)
+    assert_matches_sql(merged, nfl_sql.MERGED_GAMES_SQL, messy)
+
+
+def test_lines_that_come_before_their_game_count_once_it_is_listed(spark, whole, folder):
+    apply_load(spark, narrowed(whole, "year(commence_time) < 2023", "games"), folder, "early")
+    for load_id in ("late", "later"):
+        snapshot = apply_load(spark, narrowed(whole, "false", "batter_stats", "pitcher_stats"), folder, load_id)
+    assert_same_rows(snapshot, mlb_features(spark, whole))
+
+
+def test_schedule_loads_equal_a_rebuild_although_games_move_and_come_late(spark, folder):
+    games = {day: (day, f"2024-05-{day:02d}", "ASH", "BAY") for day in range(1, 15)}
+    batters = [(day, team, 1, 4, day, 0, 0, 0) for day in range(1, 16) for team in ("ASH", "BAY")]
+    lines = tables(spark, batter_stats=batters, pitcher_stats=[(1, "ASH", 1, 1, 9.0), (1, "BAY", 2, 5, 9.0)])
+    nothing = tables(spark, mlb_aliases=MLB_ALIASES, batter_stats=[], pitcher_stats=[])
+    first = nothing | lines | tables(spark, games=games.values())
+    apply_schedule_load(spark, first, folder, 1)
+    assert_same_rows(StoredTable(spark, folder, "waiting_lines").read(), [(15, "ASH", 1), (15, "BAY", 1)])
+
+    changes = [(15, "2024-05-15", "ASH", "BAY"), (14, "2024-04-01", "ASH", "BAY"), (13, "2024-05-13", "BAY", "ASH")]
+    changes += [(12, "2024-05-12", "ASH", None)]
+    second = nothing | tables(spark, games=changes)
+    with crash_before_writing("recent_batting"):
+        apply_schedule_load(spark, second, folder, 2)
+    rebuilt = mlb_features(spark, first | tables(spark, games=(games | {game[0]: game for game in changes}).values()))
+    assert_same_rows(apply_schedule_load(spark, second, folder, 2), rebuilt)
+    assert_same_rows(apply_schedule_load(spark, first, folder, 1), rebuilt)
+    assert StoredTable(spark, folder, "waiting_lines").read().isEmpty()
+
+
+@pytest.mark.parametrize("job", [mlb_features, nfl_features, nfl_pregame_features])
+def test_text_times_stay_within_generated_code(spark, whole, tmp_path, job):
+    for table in ("games", "nfl_games"):
+        as_text = whole[table].withColumn("commence_time", F.col("commence_time").cast("string"))
+        as_text.write.parquet(f"{tmp_path}/{table}.parquet")
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        from_text = rows_of(job(spark, [tmp_path, whole]))
+    assert_same_rows(from_text, job(spark, whole))

@@ -168,3 +168,29 @@ def test_a_running_query_sees_games_added_after_it_started(spark, tmp_path, two_
     finally:
         query.stop()
     assert [row.no_game_lines for row in job.stored("load_monitor").orderBy("window_start").collect()] == [1, 0]
+
+
+def test_a_game_that_is_listed_after_its_lines_still_completes(spark, tmp_path, two_games):
+    job = Feed(spark, tmp_path, feed.start_completed_games, two_games, "batter_stats", "pitcher_stats")
+    job.deliver([batter(9, team, "03") for team in ("ASH", "BAY")])
+    job.deliver([pitcher(9, team, "04") for team in ("ASH", "BAY")], "pitcher_stats")
+    job.run()
+    assert_same_rows(job.stored("unlisted_games"), [(9,)])
+
+    job.source = two_games | tables(spark, games=[(9, "2024-05-02", "ASH", "BAY")])
+    job.deliver([batter(None, "ASH", "05")])
+    job.run(stop_at="unlisted_games")
+    fourth = datetime(2024, 5, 4)
+    assert_same_rows(feed.read_completed_games(spark, job.output), [(9, fourth, fourth, 2, 2)])
+    assert job.stored("unlisted_games").isEmpty()
+
+
+def test_batches_of_a_new_query_are_not_mistaken_for_finished_ones(spark, tmp_path, two_games):
+    job = Feed(spark, tmp_path, feed.start_batter_ingest, two_games, "batter_stats")
+    job.deliver([batter(1, "ASH", "01")])
+    job.run()
+    (tmp_path / "output" / "_progress").rename(tmp_path / "lost")
+    job.deliver([batter(2, "ASH", "02")])
+    stream = read_arrivals(spark, "batter_stats", str(job.landing / "batter_stats"))
+    feed.start_batter_ingest(stream, two_games, job.output).awaitTermination()
+    assert_same_rows(job.stored("clean_batter_lines").select("game_id"), [(1,), (2,)])
