@@ -25,18 +25,18 @@ class _Rate(NamedTuple):
 
     of: str
     per: str
-    typical: float
-    prior: float
+    typical: float = 0.0
+    prior: float = 1.0
 
 
 _BATTER_RATES = {
-    "hit_game_share": _Rate("had_hit", "games", typical=0.55, prior=30),
-    "average": _Rate("hits", "at_bats", typical=0.25, prior=100),
-    "strikeout_rate": _Rate("strikeouts", "at_bats", typical=0.23, prior=30),
-    "at_bats_per_game": _Rate("at_bats", "games", typical=3.2, prior=3),
-    "substitute_share": _Rate("was_substitute", "games", typical=0.18, prior=2),
+    "hit_game_share": _Rate("had_hit", "games"),
+    "average": _Rate("hits", "at_bats"),
+    "strikeout_rate": _Rate("strikeouts", "at_bats"),
+    "at_bats_per_game": _Rate("at_bats", "games"),
+    "substitute_share": _Rate("was_substitute", "games"),
 }
-_OPPONENT_RATES = {"average_allowed": _Rate("hits", "at_bats", typical=0.25, prior=500)}
+_OPPONENT_RATES = {"average_allowed": _Rate("hits", "at_bats")}
 
 # A batter who came to the plate fewer times than this hardly played the whole game.
 _FULL_GAME_TURNS = 3
@@ -48,8 +48,10 @@ def mlb_batter_hit_model(
     """Store a model of getting at least one hit as ``batter_hit_model``, and predict the held-out games."""
     league = Baseball(spark, source)
     appearances = materialize(_appearances(league))
-    batters = materialize(_rates_before(appearances, "player_id", _BATTER_RATES, recent_days=10))
-    opponents = materialize(_opposing_pitching(league, appearances))
+    past, _ = split_at(appearances, holdout_start)
+    batter_rates = _with_priors(past, "player_id", _BATTER_RATES)
+    batters = materialize(_rates_before(appearances, "player_id", batter_rates, recent_days=10))
+    opponents = materialize(_opposing_pitching(league, appearances, _with_priors(past, "opponent", _OPPONENT_RATES)))
     cases = join_lookup(join_lookup(appearances, opponents, ["opponent", "as_of"]), batters, ["player_id", "as_of"])
     features = ["is_home_game", *[column for column in cases.columns if column not in appearances.columns]]
     cases = cases.select("game_id", "player_id", "commence_time", "had_hit", *features).fillna(0.0, features)
@@ -75,7 +77,34 @@ def _appearances(league: Baseball) -> DataFrame:
         )
     )
     opponent = F.when(F.col("is_home_game") == 1, F.col("away_team")).otherwise(F.col("home_team"))
-    return per_game.withColumns({"opponent": opponent, "as_of": game_day()}).drop("home_team", "away_team")
+    described = per_game.withColumns({"opponent": opponent, "as_of": game_day(), "games": F.lit(1)})
+    return described.drop("home_team", "away_team")
+
+
+def _with_priors(training: DataFrame, key: str, rates: Mapping[str, _Rate]) -> dict[str, _Rate]:
+    """Estimate each rate's typical value and prior from the training rows, after Bühlmann and Straub (1970).
+
+    The prior is the variance from game to game within a ``key``, over the variance between keys.
+    """
+    observed = [
+        F.struct(F.lit(name).alias("name"), F.col(rate.of).cast("double").alias("of"), (F.col(rate.per) * 1.0).alias("per"))
+        for name, rate in rates.items()
+    ]
+    of, per, keys = F.col("of"), F.col("per"), F.count("*")
+    per_key = (
+        training.select(key, F.inline(F.array(observed)))
+        .where(per > 0)
+        .groupBy("name", key)
+        .agg(*sums(["of", "per"]), F.sum(of * of / per).alias("squares"), F.count("*").alias("rows"))
+    )
+    typical, explained = F.sum(of) / F.sum(per), F.sum(of * of / per)
+    within = F.try_divide(F.sum("squares") - explained, F.sum("rows") - keys)
+    between = F.try_divide(
+        explained - typical * F.sum(of) - (keys - 1) * within, F.sum(per) - F.sum(per * per) / F.sum(per)
+    )
+    prior = F.when(between > 0, F.greatest(F.try_divide(within, between), F.lit(1.0))).otherwise(F.sum(per))
+    estimates = per_key.groupBy("name").agg(typical.alias("typical"), prior.alias("prior")).collect()
+    return {**rates, **{it.name: rates[it.name]._replace(typical=it.typical, prior=it.prior) for it in estimates}}
 
 
 def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate], recent_days: int) -> DataFrame:
@@ -84,7 +113,7 @@ def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate],
     Summing per day first leaves no key with more rows than the calendar has days.
     """
     measures = sorted({name for rate in rates.values() for name in (rate.of, rate.per)})
-    days = appearances.withColumn("games", F.lit(1)).groupBy(key, "as_of").agg(*sums(measures))
+    days = appearances.groupBy(key, "as_of").agg(*sums(measures))
     features = []
     for span, start in (("overall", Window.unboundedPreceding), ("recent", -recent_days)):
         earlier = Window.partitionBy(key).orderBy("as_of").rowsBetween(start, -1)
@@ -94,8 +123,8 @@ def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate],
     return days.select(key, "as_of", *features)
 
 
-def _opposing_pitching(league: Baseball, appearances: DataFrame) -> DataFrame:
+def _opposing_pitching(league: Baseball, appearances: DataFrame, rates: Mapping[str, _Rate]) -> DataFrame:
     ranks = daily_ranks(league, Calendar.game_days(league.start_times()))
     centred = ranks.withColumn("pitching_rank", F.col("pitching_rank") - RECIPE.midpoint)
-    allowed = _rates_before(appearances, "opponent", _OPPONENT_RATES, recent_days=60)
+    allowed = _rates_before(appearances, "opponent", rates, recent_days=60)
     return allowed.join(as_opponent(centred, "as_of", "pitching_rank"), ["opponent", "as_of"], "left")

@@ -243,8 +243,8 @@ def test_teams_without_history_still_get_a_forecast(spark, messy):
 
 def test_tuning_without_a_season_to_validate_on_reports_no_validation_error(spark, messy):
     stump = [Boosting(max_depth=1, trees=1)]
-    [trial] = nfl_model_tuning(spark, messy, None, [2], [16.5], stump, holdout_start="2019-03-01").collect()
-    assert trial.validation_rmse is None and np.isfinite(trial.holdout_rmse)
+    ridge, trees = sorted(nfl_model_tuning(spark, messy, None, [2], [16.5], stump, holdout_start="2019-03-01").collect())
+    assert ridge.validation_rmse is None and trees.validation_rmse is None and np.isfinite(ridge.holdout_rmse)
 
 
 def test_several_recipes_in_one_pass_equal_one_pass_each(spark, messy):
@@ -256,11 +256,13 @@ def test_several_recipes_in_one_pass_equal_one_pass_each(spark, messy):
 
 
 def test_tuning_stores_the_trial_with_the_least_validation_error(spark, sample, folder):
-    boostings = [Boosting(max_depth=1, trees=1), Boosting(max_depth=2, trees=10)]
+    boostings = [Boosting(max_depth=1, trees=1), Boosting(max_depth=2)]
     result = nfl_model_tuning(spark, sample, folder, windows=[8], boostings=boostings)
     trials = result.orderBy("trial_rank").toPandas()
     best = trials.iloc[0]
-    assert len(trials) == 4 and trials.validation_rmse.is_monotonic_increasing and best.trees == 10
+    assert len(trials) == 6 and trials.validation_rmse.is_monotonic_increasing
+    assert trials.model.value_counts().to_dict() == {"boosted_trees": 4, "ridge": 2}
+    assert trials.trees[trials.max_depth == 2].between(2, 100).all() and (trials.trees[-2:] == 1).all()
     assert best.holdout_rmse < 0.98 * best.holdout_baseline_rmse and pd.isna(trials.holdout_rmse[1:]).all()
 
     cases = scoring_cases(Football(spark, sample), [FormRecipe(8, float(best.midpoint))])
