@@ -17,6 +17,8 @@ _CONTEXT_CHARS = 40
 _CONTEXT_BONUS = 0.3
 _DOUBT_PENALTY = 0.1
 _DOUBTING_WORDS = "example|sample|dummy|placeholder|version|isbn|invoice|order|serial"
+_CARD_WORDS = "card|visa|credit|debit|karte|carte|tarjeta"
+_PHONE_WORDS = "phone|tel|call|mobile|fax|telefon"
 
 
 def _digits(value: Column) -> Column:
@@ -87,8 +89,23 @@ CONTACT_AND_CARD = (
         clue="@",
     ),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.6, "ip|host|server|address", _is_ip_address),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.7, "card|visa|credit|debit|karte|carte|tarjeta", _is_card_number),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, "phone|tel|call|mobile|fax|telefon", _is_phone_number),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.7, _CARD_WORDS, _is_card_number),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.6, _PHONE_WORDS, _is_phone_number),
+)
+
+# The card and phone patterns above run on into a neighbouring number, which spoils the match. These stop in time.
+NEXT_TO_NUMBERS = (
+    Recognizer(
+        "listed_card",
+        r"(?<=[0-9] )[0-9]{15,16}\b|\b[0-9]{15,16}(?= [0-9])",
+        0.6,
+        _CARD_WORDS,
+        passes_luhn,
+        clue="[0-9]{15}",
+    ),
+    Recognizer(
+        "listed_phone", r"\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ -]?[0-9]{3}[ -]?[0-9]{4}(?=[ .]+[0-9])", 0.6, _PHONE_WORDS
+    ),
 )
 ACCOUNTS_AND_SECRETS = (
     Recognizer(
@@ -105,7 +122,7 @@ ACCOUNTS_AND_SECRETS = (
         "local_phone",
         r"(?<![\w+-])(?<![0-9][ .])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
         0.3,
-        "phone|tel|call|mobile|fax",
+        _PHONE_WORDS,
         clue="[0-9]",
     ),
     Recognizer(
@@ -117,7 +134,7 @@ ACCOUNTS_AND_SECRETS = (
     ),
     Recognizer("access_key", r"AKIA[A-Z0-9]{16}\b", 0.7, "access|key|credentials"),
 )
-RECOGNIZERS = CONTACT_AND_CARD + ACCOUNTS_AND_SECRETS
+RECOGNIZERS = CONTACT_AND_CARD + NEXT_TO_NUMBERS + ACCOUNTS_AND_SECRETS
 
 
 def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> DataFrame:
@@ -136,7 +153,8 @@ def redact_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS,
     """
     text = F.col("text")
     spans = pii_spans(text_or_empty(), recognizers, min_score)
-    return docs.withColumn("text", let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text)))
+    masked = let(spans, lambda found: F.when(F.size(found) > 0, _mask(text, found)).otherwise(text))
+    return docs.withColumn("text", masked)
 
 
 def pii_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
@@ -184,8 +202,8 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?i)\b(?:{words})\b").cast("int")
 
-    score = recognizer.score + _CONTEXT_BONUS * mentions(recognizer.context) - _DOUBT_PENALTY * mentions(_DOUBTING_WORDS)
-    return F.round(F.least(score, F.lit(1.0)), 2)
+    change = _CONTEXT_BONUS * mentions(recognizer.context) - _DOUBT_PENALTY * mentions(_DOUBTING_WORDS)
+    return F.round(F.least(recognizer.score + change, F.lit(1.0)), 2)
 
 
 def _mask(text: Column, spans: Column) -> Column:

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows
 
 # Every address, number and credential in this file is made up for the tests.
 FRAGMENTS = ["a@b.co", "@", ".", "-", " ", "+", "1", "255", "256", "00", "4111 1111 1111 1111", "+1 (555) 010-0199"]
-FRAGMENTS += ["10.0.0.1", "é", "\U0001f600", "﻿", "_", "x", "\n", "(", "12345678901234567890"]
+FRAGMENTS += ["10.0.0.1", "é", "\U0001f600", "\ufeff", "_", "x", "\n", "(", "12345678901234567890"]
 
 
 def luhn(digits):
@@ -69,6 +69,8 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "my card 4111111111111111": [("card", 1.0)],
         "4111111111111111 is a dummy": [("card", 0.6)],
         "my card 4111111111111112": [],
+        "4111111111111112 4111111111111111": [("listed_card", 0.6)],
+        "+1 (555) 010-0199 4111111111111111": [("listed_phone", 0.6), ("listed_card", 0.6)],
         "SSN: 219-09-9999": [("ssn", 0.7)],
         "part 219-09-9999": [],
         "ssn 000-09-9999": [],
@@ -83,7 +85,7 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 def test_redaction_changes_nothing_but_the_spans(spark):
     cases = {text: text for text in ODD_TEXTS} | {
-        "\U0001f600 a@b.co﻿ 10.0.0.1.": "\U0001f600 <EMAIL>﻿ <IP>.",
+        "\U0001f600 a@b.co\ufeff 10.0.0.1.": "\U0001f600 <EMAIL>\ufeff <IP>.",
         "to x@10.0.0.1.org or +1 555 010 0199": "to <EMAIL> or <PHONE>",
     }
     docs = documents(spark, enumerate(cases))
