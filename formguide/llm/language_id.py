@@ -140,7 +140,12 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose text is in a learned language with at least ``min_score``."""
+    """The rows, with all their columns, whose text is in a learned language with at least ``min_score``.
+
+    If no language was learned, there is none to hold a text to, and only texts without a letter are dropped.
+    """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def keep(batches: Batches) -> Batches:

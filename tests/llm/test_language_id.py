@@ -33,7 +33,8 @@ def backoff_by_brute_force(text, counts):
             if known := [it for it in features(word, size) if any(counts[language, size][it] for language in totals)]:
                 for language in totals:
                     own = counts[language, size]
-                    totals[language] += sum(6.5 + math.log10(own[it] / own.total()) for it in known if own[it]) / len(known)
+                    savings = [6.5 + math.log10(own[it] / own.total()) for it in known if own[it]]
+                    totals[language] += sum(savings) / len(known)
                 break
     best = max(totals, key=totals.get)
     return best, 1 / sum(10 ** ((total - totals[best]) * min(1, 10 / len(words))) for total in totals.values())
@@ -52,7 +53,7 @@ def test_predictions_equal_plain_word_first_backoff(spark, profiles):
 
 
 def test_texts_without_letters_are_undetermined_and_rejected(spark, profiles):
-    texts = [*ODD_TEXTS, "́́ 1́", "日本語", f"{'1 ' * 50_000}{prose(5, 9, SYLLABLES['bb'])}"]
+    texts = [*ODD_TEXTS, "\u0301\u0301 1\u0301", "日本語", f"{'1 ' * 50_000}{prose(5, 9, SYLLABLES['bb'])}"]
     docs = documents(spark, [*enumerate(texts), (9, texts[9])])
     found = sorted(identify_languages(docs, profiles).collect())
     assert profiles.languages == ["cc", "bb", "aa"]
@@ -66,6 +67,7 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, profiles):
 def test_nothing_is_learned_from_an_empty_table(spark, profiles):
     nothing = learn_languages(documents(spark, []))
     assert identify_languages(documents(spark, [(1, "kalo")]), nothing).collect() == [(1, "und", 0.0)]
+    assert [row.doc_id for row in keep_identified(documents(spark, [(1, "ka"), (2, "2")]), nothing).collect()] == [1]
     assert identify_languages(documents(spark, []), profiles).collect() == []
 
 
