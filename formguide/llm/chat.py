@@ -48,9 +48,7 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     role or text is empty, and other columns are ignored. A conversation becomes one training text, so like
     any text it must fit in one row.
     """
-    order = F.struct(
-        F.col("turn").isNull(), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    )
+    order = F.struct(F.isnull("turn"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     turns = F.transform(
         F.sort_array(F.collect_list(order)), lambda row: F.struct(row["role"].alias("role"), row["text"].alias("text"))
     )
@@ -67,7 +65,8 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     def render(turn: Column) -> Column:
         role, text = (template.escape(F.coalesce(turn[name], F.lit(""))) for name in ("role", "text"))
         head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
-        return F.struct(head.alias("head"), text.alias("body"), (turn["role"] == template.learned_role).alias("learned"))
+        learned = turn["role"] == template.learned_role
+        return F.struct(head.alias("head"), text.alias("body"), learned.alias("learned"))
 
     def span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(ending)

@@ -156,5 +156,6 @@ def _leaf_paths(record: Column, depth: int) -> Column:
         )
 
     root = F.array(node(F.lit(None).cast("string"), record))
-    leaves = F.aggregate(F.sequence(F.lit(1), F.lit(depth)), root, lambda nodes, _: F.flatten(F.transform(nodes, children)))
+    levels = F.sequence(F.lit(1), F.lit(depth))
+    leaves = F.aggregate(levels, root, lambda nodes, _: F.flatten(F.transform(nodes, children)))
     return F.filter(leaves, lambda leaf: leaf["value"].isNotNull() & ~F.is_variant_null(leaf["value"]))["path"]

@@ -104,9 +104,8 @@ def _match_successors(state: DataFrame) -> DataFrame:
     is_piece = F.col("item").isNotNull()
     order = [F.col("size").desc(), is_piece, F.col("sequence_id"), F.col("item")]
     ranged = state.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranked = materialize(
-        ranged.withColumns({"is_piece": is_piece, "part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
-    )
+    place = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
+    ranked = materialize(ranged.withColumns({"is_piece": is_piece, **place}))
     in_run = F.col("rank") - F.col("first_rank")
     level = F.col("depth") + F.when(F.col("is_piece"), -in_run).otherwise(in_run + 1)
     swept = ranked.join(F.broadcast(_run_depths(ranked)), ["part", "size", "is_piece"]).withColumn("level", level)
@@ -114,7 +113,7 @@ def _match_successors(state: DataFrame) -> DataFrame:
     # A level is passed at most twice per size, so no window grows with the table. Gaps and pieces alternate in it.
     brackets = Window.partitionBy("level").orderBy("rank")
     paired = swept.withColumns({"taker": F.lead("item").over(brackets), "taken": F.lag("sequence_id").over(brackets)})
-    return paired.where(F.col("taken").isNull()).select("size", F.coalesce("item", "taker").alias("item"), "sequence_id")
+    return paired.where(F.isnull("taken")).select("size", F.coalesce("item", "taker").alias("item"), "sequence_id")
 
 
 def _run_depths(ranked: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.support import frame
 # Names that the operators use for their own columns.
 CLASHING = "id words at hash size item score component count n key row spans length sequence_id kept rank turns".split()
 
-ODD_TEXTS = [None, "", " \t\n ", "one", "12 + 34", "É́ İ K   \U0001f600 ﻿\x00 \x1c", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\n ", "one", "12 + 34", "É\u0301 İ \u212a \u00a0 \U0001f600 \ufeff\x00 \x1c", "x" * 30_000]
 
 
 def prose(seed: int, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "nu", "pe", "ra", "si", "to")) -> str:

@@ -35,7 +35,7 @@ def test_fingerprints_select_the_layout(spark):
     texts = [*(json.dumps(record) for record, _, _ in RECORDS), None, "", "{broken"]
     converted = canonical_turns(records(spark, texts))
     found = sorted(converted.collect())
-    assert [(row.layout, row.turns) for row in found] == [(name, turns) for _, name, turns in RECORDS] + [(None, None)] * 3
+    assert [(row.layout, row.turns) for row in found] == [case[1:] for case in RECORDS] + [(None, None)] * 3
     assert found[0].fingerprint == found[1].fingerprint != found[2].fingerprint
     digests = chat_digests(format_chats(converted))
     assert [row.n_turns for row in sorted(digests.collect())] == [2] * 10 + [None] * 5
@@ -43,7 +43,8 @@ def test_fingerprints_select_the_layout(spark):
 
 
 def test_a_caller_can_declare_a_nested_layout(spark):
-    layout = Layout("ticket", ("ticket.body", "reply"), (Fields("user", ("ticket.body",)), Fields("assistant", ("reply",))))
+    parts = Fields("user", ("ticket.body",)), Fields("assistant", ("reply",))
+    layout = Layout("ticket", ("ticket.body", "reply"), parts)
     (row,) = canonical_turns(records(spark, ['{"ticket": {"body": "Q"}, "reply": "A"}']), [layout]).collect()
     assert row.turns == EXCHANGE
 
@@ -51,7 +52,7 @@ def test_a_caller_can_declare_a_nested_layout(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|says|>", "<|end|>")])
 def test_formatted_text_gives_back_every_turn_and_masks_only_the_assistant(spark, template):
     chance = random.Random(0)
-    parts = [template.opening, template.separator, template.closing, "\\", "0", "1", "\n", "<", "turn>", "\U0001f600", "﻿"]
+    parts = [template.opening, template.separator, template.closing, "turn>", *"\\01\n<\U0001f600\ufeff"]
 
     def text():
         return "".join(chance.choices(parts, k=chance.randint(0, 8)))
@@ -69,7 +70,7 @@ def test_formatted_text_gives_back_every_turn_and_masks_only_the_assistant(spark
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 10, "user", "b"), (1, 10, "user", "a"), (1, 2, None, None), (1, 10, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 10, "user", "b"), (1, 2, None, None), *[(1, 10, "user", "a")] * 2]
     schema = "conv_id long, turn long, role string, text string"
     (row,) = gather_turns(with_clashes(frame(spark, rows, schema))).collect()
     assert row.turns == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]

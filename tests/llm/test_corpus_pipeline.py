@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, folder):
         "pii": [*range(10), 16],
     }
     expected = [text for _, text, _ in clean] + [f"{prose(16, 40)} <EMAIL>"]
-    assert [(row.text, row.n_chars) for row in sorted(stages["pii"].collect())] == [(text, len(text)) for text in expected]
+    redacted = sorted(stages["pii"].collect())
+    assert [(row.text, row.n_chars) for row in redacted] == [(text, len(text)) for text in expected]
     assert sorted(row.doc_id for row in packed.collect()) == [*range(10), 16]
 
 

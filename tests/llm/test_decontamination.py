@@ -38,7 +38,8 @@ def test_matches_equal_those_of_all_pairs(spark, request, large):
         if 4 * len(wanted & held) >= 3 * len(wanted)
     ]
     assert any(share == 0.75 for *_, share in expected)
-    assert_same_rows(contained_items(documents(spark, rows + rows[9:20]), benchmark(spark, items + items[:2])), expected)
+    found = contained_items(documents(spark, rows + rows[9:20]), benchmark(spark, items + items[:2]))
+    assert_same_rows(found, expected)
 
 
 def test_the_query_equals_its_sql(spark, sample):

@@ -17,8 +17,8 @@ def clustered(seed, dimensions, clusters, members):
 
 
 def classes_by_brute_force(rows):
-    usable = [(at, np.array(it)) for at, (_, it) in enumerate(rows) if it and None not in it and np.isfinite(it).all() and any(it)]
-    units = [(at, vector / np.linalg.norm(vector)) for at, vector in usable]
+    vectors = [np.array(vector or [], float) for _, vector in rows]
+    units = [(at, it / np.linalg.norm(it)) for at, it in enumerate(vectors) if np.isfinite(it).all() and it.any()]
     links = [(a, b) for a, x in units for b, y in units if a != b and len(x) == len(y) and x @ y >= 0.95]
     counts = np.bincount([a for a, _ in links], minlength=len(rows)).tolist()
     component = smallest_reachable(dict(rows), [(rows[a][0], rows[b][0]) for a, b in links])

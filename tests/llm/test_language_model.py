@@ -63,7 +63,8 @@ def test_the_model_learns_word_order(spark):
     training = [(seed, " ".join(cycle[(seed + at) % 12] for at in range(2_000))) for seed in range(100)]
     model = train_language_model(documents(spark, training), ModelSettings(epochs=2))
     shuffled = random.Random(0).sample(cycle * 5, 60)
-    ordered, mixed = sorted(score_documents(documents(spark, enumerate(map(" ".join, [cycle * 5, shuffled]))), model).collect())
+    docs = documents(spark, enumerate(map(" ".join, [cycle * 5, shuffled])))
+    ordered, mixed = sorted(score_documents(docs, model).collect())
     assert ordered.base_score == pytest.approx(mixed.base_score)
     assert mixed.score < ordered.base_score < 2 * ordered.score
 

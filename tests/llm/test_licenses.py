@@ -14,7 +14,8 @@ MIT_NOTICE = next(template.text for template in TEMPLATES if template.text.start
 
 def names_by_brute_force(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    found = [(at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name]
+    places = range(len(words))
+    found = [(at, label) for label, name in NAMES.items() for at in places if words[at : at + len(name)] == name]
     starts = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
@@ -25,7 +26,7 @@ def test_names_are_found_at_every_place(spark, sample):
         *ODD_TEXTS,
         "MIT License",
         "mit_LICENSE-mit.license apache\nlicense",
-        "submit license, MİT license, mit licenses, mit license, general public",
+        "submit license, MİT license, mit licenses, mit\u00a0license, general public",
         "general general public license mit mit license",
         "apache license " * 3_000,
         f"{prose(1, 40_000)} GNU General Public License",
@@ -53,8 +54,9 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
 
 def test_every_template_matches_itself_and_key_words_tell_relatives_apart(spark):
     texts = [re.sub(r"[\[\]]", "", template.text) for template in TEMPLATES]
-    lesser = next(text for text in texts if text.startswith("This program")).replace("GNU General", "GNU Lesser General")
-    found = {row.doc_id: row.matches for row in scan_licenses(documents(spark, [*enumerate(texts), (-1, lesser)])).collect()}
+    general = next(text for text in texts if text.startswith("This program"))
+    docs = documents(spark, [*enumerate(texts), (-1, general.replace("GNU General", "GNU Lesser General"))])
+    found = {row.doc_id: row.matches for row in scan_licenses(docs).collect()}
     assert all(any(match.template == at and match.score == 1 for match in found[at]) for at in range(len(texts)))
     assert [(match.label, match.last_word - match.first_word + 1) for match in found[-1]] == [("lgpl", 4), ("gpl", 3)]
 

@@ -19,7 +19,7 @@ from formguide.llm.tokens import Encoding, _encoder, document_pieces, word_bpe
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame
 
-TEXTS = [*ODD_TEXTS, "It's <|endoftext|> ΣΑΣ é ́x y", "a " * 63, "a " * 64, prose(1, 900)]
+TEXTS = [*ODD_TEXTS, "It's <|endoftext|> ΣΑΣ e\u0301 \u0301x\u2003y", "a " * 63, "a " * 64, prose(1, 900)]
 ROWS = [*enumerate(TEXTS + [prose(seed, seed) for seed in range(25)]), (3, "one")]
 
 
@@ -121,8 +121,8 @@ def test_written_matrices_give_every_document_back(spark, folder, end_id):
             for (start, end), doc_id, piece in zip(pairwise(ends), matrix["doc_ids"][row], matrix["pieces"][row]):
                 assert positions[row, start:end].tolist() == list(range(end - start))
                 found.append((doc_id, piece, ids[row, start:end].tolist()))
-    whole = ids_of(encoding)
-    assert sorted(found) == sorted((doc, at // 64, ids[at : at + 64]) for doc, ids in whole for at in range(0, len(ids), 64))
+    cut = [(doc, at // 64, ids[at : at + 64]) for doc, ids in ids_of(encoding) for at in range(0, len(ids), 64)]
+    assert sorted(found) == sorted(cut)
 
     audit = stored_pieces(stored).collect()
     assert_same_rows([row[:5] for row in audit], expected_pieces(encoding, 64))
