@@ -87,7 +87,7 @@ def _with_priors(training: DataFrame, key: str, rates: Mapping[str, _Rate]) -> d
     The prior is the variance from game to game within a ``key``, over the variance between keys.
     """
     observed = [
-        F.struct(F.lit(name).alias("name"), F.col(rate.of).cast("double").alias("of"), (F.col(rate.per) * 1.0).alias("per"))
+        F.struct(F.lit(name).alias("name"), (1.0 * F.col(rate.of)).alias("of"), (1.0 * F.col(rate.per)).alias("per"))
         for name, rate in rates.items()
     ]
     of, per, keys = F.col("of"), F.col("per"), F.count("*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formguide.operators.history import number_rows
 from formguide.operators.series import Series
-from formguide.runtime import materialize
+from formguide.runtime import materialize, materialize_measured
 from formguide.settings import TASK_ROWS
 
 
@@ -24,8 +24,8 @@ def rank_any_names(totals: DataFrame, lowest_first: Mapping[str, Column], within
 
     The totals are counted first, and ranked across many tasks if they are too many for one.
     """
-    totals = materialize(totals)
-    if totals.count() <= TASK_ROWS.of(totals.sparkSession):
+    totals, measured = materialize_measured(totals, rows=F.count("*"))
+    if measured["rows"] <= TASK_ROWS.of(totals.sparkSession):
         return totals.withColumns({name: team_rank(measure, within) for name, measure in lowest_first.items()})
     ranking = Series(within, order=("_measure", "team"))
     for name, measure in lowest_first.items():

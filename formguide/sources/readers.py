@@ -168,8 +168,8 @@ def _split_field(schema: T.StructType, chosen: str | None) -> T.StructField | No
     times = (T.TimestampNTZType, T.TimestampType, T.DateType)
     usable = {"game_id": T.IntegralType, "commence_time": times, "loaded_at": times}
     usable |= dict.fromkeys(("team", "home_team"), T.StringType)
-    found = (fields[name] for name, kind in usable.items() if name in fields and isinstance(fields[name].dataType, kind))
-    return next(found, None)
+    present = [(fields[name], kind) for name, kind in usable.items() if name in fields]
+    return next((field for field, kind in present if isinstance(field.dataType, kind)), None)
 
 
 class LayeredSource(Source):
@@ -199,7 +199,9 @@ class LayeredSource(Source):
         raise MissingTableError(" ".join(map(str, reasons))) from reasons[-1]
 
 
-def open_source(spark: SparkSession, source: SourceLike | None, time_formats: Mapping[str, str] | None = None) -> Source:
+def open_source(
+    spark: SparkSession, source: SourceLike | None, time_formats: Mapping[str, str] | None = None
+) -> Source:
     """Accept a folder, a ``jdbc:`` address, a mapping of DataFrames, a ``Source``, or a list of these.
 
     ``time_formats`` gives the Spark datetime pattern of ``games`` or ``nfl_games``, if their start times are

@@ -19,7 +19,7 @@ def by_range(column: str, low: int | date | None, high: int | date | None, parts
 
 
 def by_name(column: str, counts: Sequence[tuple[str | None, int]], parts: int) -> list[str]:
-    """Lists of names with about equally many rows, given the commonest names' counts, and one condition for the rest."""
+    """Lists of names with about equally many rows, given the commonest names' counts, and one for the rest."""
     plain = {name: rows for name, rows in counts if name and _PLAIN_NAME.fullmatch(name)}
     loads = [sum(rows for name, rows in counts if name not in plain)] + [0] * (parts - 1)
     lists: list[list[str]] = [[] for _ in loads]

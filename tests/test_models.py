@@ -243,7 +243,8 @@ def test_teams_without_history_still_get_a_forecast(spark, messy):
 
 def test_tuning_without_a_season_to_validate_on_reports_no_validation_error(spark, messy):
     stump = [Boosting(max_depth=1, trees=1)]
-    ridge, trees = sorted(nfl_model_tuning(spark, messy, None, [2], [16.5], stump, holdout_start="2019-03-01").collect())
+    trials = nfl_model_tuning(spark, messy, None, [2], [16.5], stump, holdout_start="2019-03-01")
+    ridge, trees = sorted(trials.collect())
     assert ridge.validation_rmse is None and trees.validation_rmse is None and np.isfinite(ridge.holdout_rmse)
 
 
