@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from formguide.llm.expressions import ascii_lower, text_or_empty
 from formguide.llm.license_templates import TEMPLATES, Template
-from formguide.operators.joins import broadcast_if_small
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _GRAM_WORDS = 3
 _MAX_DRIFT = 8
+_MAX_TEMPLATE_BYTES = 64 * 1024 * 1024
 
 
 def license_words(text: Column) -> Column:
@@ -41,8 +41,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """
     spark = docs.sparkSession
     grams, rules = _template_tables(templates)
+    if grams.nbytes > _MAX_TEMPLATE_BYTES:
+        raise ValueError("The templates are too large to broadcast; scan for them in several parts.")
     widths = sorted(set(grams["width"].to_pylist()))
-    votes = _votes(docs, broadcast_if_small(spark.createDataFrame(grams)), widths)
+    votes = _votes(docs, F.broadcast(spark.createDataFrame(grams)), widths)
 
     # Repeated rows collapse in the first aggregate. All later steps share one partitioning by document.
     diagonals = (
