@@ -20,6 +20,7 @@ _LOW_BITS = sum(_SYMBOL_MASKS) - _TOP_BITS
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_SHINGLES = 60_000
+_PARITY_ADDRESS_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -79,12 +80,30 @@ class MinHash:
         signatures[filled] = (symbols.reshape(-1, self.chunks, _CHUNK_SYMBOLS) << _SHIFTS).sum(axis=2)
         return signatures
 
+    def may_be_similar(self, sizes: np.ndarray, parities: np.ndarray) -> np.ndarray:
+        """For pairs of set sizes and of ``parity_bitmaps``: False only where similarity is provably too low."""
+        flipped = np.bitwise_count((parities[0] ^ parities[1]).view(np.uint64)).sum(axis=1)
+        differing = np.maximum(flipped, np.abs(sizes[0] - sizes[1]))
+        return differing * (100 + self.min_percent) <= sizes.sum(axis=0) * (100 - self.min_percent)
+
     def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two whole, non-empty sets reach the threshold."""
         shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
         return 100 * shared >= self.min_percent * (len(left) + len(right) - shared)
 
 
+def parity_bitmaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per set, a row of bits of which each shingle flips one, after Sandes, Teodoro and Melo (2020).
+
+    Shared shingles cancel out, so two bitmaps never differ in more bits than their sets do in shingles.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    bit = (text << _PARITY_ADDRESS_BITS) + (shingles >> 64 - _PARITY_ADDRESS_BITS).astype(np.int64)
+    bitmaps = np.zeros((len(offsets) - 1, 2**_PARITY_ADDRESS_BITS // 64), np.int64)
+    np.bitwise_xor.at(bitmaps.reshape(-1), bit >> 6, 1 << (bit & 63))
+    return bitmaps
+
+
 def symbol_distances(differences: np.ndarray) -> np.ndarray:
     """How many symbols differ, given the exclusive or of two signatures in each row."""
     return np.bitwise_count(((differences & _LOW_BITS) + _LOW_BITS | differences) & _TOP_BITS).sum(axis=1)

@@ -7,7 +7,8 @@
    pairs within the distance threshold share a bucket. Only pairs from different components are compared,
    in tiles of bounded size, and no bucket is capped.
 
-Every link is confirmed on the two whole shingle sets.
+The distance threshold is generous, so a tile first rules out the pairs that provably miss the similarity.
+Every link is then confirmed on the two whole shingle sets.
 """
 
 from collections import defaultdict
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.components import connected_components, with_components
 from formguide.llm.expressions import text_or_empty
-from formguide.llm.minhash import MinHash, symbol_distances
+from formguide.llm.minhash import MinHash, parity_bitmaps, symbol_distances
 from formguide.llm.workers import Batches, even_ranges, expand, map_batches, text_slices, whole_groups
 from formguide.operators.joins import broadcast_if_small
 from formguide.runtime import materialize, materialize_measured
@@ -43,23 +44,25 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
     Different texts under one id are all linked through it. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text")).dropna()
-    sketch_schema = "id long, n_shingles long, fingerprint binary, signature array<long>"
+    sketch_schema = "id long, n_shingles long, fingerprint binary, signature array<long>, parity array<long>"
     sketches = materialize(map_batches(texts, partial(_sketch, minhash), sketch_schema))
     firsts = materialize(sketches.groupBy("fingerprint").agg(F.min("id").alias("first")))
     first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("id"))
+    represents = (first == F.col("id")) & (F.col("n_shingles") > 0)
     members = materialize(
         sketches.join(firsts, "fingerprint").select(
             F.col("id").alias("doc_id"),
             first.alias("id"),
             "n_shingles",
-            F.when((first == F.col("id")) & (F.col("n_shingles") > 0), F.col("signature")).alias("signature"),
+            *[F.when(represents, F.col(name)).alias(name) for name in ("signature", "parity")],
         )
     )
     distinct = members.dropna(subset="signature").drop("doc_id")
 
     early = connected_components(_confirm(_leader_pairs(distinct), texts, minhash))
-    remaining = _hamming_pairs(materialize(with_components(distinct, early)), minhash)
-    late = connected_components(_confirm(remaining, texts, minhash))
+
+    labelled = materialize(with_components(distinct, early))
+    late = connected_components(_confirm(_hamming_pairs(labelled, minhash), texts, minhash))
 
     merged = with_components(members, early).select("doc_id", "n_shingles", F.col("component").alias("id"))
     component = F.col("component")
@@ -71,8 +74,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows, with all their columns, that have the smallest ``doc_id`` of their class."""
     classes = near_duplicate_classes(docs, minhash)
-    verdicts = classes.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    special, found = materialize_measured(verdicts.where("NOT kept OR rows > 1"), repeated=F.count_if("kept"))
+    outcomes = classes.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    special, found = materialize_measured(outcomes.where("NOT kept OR rows > 1"), repeated=F.count_if("kept"))
     kept = docs.join(broadcast_if_small(special.select("doc_id")), "doc_id", "anti")
     if found["repeated"]:
         repeated = docs.join(broadcast_if_small(special.where("kept").select("doc_id")), "doc_id", "semi")
@@ -83,17 +86,25 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _sketch(minhash: MinHash, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         shingles, offsets = minhash.shingle_sets(batch["text"])
-        signatures = minhash.signatures(shingles, offsets)
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_shingles": np.diff(offsets),
                 "fingerprint": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets)],
-                "signature": pa.ListArray.from_arrays(np.arange(len(batch) + 1) * minhash.chunks, signatures.ravel()),
+                "signature": _as_lists(minhash.signatures(shingles, offsets)),
+                "parity": _as_lists(parity_bitmaps(shingles, offsets)),
             }
         )
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _buckets(sketches: DataFrame, masks: list[int]) -> DataFrame:
     """A row per chunk and mask, with their joint number as ``slot`` and the masked chunk hashed into ``bucket``."""
     slot = F.col("chunk") * len(masks) + F.col("variant")
@@ -116,7 +127,7 @@ def _leader_pairs(sketches: DataFrame) -> DataFrame:
 
 
 def _hamming_pairs(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """Every pair from different components whose signatures are within the distance threshold, once."""
+    """Once each, the pairs from different components that are within the distance threshold and may be similar."""
     rows, component = _buckets(sketches, minhash.masks), F.col("component")
     spread = rows.groupBy("bucket").agg((F.min(component) != F.max(component)).alias("mixed"))
     mixed = broadcast_if_small(materialize(spread.where("mixed").select("bucket")))
@@ -156,7 +167,7 @@ def _compare_signatures(minhash: MinHash, batches: Batches) -> Batches:
         tile, side, slot, ids, component, sizes = (
             rows[name].to_numpy() for name in ("tile", "side", "slot", "id", "component", "n_shingles")
         )
-        signatures = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
+        signatures, parity = _as_matrix(rows["signature"]), _as_matrix(rows["parity"])
         run = np.cumsum((tile != np.roll(tile, 1)) | (side != np.roll(side, 1)))
         next_side = np.searchsorted(run, run, "right")
         later = np.searchsorted(tile, tile, "right") - next_side
@@ -167,14 +178,15 @@ def _compare_signatures(minhash: MinHash, batches: Batches) -> Batches:
             left, right = start + row, next_side[start + row] + step
             differences = signatures[left] ^ signatures[right]
             close = (symbol_distances(differences) <= minhash.max_distance) & (component[left] != component[right])
-            left, right = left[close], right[close]
+            pairs = np.stack([left, right])[:, close]
+            possible = minhash.may_be_similar(sizes[pairs], parity[pairs])
+            pairs, differences = pairs[:, possible], differences[close][possible]
 
             # A pair shares many buckets, and is reported by the first of them.
-            agree = (differences[close, :, None] & minhash.masks) == 0
-            is_first = agree.reshape(len(left), minhash.chunks * len(minhash.masks)).argmax(axis=1) == slot[left]
-            found.append(np.stack([left, right])[:, is_first])
+            agree = (differences[:, :, None] & minhash.masks) == 0
+            first_slot = agree.reshape(-1, minhash.chunks * len(minhash.masks)).argmax(axis=1)
+            found.append(pairs[:, first_slot == slot[pairs[0]]])
         pairs = np.concatenate(found, axis=1)
-        pairs = pairs[:, 100 * sizes[pairs].min(axis=0) >= minhash.min_percent * sizes[pairs].max(axis=0)]
 
         # The document from the larger component goes first, since that side's texts are shipped only once.
         own, partner = np.where(np.greater_equal(*kin_counts[kin[pairs]]), pairs, pairs[::-1])

@@ -3,11 +3,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formguide.llm import minhash_dedup
 from formguide.llm.components import connected_components
-from formguide.llm.minhash import MinHash
+from formguide.llm.minhash import MinHash, parity_bitmaps
 from formguide.llm.minhash_dedup import drop_near_duplicates, near_duplicate_classes
 from formguide.llm.queries import document_classes
 from formguide.llm.sql import DOCUMENT_CLASSES_SQL
@@ -21,7 +22,7 @@ def classes_by_brute_force(rows):
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and 4 * len(x & y) >= 3 * len(x | y)]
     component = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), component[doc_id], doc_id == component[doc_id]) for doc_id, _ in rows]
 
@@ -61,9 +62,11 @@ def test_the_hamming_join_reports_each_pair_within_the_threshold_once(spark, mon
     symbols[1, :-1, : minhash.chunk_errors + 1] = symbols[1, -1, : minhash.chunk_errors] = 0
 
     component = [2 if at % 3 == 2 else at for at in range(90)]
-    rows = [(at, component[at], 10, (symbols[at] << np.arange(0, 60, 12)).sum(axis=1).tolist()) for at in range(90)]
-    sketches = frame(spark, rows, "id long, component long, n_shingles long, signature array<long>")
-    found = sorted(tuple(sorted((row.id, row.partner))) for row in minhash_dedup._hamming_pairs(sketches, minhash).collect())
+    signatures = (symbols << np.arange(0, 60, 12)).sum(axis=2).tolist()
+    rows = [(at, component[at], 10, signatures[at], [0]) for at in range(90)]
+    sketches = frame(spark, rows, "id long, component long, n_shingles long, signature array<long>, parity array<long>")
+    pairs = minhash_dedup._hamming_pairs(sketches, minhash).select("id", "partner")
+    found = sorted(tuple(sorted(pair)) for pair in pairs.collect())
     assert (0, 1) in found and found == [
         (a, b)
         for a, b in combinations(range(90), 2)
@@ -71,6 +74,15 @@ def test_the_hamming_join_reports_each_pair_within_the_threshold_once(spark, mon
     ]
 
 
+def test_parity_rules_out_most_near_misses_and_no_similar_pair():
+    minhash = MinHash()
+    shingles, offsets = minhash.shingle_sets(pa.array([edited(prose(1, 200), seed, seed % 7) for seed in range(100)]))
+    sets, pairs = np.split(shingles, offsets[1:-1]), np.array(list(combinations(range(100), 2))).T
+    similar = np.array([minhash.are_similar(sets[a], sets[b]) for a, b in pairs.T])
+    possible = minhash.may_be_similar(np.diff(offsets)[pairs], parity_bitmaps(shingles, offsets)[pairs])
+    assert 0.3 < similar.mean() < 0.7 and possible[similar].all() and possible[~similar].mean() < 0.1
+
+
 def test_the_query_equals_its_sql(spark, sample):
     source = {"documents": spark.read.parquet(f"{sample}/documents.parquet")}
     assert_matches_sql(document_classes(spark, sample), DOCUMENT_CLASSES_SQL, source)
