@@ -48,12 +48,12 @@ def near_duplicate_vectors(
     found = materialize(tiles.applyInArrow(link_tile, "id long, root long, n_links long"))
     among_copies = distinct.select("id", (F.col("copies") - 1).alias("n_links"))
     counts = found.select("id", "n_links").union(among_copies).groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    verdicts = materialize(with_components(counts, connected_components(found.select("id", "root"))))
+    outcomes = materialize(with_components(counts, connected_components(found.select("id", "root"))))
 
     component = F.coalesce("component", "vec_id")
     return (
         rows.join(distinct, "vector", "left")
-        .join(verdicts, "id", "left")
+        .join(outcomes, "id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

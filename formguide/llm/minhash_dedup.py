@@ -61,7 +61,8 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
     early = connected_components(_confirm(_leader_pairs(distinct), texts, minhash))
 
-    labelled = materialize(with_components(distinct, early))
+    # Each row is about to become over a hundred index keys, so its partition must not be sized by its bytes.
+    labelled = materialize(with_components(distinct.repartition(parallelism(docs.sparkSession), "id"), early))
     late = connected_components(_confirm(_hamming_pairs(labelled, minhash), texts, minhash))
 
     merged = with_components(members, early).select("doc_id", "n_shingles", F.col("component").alias("id"))
@@ -128,10 +129,12 @@ def _leader_pairs(sketches: DataFrame) -> DataFrame:
 
 def _hamming_pairs(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Once each, the pairs from different components that are within the distance threshold and may be similar."""
-    rows, component = _buckets(sketches, minhash.masks), F.col("component")
-    spread = rows.groupBy("bucket").agg((F.min(component) != F.max(component)).alias("mixed"))
+    component = F.col("component")
+    keys = _buckets(sketches, minhash.masks).select("bucket", "slot", "id", component)
+    spread = keys.groupBy("bucket").agg((F.min(component) != F.max(component)).alias("mixed"))
     mixed = broadcast_if_small(materialize(spread.where("mixed").select("bucket")))
-    sizes = rows.join(mixed, "bucket", "semi").groupBy("bucket", "component").count()
+    members = materialize(keys.join(mixed, "bucket", "semi"))
+    sizes = members.groupBy("bucket", "component").count()
 
     # A large bucket is cut into shards, with its main component apart: two shards of that one need never meet.
     total, main = F.sum("count"), F.max("count")
@@ -145,10 +148,10 @@ def _hamming_pairs(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     lot = F.xxhash64("id")
     shard = F.when(in_main, other_shards + F.pmod(lot, main_shards)).otherwise(F.pmod(lot, other_shards))
     meets = F.when(in_main, other_shards).otherwise(other_shards + main_shards)
-    dealt = rows.join(broadcast_if_small(materialize(plans)), "bucket").select(
+    dealt = members.join(materialize(plans), "bucket").select(
         "*", shard.alias("shard"), F.explode(F.sequence(F.lit(0), meets - 1)).alias("met")
     )
-    tiles = dealt.select(
+    tiles = dealt.drop("component").join(sketches, "id").select(
         F.xxhash64("bucket", F.least("shard", "met"), F.greatest("shard", "met")).alias("tile"),
         F.when(F.col("shard") == F.col("met"), component).otherwise(F.col("shard")).alias("side"),
         "slot",
