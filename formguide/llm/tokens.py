@@ -23,7 +23,7 @@ from formguide.llm.workers import Batches, expand, map_batches, offsets_of, text
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 40
 
 # Latin-1 letters and then punctuation, but none that begins a contraction or a special token.

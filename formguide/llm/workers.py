@@ -17,7 +17,7 @@ from formguide.runtime import hadoop_path, output_folder
 Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 _supplied_applications: set[str] = set()
 
 
@@ -59,6 +59,7 @@ def text_slices(batches: Batches, limit: int = _SLICE_BYTES) -> Iterator[pa.Reco
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in even_ranges(sizes, limit):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
