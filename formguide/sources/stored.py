@@ -94,6 +94,8 @@ class StoredTable:
         return self.replace(merged, label=label)
 
     def append(self, rows: DataFrame, *, label: str = "") -> None:
+        if self._published():
+            raise ValueError(f"The table at {self.path} is published, so it can only be replaced.")
         self._add_version(rows, label, lambda number: number)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ class StoredTable:
 
     def current(self) -> list[str]:
         """The Parquet files or folders that make up the table now, for readers other than Spark."""
-        return [write.path for write in _in_force(self._writes())] or self._published()
+        return self._published() or [write.path for write in _in_force(self._writes())]
 
     def superseded(self) -> list[str]:
         """The folders that a later write has made obsolete, oldest first."""
