@@ -1,5 +1,6 @@
 """Shingle sets and their b-bit MinHash signatures, for one batch of texts at a time."""
 
+import math
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -21,6 +22,7 @@ _LOW_BITS = sum(_SYMBOL_MASKS) - _TOP_BITS
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_SHINGLES = 60_000
 _PARITY_ADDRESS_BITS = 11
+_MOST_MISSED = 0.001
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,13 @@ class MinHash:
     chunks: int = 26
     chunk_errors: int = 1
 
+    def __post_init__(self) -> None:
+        symbols, agree = self.chunks * _CHUNK_SYMBOLS, self.min_percent / 100
+        too_many = range(self.max_distance + 1, symbols + 1)
+        missed = sum(math.comb(symbols, bad) * (1 - agree) ** bad * agree ** (symbols - bad) for bad in too_many)
+        if missed > _MOST_MISSED:
+            raise ValueError(f"These signatures would miss {missed:.1%} of the least similar pairs; allow more errors.")
+
     @property
     def max_distance(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1

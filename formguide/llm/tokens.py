@@ -81,7 +81,8 @@ class _Encoder(dict[str, bytes]):
     @cached_property
     def alphabet(self) -> dict[int, str]:
         """What the tokenizer's early steps make of each plain character. They cost far more than its merges."""
-        normalize, spell = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
         return {code: spell(normalize(chr(code)))[0][0] for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
 
     def whole_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

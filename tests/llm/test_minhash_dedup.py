@@ -83,6 +83,12 @@ def test_parity_rules_out_most_near_misses_and_no_similar_pair():
     assert 0.3 < similar.mean() < 0.7 and possible[similar].all() and possible[~similar].mean() < 0.1
 
 
+def test_a_threshold_too_low_for_the_signature_is_refused():
+    with pytest.raises(ValueError, match="would miss"):
+        MinHash(min_percent=60)
+    assert MinHash(min_percent=60, chunk_errors=2).max_distance == 77
+
+
 def test_the_query_equals_its_sql(spark, sample):
     source = {"documents": spark.read.parquet(f"{sample}/documents.parquet")}
     assert_matches_sql(document_classes(spark, sample), DOCUMENT_CLASSES_SQL, source)
