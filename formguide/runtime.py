@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,10 +64,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, taking some aggregates of the rows on the way instead of in a job of their own."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    """``materialize``, taking some numbers or texts aggregated from the rows on the way instead of in a further job.
+
+    An ``Observation`` is avoided on purpose. In Spark 4.1 it leaves the session unserializable, after which
+    no freshly fitted logistic model can be applied.
+    """
+    label = uuid.uuid4().hex
+    observed = rows.observe(label, *[value.alias(name) for name, value in measures.items()])
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply(label)
+    return stored, {name: values.get(at) for at, name in enumerate(measures)}
 
 
 def write_scratch(rows: DataFrame) -> DataFrame:

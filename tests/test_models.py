@@ -14,7 +14,7 @@ from formguide.models.batters import mlb_batter_hit_model
 from formguide.models.football import nfl_score_model, nfl_walk_forward_backtest
 from formguide.models.forecasts import mlb_upcoming_predictions, nfl_upcoming_predictions
 from formguide.models.styles import STYLE_RATES, mlb_batter_clusters
-from formguide.models.training import StoredModel
+from formguide.models.training import StoredModel, classifier, fit
 from formguide.models.tuning import Boosting, nfl_model_tuning, scoring_cases
 from formguide.operators.calendar import Calendar
 from formguide.operators.series import FormRecipe
@@ -22,9 +22,10 @@ from formguide.plans.mlb.sql import BASEBALL_TABLES
 from formguide.plans.nfl.league import Football
 from formguide.plans.nfl.pregame import team_days, team_days_by_recipe
 from formguide.plans.nfl.sql import FOOTBALL_TABLES
+from formguide.runtime import materialize_measured
 from formguide.sources import StoredTable, open_source
 from tests.messy_league import MLB_ALIASES
-from tests.support import assert_same_rows, data_folder, run_sql, tables
+from tests.support import assert_same_rows, data_folder, frame, run_sql, tables
 
 PLAYED = "WHERE home_score + away_score IS NOT NULL AND commence_time IS NOT NULL"
 
@@ -163,6 +164,13 @@ def test_results_of_the_same_or_a_later_date_do_not_move_an_estimate(spark, mess
     assert_same_rows(after, expected, tolerance=1e-7)
 
 
+def test_measuring_rows_leaves_the_session_usable_for_models(spark):
+    rows = frame(spark, [(0.0, 0), (1.0, 1), (2.0, 1)], "form double, won int")
+    stored, measured = materialize_measured(rows, wins=F.sum("won"), nothing=F.max(F.lit(None).cast("string")))
+    assert measured == {"wins": 2, "nothing": None}
+    assert len(fit(stored, ["form"], classifier("won")).transform(stored).collect()) == 3
+
+
 def test_a_model_without_history_is_neutral(spark, messy):
     chances = mlb_home_win_model(spark, messy, holdout_start="1900-01-01").select("home_win_probability").distinct()
     assert_same_rows(chances, [(0.5,)])
