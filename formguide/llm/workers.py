@@ -18,6 +18,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SLICE_BYTES = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_applications: set[str] = set()
 
 
@@ -41,8 +42,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for a function of this library.
+
+    Unless the session has a limit of its own, it is given one that keeps Arrow batches to a few slices. By default
+    a batch of documents takes tens of megabytes, which both Java and Python hold outside the heap.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
     return rows.mapInArrow(function, schema)
 
 
