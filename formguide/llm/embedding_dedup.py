@@ -2,7 +2,8 @@
 
 Equal vectors collapse first. In every block of axes the others are range-joined through a grid, and crowded
 cells are cut into tiles of bounded size. A tile verifies its candidates by their exact cosine, and returns
-each vector's number of links and a spanning forest, never the pairs.
+each vector's number of links and a spanning forest, never the pairs. The links inside a large group of nearly
+equal vectors are counted instead of searched for (see ``bunches``), so its members meet only outsiders.
 """
 
 from collections.abc import Callable
@@ -11,13 +12,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formguide.llm.bunches import NO_BUNCH, find_bunches, units_of
 from formguide.llm.components import connected_components, with_components
-from formguide.llm.subspaces import Subspaces, unit_vectors
+from formguide.llm.subspaces import Subspaces
 from formguide.llm.workers import Batches, map_batches, offsets_of
-from formguide.operators.joins import broadcast_if_small
+from formguide.operators.joins import broadcast_if_small, join_lookup
 from formguide.runtime import materialize, materialize_measured
 
 _SHARD_VALUES = 2**21
@@ -37,29 +40,28 @@ def near_duplicate_vectors(
     vector = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
     rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna(subset="vec_id")
     copies = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct, measured = materialize_measured(copies, vectors=F.count("*"))
+    distinct, measured = materialize_measured(copies, vectors=F.count("*"), longest=F.max(F.size("vector")))
     grid_bits = (max(measured["vectors"] - 1, 0) // cell_rows).bit_length()
     geometry = partial(Subspaces, min_cosine=min_cosine, block_size=block_size, grid_bits=grid_bits)
+    bunches = vectors.sparkSession.sparkContext.broadcast(find_bunches(distinct, min_cosine, measured["longest"] or 0))
+    placed = _placed(distinct, geometry, bunches)
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(geometry, tile)
 
-    tiles = _tiles(distinct, geometry).groupBy("dimensions", "block", "cell", "low", "high")
-    found = materialize(tiles.applyInArrow(link_tile, "id long, root long, n_links long"))
-    among_copies = distinct.select("id", (F.col("copies") - 1).alias("n_links"))
-    counts = found.select("id", "n_links").union(among_copies).groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    tiles = _tiles(placed).groupBy("dimensions", "block", "cell", "low", "high")
+    searched = materialize(tiles.applyInArrow(link_tile, "id long, root long, n_links long"))
+    found = searched.unionByName(_known_links(placed))
+    counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     outcomes = materialize(with_components(counts, connected_components(found.select("id", "root"))))
 
+    linked = distinct.join(outcomes, "id").select("vector", "n_links", "component")
     component = F.coalesce("component", "vec_id")
-    return (
-        rows.join(distinct, "vector", "left")
-        .join(outcomes, "id", "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            (component == F.col("vec_id")).alias("kept"),
-        )
+    return join_lookup(rows, linked, ["vector"]).select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
 
 
@@ -68,46 +70,78 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _tiles(distinct: DataFrame, geometry: Callable[[int], Subspaces]) -> DataFrame:
-    """Each vector in every cell that it reaches, once for every pair of that cell's shards that includes its own."""
-    places_type = "array<struct<block: int, cell: long, resident: boolean>>"
-    schema = distinct.withColumn("places", F.lit(None).cast(places_type)).schema
-    placed = materialize(map_batches(distinct, partial(_place, geometry), schema))
-    members = placed.select("id", "copies", "vector", F.size("vector").alias("dimensions"), F.inline("places"))
+def _placed(distinct: DataFrame, geometry: Callable[[int], Subspaces], bunches: Broadcast) -> DataFrame:
+    """Each vector with its ``dimensions``, its ``bunch`` and its ``places``: the cells that it reaches."""
+    added = {"bunch": "int", "places": "array<struct<block: int, cell: long, resident: boolean>>"}
+    schema = distinct.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    placed = materialize(map_batches(distinct, partial(_place, geometry, bunches), schema))
+    return placed.withColumn("dimensions", F.size("vector"))
+
+
+def _known_links(placed: DataFrame) -> DataFrame:
+    """The links that need no search: with the rest of a vector's bunch, or else with its own copies."""
+    bunch = ["dimensions", "bunch"]
+    members = placed.where(F.col("bunch") != NO_BUNCH)
+    sizes = members.groupBy(bunch).agg(F.min("id").alias("root"), F.sum("copies").alias("members"))
+    known = placed.join(F.broadcast(sizes), bunch, "left").select(
+        "id", F.coalesce("root", "id").alias("root"), (F.coalesce("members", "copies") - 1).alias("n_links")
+    )
+    return known.where(F.col("n_links") > 0)
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Each vector in every cell that it reaches, once for every shard of that cell that its own shard must meet.
 
-    cell = ["dimensions", "block", "cell"]
-    shards = members.groupBy(cell).agg(F.ceil(F.sum("dimensions") / _SHARD_VALUES).alias("shards"))
-    crowded = broadcast_if_small(materialize(shards.where(F.col("shards") > 1)))
+    A crowded cell's main bunch gets shards of its own, which meet the other shards but not each other.
+    """
+    members = placed.select("id", "copies", "vector", "dimensions", "bunch", F.inline("places"))
+    cell, bunch = ["dimensions", "block", "cell"], F.col("bunch")
+    sizes = members.groupBy(*cell, bunch).agg(F.sum("dimensions").alias("size"))
+    bunched = F.when(bunch != NO_BUNCH, F.col("size"))
+    total, main = F.sum("size"), F.coalesce(F.max(bunched), F.lit(0))
+    plans = sizes.groupBy(cell).agg(
+        (total > _SHARD_VALUES).alias("is_crowded"),
+        F.max_by(bunch, bunched).alias("main"),
+        F.ceil(main / _SHARD_VALUES).alias("main_shards"),
+        F.ceil((total - main) / _SHARD_VALUES).alias("other_shards"),
+    )
+    crowded = broadcast_if_small(materialize(plans.where("is_crowded").drop("is_crowded")))
+
+    in_main, main_shards, other_shards = bunch == F.col("main"), F.col("main_shards"), F.col("other_shards")
+    lot = F.xxhash64("id")
+    shard = F.when(in_main, other_shards + F.pmod(lot, main_shards)).otherwise(F.pmod(lot, other_shards))
+    meets = F.when(in_main, other_shards).otherwise(other_shards + main_shards)
     return (
         members.join(crowded, cell, "left")
-        .fillna(1, "shards")
-        .withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .fillna({"main_shards": 0, "other_shards": 1})
+        .where(other_shards > 0)
+        .select(*members.columns, shard.alias("shard"), F.explode(F.sequence(F.lit(0), meets - 1)).alias("met"))
         .withColumns({"low": F.least("shard", "met"), "high": F.greatest("shard", "met")})
-        .drop("shards", "met")
+        .drop("met")
     )
 
 
-def _place(geometry: Callable[[int], Subspaces], batches: Batches) -> Batches:
+def _place(geometry: Callable[[int], Subspaces], bunches: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for dimensions in lengths.unique().to_pylist():
             rows, space = batch.filter(pc.equal(lengths, dimensions)), geometry(dimensions)
-            codes = space.codes(_units(rows["vector"]))
+            units = units_of(rows["vector"])
+            codes = space.codes(units)
             reached = [space.cells(codes, block) for block in space.blocks]
             block = np.repeat(np.arange(len(reached), dtype=np.int32), [len(row) for row, _, _ in reached])
             row, cell, resident = map(np.concatenate, zip(*reached))
             places = pa.StructArray.from_arrays([block, cell, resident], ["block", "cell", "resident"])
             by_row = pa.ListArray.from_arrays(offsets_of(np.bincount(row)), places.take(np.argsort(row, kind="stable")))
-            yield rows.append_column("places", by_row)
+            yield rows.append_column("bunch", pa.array(bunches.value.of(units))).append_column("places", by_row)
 
 
 def _link_tile(geometry: Callable[[int], Subspaces], tile: pa.Table) -> pa.Table:
     """Compare the cell's residents with each other and with its visitors, a strip of residents at a time."""
     tile = tile.sort_by([("resident", "descending"), ("id", "ascending")])
-    ids, copies, shard = (tile[name].to_numpy() for name in ("id", "copies", "shard"))
+    ids, copies, shard, bunch = (tile[name].to_numpy() for name in ("id", "copies", "shard", "bunch"))
     space, number = geometry(tile["dimensions"][0].as_py()), tile["block"][0].as_py()
-    units = _units(tile["vector"])
+    units = units_of(tile["vector"])
     codes = np.asfortranarray(space.codes(units))
     residents = pc.sum(tile["resident"]).as_py()
     counts, roots = np.zeros(len(ids), np.int64), ids.copy()
@@ -117,8 +151,11 @@ def _link_tile(geometry: Callable[[int], Subspaces], tile: pa.Table) -> pa.Table
         close = space.are_close(codes[strip], codes[start:], space.blocks[number])
         others = start + np.flatnonzero(close.any(axis=0))
         links = close[:, others - start] & (strip[:, None] < others)
+        links &= (bunch[strip, None] != bunch[others]) | (bunch[others] == NO_BUNCH)
         if tile["low"][0] != tile["high"][0]:
             links &= shard[strip, None] != shard[others]
+        is_candidate = links.any(axis=0)
+        links, others = links[:, is_candidate], others[is_candidate]
         links &= units[strip] @ units[others].T >= space.min_cosine
         for earlier in space.blocks[:number]:
             if links.any():
@@ -131,7 +168,3 @@ def _link_tile(geometry: Callable[[int], Subspaces], tile: pa.Table) -> pa.Table
             if joined.min() != joined.max():
                 roots[np.isin(roots, joined)] = joined.min()
     return pa.table({"id": ids, "root": roots, "n_links": counts}).filter(counts > 0)
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return unit_vectors(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))

@@ -2,17 +2,18 @@ import numpy as np
 import pytest
 
 from formguide.llm import embedding_dedup
+from formguide.llm.bunches import NO_BUNCH, find_bunches
 from formguide.llm.embedding_dedup import near_duplicate_vectors
 from formguide.llm.subspaces import Subspaces, unit_vectors
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import assert_same_rows, frame
 
 
-def clustered(seed, dimensions, clusters, members):
-    """Clusters whose pairs lie on both sides of a cosine of 0.95, with lengths that differ."""
+def clustered(seed, dimensions, clusters, members, noise=0.24):
+    """Clusters with lengths that differ. By default their pairs lie on both sides of a cosine of 0.95."""
     chance = np.random.default_rng(seed)
     centres = np.repeat(chance.normal(size=(clusters, dimensions)), members, axis=0)
-    vectors = (centres + 0.24 * chance.normal(size=centres.shape)) * chance.uniform(0.01, 100, (len(centres), 1))
+    vectors = (centres + noise * chance.normal(size=centres.shape)) * chance.uniform(0.01, 100, (len(centres), 1))
     return vectors.astype(np.float32)
 
 
@@ -41,6 +42,41 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch):
     assert_same_rows(found, classes_by_brute_force(rows))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tight_groups_keep_their_links_with_outsiders_and_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_SHARD_VALUES", 16 * 60)
+    core_and_fringe = [clustered(5, 16, 1, 100, noise) for noise in (0.01, 0.15, 0.3)]
+    angles = np.radians(np.linspace(0, 80, 150))
+    arc = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
+    vectors = [*np.concatenate(core_and_fringe).tolist(), *arc.tolist()]
+    rows = list(enumerate(vectors + vectors[::40]))
+    assert_same_rows(near_duplicate_vectors(table(spark, rows), cell_rows=64), classes_by_brute_force(rows))
+
+
+def test_a_hot_group_of_near_copies_never_meets_itself(spark, monkeypatch):
+    def recorded(placed):
+        tiles.append(make_tiles(placed))
+        return tiles[-1]
+
+    tiles, make_tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", recorded)
+    monkeypatch.setattr(embedding_dedup, "_SHARD_VALUES", 8 * 100)
+    hot = clustered(6, 8, 1, 3_000, noise=0.01)
+    rows = list(enumerate([*hot.tolist(), (-hot[0]).tolist()]))
+    expected = [(vec_id, 2_999, 0, vec_id == 0) for vec_id in range(3_000)] + [(3_000, 0, 3_000, True)]
+    assert_same_rows(near_duplicate_vectors(table(spark, rows)), expected)
+
+    # Each member is shipped once. The outsider goes to its own shard and to each of the group's thirty.
+    assert tiles[0].count() == 3_000 + 31
+
+
+def test_opposite_edges_of_a_bunch_still_link(spark):
+    sample = frame(spark, [(at, [1.0, 0.0]) for at in range(4)], "id long, vector array<double>")
+    angles = np.arccos(0.95) / 2 * np.array([-1.001, -1, -0.999, 0.999, 1, 1.001])
+    units = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    assert find_bunches(sample, 0.95, 2).of(units).tolist() == [NO_BUNCH, NO_BUNCH, 0, 0, NO_BUNCH, NO_BUNCH]
+
+
 @pytest.mark.parametrize(("dimensions", "grid_bits"), [(64, 0), (64, 5), (64, 13), (20, 9), (3, 7)])
 def test_every_near_pair_meets_in_a_cell_of_each_block_in_which_it_is_close(dimensions, grid_bits):
     space = Subspaces(dimensions, 0.95, 8, grid_bits)
