@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formguide.llm.tokens import Encoding, document_pieces
+from formguide.operators.joins import join_lookup
 from formguide.runtime import materialize
 
 # The first steps open only half of the sequences still needed. Mixing fresh and half-filled sequences
@@ -29,6 +30,33 @@ def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = 2048) ->
     return pack_best_fit(document_pieces(docs, encoding, capacity), capacity)
 
 
+def assemble_sequences(docs: DataFrame, plan: DataFrame, encoding: Encoding, capacity: int = 2048) -> DataFrame:
+    """Fill a ``plan`` from ``pack_documents`` with the token ids, which are shuffled only now that it is settled.
+
+    One row per ``sequence_id``: its ``input_ids`` without padding, the ``cu_seqlens`` at which its pieces begin and
+    end, and their ``doc_ids`` and ``pieces``. A piece that the plan holds twice is filled in twice, documents that
+    it lacks are ignored, and an empty plan gives an empty result. The job fails if a planned piece is missing from
+    ``docs`` or no longer has its checksum.
+    """
+    key = ["doc_id", "piece", "length", "ids_crc32"]
+    contents = document_pieces(docs, encoding, capacity, with_ids=True).select(*key, "ids").dropDuplicates(key)
+    filled = join_lookup(materialize(plan.select(*key, "sequence_id", "offset")), contents, key)
+    stale = F.raise_error(F.format_string("Document %s differs from the one that was planned.", "doc_id"))
+    part = F.struct("offset", "doc_id", "piece", F.coalesce("ids", stale).alias("ids"))
+    input_ids = F.flatten("parts.ids")
+    return (
+        filled.groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(
+            "sequence_id",
+            input_ids.alias("input_ids"),
+            F.array_append(F.col("parts.offset").cast("array<int>"), F.size(input_ids)).alias("cu_seqlens"),
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.piece").alias("pieces"),
+        )
+    )
+
+
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, so that no sequence's ``length`` exceeds ``capacity``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formguide.llm.chat import format_chats, gather_turns
 from formguide.llm.decontamination import contamination_report
 from formguide.llm.embedding_dedup import near_duplicate_vectors
 from formguide.llm.language_id import identify_languages, learn_languages
@@ -10,7 +11,7 @@ from formguide.llm.language_model import score_documents, train_language_model
 from formguide.llm.license_templates import NAME_PHRASES
 from formguide.llm.licenses import scan_licenses
 from formguide.llm.minhash_dedup import near_duplicate_classes
-from formguide.llm.packing import pack_documents
+from formguide.llm.packing import assemble_sequences, pack_documents
 from formguide.llm.pii import CONTACT_AND_CARD, find_pii
 from formguide.llm.token_matrices import stored_pieces, write_token_matrices
 from formguide.llm.tokens import word_bpe
@@ -26,6 +27,17 @@ def packed_sequences(spark: SparkSession, source: SourceLike, tokenizers: str |
     return pack_documents(_documents(spark, source), word_bpe(SEPARATOR_ID, tokenizers), SEQUENCE_TOKENS)
 
 
+def training_sequences(spark: SparkSession, source: SourceLike, tokenizers: str | None = None) -> DataFrame:
+    """Every packed sequence with its token ids, and the places where its documents begin."""
+    plan = packed_sequences(spark, source, tokenizers)
+    return assemble_sequences(_documents(spark, source), plan, word_bpe(SEPARATOR_ID, tokenizers), SEQUENCE_TOKENS)
+
+
+def formatted_chats(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every conversation as one training text, with the spans that bear the loss."""
+    return format_chats(gather_turns(open_source(spark, source).raw("conversations")))
+
+
 def license_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Per document: where the three common licence names stand, every licence found, and the best score."""
 

@@ -137,8 +137,8 @@ def map_pieces(
     return map_batches(texts, lambda batches: function(pieces(batches)), schema)
 
 
-def document_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
+def document_pieces(docs: DataFrame, encoding: Encoding, capacity: int, *, with_ids: bool = False) -> DataFrame:
+    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, its ``ids``.
 
     A document is its text's ids followed by the end id, so a null or empty text is one piece of one token.
     Only documents longer than ``capacity`` are cut. The checksum covers the ids as little-endian 32-bit
@@ -148,15 +148,16 @@ def document_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
     def describe(stream: Iterator[Pieces]) -> Batches:
         for pieces in stream:
             checksums = [zlib.crc32(ids) for ids in np.split(pieces.ids, np.cumsum(pieces.length)[:-1])]
-            yield pa.record_batch(
-                {
-                    "doc_id": pieces.doc_id,
-                    "piece": pieces.piece.astype(np.int32),
-                    "start": pieces.piece * capacity,
-                    "length": pieces.length,
-                    "ids_crc32": checksums,
-                }
-            )
+            columns = {
+                "doc_id": pieces.doc_id,
+                "piece": pieces.piece.astype(np.int32),
+                "start": pieces.piece * capacity,
+                "length": pieces.length,
+                "ids_crc32": checksums,
+            }
+            if with_ids:
+                columns["ids"] = pa.ListArray.from_arrays(offsets_of(pieces.length), pieces.ids.astype(np.int32))
+            yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return map_pieces(docs, encoding, capacity, describe, schema)
+    return map_pieces(docs, encoding, capacity, describe, f"{schema}, ids array<int>" if with_ids else schema)

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from formguide.llm.packing import pack_best_fit, pack_documents
+from formguide.llm.packing import assemble_sequences, pack_best_fit, pack_documents
 from formguide.llm.token_matrices import best_fit_decreasing, load_matrix, stored_pieces, write_token_matrices
 from formguide.llm.tokens import Encoding, _encoder, document_pieces, word_bpe
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -54,6 +55,25 @@ def test_packed_documents_keep_every_token(spark):
     assert count_valid_sequences(packed, 64) <= len(best_fit_decreasing([piece[3] for piece in expected], 64)) + 1
 
 
+def test_assembled_sequences_give_back_every_piece_and_refuse_changed_documents(spark):
+    docs, encoding = documents(spark, ROWS), word_bpe(0)
+    plan = pack_documents(docs, encoding, 512)
+    sequences = assemble_sequences(docs, plan, encoding, 512).collect()
+    assert all(row.cu_seqlens[0] == 0 and row.cu_seqlens[-1] == len(row.input_ids) <= 512 for row in sequences)
+    assert sorted(
+        (doc_id, piece, row.input_ids[start:end])
+        for row in sequences
+        for doc_id, piece, (start, end) in zip(row.doc_ids, row.pieces, pairwise(row.cu_seqlens), strict=True)
+    ) == sorted(
+        (doc_id, start // 512, ids[start : start + 512])
+        for doc_id, ids in ids_of(encoding)
+        for start in range(0, len(ids), 512)
+    )
+    assert assemble_sequences(docs, plan.limit(0), encoding, 512).collect() == []
+    with pytest.raises(SparkRuntimeException, match="Document 0 differs"):
+        assemble_sequences(documents(spark, [(0, "changed"), *ROWS[1:]]), plan, encoding, 512).collect()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text(st.one_of(st.sampled_from("aZ's.,! \n"), st.characters(max_codepoint=0x3FF))), min_size=1))
 def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
