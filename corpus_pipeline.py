@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences: identify, deduplicate, decontaminate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All but the last
-return the columns that they were given, extra ones included. An empty table passes through as an empty table.
+return the columns that they were given, extra ones included, whatever their names. Texts of any length are read
+whole, and an empty table passes through as an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py --source FOLDER --output FOLDER [--resume]``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +20,48 @@ from formguide.llm.packing import pack_documents
 from formguide.llm.pii import redact_pii
 from formguide.llm.queries import SEPARATOR_ID, SEQUENCE_TOKENS
 from formguide.llm.tokens import word_bpe
-from formguide.runtime import output_folder
+from formguide.runtime import output_folder, session_builder
 from formguide.sources import open_source
+from formguide.sources.stored import find_paths
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are in one of the languages named in ``lang``. Null and letterless texts go."""
+    """Keep the texts that are in one of the languages named in ``lang``. Null and letterless texts go.
+
+    Only the text decides, so rows with nulls elsewhere, ``lang`` included, and repeated rows stay or go with it.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest ``doc_id``, of each group of copies. Wordless texts are no copies."""
+    """Keep one row, that with the smallest ``doc_id``, of each group of copies. Wordless texts are no copies.
+
+    A repeated row stays once. Rows without a ``doc_id`` are compared with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of the table ``benchmark``. Null and empty texts stay.
+
+    Rows with the same ``doc_id`` stay or go together, and rows without one stay.
+    """
     return drop_contaminated(docs, open_source(spark, sf_dir).raw("benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and set ``n_chars`` to the new length. Every row stays."""
+    """Replace personal data by placeholders, and set ``n_chars`` to the new length. Every row stays.
+
+    A null text stays null and has a null length. Overlapping finds become one placeholder.
+    """
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A null text is packed as an empty one."""
+    """Give every piece of every document its place in a sequence. A null text is packed as an empty one.
+
+    Repeated rows are each packed, rows without a ``doc_id`` are not, and pieces of equal length rank by ``doc_id``.
+    """
     return pack_documents(docs, word_bpe(SEPARATOR_ID), SEQUENCE_TOKENS)
 
 
@@ -52,11 +74,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored in ``<output>/<stage>`` and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is stored in ``<output>/<stage>`` and read back.
+
+    With ``resume``, the leading stages that an earlier run on the same input finished are only read. Nothing is
+    ever overwritten, so the folder of a stage that was stopped while writing must be cleared by hand.
+    """
     folder = output_folder(spark, output)
     docs = open_source(spark, sf_dir).raw("documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        resume = resume and bool(find_paths(spark, f"{folder}/{name}", "_SUCCESS"))
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder in which every stage gets a new folder")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
+    arguments = parser.parse_args(argv)
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.source, arguments.output, arguments.resume)
+
+
+if __name__ == "__main__":
+    main()
