@@ -153,7 +153,9 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: floa
             names, scores = shared.value.predict(batch["text"])
             yield batch.filter((names != UNDETERMINED) & (scores >= min_score))
 
-    return map_batches(docs, keep, docs.schema)
+    # mapInArrow would read a dot in a column's name as a path, so the other columns travel under their numbers.
+    numbered = docs.toDF(*[name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns)])
+    return map_batches(numbered, keep, numbered.schema).toDF(*docs.columns)
 
 
 def _letter_words(texts: pa.Array) -> Words:

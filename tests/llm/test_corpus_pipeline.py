@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import frame
 
 
@@ -41,3 +44,46 @@ def test_every_stage_takes_effect(spark, folder):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_passes_an_empty_table_on(spark, sample, name, stage):
     assert stage(spark, documents(spark, []), sample).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [3, 5, 6, 20, 20, 21, 22, None]),
+        ("near_dedup", [*range(7), 20, 22, None, None]),
+        ("decontamination", [*range(7), 20, 20, 21, 22, None, None]),
+        ("pii", [*range(7), 20, 20, 21, 22, None, None]),
+        ("packing", [*range(7), 20, 20, 21, 22]),
+    ],
+)
+def test_every_stage_has_a_defined_result_for_odd_rows_and_columns(spark, sample, folder, name, expected):
+    text = prose(1, 60)
+    rows = [*enumerate(ODD_TEXTS), *[(20, text, "aa")] * 2, (21, text), (22, prose(2, 30_000)), (None, text), (None,)]
+    extras = {"a.b": F.lit(1), "tags": F.create_map(F.lit("k"), F.lit(1)), "seen": F.timestamp_seconds(F.lit(0))}
+    documents(spark, rows).withColumns(extras | {"lang": F.when(F.col("doc_id") < 21, "aa")}).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample)
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
+def test_a_resumed_run_repeats_no_finished_stage(spark, sample, folder, monkeypatch):
+    def recording(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise OSError("The cluster is gone.")
+            return docs.select("doc_id")
+
+        return name, stage
+
+    started, arguments = [], ["--source", sample, "--output", folder, "--resume"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(name) for name in ("first", "second", "third")])
+    with pytest.raises(OSError, match="gone"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert started == ["first", "second", "second", "third"]
+    assert spark.read.parquet(f"{folder}/third").count() == spark.read.parquet(f"{sample}/documents.parquet").count()
