@@ -24,7 +24,6 @@ from formguide.operators.joins import broadcast_if_small, join_lookup
 from formguide.runtime import materialize, materialize_measured
 
 _SHARD_VALUES = 2**21
-_STRIP_ROWS = 32
 
 
 def near_duplicate_vectors(
@@ -138,24 +137,20 @@ def _place(geometry: Callable[[int], Subspaces], bunches: Broadcast, batches: Ba
 
 def _link_tile(geometry: Callable[[int], Subspaces], tile: pa.Table) -> pa.Table:
     """Compare the cell's residents with each other and with its visitors, a strip of residents at a time."""
-    tile = tile.sort_by([("resident", "descending"), ("id", "ascending")])
     ids, copies, shard, bunch = (tile[name].to_numpy() for name in ("id", "copies", "shard", "bunch"))
     space, number = geometry(tile["dimensions"][0].as_py()), tile["block"][0].as_py()
     units = units_of(tile["vector"])
-    codes = np.asfortranarray(space.codes(units))
-    residents = pc.sum(tile["resident"]).as_py()
+    codes, resident = space.codes(units), tile["resident"].to_numpy()
     counts, roots = np.zeros(len(ids), np.int64), ids.copy()
 
-    for start in range(0, residents, _STRIP_ROWS):
-        strip = np.arange(start, min(start + _STRIP_ROWS, residents))
-        close = space.are_close(codes[strip], codes[start:], space.blocks[number])
-        others = start + np.flatnonzero(close.any(axis=0))
-        links = close[:, others - start] & (strip[:, None] < others)
+    for strip, others in space.sweep(codes, resident, space.blocks[number]):
+        links = (strip[:, None] < others) | ~resident[others]
         links &= (bunch[strip, None] != bunch[others]) | (bunch[others] == NO_BUNCH)
         if tile["low"][0] != tile["high"][0]:
             links &= shard[strip, None] != shard[others]
         is_candidate = links.any(axis=0)
         links, others = links[:, is_candidate], others[is_candidate]
+        links &= space.are_close(codes[strip], codes[others], space.blocks[number])
         links &= units[strip] @ units[others].T >= space.min_cosine
         for earlier in space.blocks[:number]:
             if links.any():

@@ -9,6 +9,7 @@ therefore agree on the first block in which a pair is close, and only that block
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from statistics import NormalDist
@@ -19,6 +20,7 @@ from formguide.llm.workers import expand
 
 _CODE_SCALE = 2**10
 _EXACT_SCALE = 2**24
+_STRIP_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,23 @@ class Subspaces:
         products -= np.einsum("ij,ij->i", right, right) / 2
         return products >= (np.einsum("ij,ij->i", left, left)[:, None] - self.budget(block)) / 2
 
+    def sweep(self, codes: np.ndarray, probes: np.ndarray, block: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Strips of the rows marked in ``probes``, each with the rows within the block's budget of one of them.
+
+        Rows are sorted along the axis that the grid divides least, and a strip looks only as far as the budget reaches.
+        """
+        order, budget = np.argsort(codes[:, block.stop - 1], kind="stable"), self.budget(block)
+        points = codes[order, block]
+        halves, ones = np.einsum("ij,ij->i", points, points) / 2, np.ones(len(points), np.float32)
+
+        # A left row times a right row is half of what their squared distance leaves of the budget.
+        left, right = np.column_stack([points, budget / 2 - halves, ones]), np.column_stack([points, ones, -halves])
+        axis, reach, probing = points[:, -1].astype(np.int64), math.isqrt(budget), np.flatnonzero(probes[order])
+        for start in range(0, len(probing), _STRIP_ROWS):
+            strip = probing[start : start + _STRIP_ROWS]
+            low, high = axis.searchsorted([axis[strip[0]] - reach, axis[strip[-1]] + reach + 1])
+            yield order[strip], order[low:high][(left[strip] @ right[low:high].T).max(axis=0) >= 0]
+
     def cells(self, codes: np.ndarray, block: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, cell and whether it is the row's own, for its own cell and every later one within the budget.
 

@@ -91,5 +91,15 @@ def test_every_near_pair_meets_in_a_cell_of_each_block_in_which_it_is_close(dime
     assert close_somewhere[units @ units.T >= 0.95].all() and close_somewhere.mean() < 0.1
 
 
+@pytest.mark.parametrize("dimensions", [64, 11, 2])
+def test_the_sweep_finds_exactly_the_rows_within_the_budget(dimensions):
+    space = Subspaces(dimensions, 0.95, 8, 0)
+    codes, probes = space.codes(unit_vectors(clustered(7, dimensions, 200, 5))), np.arange(1_000) % 3 == 0
+    for block in space.blocks:
+        close, strips = space.are_close(codes, codes, block), list(space.sweep(codes, probes, block))
+        assert sorted(np.concatenate([strip for strip, _ in strips])) == list(np.flatnonzero(probes))
+        assert all(sorted(others) == list(np.flatnonzero(close[strip].any(axis=0))) for strip, others in strips)
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(table(spark, [])).collect() == []
