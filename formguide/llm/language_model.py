@@ -2,13 +2,17 @@
 
 Spark counts every word, by its 64-bit hash. Each task then trains a copy of the model on all the text that it
 reads, and Spark averages the copies. The network predicts the commonest words and one class for all others,
-within which a word's share is its add-one count. Only a bounded lexicon is broadcast: the counts of words
-beyond it are fetched by a join, so every score rests on the whole vocabulary.
+within which a word's share is its add-one count. Only a bounded lexicon of counts is broadcast: those of words
+beyond it are fetched by a join, so every score rests on the whole vocabulary. The context vectors have no such
+bound, and the application and every worker hold all of them.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,23 +30,40 @@ from formguide.runtime import materialize, materialize_measured
 
 # No word is empty, so the empty word's hash can stand for the end of a text.
 _END_KEY = int(word_hashes(pa.array([""])).view(np.int64)[0])
-_WEIGHT_BLOCKS = 256
+_BLOCK_ROWS = 2_048
+_WEIGHT_SCHEMA = "part long, block long, rows array<short>, tokens array<long>, weights array<float>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Keys and counts by entry: END, then RARE for all words that are not listed, then words by falling count."""
+    """Keys and counts by entry: END, then RARE for all words that are not listed, then words by falling count.
+
+    Context ids are numbered apart: END, then the sorted ``context_keys``, then the buckets of all other words.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
+    context_keys: np.ndarray
+    context_buckets: int
+
+    @property
+    def contexts(self) -> int:
+        return 1 + len(self.context_keys) + self.context_buckets
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The entries of all tokens, where each text starts among them, and the keys of the unlisted tokens."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All tokens' entries and context ids, where each text starts among them, and the keys of unlisted tokens."""
         words = split_words(pc.ascii_lower(texts))
         keys = word_hashes(words.vocabulary).view(np.int64)
         entries = (self._index.get_indexer(keys) + RARE + 1).astype(np.int32)[words.codes]
+        context_ids = np.insert(self._context_ids(keys)[words.codes], words.offsets[1:], END)
         starts = words.offsets + np.arange(len(words.offsets))
-        return np.insert(entries, words.offsets[1:], END), starts, keys[words.codes[entries == RARE]]
+        return np.insert(entries, words.offsets[1:], END), context_ids, starts, keys[words.codes[entries == RARE]]
+
+    def _context_ids(self, keys: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.context_keys, keys)
+        own = places < len(self.context_keys)
+        own[own] = self.context_keys[places[own]] == keys[own]
+        return 1 + np.where(own, places, len(self.context_keys) + keys % self.context_buckets)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -55,7 +76,8 @@ class LanguageModel:
 
     settings: ModelSettings
     unigram: np.ndarray
-    weights: np.ndarray
+    contexts: int
+    weights: list[np.ndarray]
     lexicon: Broadcast
     counts: DataFrame
     tokens: int
@@ -63,7 +85,7 @@ class LanguageModel:
     rare_mass: int
 
     def network(self) -> LogBilinear:
-        return LogBilinear(self.settings, self.unigram, self.weights)
+        return LogBilinear(self.settings, self.unigram, self.contexts, self.weights)
 
 
 def train_language_model(
@@ -72,7 +94,7 @@ def train_language_model(
     """Learn from every token of every ``text``: its words, with A to Z in lower case, and then one end.
 
     A null text is empty, repeated rows count again, and an empty table gives a model that knows no word.
-    ``lexicon_words`` bounds the counts that are broadcast.
+    ``lexicon_words`` bounds the counts that are broadcast, not the words that have a context vector.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counts, totals = materialize_measured(
@@ -82,15 +104,18 @@ def train_language_model(
         ends=F.sum(F.when(F.col("key") == _END_KEY, F.col("n"))),
     )
     tokens, types, ends = (totals[name] or 0 for name in ("tokens", "types", "ends"))
-    lexicon = _commonest(counts.where(F.col("key") != _END_KEY), lexicon_words, ends)
+    words = counts.where(F.col("key") != _END_KEY)
+    context_keys = words.where(F.col("n") >= settings.min_context_count).select("key").toArrow()["key"].to_numpy()
+    lexicon = Lexicon(*_commonest(words, lexicon_words, ends), np.sort(context_keys), settings.context_buckets)
 
     masses = lexicon.counts[: settings.output_words] + 1
     masses[RARE] += max(0, tokens + types + 1 - masses.sum())
-    network = LogBilinear(settings, masses / masses.sum())
+    network = LogBilinear(settings, masses / masses.sum(), lexicon.contexts)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     for epoch in range(settings.epochs if tokens else 0):
-        network = _train_epoch(texts, shared, network, epoch, tokens)
-    return LanguageModel(settings, network.unigram, network.weights, shared, counts, tokens, types, int(masses[RARE]))
+        network = _train_epoch(texts, shared, network, epoch)
+    parts = (settings, network.unigram, lexicon.contexts, network.weights)
+    return LanguageModel(*parts, shared, counts, tokens, types, int(masses[RARE]))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,8 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model, in which all unseen words are one word. A null or empty text is one end token. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    parts = (model.settings, model.unigram, model.weights)
-    network = docs.sparkSession.sparkContext.broadcast((parts, model.network().log_normalisers()))
+    network = docs.sparkSession.sparkContext.broadcast((model.settings, model.unigram, model.contexts, model.weights))
     scored = map_batches(
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")),
         partial(_score, model.lexicon, network, model.rare_mass),
@@ -132,56 +156,76 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"key": keys, "n": np.append(words.counts(), len(batch))})
 
 
-def _commonest(counts: DataFrame, limit: int, ends: int) -> Lexicon:
+def _commonest(counts: DataFrame, limit: int, ends: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``limit`` words, cut between two counts. N tokens have fewer than sqrt(2N) different counts."""
     spectrum = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     left_out = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > limit]
     listed = counts.where(F.col("n") > int(left_out.max(initial=0))).toArrow()
     listed = listed.sort_by([("n", "descending"), ("key", "ascending")])
-    return Lexicon(np.append([_END_KEY, 0], listed["key"].to_numpy()), np.append([ends, 0], listed["n"].to_numpy()))
+    return np.append([_END_KEY, 0], listed["key"].to_numpy()), np.append([ends, 0], listed["n"].to_numpy())
+
 
+def _train_epoch(texts: DataFrame, lexicon: Broadcast, network: LogBilinear, epoch: int) -> LogBilinear:
+    """Train a copy per task, and average the copies by their tokens, each block of weights in a task of its own.
 
-def _train_epoch(texts: DataFrame, lexicon: Broadcast, network: LogBilinear, epoch: int, tokens: int) -> LogBilinear:
-    """Train a copy per task, and average the copies by their tokens, each block of weights in a task of its own."""
-    start = texts.sparkSession.sparkContext.broadcast((network.settings, network.unigram, network.weights))
+    A context vector is averaged by the tokens of its own word. So a task sends only the vectors that it has used,
+    and tasks that never met a word do not water down what the others learned about it.
+    """
+    layout = (network.settings, network.unigram, len(network.contexts))
+    shapes = [table.shape for table in network.weights]
+    start = texts.sparkSession.sparkContext.broadcast((layout, network.weights if epoch else None))
 
     def train(batches: Batches) -> Batches:
-        local, seen = LogBilinear(*start.value), 0
+        parts, weights = start.value
+        local = LogBilinear(*parts, weights and [table.copy() for table in weights])
         random = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+        uses = np.zeros(len(local.contexts), np.int64)
         for batch in text_slices(batches):
-            entries, _, _ = lexicon.value.encode(batch["text"])
-            local.train(np.where(entries < len(local.unigram), entries, RARE), random)
-            seen += len(entries)
-        if seen:
-            shares = np.array_split(local.weights * (seen / tokens), _WEIGHT_BLOCKS)
-            yield _weight_rows(dict(enumerate(shares)))
-
-    def add_up(batches: Batches) -> Batches:
-        sums = {}
-        for batch in batches:
-            for block, weights in zip(batch["block"].to_pylist(), batch["weights"]):
-                sums[block] = sums.get(block, 0) + weights.values.to_numpy().astype(np.float64)
-        yield _weight_rows(sums)
-
-    schema = "block long, weights array<float>"
-    blocks = map_batches(map_batches(texts, train, schema).repartition("block"), add_up, schema).toArrow()
-    weights = pc.list_flatten(blocks.sort_by("block")["weights"]).to_numpy()
-    return LogBilinear(network.settings, network.unigram, weights)
-
-
-def _weight_rows(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    weights = pa.array([block.astype(np.float32) for block in blocks.values()], pa.list_(pa.float32()))
-    return pa.record_batch({"block": pa.array(list(blocks), pa.int64()), "weights": weights})
+            entries, context_ids, _, _ = lexicon.value.encode(batch["text"])
+            local.train(local.histories(context_ids), np.where(entries < len(local.unigram), entries, RARE), random)
+            np.add.at(uses, context_ids, 1)
+        for at, table in enumerate(local.weights):
+            tokens = uses if table is local.contexts else np.full(len(table), uses.sum())
+            for block, first in enumerate(range(0, len(table), _BLOCK_ROWS)):
+                if len(rows := np.flatnonzero(tokens[first : first + _BLOCK_ROWS])):
+                    yield _weight_row(at, block, rows, tokens[first + rows], table[first + rows])
+
+    def average(batches: Batches) -> Batches:
+        for (at, block), copies in groupby(_weight_blocks(batches), itemgetter(0, 1)):
+            totals, sums = np.zeros(_BLOCK_ROWS, np.int64), np.zeros((_BLOCK_ROWS, shapes[at][1]))
+            for _, _, rows, tokens, weights in copies:
+                totals[rows] += tokens
+                sums[rows] += weights * tokens[:, None]
+            rows = np.flatnonzero(totals)
+            yield _weight_row(at, block, rows, totals[rows], sums[rows] / totals[rows, None])
+
+    trained = map_batches(texts, train, _WEIGHT_SCHEMA).repartition("part", "block")
+    means = map_batches(trained.sortWithinPartitions("part", "block"), average, _WEIGHT_SCHEMA).toArrow()
+    for at, block, rows, _, weights in _weight_blocks(means.to_batches()):
+        network.weights[at][block * _BLOCK_ROWS :][rows] = weights
+    return network
+
+
+def _weight_row(part: int, block: int, rows: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    arrays = {"rows": rows.astype(np.int16), "tokens": tokens, "weights": weights.astype(np.float32).ravel()}
+    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    return pa.record_batch({"part": [part], "block": [block], **lists})
+
+
+def _weight_blocks(batches: Batches) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for part, block, *lists in zip(*batch.columns):
+            rows, tokens, weights = (it.values.to_numpy() for it in lists)
+            yield part.as_py(), block.as_py(), rows, tokens, weights.reshape(len(rows), -1)
 
 
 def _score(lexicon: Broadcast, shared_network: Broadcast, rare_mass: int, batches: Batches) -> Batches:
     """Score as if every unlisted word were unseen, and hand those words on to be looked up."""
-    parts, log_normalisers = shared_network.value
-    network, log_counts = LogBilinear(*parts), np.log10(lexicon.value.counts + 1)
+    network, log_counts = LogBilinear(*shared_network.value), np.log10(lexicon.value.counts + 1)
     for batch in text_slices(batches):
-        entries, starts, unlisted = lexicon.value.encode(batch["text"])
+        entries, context_ids, starts, unlisted = lexicon.value.encode(batch["text"])
         ids, logs = np.where(entries < len(network.unigram), entries, RARE), log_counts[entries]
-        scores = network.log_probabilities(network.histories(ids), ids, log_normalisers) / math.log(10)
+        scores = network.log_probabilities(network.histories(context_ids), ids) / math.log(10)
         scores += np.where(ids == RARE, logs - math.log10(rare_mass), 0)
         unlisted_starts = offsets_of(run_sums(entries == RARE, starts).astype(np.int64))
         yield pa.record_batch(

@@ -2,9 +2,15 @@
 
 The two previous words predict a vector, and a word's score is that vector's product with its own, plus a
 bias and its unigram log probability. Words are numbered by falling frequency after two special ids.
+
+The softmax is factored by class, after Baltescu and Blunsom (2015): first a run of consecutive ids is chosen,
+then a word in it. Exact normalisation thus takes about 2 sqrt(V) terms a token, however many contexts there are.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, zip_longest
 
 import numpy as np
 
@@ -13,15 +19,21 @@ RARE = 1
 
 _STEP_TOKENS = 4_096
 _TOKENS_PER_NOISE_DRAW = 64
-_NORMALISER_BLOCK = 2_048
+_NORMALISER_BLOCK = 1_024
+_PADDING = -1
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The sizes of the model, which do not depend on the corpus, and how it is trained."""
+    """The sizes of the model, and how it is trained.
+
+    Every word seen ``min_context_count`` times has a context vector of its own, so the model grows with the corpus.
+    The other words, unseen ones included, are hashed to ``context_buckets`` further vectors.
+    """
 
     output_words: int = 32_768
-    context_words: int = 1_024
+    min_context_count: int = 5
+    context_buckets: int = 16_384
     dimensions: int = 16
     noise_words: int = 16
     learning_rate: float = 0.1
@@ -29,56 +41,82 @@ class ModelSettings:
 
 
 class LogBilinear:
-    """All weights lie in one flat array, so that tasks can exchange and average them."""
+    """The ``weights`` are three tables: the outputs (words, then classes), the context vectors and the mixer.
+
+    Given weights are used in place, without a copy.
+    """
 
-    def __init__(self, settings: ModelSettings, unigram: np.ndarray, weights: np.ndarray | None = None):
+    def __init__(
+        self, settings: ModelSettings, unigram: np.ndarray, contexts: int, weights: list[np.ndarray] | None = None
+    ):
         self.settings, self.unigram = settings, unigram
-        size, contexts = settings.dimensions, min(settings.context_words, len(unigram))
-        shapes = [(len(unigram), size + 1), (contexts, size), (2 * size, size)]
-        ends = np.cumsum([rows * columns for rows, columns in shapes])
-        self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights.astype(np.float32)
-        self.outputs, self.contexts, self.mixer = map(np.reshape, np.split(self.weights, ends[:-1]), shapes)
+        self._class_size = math.isqrt(len(unigram) - 1) + 1
+        self._class_shares = np.add.reduceat(unigram, np.arange(0, len(unigram), self._class_size))
+        self._classes = len(unigram) + np.arange(len(self._class_shares))
+        size = settings.dimensions
+        shapes = [(len(unigram) + len(self._classes), size + 1), (contexts, size), (2 * size, size)]
+        self.weights = [np.zeros(shape, np.float32) for shape in shapes] if weights is None else weights
+        self.outputs, self.contexts, self.mixer = self.weights
         if weights is None:
-            self.contexts[:] = np.random.RandomState(0).normal(0, 0.1, self.contexts.shape)
+            # Only vectors that are trained often start at random. In the others the noise would stay.
+            busy = np.append(np.arange(self._class_size), self._classes)
+            self.outputs[busy, :-1] = np.random.RandomState(0).normal(0, 0.1, (len(busy), size))
             self.mixer[:] = np.tile(np.eye(size), (2, 1))
         self._squares = [np.ones(rows, np.float32) for rows, _ in shapes]
 
-    def histories(self, ids: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def histories(context_ids: np.ndarray) -> np.ndarray:
         """The two context ids before each token of whole texts. END also stands before a text's first word."""
-        last = np.roll(np.where(ids < len(self.contexts), ids, RARE), 1)
+        last = np.roll(context_ids, 1)
         return np.stack([np.where(last == END, END, np.roll(last, 1)), last], axis=1)
 
-    def train(self, ids: np.ndarray, random: np.random.Generator) -> None:
-        """One pass of Adagrad that teaches the model to tell each token from draws of the unigram distribution."""
-        draws = -(-len(ids) // _TOKENS_PER_NOISE_DRAW)
-        order = np.resize(random.permutation(len(ids)), (draws, _TOKENS_PER_NOISE_DRAW))
-        noise = random.choice(len(self.unigram), (draws, self.settings.noise_words), p=self.unigram)
-        histories, stride = self.histories(ids), _STEP_TOKENS // _TOKENS_PER_NOISE_DRAW
-        for start in range(0, draws, stride):
-            chosen = order[start : start + stride].ravel()
-            self._step(histories.take(chosen, axis=0), ids[chosen], noise[start : start + stride])
-
-    def log_normalisers(self) -> np.ndarray:
-        """The exact log of the softmax denominator for every pair of context ids.
-
-        A word's exponentiated score is one factor per context word, so the sums over words are a matrix product.
-        """
-        earlier, later = (self.contexts @ half for half in np.split(self.mixer, 2))
-        sums = np.zeros((len(self.contexts), len(self.contexts)))
-        for start in range(0, len(self.outputs), _NORMALISER_BLOCK):
-            words = slice(start, start + _NORMALISER_BLOCK)
-            vectors, priors = self.outputs[words, :-1].T, self.unigram[words] * np.exp(self.outputs[words, -1])
-            sums += np.exp(earlier @ vectors) * priors.astype(np.float32) @ np.exp(later @ vectors).T
-        return np.log(sums)
-
-    def log_probabilities(self, histories: np.ndarray, ids: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """The natural log of each token's probability after its history."""
-        scores = np.log(self.unigram)[ids] - log_normalisers[histories[:, 0], histories[:, 1]]
-        for start in range(0, len(ids), _STEP_TOKENS):
-            part = slice(start, start + _STEP_TOKENS)
-            _, predicted = self._predict(histories[part])
-            scores[part] += np.einsum("ij,ij->i", predicted, self.outputs.take(ids[part], axis=0))
-        return scores
+    def train(self, histories: np.ndarray, ids: np.ndarray, random: np.random.Generator) -> None:
+        """One pass of Adagrad that teaches the model to tell each token's class and word from unigram draws."""
+        of_class, *of_words = (self._draw(*choice, random) for choice in self._choices(ids))
+        stride, levels = _STEP_TOKENS // _TOKENS_PER_NOISE_DRAW, []
+        for draws in (of_class, [np.concatenate(parts) for parts in zip(*of_words)]):
+            order = random.permutation(len(draws[0]))
+            levels.append(zip(*[np.split(part[order], range(stride, len(order), stride)) for part in draws]))
+        for tokens, targets, noise in filter(None, chain.from_iterable(zip_longest(*levels))):
+            self._step(histories.take(tokens.ravel(), axis=0), targets.ravel(), noise, tokens != _PADDING)
+
+    def log_probabilities(self, histories: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The natural log of each token's probability after its history, normalised exactly."""
+        logs = np.zeros(len(ids))
+        for tokens, picked, options, priors in self._choices(ids):
+            vectors = self.outputs[options]
+            vectors[:, -1] += np.log(priors)
+            for start in range(0, len(tokens), _NORMALISER_BLOCK):
+                part = slice(start, start + _NORMALISER_BLOCK)
+                _, predicted = self._predict(histories.take(tokens[part], axis=0))
+                scores = vectors @ predicted.T
+                scores -= scores.max(axis=0)
+                own = scores[picked[part], np.arange(len(predicted))]
+                logs[tokens[part]] += own - np.log(np.exp(scores, out=scores).sum(axis=0))
+        return logs
+
+    def _choices(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per softmax, that of the classes first: its tokens, the option each picks, the options' rows and priors."""
+        classes, within = np.divmod(ids, self._class_size)
+        yield np.arange(len(ids)), classes, self._classes, self._class_shares
+        for at, tokens in enumerate(np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))):
+            if len(tokens):
+                words = np.arange(at * self._class_size, min((at + 1) * self._class_size, len(self.unigram)))
+                yield tokens, within[tokens], words, self.unigram[words] / self._class_shares[at]
+
+    def _draw(
+        self,
+        tokens: np.ndarray,
+        picked: np.ndarray,
+        options: np.ndarray,
+        priors: np.ndarray,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One softmax's tokens in random groups, the last one padded, with their output rows and each group's noise."""
+        padding = np.full(-len(tokens) % _TOKENS_PER_NOISE_DRAW, _PADDING)
+        order = np.append(random.permutation(len(tokens)), padding).reshape(-1, _TOKENS_PER_NOISE_DRAW)
+        noise = random.choice(options, (len(order), self.settings.noise_words), p=priors)
+        return np.where(order == _PADDING, _PADDING, tokens[order]), options[picked[order]], noise
 
     def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The context vectors side by side, and the predicted vectors with a final 1 that meets the bias."""
@@ -87,13 +125,13 @@ class LogBilinear:
         predicted[:, :-1] = seen @ self.mixer
         return seen, predicted
 
-    def _step(self, histories: np.ndarray, ids: np.ndarray, noise: np.ndarray) -> None:
+    def _step(self, histories: np.ndarray, ids: np.ndarray, noise: np.ndarray, counted: np.ndarray) -> None:
         seen, predicted = self._predict(histories)
         width = predicted.shape[1]
         grouped = predicted.reshape(len(noise), -1, width)
         real, fake = self.outputs.take(ids, axis=0), self.outputs.take(noise, axis=0)
-        pull = 1 - self._chance_of_real(np.einsum("ij,ij->i", predicted, real))[:, None]
-        push = -self._chance_of_real(grouped @ fake.transpose(0, 2, 1))
+        pull = ((1 - self._chance_of_real(np.einsum("ij,ij->i", predicted, real))) * counted.ravel())[:, None]
+        push = -self._chance_of_real(grouped @ fake.transpose(0, 2, 1)) * counted[:, :, None]
 
         to_predicted = (pull * real + (push @ fake).reshape(-1, width))[:, :-1]
         to_outputs = np.concatenate([pull * predicted, (push.transpose(0, 2, 1) @ grouped).reshape(-1, width)])

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.llm.language_model import score_documents, train_language_model
-from formguide.llm.log_bilinear import END, RARE, ModelSettings
+from formguide.llm.log_bilinear import END, ModelSettings
 from formguide.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
-SMALL = ModelSettings(output_words=40, context_words=20, dimensions=8)
+SMALL = ModelSettings(output_words=40, dimensions=8)
 TRAINING = [*ODD_TEXTS, *(prose(seed % 25, 200) for seed in range(30))]
 
 
@@ -41,19 +41,19 @@ def test_counts_cover_the_words_beyond_the_lexicon(spark, model):
 
 
 def test_probabilities_sum_to_one_over_the_whole_vocabulary(spark, model):
-    network = model.network()
-    normalisers, ids = network.log_normalisers(), np.arange(SMALL.output_words)
+    network, ids = model.network(), np.arange(SMALL.output_words)
 
     def after(*history):
-        return np.exp(network.log_probabilities(np.tile(history, (len(ids), 1)), ids, normalisers))
+        return np.exp(network.log_probabilities(np.tile(history, (len(ids), 1)), ids))
 
-    assert [after(END, END).sum(), after(7, RARE).sum()] == pytest.approx([1, 1], abs=1e-5)
+    histories = [(END, END), (7, 1), (7, model.contexts - 1)]
+    assert [after(*history).sum() for history in histories] == pytest.approx([1, 1, 1], abs=1e-5)
 
     # A text of one word has the probability of that word times that of the end after it.
     words = sorted({token for text in TRAINING for token in tokens(text) if token} | {"unseen"})
     scored = sorted(score_documents(documents(spark, enumerate(words)), model).collect())
-    entries = model.lexicon.value.encode(pa.array(words))[0][::2]
-    endings = [after(END, entry if entry < SMALL.context_words else RARE)[END] for entry in entries]
+    context_ids = model.lexicon.value.encode(pa.array(words))[1][::2]
+    endings = [after(END, context_id)[END] for context_id in context_ids]
     first_words = sum(10**row.score / ending for row, ending in zip(scored, endings))
     assert first_words + after(END, END)[END] == pytest.approx(1, abs=1e-5)
 
@@ -69,6 +69,27 @@ def test_the_model_learns_word_order(spark):
     assert mixed.score < ordered.base_score < 2 * ordered.score
 
 
+@pytest.mark.parametrize("lexicon_words", [1_000_000, 1_102])
+def test_uncommon_words_predict_what_follows_them(spark, lexicon_words):
+    # With 1,102 commoner words, "north" and "south" are also beyond the smaller lexicon.
+    common = " ".join(f"w{at}" for at in range(1_100))
+    training = [*[common] * 201, "pole", "wind", *["north pole", "south wind"] * 200]
+    docs = documents(spark, enumerate(training)).coalesce(2)
+    model = train_language_model(docs, ModelSettings(epochs=2), lexicon_words)
+    phrases = documents(spark, enumerate(["north pole", "south wind", "north wind", "south pole"]))
+    scores = [row.score for row in sorted(score_documents(phrases, model).collect())]
+    assert sum(scores[:2]) > sum(scores[2:]) + 1
+
+
+def test_every_word_that_is_seen_often_enough_is_a_context_of_its_own(model):
+    counts = Counter(token for text in TRAINING for token in tokens(text) if token)
+    context_ids = model.lexicon.value.encode(pa.array(list(counts)))[1][::2]
+    often = np.array(list(counts.values())) >= SMALL.min_context_count
+    own, hashed = set(context_ids[often]), set(context_ids[~often])
+    assert len(own) == often.sum() and own.isdisjoint(hashed) and END not in own | hashed
+    assert len(hashed) > 0.9 * (~often).sum()
+
+
 def test_held_out_text_is_likelier_than_under_unigrams(spark, sample):
     held_out = language_model_scores(spark, sample).where("held_out")
     model, unigram, highest = held_out.agg(F.sum("score"), F.sum("base_score"), F.max("score")).first()
