@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.expressions import text_or_empty
 from formguide.operators.joins import broadcast_if_small, join_lookup
-from formguide.runtime import materialize
+from formguide.runtime import materialize, materialize_measured
 
 WORD_PATTERN = r"[\p{L}\p{N}\p{M}]+"
 
@@ -26,17 +26,17 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """Every ``doc_id`` and ``item_id`` where the document has ``min_percent`` of the item's distinct shingles.
 
     ``containment`` is that share. Words are runs of letters and digits in lower case, so case and punctuation
-    hide nothing. A text of fewer words than a shingle is one shingle, and so matches only the same few words;
-    a null or wordless text matches nothing. Texts of any length count whole. Rows with the same ``doc_id``
+    hide nothing. An item of fewer words than a shingle is one shingle, found wherever those words stand in a
+    row; a null or wordless text matches nothing. Texts of any length count whole. Rows with the same ``doc_id``
     are one document, rows without one match nothing, and a repeated item counts once. Other columns are
     ignored, and if either table is empty so is the result.
     """
     texts = docs.select("doc_id", _words().alias("words"))
-    items = _item_shingles(benchmark, shingle_words, min_percent)
-    candidates = materialize(_candidates(texts, items, shingle_words, min_percent))
+    items, widths = _item_shingles(benchmark, shingle_words, min_percent)
+    candidates = materialize(_candidates(texts, items, widths, min_percent))
 
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "semi")
-    shingles = _shingles(suspects, shingle_words).select("doc_id", "shingle")
+    shingles = _shingles(suspects, widths).select("doc_id", "shingle")
     wanted = items.select("shingle", "item", "item_id", "item_size", "rank")
     shared = join_lookup(shingles, wanted, ["shingle"], "inner").groupBy("doc_id", "item", "item_id", "item_size")
     overlaps = shared.agg(F.size(F.collect_set("rank")).alias("shared"))
@@ -63,34 +63,44 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD_PATTERN), 0)
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row per place: the ``shingle``, its ``hash``, and the text's number of ``places``."""
-    words, at = F.col("words"), F.col("at")
+def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """A row per width and place: the ``shingle``, its ``hash``, and the text's number of ``places`` at that width."""
+    words, at, width = F.col("words"), F.col("at"), F.lit(widths[0])
+    parts = [F.get(words, at + shift) for shift in range(max(widths))]
+    if len(widths) > 1:
+        texts, width = texts.withColumn("width", F.explode(F.lit(widths))), F.col("width")
+        parts = [F.when(width > shift, part) for shift, part in enumerate(parts)]
     places = F.greatest(F.size(words) - width + 1, F.lit(1))
-    parts = [F.get(words, at + shift) for shift in range(width)]
     return texts.withColumn("at", F.explode(F.sequence(F.lit(0), places - 1))).withColumns(
         {"places": places, "hash": F.xxhash64(*parts), "shingle": F.concat_ws(" ", *parts)}
     )
 
 
-def _item_shingles(benchmark: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Each item's distinct shingles, ranked by hash, with how many the largest item of its partition may lack."""
+def _item_shingles(benchmark: DataFrame, width: int, min_percent: int) -> tuple[DataFrame, list[int]]:
+    """Each item's distinct shingles, ranked by hash, with how many the largest item of its partition may lack.
+
+    Also the widths that occur among them, at which documents must be probed.
+    """
     identity = F.xxhash64("item_id", text_or_empty()).alias("item")
-    shingles = _shingles(benchmark.select(identity, "item_id", _words().alias("words")), width)
+    shingles = _shingles(benchmark.select(identity, "item_id", _words().alias("words")), [width])
     distinct = shingles.select("item", "item_id", "hash", "shingle").where(F.col("shingle") != "").distinct()
     item = Window.partitionBy("item")
     ranked = distinct.withColumns(
         {"item_size": F.count("*").over(item), "rank": F.row_number().over(item.orderBy("hash", "shingle"))}
     )
     largest = F.greatest("item_size", F.pow(_ITEM_SPREAD, _partition(F.col("item_size"), _ITEM_SPREAD)))
-    return materialize(ranked.withColumn("partition_slack", _may_lack(largest, min_percent)))
+    items, occurs = materialize_measured(
+        ranked.withColumn("partition_slack", _may_lack(largest, min_percent)),
+        **{str(size): F.max(F.size(F.split("shingle", " ")) == size) for size in range(1, width + 1)},
+    )
+    return items, [int(size) for size, found in occurs.items() if found] or [width]
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, widths: list[int], min_percent: int) -> DataFrame:
     """The pairs in which the document lacks no more of the item's sketch than it may lack of the whole item."""
     longest_possible = F.lit(2**31)
     sketches = items.where(F.col("rank") <= _sketch_size(longest_possible)).drop("shingle", "item_id")
-    hits = join_lookup(_shingles(texts, width).select("doc_id", "places", "hash"), sketches, ["hash"], "inner")
+    hits = join_lookup(_shingles(texts, widths).select("doc_id", "places", "hash"), sketches, ["hash"], "inner")
     slack = _may_lack(F.col("item_size"), min_percent)
     sized = hits.withColumn("sketch_size", _sketch_size(F.col("places")))
     usable = sized.where((F.col("rank") <= F.col("sketch_size")) & (F.col("places") >= F.col("item_size") - slack))

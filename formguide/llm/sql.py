@@ -33,10 +33,12 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 WITH words AS (
     SELECT doc_id, item_id, regexp_extract_all(lower(coalesce(text, '')), '[\pL\pN\pM]+') AS words
     FROM (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark)
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS n FROM words WHERE doc_id IS NULL AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT doc_id, item_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM words WHERE len(words) > 0
+        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS shingle
+    FROM words, widths WHERE doc_id IS NOT NULL OR n = least(len(words), 5)
 ), items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE doc_id IS NULL
 ), contained AS (

@@ -12,9 +12,9 @@ def benchmark(spark, rows):
     return with_clashes(frame(spark, rows, "item_id long, text string"))
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = regex.findall(r"[\p{L}\p{N}\p{M}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -29,7 +29,7 @@ def test_matches_equal_those_of_all_pairs(spark, request, large):
         cut = " ".join(words[: 4 + (3 * (len(words) - 4)) // 4 + seed // 10 % 3 - 1])
         texts += [f"{prose(seed, seed * 20)} {cut}", f"{edited(passage, seed, seed // 20)} {prose(seed, seed)}"]
     rows = list(enumerate(texts))
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    sets = {doc_id: {it for width in range(1, 6) for it in shingles(text, width)} for doc_id, text in rows}
     expected = [
         (doc_id, item_id, len(wanted & held) / len(wanted))
         for item_id, text in items
@@ -42,6 +42,15 @@ def test_matches_equal_those_of_all_pairs(spark, request, large):
     assert_same_rows(found, expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = ["Alpha", "beta gamma", "one, two, three", "red green blue black", prose(7, 9)]
+    texts = [f"alpha {prose(1, 50)}", f"{prose(2, 50)} BETA gamma", "zero one two three", f"ka {items[3]} {items[4]}"]
+    clean = ["alphabet", "gamma beta", "one two ka three", "red green blue"]
+    source = {"documents": documents(spark, enumerate(texts + clean)), "benchmark": benchmark(spark, enumerate(items))}
+    assert_same_rows(contained_items(*source.values()), [*((at, at, 1.0) for at in range(4)), (3, 4, 1.0)])
+    assert_matches_sql(contamination_report(*source.values()), BENCHMARK_CONTAMINATION_SQL, source)
+
+
 def test_the_query_equals_its_sql(spark, sample):
     source = {name: spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "benchmark")}
     report = benchmark_contamination(spark, sample)
