@@ -2,6 +2,8 @@
 
 A word that some language knows costs each language its negative log frequency there. Any other word is
 scored by its longest character n-grams that some language knows. A text gets its cheapest language.
+
+No count is dropped. All n-grams and the common words are broadcast, and the other words are fetched by a join.
 """
 
 from collections.abc import Iterator
@@ -12,6 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from formguide.errors import DataError
 from formguide.llm.expressions import text_or_empty
 from formguide.llm.words import Words, split_words, word_hashes
 from formguide.llm.workers import Batches, expand, map_batches, offsets_of, run_sums, text_slices
+from formguide.operators.joins import broadcast_if_small
 from formguide.runtime import materialize
 
 UNDETERMINED = "und"
@@ -30,6 +34,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # What a language pays for a feature that it lacks, beyond the cost of the rarest feature it could have.
 _UNSEEN_SURCHARGE = 1.5
 
+# That rarest feature occurs once in the largest language, which is taken to have at least this many of its kind.
+_LEAST_TOTAL = 100_000
+
 # Confidence treats a text as at most this many words of evidence, so that long mixed texts stay doubtful.
 _EVIDENCE_WORDS = 10
 
@@ -53,6 +60,9 @@ class Features:
         known = np.bincount(owner, minlength=shape[0])
         return cells.reshape(shape) / np.maximum(known, 1)[:, None], known > 0
 
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        return self._index[0].get_indexer(keys) < 0
+
     @cached_property
     def _index(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
         distinct, starts, sizes = np.unique(self.keys, return_index=True, return_counts=True)
@@ -60,28 +70,15 @@ class Features:
 
 
 @dataclass(frozen=True)
-class LanguageProfiles:
-    """The learned languages, commonest first, and their features: words at index 0, then n-grams by length."""
+class Backoff:
+    """What every worker holds: the number of languages, the common words at index 0, then n-grams by length."""
 
-    languages: list[str]
+    languages: int
     features: list[Features]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's language and a confidence from 0 to 1."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        words = _letter_words(texts)
-        if not self.languages or not len(words.codes):
-            return names, scores
-        savings = self._word_savings(words.vocabulary)
-        totals = np.stack([run_sums(column[words.codes], words.offsets) for column in savings.T.copy()], axis=1)
-        sizes = np.diff(words.offsets)
-        evidence = totals * (_EVIDENCE_WORDS / np.maximum(sizes, _EVIDENCE_WORDS))[:, None]
-        confidence = 1 / (10 ** (evidence - evidence.max(axis=1, keepdims=True))).sum(axis=1)
-        best = np.array(self.languages, object)[totals.argmax(axis=1)]
-        return np.where(sizes > 0, best, names), np.where(totals.any(axis=1), confidence, scores)
-
-    def _word_savings(self, vocabulary: pa.Array) -> np.ndarray:
-        savings = np.zeros((len(vocabulary), len(self.languages)))
+    def word_savings(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each language's saving on each word, as if only the listed words had been seen."""
+        savings = np.zeros((len(vocabulary), self.languages))
         unscored = np.arange(len(vocabulary))
         for size in (_WORD, *range(len(self.features) - 1, 0, -1)):
             keys, owner = _feature_keys(vocabulary.take(unscored), size)
@@ -90,35 +87,51 @@ class LanguageProfiles:
         return savings
 
 
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """The learned languages, commonest first, their ``Backoff``, and the words that it does not list.
+
+    ``rare_words`` has each one's ``key`` and its ``gain`` per language: its own saving less that of its n-grams.
+    """
+
+    languages: list[str]
+    backoff: Broadcast
+    rare_words: DataFrame
+
+
 def learn_languages(labelled: DataFrame, longest_ngram: int = 5, min_share: float = 1e-5) -> LanguageProfiles:
     """Count the words and n-grams of every ``text`` under its ``lang``.
 
-    A language keeps the features that make up at least ``min_share`` of their kind, hence at most
-    ``1 / min_share`` of each kind however large the corpus is. Rows with a null label or without letters
-    teach nothing, repeated rows count again, and an empty table gives profiles without languages.
+    Words that make up at least ``min_share`` of some language are broadcast, which decides speed and not results.
+    Rows with a null label or without letters teach nothing, repeated rows count again, and an empty table gives
+    profiles without languages.
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     partial_counts = map_batches(texts, _count_words, "lang string, text string, n long")
-    words = partial_counts.groupBy("lang", "text").agg(F.sum("n").alias("n"))
-    features = map_batches(words, partial(_count_features, longest_ngram), "lang string, size long, key long, n long")
-    counts = materialize(features.groupBy("lang", "size", "key").agg(F.sum("n").alias("n")))
-
-    most_totals = _MAX_LANGUAGES * (longest_ngram + 1)
-    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total")).limit(most_totals + 1).toArrow()
-    if len(totals) > most_totals:
+    words = materialize(partial_counts.groupBy("lang", "text").agg(F.sum("n").alias("n")))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total")).limit(_MAX_LANGUAGES + 1).toArrow()
+    if len(totals) > _MAX_LANGUAGES:
         raise DataError(f"The column lang holds more than {_MAX_LANGUAGES} different labels.")
-    by_words = totals.filter(pc.field("size") == _WORD).sort_by([("total", "descending"), ("lang", "ascending")])
-    share = F.col("n") / F.col("total")
-    shares = counts.join(F.broadcast(labelled.sparkSession.createDataFrame(totals)), ["lang", "size"])
-    saving = F.log10(share / min_share) + _UNSEEN_SURCHARGE
-    kept = shares.where(share >= min_share).select("size", "key", "lang", saving.alias("saving")).toArrow()
-
-    def of_size(size: int) -> Features:
-        rows = kept.filter(pc.field("size") == size).sort_by("key")
-        language = pc.index_in(rows["lang"], by_words["lang"].combine_chunks())
-        return Features(rows["key"].to_numpy(), language.to_numpy(), rows["saving"].to_numpy())
-
-    return LanguageProfiles(by_words["lang"].to_pylist(), [of_size(size) for size in range(longest_ngram + 1)])
+    totals = totals.sort_by([("total", "descending"), ("lang", "ascending")])
+    spark, word_totals = labelled.sparkSession, totals["total"].to_numpy()
+    numbers = F.broadcast(spark.createDataFrame(totals.append_column("language", [np.arange(len(totals), dtype="i2")])))
+
+    ngrams = map_batches(words, partial(_count_ngrams, longest_ngram), "lang string, size long, key long, n long")
+    ngrams = ngrams.join(numbers, "lang").groupBy("language", "size", "key").agg(F.sum("n").alias("n")).toArrow()
+    numbered = words.join(numbers, "lang")
+    common = F.broadcast(numbered.where(F.col("n") / F.col("total") >= min_share).select("text"))
+    listed = numbered.join(common, "text", "semi").toArrow()
+    listed = listed.append_column("key", [word_hashes(listed["text"].combine_chunks()).view(np.int64)])
+    features = [_features(listed, word_totals)]
+    for size in range(1, longest_ngram + 1):
+        rows = ngrams.filter(pc.field("size") == size)
+        features.append(_features(rows, np.bincount(rows["language"].to_numpy(), rows["n"].to_numpy())))
+    backoff = spark.sparkContext.broadcast(Backoff(len(totals), features))
+
+    counts = F.collect_list(F.struct("language", "n")).alias("counts")
+    rare = numbered.join(common, "text", "anti").groupBy("text").agg(counts)
+    gains = map_batches(rare, partial(_gains, backoff, word_totals), "key long, gain array<double>")
+    return LanguageProfiles(totals["lang"].to_pylist(), backoff, gains)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -128,15 +141,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     language was learned. Ties go to the commonest language, with score 0 if no language knows any of the
     letters. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-
-    def identify(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            names, scores = shared.value.predict(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
-
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return map_batches(texts, identify, "doc_id long, lang_pred string, score double")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
+    return _predict(texts, profiles).withColumnRenamed("id", "doc_id")
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
@@ -146,16 +152,80 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: floa
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    digest = F.unhex(F.sha2(text_or_empty(), 256))
+    found = _predict(docs.select(digest.alias("id"), text_or_empty().alias("text")), profiles)
+    doubtful = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    rejected = materialize(found.where(doubtful).select("id").distinct())
+    return docs.join(broadcast_if_small(rejected), digest == rejected["id"], "anti")
+
+
+def _predict(texts: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each row's ``id``, with the ``lang_pred`` of its ``text`` and a confidence ``score``."""
+    if not profiles.languages:
+        return texts.select("id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, words long, savings array<double>, unlisted array<long>"
+    scored = map_batches(texts, partial(_score, profiles.backoff), schema)
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    languages = range(len(profiles.languages))
+    fetched = (
+        scored.select("row", F.explode("unlisted").alias("key"))
+        .join(profiles.rare_words, "key")
+        .groupBy("row")
+        .agg(F.array(*[F.sum(F.col("gain")[at]) for at in languages]).alias("gains"))
+    )
+
+    # Rounding keeps the order in which the sums were taken from breaking a tie.
+    sums = F.zip_with("savings", F.coalesce("gains", F.lit([0.0] * len(languages))), lambda a, b: F.round(a + b, 9))
+    complete = scored.drop("unlisted").join(fetched, "row", "left").withColumn("totals", sums)
+    words, best = F.col("words"), F.col("best")
+    weight = _EVIDENCE_WORDS / F.greatest(words, F.lit(_EVIDENCE_WORDS))
+    odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.pow(10.0, (total - best) * weight))
+    name = F.element_at(F.lit(profiles.languages), F.array_position("totals", best).cast("int"))
+    return complete.withColumn("best", F.array_max("totals")).select(
+        "id",
+        F.when(words > 0, name).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(best > 0, 1 / odds).otherwise(0.0).alias("score"),
+    )
+
+
+def _saving(language: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    return np.log10(counts / totals[language] * totals.max(initial=_LEAST_TOTAL)) + _UNSEEN_SURCHARGE
+
+
+def _features(counts: pa.Table, totals: np.ndarray) -> Features:
+    rows = counts.sort_by("key")
+    language = rows["language"].to_numpy()
+    return Features(rows["key"].to_numpy(), language, _saving(language, rows["n"].to_numpy(), totals))
+
+
+def _gains(backoff: Broadcast, totals: np.ndarray, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        gains = -backoff.value.word_savings(batch["text"])
+        word, _ = expand(batch["counts"].value_lengths().to_numpy())
+        language, counts = (field.to_numpy() for field in batch["counts"].flatten().flatten())
+        gains[word, language] += _saving(language, counts, totals)
+        yield pa.record_batch({"key": word_hashes(batch["text"]).view(np.int64), "gain": _row_lists(gains)})
+
+
+def _score(backoff: Broadcast, batches: Batches) -> Batches:
+    """Score as if every unlisted word were unseen, and hand those words on to be looked up."""
+    for batch in text_slices(batches):
+        words = _letter_words(batch["text"])
+        savings, keys = backoff.value.word_savings(words.vocabulary), word_hashes(words.vocabulary).view(np.int64)
+        totals = np.stack([run_sums(column[words.codes], words.offsets) for column in savings.T.copy()], axis=1)
+        unlisted = backoff.value.features[_WORD].lacks(keys)[words.codes]
+        yield pa.record_batch(
+            {
+                "id": batch["id"],
+                "words": np.diff(words.offsets),
+                "savings": _row_lists(totals),
+                "unlisted": pa.ListArray.from_arrays(offsets_of(unlisted)[words.offsets], keys[words.codes[unlisted]]),
+            }
+        )
 
-    def keep(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            names, scores = shared.value.predict(batch["text"])
-            yield batch.filter((names != UNDETERMINED) & (scores >= min_score))
 
-    # mapInArrow would read a dot in a column's name as a path, so the other columns travel under their numbers.
-    numbered = docs.toDF(*[name if name == "text" else f"column_{at}" for at, name in enumerate(docs.columns)])
-    return map_batches(numbered, keep, numbered.schema).toDF(*docs.columns)
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -197,9 +267,9 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "text": words.vocabulary, "n": counts})
 
 
-def _count_features(longest_ngram: int, batches: Batches) -> Batches:
+def _count_ngrams(longest_ngram: int, batches: Batches) -> Batches:
     for language, rows in _by_language(batches):
-        for size in range(longest_ngram + 1):
+        for size in range(1, longest_ngram + 1):
             keys, owner = _feature_keys(rows["text"], size)
             sums = pa.table({"key": keys, "n": rows["n"].take(owner)}).group_by("key", False).aggregate([("n", "sum")])
             labels = {"lang": pa.repeat(language, len(sums)), "size": pa.repeat(size, len(sums))}

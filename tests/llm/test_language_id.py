@@ -52,6 +52,22 @@ def test_predictions_equal_plain_word_first_backoff(spark, profiles):
         assert (row.lang_pred, row.score) == (language, pytest.approx(score))
 
 
+def test_a_word_seen_once_in_a_large_corpus_still_names_its_language(spark):
+    # Nearly all n-grams of "kalomi" were seen in bb, but the word itself only in aa.
+    training = [(1, "nu " * 4_000_000 + "kalomi", "aa"), (2, "kalomika mikalomi " * 50, "bb")]
+    learned, docs = learn_languages(documents(spark, training)), documents(spark, [(1, "kalomi")])
+    assert identify_languages(docs, learned).collect() == [(1, "aa", pytest.approx(1 / (1 + 10**-1.5)))]
+    assert [keep_identified(docs, learned, min_score).count() for min_score in (0.9, 0.99)] == [1, 0]
+
+
+def test_results_do_not_depend_on_which_words_are_broadcast(spark, profiles):
+    syllables = [it for own in SYLLABLES.values() for it in own]
+    docs = documents(spark, [(seed, prose(seed, seed % 14, syllables)) for seed in range(150)])
+    expected = [(*row[:2], pytest.approx(row.score)) for row in sorted(identify_languages(docs, profiles).collect())]
+    joined = learn_languages(documents(spark, TRAINING), min_share=0.05)
+    assert [tuple(row) for row in sorted(identify_languages(docs, joined).collect())] == expected
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, profiles):
     texts = [*ODD_TEXTS, "\u0301\u0301 1\u0301", "日本語", f"{'1 ' * 50_000}{prose(5, 9, SYLLABLES['bb'])}"]
     docs = documents(spark, [*enumerate(texts), (9, texts[9])])
