@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from formguide.functions.metrics import sums
 from formguide.functions.times import baseball_season
 from formguide.operators.cleaning import drop_incomplete
-from formguide.operators.joins import join_lookup
+from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import both_sides, is_timed
 from formguide.plans.mlb.league import Baseball
 from formguide.ratings.effects import fit_effects
-from formguide.runtime import materialize
+from formguide.runtime import write_scratch
 from formguide.sources import SourceLike
 from formguide.sources.schemas import SCORES
 
@@ -69,11 +69,15 @@ def mlb_batter_pitcher_effects(spark: SparkSession, source: SourceLike, penalty:
     league = Baseball(spark, source)
     raw = league.source.read("batter_stats", "game_id", "team", "player_id", "at_bats", "hits")
     lines = league.clean_lines(drop_incomplete(raw, ["game_id", "player_id", "hits"]).where(F.col("at_bats") > 0))
-    duels = materialize(
-        join_lookup(lines, materialize(_pitchers_faced(league)), ["game_id", "team"], "inner")
-        .groupBy(F.col("player_id").alias("first"), F.col("pitcher_id").alias("second"))
-        .agg(F.sum("at_bats").alias("weight"), *sums(["hits"]))
-    )
+    faced = join_lookup(lines, write_scratch(_pitchers_faced(league)), ["game_id", "team"], "inner")
+    pair = ["player_id", "pitcher_id"]
+
+    def per_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(pair).agg(*sums(["at_bats", "hits"]))
+
+    busiest = HotKeys(drop_incomplete(raw, ["player_id"]), ["player_id"])
+    duels = write_scratch(per_pair(spread(busiest.condense(faced, per_pair), busiest.table_rows, *pair)))
+    duels = duels.toDF("first", "second", "weight", "hits")
     average = duels.agg(F.sum("hits") / F.sum("weight")).first()[0] or 0.0
     effects = fit_effects(duels.withColumn("excess", F.col("hits") - average * F.col("weight")), penalty)
     return effects.select(

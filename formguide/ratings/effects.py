@@ -9,80 +9,150 @@ Both solvers use conjugate gradients with a diagonal preconditioner and never bu
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from operator import or_
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from formguide.functions.metrics import sums
-from formguide.operators.joins import SALT, HotKeys, is_small
-from formguide.runtime import materialize, materialize_measured
-from formguide.settings import TASK_ROWS
+from formguide.runtime import cut_lineage, write_scratch
+from formguide.settings import SHUFFLE_ROWS, TASK_ROWS
 
 _MAX_STEPS = 1_000
+_STEPS_PER_CHECKPOINT = 10
+
+# Packed into arrays, about this many pairings take the memory of one row.
+_PAIRINGS_PER_ROW = 4
 
 
 def fit_effects(pairings: DataFrame, penalty: float, keys: Sequence[str] = (), tolerance: float = 1e-8) -> DataFrame:
     """Solve with parties and pairings spread over the cluster; each value of ``keys`` is a separate problem.
 
-    Every step is one pass over the pairings and one checkpoint of the parties, which also gathers the inner
-    products. Steps continue until no party's residual per unit of weight exceeds ``tolerance``, a goal that
-    does not get harder as weights grow.
+    The parties of either side are hashed into blocks, and the pairings between two blocks form a tile of bounded
+    size. Tiles stay cached and in place. In every step a block sends each of its tiles one array of guesses and
+    gets one array of pulls back. Steps continue until no party's residual per unit of weight exceeds
+    ``tolerance``, a goal that does not get harder as weights grow.
     """
-    party = [*keys, "is_first", "party"]
-    links = _links(pairings, keys)
-    totals = links.groupBy(party).agg(*sums(["weight"]), F.sum("excess").alias("residual"))
-    state = materialize(totals.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0))))
-    residual = F.col("residual")
-    guess = residual / (F.col("weight") + penalty)
-    product = residual + F.col("pull")
+    spark = pairings.sparkSession
+    needed = pairings.count() / (_PAIRINGS_PER_ROW * SHUFFLE_ROWS.of(spark))
+    width = max(math.ceil(math.sqrt(needed)), math.isqrt(spark.sparkContext.defaultParallelism))
+
+    # Nested, so that they travel with the task and executors need not have this package installed.
+    def guess(block: dict) -> np.ndarray:
+        return block["residual"] / (block["weight"] + penalty)
+
+    def send(numbered: tuple[int, dict]) -> Iterator[tuple[int, dict]]:
+        number, block = numbered
+        guesses, name = guess(block), "first_guess" if number < width else "second_guess"
+        return ((tile, {name: guesses[places]}) for tile, places in block["places"].items())
+
+    def pull(numbered: tuple[int, dict]) -> Iterator[tuple[int, dict]]:
+        number, tile = numbered
+        for block, own, other in ((number // width, "first", "second"), (width + number % width, "second", "first")):
+            yield block, {number: np.bincount(tile[own], tile["weight"] * tile[f"{other}_guess"][tile[other]])}
+
+    def receive(block: dict) -> dict:
+        product = block["residual"].copy()
+        for tile, places in block["places"].items():
+            product[places] += block.pop(tile)
+        return block | {"product": product}
+
+    def measure(block: dict) -> tuple[float, float, float]:
+        guesses = guess(block)
+        return (block["residual"] * guesses).sum(), (block["product"] * guesses).sum(), np.abs(guesses).max()
+
+    def move(carry: float, step: float, block: dict) -> dict:
+        direction, image = guess(block) + carry * block["direction"], block["product"] + carry * block["image"]
+        moved = {"effect": block["effect"] + step * direction, "residual": block["residual"] - step * image}
+        return block | {"direction": direction, "image": image, **moved}
+
+    def solved(numbered: tuple[int, dict]) -> Iterator[tuple]:
+        number, block = numbered
+        parties = block["parties"].itertuples(index=False)
+        for (*key, party), weight, effect in zip(parties, block["weight"].tolist(), block["effect"].tolist()):
+            yield *key, number < width, party, weight, effect
 
     # The variant of Chronopoulos and Gear (1989), which needs one set of inner products per step.
-    with _sender(links.drop("excess"), party, is_small(state.select(*party, "residual"))) as send:
+    tiles, blocks = _tiles_and_blocks(pairings, keys, width)
+    cached = [tiles.persist(StorageLevel.MEMORY_AND_DISK), blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
         previous_gain, step = math.inf, 1.0
-        for _ in range(_MAX_STEPS):
-            merged = state.unionByName(send(state.select(*party, guess.alias("guess"))), allowMissingColumns=True)
-            state, measured = materialize_measured(
-                merged.groupBy(party).agg(*sums(merged.drop(*party).columns)),
-                gain=F.sum(residual * guess),
-                curvature=F.sum(product * guess),
-                largest=F.max(F.abs(guess)),
-            )
-            gain, curvature = measured["gain"], measured["curvature"]
-            if (measured["largest"] or 0.0) <= tolerance:
-                return state.select(*party, "weight", "effect")
-
+        for steps in range(1, _MAX_STEPS + 1):
+            pulls = _deliver(blocks.flatMap(send), tiles).flatMap(pull)
+            blocks = _deliver(pulls, blocks).mapValues(receive).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(blocks)
+            if steps % _STEPS_PER_CHECKPOINT == 0:
+                cut_lineage(spark, blocks)
+            gains, curvatures, largest = np.reshape(blocks.values().map(measure).collect(), (-1, 3)).T
+            cached.pop(1).unpersist()
+            if largest.max(initial=0.0) <= tolerance:
+                return write_scratch(spark.createDataFrame(blocks.flatMap(solved), _result_schema(pairings, keys)))
+
+            gain = gains.sum()
             carry, previous_gain = gain / previous_gain, gain
-            step = gain / (curvature - carry * gain / step)
-            direction, image = guess + carry * F.col("direction"), product + carry * F.col("image")
-            moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-            state = state.withColumns({"direction": direction, "image": image, **moved}).drop("pull")
+            step = gain / (curvatures.sum() - carry * gain / step)
+            blocks = blocks.mapValues(partial(move, carry, step))
+    finally:
+        for rows in cached:
+            rows.unpersist()
     raise RuntimeError(f"The effects did not settle within {_MAX_STEPS} steps.")
 
 
-@contextmanager
-def _sender(links: DataFrame, party: Sequence[str], fits_broadcast: bool) -> Iterator[Callable]:
-    """A function that passes each party's weighted ``guess`` to the parties it met, as their ``pull``.
+def _deliver(messages: RDD, holders: RDD) -> RDD:
+    """Merge each message into the holder of its number. Only the messages are shuffled."""
+    tasks = holders.getNumPartitions()
+    return holders.union(messages.partitionBy(tasks)).reduceByKey(or_, tasks)
 
-    The links stay cached and in place throughout; only the guesses travel to them.
-    """
-    hot = None if fits_broadcast else HotKeys(links, party)
-    if hot:
-        links = hot.deal(links, F.xxhash64("other")).repartition(*party, SALT).sortWithinPartitions(*party, SALT)
 
-    def send(guesses: DataFrame) -> DataFrame:
-        met = links.join(hot.repeat(guesses), [*party, SALT]) if hot else links.join(F.broadcast(guesses), party)
-        turned = met.withColumns({"is_first": ~F.col("is_first"), "party": F.col("other")})
-        return turned.select(*party, (F.col("weight") * F.col("guess")).alias("pull"))
+def _tiles_and_blocks(pairings: DataFrame, keys: Sequence[str], width: int) -> tuple[RDD, RDD]:
+    """The numbered tiles of a square of this ``width``, and the blocks of its rows and then of its columns.
 
-    links.persist()
-    try:
-        yield send
-    finally:
-        links.unpersist()
+    A tile numbers its own parties from 0. A block knows the ``places`` that each tile's parties have in it.
+    """
+
+    def distinct(parties: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
+        codes = parties.groupby(list(parties), sort=False, dropna=False).ngroup().to_numpy(np.int32)
+        examples = np.empty(codes.max() + 1, np.int64)
+        examples[codes] = np.arange(len(codes))
+        return codes, parties.iloc[examples].reset_index(drop=True)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).to_pandas(integer_object_nulls=True)
+            links, sides = {"weight": rows["weight"].to_numpy()}, []
+            for side in ("first", "second"):
+                links[side], parties = distinct(rows[[*keys, side]])
+                sides.append((parties, *(np.bincount(links[side], rows[name]) for name in ("weight", "excess"))))
+            packed = {"links": [pickle.dumps(links)], "sides": [pickle.dumps(sides)]}
+            yield pa.record_batch({"tile": batches[0]["tile"][:1], **packed})
+
+    def introduce(numbered: tuple[int, tuple]) -> Iterator[tuple[int, dict]]:
+        number, (_, sides) = numbered
+        return zip((number // width, width + number % width), ({number: side} for side in pickle.loads(sides)))
+
+    def start(sides: dict[int, tuple]) -> dict:
+        numbers = sorted(sides)
+        named, weights, excesses = zip(*map(sides.get, numbers))
+        codes, parties = distinct(pd.concat(named, ignore_index=True))
+        weight, residual = (np.bincount(codes, np.concatenate(parts)) for parts in (weights, excesses))
+        places = dict(zip(numbers, np.split(codes, np.cumsum([len(part) for part in named]))))
+        at_rest = dict.fromkeys(("effect", "direction", "image"), np.zeros(len(parties)))
+        return {"parties": parties, "places": places, "weight": weight, "residual": residual, **at_rest}
+
+    row, column = (F.pmod(F.xxhash64(*keys, side), F.lit(width)) for side in ("first", "second"))
+    amounts = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in ("weight", "excess")]
+    tiled = pairings.select(*keys, "first", "second", *amounts, (row * width + column).cast("int").alias("tile"))
+    packed = tiled.repartitionById(width**2, "tile").mapInArrow(pack, "tile int, links binary, sides binary")
+    placed = packed.rdd.map(lambda it: (it.tile, (it.links, it.sides))).partitionBy(width**2)
+    tiles = placed.mapValues(lambda parts: pickle.loads(parts[0]))
+    return tiles, placed.flatMap(introduce).reduceByKey(or_, 2 * width).mapValues(start)
 
 
 def fit_effects_per_group(
@@ -123,18 +193,9 @@ def fit_effects_per_group(
         }
         return pd.DataFrame(dict(zip(keys, key)) | solved)
 
-    result = _links(pairings, keys).select(*keys, "is_first", "party", "weight", F.col("excess").alias("effect"))
-    return pairings.groupBy(*keys).applyInPandas(solve, result.schema.toNullable())
-
-
-def _links(pairings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each pairing as seen by both of its parties."""
-    is_first = F.col("is_first")
-    return pairings.withColumn("is_first", F.explode(F.array(F.lit(True), F.lit(False)))).select(
-        *keys,
-        is_first,
-        F.when(is_first, F.col("first")).otherwise(F.col("second")).alias("party"),
-        F.when(is_first, F.col("second")).otherwise(F.col("first")).alias("other"),
-        F.col("weight").cast("double"),
-        F.col("excess").cast("double"),
-    )
+    return pairings.groupBy(*keys).applyInPandas(solve, _result_schema(pairings, keys))
+
+
+def _result_schema(pairings: DataFrame, keys: Sequence[str]) -> StructType:
+    party = F.lit(True).alias("is_first"), F.coalesce("first", "second").alias("party")
+    return pairings.select(*keys, *party, F.lit(0.0).alias("weight"), F.lit(0.0).alias("effect")).schema.toNullable()

@@ -7,11 +7,12 @@ import pytest
 
 from formguide.plans.mlb.sql import BASEBALL_TABLES
 from formguide.plans.nfl.sql import FOOTBALL_TABLES
+from formguide.ratings import effects as solver
 from formguide.ratings.baseball import mlb_batter_pitcher_effects, mlb_win_strengths
 from formguide.ratings.effects import fit_effects
 from formguide.ratings.football import nfl_elo_history, nfl_offence_defence_ratings
 from formguide.ratings.uncertainty import nfl_rank_uncertainty
-from formguide.settings import TASK_ROWS
+from formguide.settings import SHUFFLE_ROWS, TASK_ROWS
 from tests.messy_league import MLB_ALIASES
 from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, tables
 
@@ -132,6 +133,24 @@ def test_effects_when_the_parties_do_not_fit_a_broadcast(spark):
     assert_same_rows(fitted.drop("weight"), expected, tolerance=1e-8)
 
 
+def test_more_pairings_make_more_tiles_and_the_same_effects(spark, monkeypatch):
+    dice, sizes, split = np.random.default_rng(0), [], solver._tiles_and_blocks
+    observations = [(at // 20, at % 20, 1 + at % 7, float(dice.normal())) for at in range(400) if at % 3]
+    rows = [(first, second, weight, weight * value) for first, second, weight, value in observations]
+
+    def measured(*arguments):
+        tiles, blocks = split(*arguments)
+        sizes.extend(tiles.values().map(lambda tile: len(tile["weight"])).collect())
+        return tiles, blocks
+
+    monkeypatch.setattr(solver, "_tiles_and_blocks", measured)
+    with session_settings(spark, {SHUFFLE_ROWS.key: "8"}):
+        fitted = fit_effects(frame(spark, rows, "first int, second int, weight int, excess double"), penalty=20)
+    expected = [(side == 0, party, effect) for (side, party), effect in dense_effects(observations, 20).items()]
+    assert_same_rows(fitted.drop("weight"), expected, tolerance=1e-7)
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 4
+
+
 @pytest.mark.parametrize("tables_used", ["messy", "sample"])
 def test_rank_uncertainty_agrees_with_the_normal_approximation_and_repeats(spark, request, tables_used):
     source = request.getfixturevalue(tables_used)
