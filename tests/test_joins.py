@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.operators.joins import is_small, join_lookup
-from formguide.settings import BROADCAST_BYTES
+from formguide.settings import BROADCAST_BYTES, SHUFFLE_ROWS
 from tests.support import assert_same_rows, frame, session_settings
 
 FACTS = 600_000
@@ -45,6 +45,20 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, facts, lookup):
         assert per_task.agg(F.max("count")).first()[0] < FACTS / 8
 
 
+def test_a_large_join_gets_more_tasks_instead_of_larger_ones(spark):
+    facts = spark.range(FACTS).selectExpr("id % 30000 AS key")
+    settings = {
+        BROADCAST_BYTES.key: "-1",
+        SHUFFLE_ROWS.key: "20000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with session_settings(spark, settings):
+        per_task = join_lookup(facts, spark.range(30_000).toDF("key"), ["key"]).groupBy(F.spark_partition_id()).count()
+        total, largest = per_task.agg(F.sum("count"), F.max("count")).first()
+    assert total == FACTS and largest < 30_000
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         join_lookup(facts, lookup, ["key"], "full")
