@@ -1,21 +1,21 @@
 """A batter's chance of getting a hit in a game."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formguide.functions.metrics import sums
 from formguide.functions.times import game_day
 from formguide.models.training import HOLDOUT_START, StoredModel, classifier, fit, probability, split_at
 from formguide.operators.calendar import Calendar
-from formguide.operators.joins import join_lookup
+from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import is_timed, plays_at_home
 from formguide.operators.ranking import as_opponent
 from formguide.plans.mlb.league import RECIPE, Baseball, player_lines_in
 from formguide.plans.mlb.pregame import daily_ranks
-from formguide.runtime import materialize
+from formguide.runtime import materialize, write_scratch
 from formguide.sources import SourceLike
 from formguide.sources.schemas import BATTING_STATS, FIXTURE
 
@@ -37,6 +37,7 @@ _BATTER_RATES = {
     "substitute_share": _Rate("was_substitute", "games"),
 }
 _OPPONENT_RATES = {"average_allowed": _Rate("hits", "at_bats")}
+_SPANS = ("overall", "recent")
 
 # A batter who came to the plate fewer times than this hardly played the whole game.
 _FULL_GAME_TURNS = 3
@@ -47,15 +48,14 @@ def mlb_batter_hit_model(
 ) -> DataFrame:
     """Store a model of getting at least one hit as ``batter_hit_model``, and predict the held-out games."""
     league = Baseball(spark, source)
-    appearances = materialize(_appearances(league))
+    appearances = write_scratch(_appearances_with_history(league, recent_days=10))
     past, _ = split_at(appearances, holdout_start)
-    batter_rates = _with_priors(past, "player_id", _BATTER_RATES)
-    batters = materialize(_rates_before(appearances, "player_id", batter_rates, recent_days=10))
+    batters = _above_typical(_with_priors(past, "player_id", _BATTER_RATES))
     opponents = materialize(_opposing_pitching(league, appearances, _with_priors(past, "opponent", _OPPONENT_RATES)))
-    cases = join_lookup(join_lookup(appearances, opponents, ["opponent", "as_of"]), batters, ["player_id", "as_of"])
+    cases = join_lookup(appearances, opponents, ["opponent", "as_of"]).withColumns(batters)
     features = ["is_home_game", *[column for column in cases.columns if column not in appearances.columns]]
     cases = cases.select("game_id", "player_id", "commence_time", "had_hit", *features).fillna(0.0, features)
-    training, holdout = split_at(materialize(cases), holdout_start)
+    training, holdout = split_at(cases, holdout_start)
     model = fit(training, features, classifier("had_hit"))
     StoredModel(spark, output_dir, "batter_hit_model").replace(model)
     return model.transform(holdout).select(
@@ -63,18 +63,32 @@ def mlb_batter_hit_model(
     )
 
 
-def _appearances(league: Baseball) -> DataFrame:
-    """One row per player and timed game. A player listed for both sides counts for the home team."""
+def _appearances_with_history(league: Baseball, recent_days: int) -> DataFrame:
+    """Every appearance with the batter's earlier sums, which are small whole numbers and so cheap to store.
+
+    A batter's lines meet in one task. Only those of the very busiest are summed per day and joined back.
+    """
     lines = league.batter_lines("game_id", "player_id", *BATTING_STATS)
-    per_game = (
-        player_lines_in(lines, league.games().where(is_timed()))
-        .groupBy(*FIXTURE, "player_id")
-        .agg(
-            F.max((F.col("hits") > 0).cast("int")).alias("had_hit"),
-            F.max(plays_at_home().cast("int")).alias("is_home_game"),
-            (F.sum("at_bats") + F.sum("walks") < _FULL_GAME_TURNS).cast("int").alias("was_substitute"),
-            *sums(["at_bats", "hits", "strikeouts"]),
-        )
+    lines = player_lines_in(lines, league.games().where(is_timed()))
+    busiest = HotKeys(league.source.read("batter_stats", "player_id").dropna(), ["player_id"])
+    crowded, others = busiest.split(lines) if busiest.found else (None, lines)
+    measures = _measures(_BATTER_RATES)
+    usual = _appearances(spread(others, busiest.table_rows, "player_id"))
+    usual = _with_sums_before(usual, "player_id", measures, recent_days)
+    if not busiest.found:
+        return usual
+    busy = write_scratch(_appearances(crowded))
+    days = materialize(_daily_sums_before(busy, "player_id", measures, recent_days))
+    return usual.unionByName(join_lookup(busy, days, ["player_id", "as_of"]))
+
+
+def _appearances(lines: DataFrame) -> DataFrame:
+    """One row per player and game. A player listed for both sides counts for the home team."""
+    per_game = lines.groupBy(*FIXTURE, "player_id").agg(
+        F.max((F.col("hits") > 0).cast("int")).alias("had_hit"),
+        F.max(plays_at_home().cast("int")).alias("is_home_game"),
+        (F.sum("at_bats") + F.sum("walks") < _FULL_GAME_TURNS).cast("int").alias("was_substitute"),
+        *sums(["at_bats", "hits", "strikeouts"]),
     )
     opponent = F.when(F.col("is_home_game") == 1, F.col("away_team")).otherwise(F.col("home_team"))
     described = per_game.withColumns({"opponent": opponent, "as_of": game_day(), "games": F.lit(1)})
@@ -107,20 +121,45 @@ def _with_priors(training: DataFrame, key: str, rates: Mapping[str, _Rate]) -> d
     return {**rates, **{it.name: rates[it.name]._replace(typical=it.typical, prior=it.prior) for it in estimates}}
 
 
-def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate], recent_days: int) -> DataFrame:
-    """Per ``key`` and ``as_of``, each rate above the typical, over all earlier game days and the last few.
+def _measures(rates: Mapping[str, _Rate]) -> list[str]:
+    return sorted({name for rate in rates.values() for name in (rate.of, rate.per)})
 
-    Summing per day first leaves no key with more rows than the calendar has days.
-    """
-    measures = sorted({name for rate in rates.values() for name in (rate.of, rate.per)})
+
+def _with_sums_before(rows: DataFrame, key: str, measures: Sequence[str], recent_days: int) -> DataFrame:
+    """Add the ``measures`` summed over all of a ``key``'s game days before ``as_of``, and over the last few."""
+    numbered = rows.withColumn("_day", F.dense_rank().over(Window.partitionBy(key).orderBy("as_of")))
+
+    def until(name: str, days_back: int) -> Column:
+        earlier = Window.partitionBy(key).orderBy("_day").rangeBetween(Window.unboundedPreceding, -days_back)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
+    overall = {f"overall_{name}": until(name, 1) for name in measures}
+    older = {f"recent_{name}": until(name, recent_days + 1) for name in measures}
+    recent = {f"recent_{name}": F.col(f"overall_{name}") - F.col(f"recent_{name}") for name in measures}
+    return numbered.withColumns(overall | older).withColumns(recent).drop("_day")
+
+
+def _daily_sums_before(appearances: DataFrame, key: str, measures: Sequence[str], recent_days: int) -> DataFrame:
+    """Those sums per ``key`` and ``as_of``. Summing per day first leaves no key with more rows than there are days."""
     days = appearances.groupBy(key, "as_of").agg(*sums(measures))
-    features = []
-    for span, start in (("overall", Window.unboundedPreceding), ("recent", -recent_days)):
-        earlier = Window.partitionBy(key).orderBy("as_of").rowsBetween(start, -1)
+    return _with_sums_before(days, key, measures, recent_days).drop(*measures)
+
+
+def _above_typical(rates: Mapping[str, _Rate]) -> dict[str, Column]:
+    """Each rate above the typical, from the sums over all earlier game days and over the last few."""
+    features = {}
+    for span in _SPANS:
         for name, rate in rates.items():
-            count, chances = F.sum(rate.of).over(earlier), F.greatest(F.sum(rate.per).over(earlier), F.lit(0))
-            features.append(((count - rate.typical * chances) / (chances + rate.prior)).alias(f"{span}_{name}"))
-    return days.select(key, "as_of", *features)
+            count, chances = F.col(f"{span}_{rate.of}"), F.greatest(F.col(f"{span}_{rate.per}"), F.lit(0))
+            features[f"{span}_{name}"] = (count - rate.typical * chances) / (chances + rate.prior)
+    return features
+
+
+def _rates_before(appearances: DataFrame, key: str, rates: Mapping[str, _Rate], recent_days: int) -> DataFrame:
+    """Per ``key`` and ``as_of``, each rate above the typical, over all earlier game days and the last few."""
+    features = _above_typical(rates)
+    days = _daily_sums_before(appearances, key, _measures(rates), recent_days)
+    return days.withColumns(features).select(key, "as_of", *features)
 
 
 def _opposing_pitching(league: Baseball, appearances: DataFrame, rates: Mapping[str, _Rate]) -> DataFrame:

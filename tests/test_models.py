@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formguide.functions.times import game_day, utc
 from formguide.models.baseball import mlb_feature_importance, mlb_home_win_model, mlb_total_runs_model
-from formguide.models.batters import mlb_batter_hit_model
+from formguide.models.batters import _appearances_with_history, mlb_batter_hit_model
 from formguide.models.football import nfl_score_model, nfl_walk_forward_backtest
 from formguide.models.forecasts import mlb_upcoming_predictions, nfl_upcoming_predictions
 from formguide.models.styles import STYLE_RATES, mlb_batter_clusters
@@ -18,6 +18,7 @@ from formguide.models.training import StoredModel, classifier, fit
 from formguide.models.tuning import Boosting, nfl_model_tuning, scoring_cases
 from formguide.operators.calendar import Calendar
 from formguide.operators.series import FormRecipe
+from formguide.plans.mlb.league import Baseball
 from formguide.plans.mlb.sql import BASEBALL_TABLES
 from formguide.plans.nfl.league import Football
 from formguide.plans.nfl.pregame import team_days, team_days_by_recipe
@@ -78,6 +79,22 @@ def test_batter_hit_model_beats_the_training_share(spark, scale):
     assert log_loss(result.had_hit, result.hit_probability) < 0.99 * log_loss(result.had_hit, past.had_hit.mean())
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_batter_histories_are_whole_sums_over_earlier_game_days(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    days = [1, 4, 4, 9, 20]
+    games = [(game, datetime(2020, 5, day, game), "ASH", "BAY") for game, day in enumerate(days)]
+    lines = [(game, "ASH", 1, 20, 2**game) for game in (0, 0, 1, 2, 3, 4)] + [(3, "BAY", 2, 4, 1)]
+    league = Baseball(spark, tables(spark, games=games, batter_stats=lines, mlb_aliases=MLB_ALIASES))
+    history = _appearances_with_history(league, recent_days=2)
+    assert "double" not in dict(history.dtypes).values()
+    assert_same_rows(
+        history.select("player_id", "game_id", "overall_hits", "recent_hits", "recent_games"),
+        [(1, 0, 0, 0, 0), (1, 1, 2, 2, 1), (1, 2, 2, 2, 1), (1, 3, 8, 8, 3), (1, 4, 16, 14, 3), (2, 3, 0, 0, 0)],
+    )
+
+
 def test_score_model_beats_the_training_means(spark, sample):
     past, future = split(f"{FOOTBALL_TABLES} SELECT * FROM fixtures {PLAYED}", sample)
     result = nfl_score_model(spark, sample).toPandas()
