@@ -9,13 +9,13 @@ from formguide.functions.metrics import outs_recorded, sums
 from formguide.functions.times import baseball_season, game_day
 from formguide.operators.cleaning import drop_incomplete
 from formguide.operators.history import state_before
-from formguide.operators.joins import HotKeys, join_lookup
+from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import is_timed
 from formguide.operators.series import GAME_ORDER, FormRecipe, Series, current_form, latest_with_length
 from formguide.plans.mlb.form import MEANS, TOTALS
 from formguide.plans.mlb.league import FORM_STATS, RECIPE, Baseball, adjusted_totals, player_lines_in
 from formguide.plans.mlb.ranks import with_opposing_pitching
-from formguide.runtime import materialize
+from formguide.runtime import write_scratch
 from formguide.sources import SourceLike
 
 _PLAYER = Series(("player_id",))
@@ -59,8 +59,13 @@ def mlb_pitcher_workload(spark: SparkSession, source: SourceLike, span: timedelt
     ids = ["player_id", "game_id"]
     lines = drop_incomplete(league.source.read("pitcher_stats", *ids, "innings_pitched"), ids).fillna(0)
     timed = join_lookup(lines, league.start_times().where(is_timed()), ["game_id"], "inner")
-    outs = F.max(outs_recorded(F.col("innings_pitched"))).alias("outs")
-    appearances = materialize(timed.groupBy(*ids, "commence_time").agg(outs))
+    recorded = timed.select(*ids, "commence_time", outs_recorded(F.col("innings_pitched")).alias("outs"))
+
+    def per_game(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ids, "commence_time").agg(F.max("outs").alias("outs"))
+
+    busiest = HotKeys(lines, ["player_id"])
+    appearances = write_scratch(per_game(spread(busiest.condense(recorded, per_game), busiest.table_rows, *ids)))
 
     # An appearance adds to the load when it starts and leaves it one span later.
     sign = F.col("sign")

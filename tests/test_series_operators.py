@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from formguide.operators import history
 from formguide.operators.history import accumulate, in_stretches, look_back, number_rows, state_before
 from formguide.operators.series import Series, current_form, deciding_rows, latest_with_length, trailing_means
 from formguide.operators.series_rules import DecayRule, WindowRule, apply_rules, decayed_mean, trailing_median
@@ -145,3 +146,13 @@ def test_a_caller_can_supply_a_window_rule(spark):
     spread = WindowRule(3, lambda value, frame: F.max(value).over(frame) - F.min(value).over(frame))
     expected = [(*row, max(seen[-3:]) - min(seen[-3:]) if seen else None) for row, seen in with_earlier_values(rows)]
     assert_same_rows(apply_rules(frame(spark, rows, SCHEMA), SERIES, "value", {"spread": spread}), expected)
+
+
+@pytest.mark.parametrize("long_series", [0, 200])
+def test_only_long_series_are_cut_into_stretches(spark, monkeypatch, long_series):
+    rows = [("long" if row < long_series else str(row % 100), row % 7, row, row) for row in range(400)]
+    cut = []
+    monkeypatch.setattr(history, "in_stretches", lambda *given: cut.append(given[0].count()) or in_stretches(*given))
+    totals = accumulate(frame(spark, rows, SCHEMA), SERIES, totals={"total": F.col("value")})
+    assert_same_rows(totals, [(*row, sum(earlier)) for row, earlier in with_earlier_values(rows)])
+    assert sum(cut) == long_series
