@@ -26,9 +26,9 @@ def mlb_batter_form(spark: SparkSession, source: SourceLike, recipe: FormRecipe
     """Each batter's current opponent-adjusted form at home and away, across teams and seasons."""
     league = Baseball(spark, source)
     lines = player_lines_in(league.batter_lines("game_id", "player_id", *FORM_STATS), league.games())
-    games = lines.groupBy(*_PLAYER_AT_VENUE.keys, *GAME_ORDER, "team", "opponent").agg(*sums(FORM_STATS))
+    games = lines.select(*_PLAYER_AT_VENUE.keys, *GAME_ORDER, "team", "opponent", *FORM_STATS)
     busiest = HotKeys(league.source.read("batter_stats", "player_id"), ["player_id"])
-    recent = latest_with_length(games, _PLAYER_AT_VENUE, recipe.window + 1, "game_count", busiest)
+    recent = latest_with_length(games, _PLAYER_AT_VENUE, recipe.window + 1, "game_count", busiest, list(FORM_STATS))
     ranked = with_opposing_pitching(recent, league)
     adjusted = ranked.withColumns(adjusted_totals(TOTALS, "pitching_rank", recipe.midpoint))
     return current_form(adjusted, _PLAYER_AT_VENUE, recipe.window, MEANS, ["team", "game_count", "game_id"])

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from formguide.operators import history
 from formguide.operators.history import accumulate, in_stretches, look_back, number_rows, state_before
+from formguide.operators.joins import HotKeys
 from formguide.operators.series import Series, current_form, deciding_rows, latest_with_length, trailing_means
 from formguide.operators.series_rules import DecayRule, WindowRule, apply_rules, decayed_mean, trailing_median
-from tests.support import assert_same_rows, frame
+from formguide.settings import SHUFFLE_ROWS
+from tests.support import assert_same_rows, frame, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -156,3 +158,14 @@ def test_only_long_series_are_cut_into_stretches(spark, monkeypatch, long_series
     totals = accumulate(frame(spark, rows, SCHEMA), SERIES, totals={"total": F.col("value")})
     assert_same_rows(totals, [(*row, sum(earlier)) for row, earlier in with_earlier_values(rows)])
     assert sum(cut) == long_series
+
+
+@pytest.mark.parametrize("copies", [1, 500])
+def test_many_short_series_are_summed_and_trimmed_in_bounded_tasks(spark, copies):
+    games = [(str(team), game, game, game) for team in range(200) for game in (1, 2, 3, 3)]
+    rows = frame(spark, [*games, *[("copied", None, 9, 1)] * copies], SCHEMA)
+    with session_settings(spark, {SHUFFLE_ROWS.key: "40"}):
+        recent = latest_with_length(rows, SERIES, 2, "length", HotKeys(rows, ["team"]), ["value"])
+        expected = [(str(team), game, game, total, 3) for team in range(200) for game, total in ((2, 2), (3, 6))]
+        assert_same_rows(recent, [*expected, ("copied", None, 9, copies, 1)])
+        assert recent.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
