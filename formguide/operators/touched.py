@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from formguide.operators.joins import broadcast_if_small
+from formguide.operators.joins import is_small, join_lookup
 from formguide.runtime import materialize_measured
 
 _BUCKETS = 4_096
@@ -26,7 +26,7 @@ class TouchedGames:
         ids, found = materialize_measured(
             batch.select("game_id").distinct(), low=F.min("game_id"), high=F.max("game_id"), games=F.count("game_id")
         )
-        self._ids = broadcast_if_small(ids)
+        self._ids, self._are_few = ids, is_small(ids)
         if not found["games"]:
             self.ranges = []
         elif not isinstance(ids.schema["game_id"].dataType, StringType):
@@ -37,10 +37,15 @@ class TouchedGames:
             self.ranges = [(found["low"], found["high"])]
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(self.in_ranges).join(self._ids, "game_id", "semi")
+        return self._join(table.where(self.in_ranges), "semi")
 
     def other_rows_of(self, table: DataFrame) -> DataFrame:
-        return table.join(self._ids, "game_id", "anti")
+        return self._join(table, "anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        if self._are_few:
+            return table.join(F.broadcast(self._ids), "game_id", how)
+        return join_lookup(table, self._ids, ["game_id"], how)
 
     @cached_property
     def in_ranges(self) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formguide.functions.metrics import sums
-from formguide.operators.joins import join_lookup
+from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import both_sides, two_teams
 from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.league import Baseball
@@ -42,10 +42,13 @@ def start_batter_ingest(
     def ingest(batch: DataFrame, label: str) -> None:
         rejected.append(batch.where(reason.isNotNull()).withColumn("reason", reason), label=label)
         usable = batch.where(reason.isNull()).select("game_id", "player_id", "team", *BATTING_STATS)
-        fresh = league.clean_lines(usable).distinct()
-        if clean.exists():
-            fresh = fresh.join(TouchedGames(usable).rows_of(clean.read(fresh.schema)), fresh.columns, "anti")
-        clean.append(fresh, label=label)
+        hot, lines = HotKeys(usable, ["game_id"]), league.clean_lines(usable)
+        stored = TouchedGames(usable).rows_of(clean.read(lines.schema)) if clean.exists() else None
+        count = hot.table_rows + (0 if stored is None else stored.count())
+        fresh = spread(hot.condense(lines, lambda rows: rows.distinct()), count, *lines.columns).distinct()
+        if stored is not None:
+            fresh = fresh.join(spread(stored, count, *lines.columns), lines.columns, "anti")
+        clean.append(fresh, label=label, count=hot.table_rows)
 
     return start_batches(conform(batter_lines, "batter_stats"), output_dir, CLEAN_LINES_TABLE, ingest, every)
 

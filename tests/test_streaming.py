@@ -10,11 +10,12 @@ from formguide.plans.mlb import sql as mlb_sql
 from formguide.plans.mlb.form import mlb_form_history
 from formguide.plans.mlb.league import TEAM_AT_VENUE
 from formguide.plans.nfl import sql as nfl_sql
+from formguide.settings import SHUFFLE_ROWS
 from formguide.sources import StoredTable, open_source
 from formguide.streaming import baseball, feed, football
 from formguide.streaming.runner import read_arrivals
 from tests.messy_league import MLB_ALIASES, NFL_ALIASES
-from tests.support import assert_matches_sql, assert_same_rows, crash_before_writing, frame, tables
+from tests.support import assert_matches_sql, assert_same_rows, crash_before_writing, frame, session_settings, tables
 
 
 class Feed:
@@ -194,3 +195,16 @@ def test_batches_of_a_new_query_are_not_mistaken_for_finished_ones(spark, tmp_pa
     stream = read_arrivals(spark, "batter_stats", str(job.landing / "batter_stats"))
     feed.start_batter_ingest(stream, two_games, job.output).awaitTermination()
     assert_same_rows(job.stored("clean_batter_lines").select("game_id"), [(1,), (2,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_is_ingested_by_tasks_of_bounded_size(spark, tmp_path):
+    lines = [(line // 5, "ASH", line, 4, 1, 0, 0, 2) for line in range(1_500)]
+    job = Feed(spark, tmp_path, feed.start_batter_ingest, tables(spark, mlb_aliases=MLB_ALIASES), "batter_stats")
+    job.deliver(lines[:1_000] + lines[:1] * 300)
+    job.deliver(lines[500:])
+    with session_settings(spark, {SHUFFLE_ROWS.key: "100"}):
+        job.run()
+    clean = StoredTable(spark, job.output, feed.CLEAN_LINES_TABLE).read()
+    assert_same_rows(clean.drop("team"), [(game, *rest) for game, _, *rest in lines])
+    assert clean.select(F.input_file_name().alias("file")).groupBy("file").count().agg(F.max("count")).first()[0] < 200
