@@ -3,7 +3,8 @@
 A word that some language knows costs each language its negative log frequency there. Any other word is
 scored by its longest character n-grams that some language knows. A text gets its cheapest language.
 
-No count is dropped. All n-grams and the common words are broadcast, and the other words are fetched by a join.
+No count is dropped. All n-grams and the common words are broadcast, and the other words are hashed into shards.
+Each slice of texts sends every shard one packed request, which names a word once however often it occurs.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from formguide.llm.expressions import text_or_empty
 from formguide.llm.words import Words, split_words, word_hashes
 from formguide.llm.workers import Batches, expand, map_batches, offsets_of, run_sums, text_slices
 from formguide.operators.joins import broadcast_if_small
-from formguide.runtime import materialize
+from formguide.runtime import materialize, materialize_measured
 
 UNDETERMINED = "und"
 
@@ -31,6 +32,13 @@ _WORD = 0
 _MAX_LANGUAGES = 1_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# How many keys and gains of rare words one task holds.
+_SHARD_NUMBERS = 4_000_000
+
+# Distinct words' keys, how often each occurs, and word by word the places of those texts in their slice.
+_REQUEST = "shard int, keys binary, repeats binary, places binary"
+_SLICE_ROWS = 2**16
+
 # What a language pays for a feature that it lacks, beyond the cost of the rarest feature it could have.
 _UNSEEN_SURCHARGE = 1.5
 
@@ -92,11 +100,13 @@ class LanguageProfiles:
     """The learned languages, commonest first, their ``Backoff``, and the words that it does not list.
 
     ``rare_words`` has each one's ``key`` and its ``gain`` per language: its own saving less that of its n-grams.
+    They are looked up in as many ``shards`` as keep each one's size bounded.
     """
 
     languages: list[str]
     backoff: Broadcast
     rare_words: DataFrame
+    shards: int
 
 
 def learn_languages(labelled: DataFrame, longest_ngram: int = 5, min_share: float = 1e-5) -> LanguageProfiles:
@@ -108,7 +118,8 @@ def learn_languages(labelled: DataFrame, longest_ngram: int = 5, min_share: floa
     """
     texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     partial_counts = map_batches(texts, _count_words, "lang string, text string, n long")
-    words = materialize(partial_counts.groupBy("lang", "text").agg(F.sum("n").alias("n")))
+    words = partial_counts.groupBy("lang", "text").agg(F.sum("n").alias("n"))
+    words, measured = materialize_measured(words, rows=F.count("*"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total")).limit(_MAX_LANGUAGES + 1).toArrow()
     if len(totals) > _MAX_LANGUAGES:
         raise DataError(f"The column lang holds more than {_MAX_LANGUAGES} different labels.")
@@ -131,7 +142,8 @@ def learn_languages(labelled: DataFrame, longest_ngram: int = 5, min_share: floa
     counts = F.collect_list(F.struct("language", "n")).alias("counts")
     rare = numbered.join(common, "text", "anti").groupBy("text").agg(counts)
     gains = map_batches(rare, partial(_gains, backoff, word_totals), "key long, gain array<double>")
-    return LanguageProfiles(totals["lang"].to_pylist(), backoff, gains)
+    shards = max(spark.sparkContext.defaultParallelism, 1 + measured["rows"] * (len(totals) + 1) // _SHARD_NUMBERS)
+    return LanguageProfiles(totals["lang"].to_pylist(), backoff, gains, shards)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -163,20 +175,26 @@ def _predict(texts: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Each row's ``id``, with the ``lang_pred`` of its ``text`` and a confidence ``score``."""
     if not profiles.languages:
         return texts.select("id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, words long, savings array<double>, unlisted array<long>"
-    scored = map_batches(texts, partial(_score, profiles.backoff), schema)
+    identity = texts.schema["id"].dataType.simpleString()
+    schema = f"id {identity}, words long, savings array<double>, requests array<struct<{_REQUEST}>>"
+    scored = map_batches(texts, partial(_score, profiles.backoff, profiles.shards), schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     languages = range(len(profiles.languages))
+    words_then_requests = (
+        profiles.rare_words.withColumn("shard", F.pmod("key", F.lit(profiles.shards)).cast("int"))
+        .unionByName(scored.select("row", F.inline("requests")), allowMissingColumns=True)
+        .repartitionById(profiles.shards, "shard")
+        .sortWithinPartitions(F.asc_nulls_first("row"))
+    )
     fetched = (
-        scored.select("row", F.explode("unlisted").alias("key"))
-        .join(profiles.rare_words, "key")
+        map_batches(words_then_requests, _answer, "row long, gain array<double>")
         .groupBy("row")
         .agg(F.array(*[F.sum(F.col("gain")[at]) for at in languages]).alias("gains"))
     )
 
     # Rounding keeps the order in which the sums were taken from breaking a tie.
     sums = F.zip_with("savings", F.coalesce("gains", F.lit([0.0] * len(languages))), lambda a, b: F.round(a + b, 9))
-    complete = scored.drop("unlisted").join(fetched, "row", "left").withColumn("totals", sums)
+    complete = scored.drop("requests").join(fetched, "row", "left").withColumn("totals", sums)
     words, best = F.col("words"), F.col("best")
     weight = _EVIDENCE_WORDS / F.greatest(words, F.lit(_EVIDENCE_WORDS))
     odds = F.aggregate("totals", F.lit(0.0), lambda so_far, total: so_far + F.pow(10.0, (total - best) * weight))
@@ -207,23 +225,61 @@ def _gains(backoff: Broadcast, totals: np.ndarray, batches: Batches) -> Batches:
         yield pa.record_batch({"key": word_hashes(batch["text"]).view(np.int64), "gain": _row_lists(gains)})
 
 
-def _score(backoff: Broadcast, batches: Batches) -> Batches:
-    """Score as if every unlisted word were unseen, and hand those words on to be looked up."""
-    for batch in text_slices(batches):
+def _score(backoff: Broadcast, shards: int, batches: Batches) -> Batches:
+    """Score as if every unlisted word were unseen. The first row of a slice carries the requests for those words."""
+    for batch in text_slices(it.slice(at, _SLICE_ROWS) for it in batches for at in range(0, len(it), _SLICE_ROWS)):
         words = _letter_words(batch["text"])
         savings, keys = backoff.value.word_savings(words.vocabulary), word_hashes(words.vocabulary).view(np.int64)
         totals = np.stack([run_sums(column[words.codes], words.offsets) for column in savings.T.copy()], axis=1)
-        unlisted = backoff.value.features[_WORD].lacks(keys)[words.codes]
+        requests = _requests(words, keys, backoff.value.features[_WORD].lacks(keys), shards)
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "words": np.diff(words.offsets),
                 "savings": _row_lists(totals),
-                "unlisted": pa.ListArray.from_arrays(offsets_of(unlisted)[words.offsets], keys[words.codes[unlisted]]),
+                "requests": pa.ListArray.from_arrays([0, *[len(requests)] * len(batch)], requests),
             }
         )
 
 
+def _requests(words: Words, keys: np.ndarray, is_unlisted: np.ndarray, shards: int) -> pa.StructArray:
+    """One request for each shard that some unlisted word of the vocabulary belongs to."""
+    chosen = np.flatnonzero(is_unlisted[words.codes])
+    asked, places = keys[words.codes[chosen]], np.searchsorted(words.offsets, chosen, "right") - 1
+    order = np.lexsort((asked, asked % shards))
+    numbers, starts = np.unique(asked[order] % shards, return_index=True)
+    fields = {"keys": [], "repeats": [], "places": []}
+    for part in np.split(order, starts)[1:]:
+        distinct, repeats = np.unique(asked[part], return_counts=True)
+        fields["keys"].append(distinct.astype("<i8").tobytes())
+        fields["repeats"].append(repeats.astype(f"<u{np.min_scalar_type(repeats.max()).itemsize}").tobytes())
+        fields["places"].append(places[part].astype("<u2").tobytes())
+    packed = [pa.array(values, pa.binary()) for values in fields.values()]
+    return pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), *packed], ["shard", *fields])
+
+
+def _answer(batches: Batches) -> Batches:
+    """Take in one shard's words, then sum their gains for the texts of each request that follows."""
+    words, index = [], None
+    for batch in batches:
+        if count := batch["row"].null_count:
+            words.append((batch["key"][:count].to_numpy().copy(), batch["gain"][:count].flatten().to_numpy().copy()))
+        if count == len(batch) or not words:
+            continue
+        if index is None:
+            words = [tuple(map(np.concatenate, zip(*words)))]
+            index = pd.Index(words[0][0])
+        gains = words[0][1].reshape(len(index), -1)
+        for request in batch.slice(count).to_pylist():
+            keys = np.frombuffer(request["keys"], "<i8")
+            repeats = np.frombuffer(request["repeats"], f"<u{len(request['repeats']) // len(keys)}")
+            found = np.repeat(index.get_indexer(keys), repeats)
+            places, text = np.unique(np.frombuffer(request["places"], "<u2")[found >= 0], return_inverse=True)
+            if len(places):
+                sums = np.stack([np.bincount(text, column) for column in gains[found[found >= 0]].T], axis=1)
+                yield pa.record_batch({"row": places.astype(np.int64) + request["row"], "gain": _row_lists(sums)})
+
+
 def _row_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 

@@ -1,10 +1,13 @@
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
-from formguide.llm.language_id import identify_languages, keep_identified, learn_languages
+from formguide.llm.language_id import _score, identify_languages, keep_identified, learn_languages
 from formguide.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -68,6 +71,21 @@ def test_results_do_not_depend_on_which_words_are_broadcast(spark, profiles):
     assert [tuple(row) for row in sorted(identify_languages(docs, joined).collect())] == expected
 
 
+def test_a_repeated_rare_word_is_asked_for_once_and_counts_every_time(spark, profiles):
+    word = TRAINING[0][1].split()[0]
+    texts = [f"{word} " * 300 + prose(5, 300, SYLLABLES["bb"]), "", f"{word} ter"]
+    joined = learn_languages(documents(spark, TRAINING), min_share=2.0)
+    (scored,) = _score(joined.backoff, 3, [pa.record_batch({"id": [0, 1, 2], "text": texts})])
+    keys = np.frombuffer(b"".join(request["keys"] for request in scored["requests"].flatten().to_pylist()), "<i8")
+    assert len(keys) == len(set(" ".join(texts).split()))
+
+    docs = documents(spark, enumerate(texts)).coalesce(1)
+    expected = [(*row[:2], pytest.approx(row.score)) for row in sorted(identify_languages(docs, profiles).collect())]
+    for shards in (1, 13):
+        found = identify_languages(docs, replace(joined, shards=shards))
+        assert [tuple(row) for row in sorted(found.collect())] == expected
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, profiles):
     texts = [*ODD_TEXTS, "\u0301\u0301 1\u0301", "日本語", f"{'1 ' * 50_000}{prose(5, 9, SYLLABLES['bb'])}"]
     docs = documents(spark, [*enumerate(texts), (9, texts[9])])
