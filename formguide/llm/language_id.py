@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from formguide.errors import DataError
 from formguide.llm.expressions import text_or_empty
 from formguide.llm.words import Words, split_words, word_hashes
-from formguide.llm.workers import Batches, expand, map_batches, offsets_of, run_sums, text_slices
+from formguide.llm.workers import Batches, even_ranges, expand, map_batches, offsets_of, run_sums, text_slices
 from formguide.operators.joins import broadcast_if_small
 from formguide.runtime import materialize, materialize_measured
 
@@ -35,6 +35,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # How many keys and gains of rare words one task holds.
 _SHARD_NUMBERS = 4_000_000
 
+# How many pairs of an n-gram and a language are looked up at once. Each takes about a hundred bytes meanwhile.
+_LOOKUPS_AT_ONCE = 250_000
+
 # Distinct words' keys, how often each occurs, and word by word the places of those texts in their slice.
 _REQUEST = "shard int, keys binary, repeats binary, places binary"
 _SLICE_ROWS = 2**16
@@ -86,6 +89,13 @@ class Backoff:
 
     def word_savings(self, vocabulary: pa.Array) -> np.ndarray:
         """Each language's saving on each word, as if only the listed words had been seen."""
+        savings = np.empty((len(vocabulary), self.languages))
+        lookups = (pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 1) * self.languages
+        for start, end in even_ranges(lookups, _LOOKUPS_AT_ONCE):
+            savings[start:end] = self._back_off(vocabulary[start:end])
+        return savings
+
+    def _back_off(self, vocabulary: pa.Array) -> np.ndarray:
         savings = np.zeros((len(vocabulary), self.languages))
         unscored = np.arange(len(vocabulary))
         for size in (_WORD, *range(len(self.features) - 1, 0, -1)):

@@ -3,6 +3,7 @@
 import os
 import re
 import struct
+import weakref
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,26 +60,18 @@ class Pieces(NamedTuple):
     ids: np.ndarray
 
 
-class _Encoder(dict[str, bytes]):
-    """A tokenizer that remembers the packed ids of a bounded number of words."""
+class _Encoder:
+    """A tokenizer that remembers the packed ids of a bounded number of words.
+
+    They are held in two Arrow arrays, which take a fraction of the memory of as many Python objects.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            packed = _pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        elif plain[1] and plain[2]:
-            packed = self[plain[1]] + self[plain[2]]
-        else:
-            packed = _pack([token.id for token in self.merge(word.translate(self.alphabet))])
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = packed
-        return packed
+        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     @cached_property
     def alphabet(self) -> dict[int, str]:
@@ -93,14 +88,37 @@ class _Encoder(dict[str, bytes]):
 
     def word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        # Frequent words are met first, so the newest entries are the ones to forget.
-        while len(self) > _REMEMBERED_WORDS:
-            self.popitem()
-        encoded = [self[word] for word in words.spellings()]
-        _, ends, content = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
+        runs = split_words(pc.replace_substring_regex(words.vocabulary, f"^{_PLAIN_WORD.pattern}$", r"\1 \2"))
+        parts = pa.LargeListArray.from_arrays(runs.offsets, self._packed_ids(runs.vocabulary).take(runs.codes))
+        _, ends, content = pc.binary_join(parts, pa.scalar(b"", pa.large_binary())).take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // ID_TYPE.itemsize
         return np.frombuffer(content or b"", ID_TYPE, offsets[-1]), offsets
 
+    def _packed_ids(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words. Only those that are not remembered go to the tokenizer."""
+        vocabulary = vocabulary.cast(pa.large_string())
+        places = pc.index_in(self.known_words, vocabulary)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), old)
+        words = vocabulary.take(new)
+        ids = pa.array([self._encode(word) for word in words.to_numpy(zero_copy_only=False)], pa.large_binary())
+        packed = pa.concat_arrays([self.known_ids.filter(places.is_valid()), ids])
+
+        # Frequent words are met first, so the newest ones are those to leave out.
+        room = _REMEMBERED_WORDS - len(self.known_words)
+        if len(kept := np.flatnonzero(pc.utf8_length(words).to_numpy() <= _LONGEST_REMEMBERED)[:room]):
+            self.known_words, self.known_ids = (
+                pa.concat_arrays([self.known_words, words.take(kept)]),
+                pa.concat_arrays([self.known_ids, ids.take(kept)]),
+            )
+        return packed.take(np.argsort(np.concatenate([old, new])))
+
+    def _encode(self, word: str) -> bytes:
+        """The ids of one run of plain letters or of plain punctuation, or of a word that is not plain."""
+        if _PLAIN_WORD.fullmatch(word):
+            return _pack([token.id for token in self.merge(word.translate(self.alphabet))])
+        return _pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
 
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -111,6 +129,18 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
+def _shared_encoder(definition: Broadcast) -> _Encoder:
+    """The encoder that a worker's tasks share. It goes with the broadcast, when the worker turns to other work."""
+    weakref.finalize(definition, _release_encoder)
+    return _encoder(definition.value)
+
+
+def _release_encoder() -> None:
+    _encoder.cache_clear()
+    # The tokenizer's many small blocks would otherwise stay with the process.
+    pa.system_memory_pool().release_unused()
+
+
 def map_pieces(
     docs: DataFrame,
     encoding: Encoding,
@@ -124,7 +154,7 @@ def map_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(encoding.path).read_text(encoding="utf-8"))
 
     def pieces(batches: Batches) -> Iterator[Pieces]:
-        encoder = _encoder(definition.value)
+        encoder = _shared_encoder(definition)
         encode = encoder.word_by_word if encoding.word_by_word else encoder.whole_texts
         for batch in text_slices(batches):
             ids, offsets = encode(batch["text"])

@@ -15,9 +15,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def spellings(self) -> list[str]:
-        return self.vocabulary.to_numpy(zero_copy_only=False).tolist()
-
     def counts(self) -> np.ndarray:
         """How often each word of the vocabulary occurs."""
         return np.bincount(self.codes, minlength=len(self.vocabulary))

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -86,6 +87,20 @@ def test_a_repeated_rare_word_is_asked_for_once_and_counts_every_time(spark, pro
         assert [tuple(row) for row in sorted(found.collect())] == expected
 
 
+def test_many_unseen_words_are_scored_in_bounded_memory(profiles):
+    syllables = [it for own in SYLLABLES.values() for it in own]
+    words = [prose(seed, 8, syllables).replace(" ", "") for seed in range(100)]
+    backoff, vocabulary = profiles.backoff.value, pa.array(words * 500)
+    tracemalloc.start()
+    try:
+        savings = backoff.word_savings(vocabulary)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * 2**20
+    assert np.array_equal(savings, np.tile(backoff.word_savings(pa.array(words)), (500, 1)))
+
+
 def test_texts_without_letters_are_undetermined_and_rejected(spark, profiles):
     texts = [*ODD_TEXTS, "\u0301\u0301 1\u0301", "日本語", f"{'1 ' * 50_000}{prose(5, 9, SYLLABLES['bb'])}"]
     docs = documents(spark, [*enumerate(texts), (9, texts[9])])

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -14,9 +15,11 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
+from formguide.llm import tokens
 from formguide.llm.packing import assemble_sequences, pack_best_fit, pack_documents
 from formguide.llm.token_matrices import best_fit_decreasing, load_matrix, stored_pieces, write_token_matrices
-from formguide.llm.tokens import Encoding, _encoder, document_pieces, word_bpe
+from formguide.llm.tokens import Encoding, _Encoder, _encoder, document_pieces, word_bpe
+from formguide.llm.workers import map_batches
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame
 
@@ -82,6 +85,40 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(texts):
         assert fast.tolist() == plain.tolist()
 
 
+def test_workers_let_go_of_the_tokenizer_when_they_turn_to_other_work(spark):
+    def count_encoders(batches):
+        for _ in batches:
+            yield pa.record_batch({"encoders": [_encoder.cache_info().currsize]})
+
+    docs = spark.range(32, numPartitions=32).selectExpr("id AS doc_id", "'one' AS text")
+    assert len(document_pieces(docs, word_bpe(0), 64).collect()) == 32
+    assert map_batches(docs, count_encoders, "encoders long").collect() == [(0,)] * 32
+
+
+def test_remembered_words_take_little_more_memory_than_their_letters_and_ids():
+    encoder = _Encoder(Path(word_bpe(0).path).read_text(encoding="utf-8"))
+    texts = pa.array([prose(1, 30_000, "abcdefghijklmnopqrstuvwxyz")])
+    encoder.word_by_word(pa.array(["one"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.word_by_word(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 50 * len(set(texts[0].as_py().split()))
+
+
+def test_words_beyond_those_remembered_get_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    encoder = _Encoder(Path(word_bpe(0).path).read_text(encoding="utf-8"))
+    for seed in (1, 2, 3, 1):
+        texts = pa.array([prose(seed, 60, ("ka", "Lö", "mi", ".", "?!", "'s", "7")), "", "long" * 20])
+        for fast, plain in zip(encoder.word_by_word(texts), encoder.whole_texts(texts)):
+            assert fast.tolist() == plain.tolist()
+    assert len(encoder.known_words) == 50
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     encoding = Encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
     assert_same_rows(document_pieces(documents(spark, ROWS), encoding, 100), expected_pieces(encoding, 100))
