stream_batter_ingest: remove repeats and sort in one shuffle

Symptom: Each batch was read five or six times and shuffled twice, and its repeats were removed twice.
Evidence: On 8.2 million lines, rejected lines took three scans a batch, hot and touched games one each, and the log's sort ran the distinct and the anti join again to find its ranges.
Fix: Keep the rejected lines from one scan, count lines per game once for both hot and touched games, and drop repeated and stored lines in the range shuffle that the log needs anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1125 -> 820 s, shuffle 3.64 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.77 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 306 -> 134 MB; at 6 GB of input CPU 5138 -> 3712 s, shuffle 22.49 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 29.06 -> 23.26 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 1138 -> 1013 s, shuffle 3.88 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 4.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 440 -> 168 MB.

@@ -44,12 +44,15 @@ def same_text(left: Column, right: Column) -> Column:
     return (F.xxhash64(left) == F.xxhash64(right)) & left.between(right, right)
 
 
-def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, count: int, *keys: str, in_ranges: bool = False) -> DataFrame:
     """Partition about ``count`` rows by ``keys`` so that more rows make more tasks, not larger ones.
 
     Spark sizes tasks by compressed bytes, and rows of small numbers take many times that in memory.
+    With ``in_ranges``, each task gets one range of the keys, and Spark reads ``rows`` once more to find the bounds.
     """
     tasks = tasks_for(rows.sparkSession, count)
+    if in_ranges:
+        return rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
@@ -59,18 +62,24 @@ class HotKeys:
     A hot key holds more than a fixed fraction of one task's fair share. So there can be only a few per
     task, however large the table is, and their hashes are always small enough to broadcast.
     ``found`` tells whether there are any, and ``table_rows`` estimates the size of the whole table.
+
+    A table that has been counted per key need not be read again: give those counts, and their column as ``counted``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counted: str | None = None):
         self._hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-        counts = rows.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(self._hash.alias("_hot_key")).count()
+        hot_key, share = self._hash.alias("_hot_key"), 1 if counted else _PROBE_SHARE
+        if counted:
+            counts = rows.groupBy(hot_key).agg(F.sum(counted).alias("count"))
+        else:
+            counts = rows.select(*keys).sample(share, seed=0).groupBy(hot_key).count()
         counts, probed = materialize_measured(counts, rows=F.sum("count"), most=F.max("count"))
         even_share = (probed["rows"] or 0) / (_SALTS_PER_TASK * parallelism(rows.sparkSession))
-        per_salt = max(even_share, _PROBE_SHARE * _MIN_ROWS_PER_SALT)
+        per_salt = max(even_share, share * _MIN_ROWS_PER_SALT)
         salts = F.ceil(F.col("count") / per_salt).cast("int")
         self._table = F.broadcast(counts.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1))
         self.found = (probed["most"] or 0) > per_salt
-        self.table_rows = round((probed["rows"] or 0) / _PROBE_SHARE)
+        self.table_rows = round((probed["rows"] or 0) / share)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot keys, and all others."""

@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from py4j.java_gateway import JavaObject
 from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -85,6 +86,12 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, {name: values.get(at) for at, name in enumerate(measures)}
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, counting the rows on the way."""
+    stored, found = materialize_measured(rows, count=F.count("*"))
+    return stored, found["count"]
+
+
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose size Spark takes from its files.
 

@@ -208,8 +208,11 @@ class GameLog(BatchTable):
 
     FAN_IN = 8
 
-    def append(self, rows: DataFrame, *, label: str = "", count: int | None = None) -> None:
-        """``count`` is about how many ``rows`` there are. It only sizes the tasks, and spares counting them."""
+    def append(self, rows: DataFrame, *, label: str = "", count: int | None = None, in_ranges: bool = False) -> None:
+        """``count`` is about how many ``rows`` there are. It only sizes the tasks, and spares counting them.
+
+        ``in_ranges`` says that each partition of ``rows`` already holds one range of ids, which spares a shuffle.
+        """
         count = rows.count() if count is None else count
         writes = _in_force(self._writes())
         number, span = writes[-1].number + 1 if writes else 1, 1
@@ -221,7 +224,12 @@ class GameLog(BatchTable):
             rows, count = rows.unionByName(earlier), count + earlier.count()
         # The hash lets the rows of one game, or of none, span several files.
         order, tasks = ("game_id", F.xxhash64(*rows.columns)), tasks_for(self.spark, count)
-        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+        if in_ranges and not absorbed:
+            ordered = rows.sortWithinPartitions("game_id")
+        elif tasks:
+            ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        else:
+            ordered = rows.orderBy(*order)
         self._add_version(ordered, label, lambda own: absorbed[0].first if absorbed else own)
 
 

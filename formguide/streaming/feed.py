@@ -1,6 +1,6 @@
 """Looking after the feed of player lines: cleaning it, watching it, and telling when a game is complete."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +9,8 @@ from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import both_sides, two_teams
 from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.league import Baseball
-from formguide.runtime import materialize
+from formguide.runtime import materialize, materialize_counted
+from formguide.settings import tasks_for
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import BATTING_STATS, conform
 from formguide.sources.stored import BatchTable, GameLog
@@ -37,22 +38,40 @@ def start_batter_ingest(
     league = Baseball(spark, source)
     clean = GameLog(spark, output_dir, CLEAN_LINES_TABLE)
     rejected = GameLog(spark, output_dir, REJECTED_LINES_TABLE)
+    lacks_id = F.isnull("game_id") | F.isnull("player_id")
     reason = F.when(F.isnull("game_id"), "missing_game_id").when(F.isnull("player_id"), "missing_player_id")
 
     def ingest(batch: DataFrame, label: str) -> None:
-        rejected.append(batch.where(reason.isNotNull()).withColumn("reason", reason), label=label)
-        usable = batch.where(reason.isNull()).select("game_id", "player_id", "team", *BATTING_STATS)
-        hot, lines = HotKeys(usable, ["game_id"]), league.clean_lines(usable)
-        stored = TouchedGames(usable).rows_of(clean.read(lines.schema)) if clean.exists() else None
-        count = hot.table_rows + (0 if stored is None else stored.count())
-        fresh = spread(hot.condense(lines, lambda rows: rows.distinct()), count, *lines.columns).distinct()
-        if stored is not None:
-            fresh = fresh.join(spread(stored, count, *lines.columns), lines.columns, "anti")
-        clean.append(fresh, label=label, count=hot.table_rows)
+        unusable, unusable_count = materialize_counted(batch.where(lacks_id).withColumn("reason", reason))
+        rejected.append(unusable, label=label, count=unusable_count)
+        usable = batch.where(~lacks_id).select("game_id", "player_id", "team", *BATTING_STATS)
+        games = materialize(usable.groupBy("game_id").count())
+        hot, lines = HotKeys(games, ["game_id"], counted="count"), league.clean_lines(usable)
+        stored = TouchedGames(games).rows_of(clean.read(lines.schema)) if clean.exists() else None
+        fresh = _new_lines(hot.condense(lines, lambda rows: rows.distinct()), hot.table_rows, stored)
+        clean.append(fresh, label=label, count=hot.table_rows, in_ranges=True)
 
     return start_batches(conform(batter_lines, "batter_stats"), output_dir, CLEAN_LINES_TABLE, ingest, every)
 
 
+def _new_lines(lines: DataFrame, count: int, stored: DataFrame | None) -> DataFrame:
+    """One copy of each of about ``count`` lines, unless it is among the ``stored``, in ranges of ``game_id``.
+
+    Sorting by all columns puts the copies of a line side by side, a stored one first. That is also the order that
+    the log needs, so one shuffle serves both.
+    """
+    line = ["game_id", *lines.drop("game_id").columns]
+    copies = lines.withColumn("is_stored", F.lit(False))
+    if stored is not None:
+        stored, stored_count = materialize_counted(stored)
+        # Beside the lookup's many empty partitions, Spark would sample those of the batch twice.
+        stored = stored.coalesce(tasks_for(lines.sparkSession, stored_count) or 1)
+        copies, count = copies.unionByName(stored.withColumn("is_stored", F.lit(True))), count + stored_count
+    place = F.row_number().over(Window.partitionBy(*line).orderBy(F.desc("is_stored")))
+    firsts = spread(copies, count, *line, in_ranges=True).withColumn("place", place).where(F.col("place") == 1)
+    return firsts.where(~F.col("is_stored")).select(lines.columns)
+
+
 def start_completed_games(
     batter_lines: DataFrame, pitcher_lines: DataFrame, source: SourceLike, output_dir: str, every: str | None = None
 ) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Each stream is fed out of order, stopped in the middle of a batch and restarted."""
 
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from formguide.plans.mlb.league import TEAM_AT_VENUE
 from formguide.plans.nfl import sql as nfl_sql
 from formguide.settings import SHUFFLE_ROWS
 from formguide.sources import StoredTable, open_source
+from formguide.sources.stored import GameLog
 from formguide.streaming import baseball, feed, football
 from formguide.streaming.runner import read_arrivals
 from tests.messy_league import MLB_ALIASES, NFL_ALIASES
@@ -208,3 +210,46 @@ def test_a_large_batch_is_ingested_by_tasks_of_bounded_size(spark, tmp_path):
     clean = StoredTable(spark, job.output, feed.CLEAN_LINES_TABLE).read()
     assert_same_rows(clean.drop("team"), [(game, *rest) for game, _, *rest in lines])
     assert clean.select(F.input_file_name().alias("file")).groupBy("file").count().agg(F.max("count")).first()[0] < 200
+
+
+def test_ingest_reads_a_batch_four_times_and_shuffles_it_once(spark, tmp_path, two_games, monkeypatch, capsys):
+    write = StoredTable._write
+
+    def explained(table, rows, *where):
+        if table.path.endswith(feed.CLEAN_LINES_TABLE):
+            rows.explain()
+        write(table, rows, *where)
+
+    monkeypatch.setattr(StoredTable, "_write", explained)
+    job = Feed(spark, tmp_path, feed.start_batter_ingest, two_games, "batter_stats")
+    for first in (0, 50):
+        job.deliver([batter(None, "ASH", "01"), *[batter(game, "ASH", "01") for game in range(first, first + 99)]])
+    query = job.query()
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [400, 400]
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert [(plan.count(" Exchange "), plan.count(" Sort ")) for plan in plans] == [(1, 1), (1, 1)]
+    assert_same_rows(job.stored("clean_batter_lines").select("game_id"), [(game,) for game in range(149)])
+
+
+def test_ingest_takes_odd_batches_and_keeps_its_files_in_ranges(spark, tmp_path, two_games, monkeypatch):
+    monkeypatch.setattr(GameLog, "FAN_IN", 3)
+    job = Feed(spark, tmp_path, feed.start_batter_ingest, two_games, "batter_stats")
+    unusable = [batter(None, " Ashes", "01", player=None)] * 2 + [batter(3, None, "01", player=None)]
+    job.deliver([batter(game, None, "01", hits=None) for game in range(-5, 20)])
+    job.deliver(unusable)
+    job.deliver([batter(game, "unknown", "02", hits=0) for game in range(10, 30)] * 2)
+    job.deliver([])
+    job.deliver([batter(game, "", "03", hits=0) for game in range(59, -6, -1)])
+    with session_settings(spark, {SHUFFLE_ROWS.key: "10"}):
+        job.run()
+    clean = StoredTable(spark, job.output, feed.CLEAN_LINES_TABLE)
+    assert_same_rows(clean.read(), [(game, 1, "0", 4, 0, 0, 0, 0) for game in range(-5, 60)])
+    assert_same_rows(
+        job.stored("rejected_batter_lines").select("game_id", "team", "reason"),
+        [(None, " Ashes", "missing_game_id")] * 2 + [(3, None, "missing_player_id")],
+    )
+    for folder in clean.current():
+        files = spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.collect_list("game_id").alias("ids"))
+        ids = [game for file in sorted(row.ids for row in files.collect()) for game in file]
+        assert all(earlier < later for earlier, later in pairwise(ids))
