stream_completed_games: work out each batch's box scores once

Symptom: Every batch scanned the section log twice, its own new sections included, and grouped its games three times.
Evidence: On 11.4 million lines, counting, sorting and writing the completed games each ran the lookup's last stage again; the log scans read 6.1 million rows for 1.5 million sections, and unlisted games took a join of their own.
Fix: Look up only earlier sections, group them with the new ones and the schedule in one shuffle by game, and write both the completed and the unlisted games from that one result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 965 s, shuffle 2.22 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 208 -> 157 MB; at 6 GB of input CPU 9800 -> 6469 s, shuffle 24.78 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 19.93 -> 17.52 GB, longest task 69 -> 52 s, peak JVM execution memory of a task 940 -> 554 MB; with hot keys, at 1 GB of input CPU 859 -> 770 s, shuffle 2.08 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 3.11 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 174 -> 157 MB.

@@ -9,7 +9,7 @@ from formguide.operators.joins import HotKeys, join_lookup, spread
 from formguide.operators.matchups import both_sides, two_teams
 from formguide.operators.touched import TouchedGames
 from formguide.plans.mlb.league import Baseball
-from formguide.runtime import materialize, materialize_counted
+from formguide.runtime import materialize, materialize_counted, materialize_measured
 from formguide.settings import tasks_for
 from formguide.sources import SourceLike, StoredTable
 from formguide.sources.schemas import BATTING_STATS, conform
@@ -95,33 +95,56 @@ def start_completed_games(
     def update(batch: DataFrame, label: str) -> None:
         league.source.reopen()
         figures = F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("last_at"), F.count("*").alias("lines")
-        arrived = materialize(batch.dropna(subset=section).groupBy(*section).agg(*figures))
-        sections.append(arrived, label=label)
-        pending = unlisted.with_stored(arrived.select("game_id"))
-        touched = TouchedGames(pending)
-        listed = materialize(touched.rows_of(league.schedule()))
-        games = (
-            touched.rows_of(sections.read(arrived.schema))
-            .join(both_sides(listed.where(two_teams())), ["game_id", "team"], "semi")
-            .repartition("game_id")
-            .groupBy(*section)
-            .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums(["lines"]))
-            .groupBy("game_id")
-            .agg(
-                F.count("*").alias("sections"),
-                F.max("first_at").alias("ready_at"),
-                F.max("last_at").alias("last_loaded_at"),
-                F.sum(F.when(F.col("is_batter"), F.col("lines"))).alias("batter_lines"),
-                F.sum(F.when(~F.col("is_batter"), F.col("lines"))).alias("pitcher_lines"),
-            )
+        arrived, arrived_count = materialize_counted(batch.dropna(subset=section).groupBy(*section).agg(*figures))
+        touched = TouchedGames(unlisted.with_stored(arrived.select("game_id")))
+
+        # A batch that is run again may find its own sections in the log already.
+        known = arrived.limit(0) if sections.holds(label) else arrived
+        if sections.exists():
+            known = known.unionByName(touched.rows_of(sections.read(arrived.schema)))
+        is_complete = F.col("sections") == _SECTIONS_PER_GAME
+        games, found = materialize_measured(
+            _box_scores(known, touched.rows_of(league.schedule())), complete=F.count_if(is_complete)
         )
-        completed.append(games.where(F.col("sections") == _SECTIONS_PER_GAME).drop("sections"), label=label)
-        unlisted.replace(pending.subtract(listed.select("game_id")), label=label)
+        sections.append(arrived, label=label, count=arrived_count)
+        completed.append(games.where(is_complete).drop("sections", "is_listed"), label=label, count=found["complete"])
+        unlisted.replace(games.where(~F.col("is_listed")).select("game_id"), label=label)
 
     lines = league.aliases.strict(batters.unionByName(pitchers), "team")
     return start_batches(lines, output_dir, COMPLETED_GAMES_TABLE, update, every)
 
 
+def _box_scores(sections: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per game, whether it ``is_listed``, and the number and figures of the ``sections`` of its two teams.
+
+    The schedule's teams are grouped together with the sections, so one shuffle serves both levels of grouping.
+    """
+    game_id = F.col("game_id").cast(sections.schema["game_id"].dataType)
+    sides = both_sides(schedule.withColumn("plays", F.coalesce(two_teams(), F.lit(False))))
+    is_batter, plays = F.col("is_batter"), F.col("plays")
+    first_at, last_at, lines = F.col("first_at"), F.col("last_at"), F.col("lines")
+    teams = (
+        sections.unionByName(sides.select(game_id, "team", "plays"), allowMissingColumns=True)
+        .repartition("game_id")
+        .withColumns({"batter_lines": F.when(is_batter, lines), "pitcher_lines": F.when(~is_batter, lines)})
+        .groupBy("game_id", "team")
+        .agg(
+            F.max(plays).alias("plays"),
+            F.greatest(F.min(F.when(is_batter, first_at)), F.min(F.when(~is_batter, first_at))).alias("ready_at"),
+            F.max(last_at).alias("last_loaded_at"),
+            *sums(["batter_lines", "pitcher_lines"]),
+        )
+    )
+    batted, pitched = F.when(plays, F.col("batter_lines")), F.when(plays, F.col("pitcher_lines"))
+    return teams.groupBy("game_id").agg(
+        (F.count(plays) > 0).alias("is_listed"),
+        (F.count(batted) + F.count(pitched)).alias("sections"),
+        *[F.max(F.when(plays, F.col(name))).alias(name) for name in ("ready_at", "last_loaded_at")],
+        F.sum(batted).alias("batter_lines"),
+        F.sum(pitched).alias("pitcher_lines"),
+    )
+
+
 def read_completed_games(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per completed game. More lines can only lower ``ready_at`` and raise the other figures."""
     growing = [F.max(name).alias(name) for name in ("last_loaded_at", "batter_lines", "pitcher_lines")]

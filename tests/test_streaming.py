@@ -253,3 +253,36 @@ def test_ingest_takes_odd_batches_and_keeps_its_files_in_ranges(spark, tmp_path,
         files = spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.collect_list("game_id").alias("ids"))
         ids = [game for file in sorted(row.ids for row in files.collect()) for game in file]
         assert all(earlier < later for earlier, later in pairwise(ids))
+
+
+def test_a_batch_looks_up_only_earlier_sections_and_does_so_once(spark, tmp_path, two_games, monkeypatch):
+    read, scanned = GameLog.read, []
+
+    def watched(log, *schema):
+        rows_scanned = spark.sparkContext.accumulator(0)
+        scanned.append(rows_scanned)
+        return read(log, *schema).where(F.udf(lambda: rows_scanned.add(1) or True, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(GameLog, "read", watched)
+    job = Feed(spark, tmp_path, feed.start_completed_games, two_games, "batter_stats", "pitcher_stats")
+    job.deliver([batter(1, team, "03") for team in ("ASH", "BAY")])
+    job.run()
+    job.deliver([pitcher(1, team, "04") for team in ("ASH", "BAY")], "pitcher_stats")
+    job.run()
+    assert [rows.value for rows in scanned] == [2]
+    fourth = datetime(2024, 5, 4)
+    assert_same_rows(feed.read_completed_games(spark, job.output), [(1, fourth, fourth, 2, 2)])
+
+
+def test_only_lines_of_a_games_two_teams_complete_it(spark, tmp_path):
+    games = [(1, None, "ASH", "BAY")] * 2 + [(2, None, "ASH", "ASH"), (3, None, "ASH", None), (4, None, None, None)]
+    source = tables(spark, games=games, mlb_aliases=MLB_ALIASES)
+    job = Feed(spark, tmp_path, feed.start_completed_games, source, "batter_stats", "pitcher_stats")
+    sides = [(game, team) for game in (1, 2, 3, 4, 5, None) for team in ("ASH", "BAY")]
+    job.deliver([batter(*side, "03") for side in sides] * 2 + [batter(1, "COB", "20"), batter(6, None, "20")])
+    job.deliver([pitcher(*side, "02")[:-1] for side in sides], "pitcher_stats")
+    job.deliver([], "pitcher_stats")
+    job.run(stop_at="completed_games")
+    third = datetime(2024, 5, 3)
+    assert_same_rows(job.stored("completed_games"), [(1, third, third, 4, 2)])
+    assert_same_rows(job.stored("unlisted_games"), [(5,)])
