@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formguide.functions.times import game_day
 from formguide.operators.history import accumulate, look_back, state_before
+from formguide.operators.joins import HotKeys
 from formguide.operators.matchups import is_played
 from formguide.operators.series import Series
 from formguide.plans.nfl.league import POINTS, Football
@@ -40,27 +41,40 @@ def nfl_head_to_head_form(spark: SparkSession, source: SourceLike, recent: int =
     ``recent_margin`` is the mean margin of this game's home team over the last ``recent`` of them.
     """
     league = Football(spark, source)
-    fixtures = league.fixtures().withColumns({"first_team": F.least(*TEAMS), "second_team": F.greatest(*TEAMS)})
-    first_is_home = F.col("home_team") == F.col("first_team")
-    home_margin = F.col("home_score") - F.col("away_score")
-    margin = F.when(first_is_home, home_margin).otherwise(-home_margin)
+    at_home, home_margin = F.col("home_team") == F.least(*TEAMS), F.col("home_score") - F.col("away_score")
+    fixtures = materialize(
+        league.fixtures().select(
+            F.least(*TEAMS).alias("first_team"),
+            F.greatest(*TEAMS).alias("second_team"),
+            *_PAIRING.order,
+            at_home.alias("first_is_home"),
+            F.when(is_played(), F.when(at_home, home_margin).otherwise(-home_margin)).alias("margin"),
+        )
+    )
+    first_is_home, margin = F.col("first_is_home"), F.col("margin")
+    played = fixtures.where(margin.isNotNull())
+    hot = HotKeys(fixtures.unionByName(played), _PAIRING.keys)
 
-    counts = {"meetings": F.lit(1), "first_wins": (margin > 0).cast("int"), "second_wins": (margin < 0).cast("int")}
     results = look_back(
-        fixtures.where(is_played()).withColumns(counts),
+        played.drop("first_is_home"),
         _PAIRING,
         recent,
         lambda window: {"first_margin": F.avg(margin).over(window.rowsBetween(1 - recent, Window.currentRow))},
-        schedule=league.raw_games,
+        hot=hot,
     )
+    # Only series that are cut into stretches are read more than once.
+    results = materialize(results) if hot.found else results
+    counts = {"meetings": F.lit(1), "first_wins": (margin > 0).cast("int"), "second_wins": (margin < 0).cast("int")}
     records = state_before(
-        fixtures.select(*_PAIRING.keys, *_PAIRING.order, "home_team"),
-        materialize(results.select(*_PAIRING.keys, *_PAIRING.order, *counts, "first_margin")),
+        fixtures.drop("margin"),
+        results.withColumns(counts),
         _PAIRING,
         totals=list(counts),
         lasts=["first_margin"],
+        hot=hot,
     )
     from_home_side = {
+        "home_team": (F.col("first_team"), F.col("second_team")),
         "away_team": (F.col("second_team"), F.col("first_team")),
         "home_team_wins": (F.col("first_wins"), F.col("second_wins")),
         "away_team_wins": (F.col("second_wins"), F.col("first_wins")),

@@ -54,3 +54,9 @@ def test_both_halves_of_a_split_window_share_one_shuffle(spark, sample, plan_of)
 )
 def test_range_and_similarity_jobs_need_no_nested_loops_and_no_python(spark, sample, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(job(spark, sample)))
+
+
+def test_short_head_to_head_series_need_no_second_scan_and_no_stretches(spark, sample, plan_of):
+    plan = plan_of(nfl_head_to_head_form(spark, sample))
+    assert not re.search("nfl_games|nfl_aliases|_stretch|Join", plan)
+    assert plan.count(" Window ") == 2

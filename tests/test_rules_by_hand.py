@@ -82,6 +82,30 @@ def test_meetings_at_the_same_time_do_not_count_for_each_other(spark):
     )
 
 
+@pytest.mark.parametrize("split_series", [False, True])
+def test_repeated_half_scored_and_unnamed_meetings(spark, request, split_series):
+    if split_series:
+        request.getfixturevalue("as_if_large")
+    games = [
+        *[(1, "2024-09-01", "B", "A", 10, 3)] * 2,
+        (2, "2024-09-08", "A", "B", 20, None),
+        (3, None, "A", "B", 50, 0),
+        (4, "2024-09-09", None, "B", 50, 0),
+        (5, "2024-09-09", "B", "B", 50, 0),
+        (6, "2024-09-15", "B", "A", 0, 0),
+        (7, "2024-09-22", "", "A"),
+    ]
+    assert_same_rows(
+        nfl_head_to_head_form(spark, football(spark, games)),
+        [
+            *[(1, "B", "A", 0, 0, 0, None)] * 2,
+            (2, "A", "B", 2, 0, 2, -7.0),
+            (6, "B", "A", 2, 2, 0, 7.0),
+            (7, "", "A", 0, 0, 0, None),
+        ],
+    )
+
+
 def test_leaders_that_tie_exactly_are_ordered_by_id(spark):
     # B, C and D rank 1, 2 and 3, so hits against them weigh 30, 29 and 28 parts: 30 + 28 equals 2 * 29.
     games = [(rank, "2024-05-01", "A", team) for rank, team in enumerate("BCD", start=1)]

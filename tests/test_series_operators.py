@@ -169,3 +169,13 @@ def test_many_short_series_are_summed_and_trimmed_in_bounded_tasks(spark, copies
         expected = [(str(team), game, game, total, 3) for team in range(200) for game, total in ((2, 2), (3, 6))]
         assert_same_rows(recent, [*expected, ("copied", None, 9, copies, 1)])
         assert recent.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 50
+
+
+@pytest.mark.parametrize("long_series", [0, 200])
+def test_look_back_cuts_only_the_hot_series(spark, monkeypatch, long_series):
+    rows = [("long" if row < long_series else str(row % 100), row % 7, row, row) for row in range(400)]
+    cut, table = [], frame(spark, rows, SCHEMA)
+    monkeypatch.setattr(history, "in_stretches", lambda *given: cut.append(given[0].count()) or in_stretches(*given))
+    means = look_back(table, SERIES, 2, means_of(2), hot=HotKeys(table, SERIES.keys))
+    assert_same_rows(means, [(*row, mean(earlier[-2:])) for row, earlier in with_earlier_values(rows)])
+    assert sum(cut) == long_series
